@@ -1,0 +1,124 @@
+"""The command line: run the breaker, backfill its history, or run one of the plans."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+
+from ratebreaker.batch.backfill import backfill
+from ratebreaker.config import DEFAULT_LIMITS, InvalidSettings, Limits, Settings
+from ratebreaker.operators.settings import current_settings
+from ratebreaker.plans.catalog import all_plans
+from ratebreaker.sources.streams import FileSource, KafkaSource, RecordSource
+from ratebreaker.sources.tables import RECORD_SCHEMA, SCHEMAS
+from ratebreaker.storage.files import Location
+from ratebreaker.streaming.breaker import run_circuit_breaker
+from ratebreaker.streaming.start_position import LATEST, StartPosition
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Parse the arguments and run the command. Unusable settings end it with status 2."""
+    parser = argparse.ArgumentParser(prog="ratebreaker", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    _add_run(commands.add_parser("run", help="run both breakers over a stream"))
+    _add_backfill(commands.add_parser("backfill", help="rebuild the history from stored records"))
+    _add_plan(commands.add_parser("plan", help="run a ready-made job or report"))
+    commands.add_parser("plans", help="list the plans").set_defaults(command=_list_plans)
+
+    args = parser.parse_args(argv)
+    try:
+        args.command(args)
+    except InvalidSettings as problem:
+        parser.error(str(problem))
+
+
+def _session(name: str) -> SparkSession:
+    return SparkSession.builder.appName(f"ratebreaker-{name}").getOrCreate()
+
+
+def _add_run(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_run)
+    parser.add_argument("--job-name", required=True, help="a rerun of the same name resumes")
+    parser.add_argument("--state", required=True, help="folder of the state table")
+    parser.add_argument("--checkpoint-root", required=True, help="holds one folder per job")
+    parser.add_argument("--drain", action="store_true", help="stop when the input is used up")
+    parser.add_argument(
+        "--start-position",
+        type=StartPosition.parse,
+        default=LATEST,
+        help="for a new job: latest (the default), earliest, or an ISO-8601 instant",
+    )
+    settings = parser.add_mutually_exclusive_group(required=True)
+    settings.add_argument("--settings", help="a JSON file with the four settings")
+    settings.add_argument("--settings-table", help="a Parquet table of saved settings versions")
+
+    source = parser.add_argument_group("source")
+    source.add_argument("--source", required=True, help="a folder, or with --kafka a topic")
+    source.add_argument("--kafka", metavar="SERVERS", help="the bootstrap servers")
+    source.add_argument("--format", default=FileSource.file_format, help="format of the files")
+    source.add_argument("--schema", default=RECORD_SCHEMA, help="columns of the files, as DDL")
+    source.add_argument("--payload-column", default=FileSource.payload_column)
+    source.add_argument("--intake", type=int, help="most files, or Kafka records, per trigger")
+
+
+def _run(args: argparse.Namespace) -> None:
+    spark = _session(args.job_name)
+    if args.settings:
+        settings = Settings.from_json(Location(spark, args.settings).read_text())
+    else:
+        versions = spark.read.schema(SCHEMAS["job_settings"]).parquet(args.settings_table)
+        settings = current_settings(versions)
+    run_circuit_breaker(
+        spark,
+        args.job_name,
+        _source(args),
+        settings,
+        args.state,
+        args.checkpoint_root,
+        live=not args.drain,
+        start_position=args.start_position,
+    )
+
+
+def _source(args: argparse.Namespace) -> RecordSource:
+    if args.kafka:
+        return KafkaSource(args.kafka, args.source, args.intake or KafkaSource.records_per_trigger)
+    intake = args.intake or FileSource.files_per_trigger
+    return FileSource(args.source, args.format, args.schema, args.payload_column, intake)
+
+
+def _add_backfill(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_backfill)
+    parser.add_argument("source", help="Parquet files of raw records")
+    parser.add_argument("output", help="folder of the history")
+    parser.add_argument("--window-minutes", type=int, default=DEFAULT_LIMITS.window_seconds // 60)
+    parser.add_argument("--db-threshold", type=int, default=DEFAULT_LIMITS.db_threshold)
+    parser.add_argument("--device-threshold", type=int, default=DEFAULT_LIMITS.device_threshold)
+
+
+def _backfill(args: argparse.Namespace) -> None:
+    limits = Limits(60 * args.window_minutes, args.db_threshold, args.device_threshold)
+    backfill(_session("backfill"), args.source, args.output, limits)
+
+
+def _add_plan(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_plan)
+    parser.add_argument("name", choices=all_plans(), metavar="name", help="see the command plans")
+    parser.add_argument("data_dir", help="the folder that holds the tables")
+    parser.add_argument("--output", help="a new folder for the result; else its top is printed")
+
+
+def _plan(args: argparse.Namespace) -> None:
+    result = all_plans()[args.name](_session(args.name), args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)
+
+
+def _list_plans(_args: argparse.Namespace) -> None:
+    for name, plan in all_plans().items():
+        print(f"{name}: {inspect.getdoc(plan)}")

@@ -26,7 +26,7 @@ class Replay:
     `with` block ends.
     """
 
-    def __init__(self, records: DataFrame, min_batches: int = 3) -> None:
+    def __init__(self, records: DataFrame, min_batches: int = 2) -> None:
         self.spark = records.sparkSession
         self._records = records
         self._folder = scratch_folder(self.spark, "replay")
@@ -39,7 +39,7 @@ class Replay:
         )
         batch_rows = max(1, self._rows / min_batches)
         self.files_per_trigger = min(slots, math.ceil(batch_rows / _MIN_ROWS_PER_FILE))
-        self._file_rows = min(_MAX_ROWS_PER_FILE, math.ceil(batch_rows / self.files_per_trigger))
+        self._batch_rows = min(batch_rows, self.files_per_trigger * _MAX_ROWS_PER_FILE)
 
     def __enter__(self) -> Replay:
         return self
@@ -64,10 +64,9 @@ class Replay:
         """
         records = self._records if part is None else self._records.where(part)
         rows = self._rows if part is None else records.count()
+        ranges = self.files_per_trigger * max(1, round(rows / self._batch_rows))
         # The second key lets a flood of records with one timestamp spread over several files.
-        ordered = records.repartitionByRange(
-            max(1, math.ceil(rows / self._file_rows)), "fetched_at", F.spark_partition_id()
-        )
+        ordered = records.repartitionByRange(ranges, "fetched_at", F.spark_partition_id())
         folder = OwnFolder(self._folder, "records")
         ordered.write.option("maxRecordsPerFile", 0).parquet(folder.path)
         names = sorted(folder.names("part-*"), key=lambda name: int(name.split("-")[1]))

@@ -86,10 +86,11 @@ class CarriedStateJob(StreamJob):
         rows.persist()
         try:
             clock = rows.agg(F.max(F.unix_micros("fetched_at"))).first()[0]
-            if clock is None:
+            # An empty batch changes nothing, but the first one still creates the tables.
+            if clock is None and batch_id > 0:
                 return
             with self.log.transaction(batch_id) as output:
-                self._advance(Batch(rows, clock, self._carried_into(batch_id)), output)
+                self._advance(Batch(rows, clock or 0, self._carried_into(batch_id)), output)
         finally:
             rows.unpersist()
         self.log.discard(list(self.carried_schemas), before=batch_id)
