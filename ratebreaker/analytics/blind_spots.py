@@ -24,21 +24,20 @@ def boundary_bursts(messages: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Dat
     peak is thus the greatest prefix sum, which can be found slice by slice.
     """
     length = limits.window_seconds * MICROS
-    micros = F.unix_micros("fetched_at")
-    own = floor_to(micros, length)
-    moves = messages.select(
+    instants = messages.groupBy("device_token", F.unix_micros("fetched_at").alias("micros")).count()
+    own_window, sent, enters = floor_to(F.col("micros"), length), F.col("count"), F.col("enters")
+    moves = instants.select(
         "device_token",
-        (micros - own).alias("offset"),
-        F.posexplode(F.array(own, own - length)).alias("enters", "window"),
-    )
-    instants = moves.groupBy("device_token", "window", "offset").agg(
-        F.sum(1 - F.col("enters")).alias("own"), F.sum(2 * F.col("enters") - 1).alias("change")
-    )
+        "count",
+        (F.col("micros") - own_window).alias("offset"),
+        F.posexplode(F.array(own_window, own_window - length)).alias("enters", "window"),
+    ).withColumns({"own": sent * (1 - enters), "change": sent * (2 * enters - 1)})
 
     slice_keys = ["device_token", "window", "slice"]
-    sliced = instants.withColumn("slice", floor_to(F.col("offset"), length // _SLICES_PER_WINDOW))
+    sliced = moves.withColumn("slice", floor_to(F.col("offset"), length // _SLICES_PER_WINDOW))
     in_slice = Window.partitionBy(*slice_keys).orderBy("offset")
-    sliced = sliced.withColumn("gain", F.sum("change").over(in_slice) - F.col("change"))
+    gain = F.sum("change").over(in_slice.rangeBetween(Window.unboundedPreceding, -1))
+    sliced = sliced.withColumn("gain", F.coalesce(gain, F.lit(0)))
     start = F.when(F.col("own") > 0, F.struct("gain", (-F.col("offset")).alias("earliness")))
     slices = sliced.groupBy(*slice_keys).agg(
         F.sum("own").alias("own"), F.sum("change").alias("change"), F.max(start).alias("best")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ratebreaker.analytics.traffic import enclosing_periods
 from ratebreaker.config import DEFAULT_LIMITS, Limits
 from ratebreaker.functions.time import DAY, HOUR, MICROS, fetch_date, lag_micros, period_begin
+from ratebreaker.operators.lookup import lookup
 from ratebreaker.operators.messages import device_messages
 from ratebreaker.storage.scratch import materialize
 
@@ -67,17 +68,15 @@ def shared_counter_trips(
     """
     limit = limits.device_threshold
     windowed = records.withColumn("window_begin", period_begin("fetched_at", limits.window_seconds))
-    widths = windowed.groupBy("window_begin").agg(F.ceil(F.count("*") / (fill * limit)).alias("width"))
-    hashed = (
-        device_messages(windowed)
-        .join(materialize(widths, "counter-widths"), "window_begin")
-        .withColumn("counter", F.pmod(F.xxhash64("device_token", "window_begin"), "width"))
+    loads = materialize(windowed.groupBy("window_begin").agg(F.count("*").alias("load")), "loads")
+    width = F.ceil(F.col("load") / (fill * limit))
+    hashed = lookup(device_messages(windowed), loads, ["window_begin"], size="load").withColumn(
+        "counter", F.pmod(F.xxhash64("device_token", "window_begin"), width)
     )
     counter = ["window_begin", "counter"]
-    full = hashed.groupBy(*counter).count().where(F.col("count") > limit).select(*counter)
-    suspects = hashed.join(materialize(full, "full-counters"), counter, "left_semi")
-    counts = suspects.groupBy("device_token", "window_begin").agg(F.count("*").alias("approx_count"))
-    return counts.where(F.col("approx_count") > limit)
+    full = materialize(hashed.groupBy(*counter).count().where(F.col("count") > limit), "counters")
+    suspects = lookup(hashed, full, counter, size="count").groupBy("device_token", "window_begin")
+    return suspects.agg(F.count("*").alias("approx_count")).where(F.col("approx_count") > limit)
 
 
 def lag_quantiles(records: DataFrame, accuracy: int = 5000) -> DataFrame:

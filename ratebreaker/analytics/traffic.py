@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebreaker.config import DEFAULT_LIMITS, Limits
-from ratebreaker.functions.payload import evaluated_once, json_type, payload_bytes
+from ratebreaker.functions.payload import (
+    evaluated_once,
+    is_plain,
+    json_type,
+    literal_map,
+    payload_bytes,
+)
 from ratebreaker.functions.time import (
     DAY,
     HOUR,
@@ -53,7 +59,8 @@ def traffic_rollup(records: DataFrame) -> DataFrame:
     )
     grains = {"minute": MINUTE, "hour": HOUR, "day": DAY}
     devices = (
-        minutes.select("*", enclosing_periods(F.col("minute"), grains))
+        minutes.repartition("device_token")
+        .select("*", enclosing_periods(F.col("minute"), grains))
         .groupBy("grain", "period_begin", "device_token")
         .agg(*sums.values())
     )
@@ -136,24 +143,24 @@ def shard_lag_and_skew(records: DataFrame) -> DataFrame:
 
 def payload_schema_drift(records: DataFrame) -> DataFrame:
     """Per day: the top-level fields and JSON types that the payloads really carry."""
-    fields = F.try_parse_json("payload").try_cast("map<string, variant>")
-    objects = records.select(fetch_date(), evaluated_once(fields).alias("fields"))
-    entries = objects.where(F.col("fields").isNotNull()).select(
-        "fetch_date", F.posexplode_outer("fields").alias("position", "field_name", "value")
+    parsed = F.try_parse_json("payload").try_cast("map<string, variant>")
+    types = F.when(is_plain(F.col("payload")), literal_map(DECLARED_FIELDS)).otherwise(
+        F.transform_values(parsed, lambda _name, value: json_type(value))
+    )
+    objects = records.select(fetch_date(), evaluated_once(types).alias("types"))
+    entries = objects.where(F.col("types").isNotNull()).select(
+        "fetch_date", F.posexplode_outer("types").alias("position", "field_name", "json_type")
     )
     # Each object is also counted once, by its first field or by the lack of any.
-    counts = entries.groupBy(
-        "fetch_date", "field_name", json_type(F.col("value")).alias("json_type")
-    ).agg(
+    counts = entries.groupBy("fetch_date", "field_name", "json_type").agg(
         F.count("*").alias("records"),
         F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("objects"),
     )
     counts = materialize(counts, "field-counts")
     days = counts.groupBy("fetch_date").agg(F.sum("objects").alias("day_objects"))
 
-    is_declared = F.lit(False)
-    for name, kind in DECLARED_FIELDS.items():
-        is_declared |= (F.col("field_name") == name) & (F.col("json_type") == kind)
+    declared_type = F.try_element_at(literal_map(DECLARED_FIELDS), "field_name")
+    first_date = F.min("fetch_date").over(Window.partitionBy("field_name", "json_type"))
     return (
         counts.where(F.col("field_name").isNotNull())
         .join(days, "fetch_date")
@@ -163,7 +170,7 @@ def payload_schema_drift(records: DataFrame) -> DataFrame:
             "json_type",
             "records",
             (F.col("records") / F.col("day_objects")).alias("record_share"),
-            is_declared.alias("is_declared"),
-            F.min("fetch_date").over(Window.partitionBy("field_name", "json_type")).alias("first_date"),
+            declared_type.eqNullSafe(F.col("json_type")).alias("is_declared"),
+            first_date.alias("first_date"),
         )
     )

@@ -12,7 +12,8 @@ from ratebreaker.functions.keys import breaker_id
 from ratebreaker.functions.time import period_begin
 from ratebreaker.operators.breaker import breaker_history, is_over_threshold, threshold
 from ratebreaker.operators.counts import device_counts
-from ratebreaker.operators.ordered import runs, with_blocks
+from ratebreaker.operators.lookup import lookup
+from ratebreaker.operators.ordered import first_rows, runs, with_blocks
 from ratebreaker.operators.quantiles import ranked_values
 from ratebreaker.operators.state import newest
 from ratebreaker.storage.scratch import materialize
@@ -40,8 +41,7 @@ def overload_top_devices(
     """The heaviest devices of each window that tripped the global breaker, and their share."""
     counts = device_counts(messages, limits.window_seconds)
     totals = counts.groupBy("window_begin").agg(F.sum("accumulate").alias("total"))
-    by_weight = Window.partitionBy("window_begin").orderBy(F.desc("accumulate"), "device_token")
-    top = counts.withColumn("place", F.row_number().over(by_weight)).where(F.col("place") <= places)
+    top = first_rows(counts, ["window_begin"], [F.desc("accumulate"), "device_token"], places)
     return top.join(totals.where(F.col("total") > limits.db_threshold), "window_begin").select(
         "window_begin",
         "place",
@@ -129,8 +129,9 @@ def retry_loops(records: DataFrame, min_records: int = 5) -> DataFrame:
         order="record_id",
         value="digest",
         measures={"first_fetched": F.min, "last_fetched": F.max},
+        min_length=min_records,
     )
-    return repeats.where(F.col("run_length") >= min_records).select(
+    return repeats.select(
         "sender_key",
         F.col("run_first").alias("first_record_id"),
         F.col("run_last").alias("last_record_id"),
@@ -150,13 +151,12 @@ def trip_evidence(
     group = ["device_token", "window_begin"]
     counts = device_counts(messages, limits.window_seconds)
     trips = materialize(counts.where(F.col("accumulate") > limits.device_threshold), "trips")
-    windowed = messages.withColumn("window_begin", period_begin("fetched_at", limits.window_seconds))
+    window_begin = period_begin("fetched_at", limits.window_seconds)
     records = (
-        windowed.join(trips, group)
+        lookup(messages.withColumn("window_begin", window_begin), trips, group, size="accumulate")
         .groupBy(*group, "record_id", "accumulate")
         .agg(F.min_by("payload", "fetched_at").alias("payload"))
     )
-    lot = F.xxhash64(F.lit(seed), "window_begin", "record_id")
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(lot, "record_id"))
-    drawn = records.withColumn("place", place).where(F.col("place") <= per_trip)
+    lots = records.withColumn("lot", F.xxhash64(F.lit(seed), "window_begin", "record_id"))
+    drawn = first_rows(lots, group, ["lot", "record_id"], per_trip)
     return drawn.select(*group, "record_id", "payload", "accumulate")

@@ -6,13 +6,14 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebreaker.config import DEFAULT_LIMITS, Limits
 from ratebreaker.functions.time import DAY, MICROS, MINUTE, floor_to, period_begin
 from ratebreaker.operators.breaker import is_over_threshold, trip_moments
 from ratebreaker.operators.counts import device_counts
+from ratebreaker.operators.lookup import lookup
 from ratebreaker.operators.messages import with_token
 from ratebreaker.operators.ordered import as_of
 from ratebreaker.operators.quantiles import quantile, ranked_values
@@ -31,14 +32,9 @@ def threshold_calibration(
     messages: DataFrame, window_minutes: Sequence[int] = (1, 5, 10, 60)
 ) -> DataFrame:
     """Exact percentiles of the global and the per-device counts, for several window sizes."""
-    keys = ["window_minutes", "window_begin", "device_token"]
-    counts = (
-        _minutes_in_windows(messages, F.lit(sorted(set(window_minutes))))
-        .groupingSets([keys[:2], keys], *keys)
-        .agg(
-            F.when(F.grouping("device_token") == 1, "db").otherwise("device").alias("scope"),
-            F.sum("accumulate").alias("accumulate"),
-        )
+    totals, devices = _counts_by_window_size(messages, F.lit(sorted(set(window_minutes))))
+    counts = totals.withColumn("scope", F.lit("db")).unionByName(
+        devices.withColumn("scope", F.lit("device")).drop("device_token")
     )
     group = ["window_minutes", "scope"]
     percentiles = [quantile("accumulate", share).alias(name) for name, share in PERCENTILES.items()]
@@ -57,21 +53,19 @@ def settings_backtest(messages: DataFrame, versions: DataFrame) -> DataFrame:
     """
     valid = valid_settings(versions).withColumnRenamed("window_size_minute", "window_minutes")
     sizes = valid.agg(F.collect_set("window_minutes")).scalar()
-    counts = (
-        _minutes_in_windows(messages, sizes)
-        .groupBy("window_minutes", "window_begin", "device_token")
-        .agg(F.sum("accumulate").alias("value"))
+    totals, counts = _counts_by_window_size(messages, sizes)
+    value = F.col("accumulate").alias("value")
+    device = ["window_minutes", "device_token"]
+    is_peak = F.col("value") == F.max("value").over(Window.partitionBy(*device))
+    of_devices = (
+        counts.groupBy(*device, value)
+        .count()
+        .withColumn("is_peak", is_peak)
+        .groupBy("window_minutes", "value")
+        .agg(F.sum("count").alias("count"), F.count_if("is_peak").alias("peak"))
     )
-    observed = {
-        "total": counts.groupBy("window_minutes", "window_begin").agg(F.sum("value").alias("value")),
-        "count": counts,
-        "peak": counts.groupBy("window_minutes", "device_token").agg(F.max("value").alias("value")),
-    }
-    totals, device_windows, peaks = (
-        rows.groupBy("window_minutes", "value").agg(F.count("*").alias(kind))
-        for kind, rows in observed.items()
-    )
-    histograms = totals.unionByName(device_windows, True).unionByName(peaks, True)
+    of_totals = totals.groupBy("window_minutes", value).agg(F.count("*").alias("total"))
+    histograms = of_totals.unionByName(of_devices, allowMissingColumns=True)
 
     excess = F.col("value") - F.col("device_threshold")
     return (
@@ -130,13 +124,16 @@ def trigger_interval_study(
     trips = trip_moments(arrivals.withColumn("accumulate", F.lit(1)), group, limit, limit)
     trips = trips.select(*group, F.unix_micros("fetched_at").alias("tripped"))
 
+    # Every notice falls on a tick, so a trip only has to meet its window's counts per tick.
+    tick = (period_begin("fetched_at", math.gcd(*intervals)) * MICROS).alias("tick")
+    ticks = arrivals.groupBy(*group, tick).count().join(materialize(trips, "trips"), group)
     tripped = F.col("tripped")
     notice = {step: floor_to(tripped, step * MICROS) + step * MICROS for step in intervals}
     leaks = [
-        (F.count_if(F.unix_micros("fetched_at") < noticed) - limit).alias(f"leaked_{step}")
+        (_total(F.col("count"), F.col("tick") < noticed) - limit).alias(f"leaked_{step}")
         for step, noticed in notice.items()
     ]
-    per_trip = arrivals.join(materialize(trips, "trips"), group).groupBy(*group, tripped).agg(*leaks)
+    per_trip = ticks.groupBy(*group, tripped).agg(*leaks)
     outcomes = [
         F.struct(
             F.lit(step).alias("trigger_interval_sec"),
@@ -165,8 +162,7 @@ def watermark_delay_study(
     closings = materialize(_window_closings(dated, limits.window_seconds, delays), "closings")
     late = {delay: F.col(f"late_{delay}") for delay in delays}
     groups = (
-        with_token(dated)
-        .join(closings, "window_begin")
+        lookup(with_token(dated), closings, ["window_begin"], size="records")
         .groupBy("window_begin", "device_token")
         .agg(
             F.count("device_token").alias("accumulate"),
@@ -206,12 +202,12 @@ def _window_closings(dated: DataFrame, window_seconds: int, delays: Sequence[int
     step = period_begin("event_time", math.gcd(window_seconds, *delays))
     # Both times are negated, which turns "the first fetch from then on" into an as-of lookup.
     steps = dated.groupBy("window_begin", (-step).alias("time")).agg(
-        (-F.unix_micros(F.min("fetched_at"))).alias("fetch")
+        (-F.unix_micros(F.min("fetched_at"))).alias("fetch"), F.count("*").alias("records")
     )
     steps = materialize(steps, "first-fetches")
     needed = (
-        steps.select("window_begin")
-        .distinct()
+        steps.groupBy("window_begin")
+        .agg(F.sum("records").alias("records"))
         .withColumn("delay", F.explode(F.lit(list(delays))))
         .withColumn("time", -(F.col("window_begin") + window_seconds + F.col("delay")))
     )
@@ -221,15 +217,27 @@ def _window_closings(dated: DataFrame, window_seconds: int, delays: Sequence[int
         F.max(F.when(F.col("delay") == delay, closes_at)).alias(f"closes_{delay}")
         for delay in dict.fromkeys(delays)
     ]
-    return needed.join(found, "time").groupBy("window_begin").agg(*by_delay)
+    return needed.join(found, "time").groupBy("window_begin", "records").agg(*by_delay)
+
 
+def _counts_by_window_size(messages: DataFrame, sizes: Column) -> tuple[DataFrame, DataFrame]:
+    """The window totals and the device counts for each `window_minutes` in an array.
 
-def _minutes_in_windows(messages: DataFrame, window_minutes: Column) -> DataFrame:
-    """Device counts per minute, repeated with their `window_begin` for each size in an array."""
-    sized = device_counts(messages, MINUTE).withColumn("sizes", window_minutes)
+    Both are rolled up from one count per device and minute, and only repeated for the sizes
+    after the last shuffle of these.
+    """
+    minutes = device_counts(messages, MINUTE)
     length = F.col("window_minutes").cast("bigint") * MINUTE
-    return sized.withColumn("window_minutes", F.explode("sizes")).withColumn(
-        "window_begin", floor_to(F.col("window_begin"), length)
+    window_begin = floor_to(F.col("window_begin"), length).alias("window_begin")
+    total = F.sum("accumulate").alias("accumulate")
+
+    def rolled_up(rows: DataFrame, *keys: str) -> DataFrame:
+        sized = rows.withColumn("sizes", sizes).withColumn("window_minutes", F.explode("sizes"))
+        return sized.groupBy("window_minutes", window_begin, *keys).agg(total)
+
+    return (
+        rolled_up(minutes.groupBy("window_begin").agg(total)),
+        rolled_up(minutes.repartition("device_token"), "device_token"),
     )
 
 

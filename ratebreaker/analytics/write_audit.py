@@ -5,7 +5,7 @@ A write's *stamp* is its `create_timestamp` in whole seconds, which is all that
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebreaker.config import DEFAULT_LIMITS, Limits
@@ -88,29 +88,31 @@ def gate_decisions(
     checks: DataFrame, writes: DataFrame, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Answer each downstream check with the global and the device record in force at the time."""
-    lookups = checks.distinct().select(
-        "check_id",
-        F.explode(F.array(F.lit(GLOBAL_ID), device_id("device_token"))).alias("id"),
-        F.unix_seconds("asked_at").alias("stamp"),
+    asked = checks.select(
+        "check_id", device_id("device_token").alias("id"), F.unix_seconds("asked_at").alias("stamp")
     )
-    facts = effective_writes(writes).withColumn(
-        "record", F.struct("stamp", "write_id", "is_over_threshold")
-    )
-    in_force = as_of(lookups, facts, ["id"], "stamp", "record", floor_to(F.col("stamp"), DAY))
-
-    is_live = F.col("stamp") < F.col("record.stamp") + limits.ttl_seconds
-    is_open = (F.col("record.is_over_threshold") & is_live).eqNullSafe(True)
+    record = F.struct("stamp", "write_id", "is_over_threshold")
+    day = floor_to(F.col("stamp"), DAY)
     is_global = F.col("id") == GLOBAL_ID
-    answers = (
-        lookups.join(in_force, ["id", "stamp"], "left")
-        .groupBy("check_id")
-        .agg(
-            F.bool_or(is_global & is_open).alias("global_open"),
-            F.bool_or(~is_global & is_open).alias("device_open"),
-            F.max(F.when(~is_global, F.col("record.write_id"))).alias("device_write_id"),
+    device_records = effective_writes(writes.where(~is_global)).withColumn("device", record)
+    global_records = effective_writes(writes.where(is_global)).withColumn("overall", record)
+
+    def is_open(breaker: str) -> Column:
+        is_live = F.col("stamp") < F.col(breaker)["stamp"] + limits.ttl_seconds
+        return (F.col(breaker)["is_over_threshold"] & is_live).eqNullSafe(True)
+
+    return (
+        asked.distinct()
+        .join(as_of(asked, device_records, ["id"], "stamp", "device", day), ["id", "stamp"], "left")
+        .join(as_of(asked, global_records, [], "stamp", "overall", day), "stamp", "left")
+        .select(
+            "check_id",
+            is_open("overall").alias("global_open"),
+            is_open("device").alias("device_open"),
+            F.col("device.write_id").alias("device_write_id"),
+            (~is_open("overall") & ~is_open("device")).alias("allowed"),
         )
     )
-    return answers.withColumn("allowed", ~F.col("global_open") & ~F.col("device_open"))
 
 
 def reconcile_counts(writes: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from ratebreaker.storage.tables import ROWS, DayTables
 
 _DAY = DayTables.DAY_COLUMN
 _GROUP = ("device_token", "window_begin")
+# The number of the commit that creates the table. No date has this ordinal.
+_EMPTY = 0
 
 
 class DailyCounts:
@@ -35,7 +37,7 @@ class DailyCounts:
 
     def finished_days(self) -> list[date]:
         """The fetch days that have been merged, oldest first."""
-        return [date.fromordinal(commit.number) for commit in self.table.commits() if commit.number]
+        return [date.fromordinal(number) for number in self.table.numbers() if number != _EMPTY]
 
     def read(self) -> DataFrame:
         """Each device window's count and flag, its `first_count`, and its number of `revisions`."""
@@ -54,14 +56,14 @@ class DailyCounts:
 
         # One pass over the records serves all pending days.
         pending = materialize(self._count(records), "daily-counts", "fetch_date")
-        if not self.table.commits():
-            self._commit(0, self._merged(pending.limit(0)))
+        if not self.table.numbers():
+            self._commit(_EMPTY, self._merged(pending.limit(0)))
         event_days = F.collect_set(utc_date(F.col("window_begin")))
         runs = sorted(pending.groupBy("fetch_date").agg(event_days).collect())
         for fetch_day, touched in runs:
             added = pending.where(F.col("fetch_date") == fetch_day)
-            stored = self.table.read(days=touched)
-            self._commit(fetch_day.toordinal(), self._merged(added.unionByName(stored, True)))
+            both = added.unionByName(self.table.read(days=touched), allowMissingColumns=True)
+            self._commit(fetch_day.toordinal(), self._merged(both))
         return [fetch_day for fetch_day, _ in runs]
 
     def _count(self, records: DataFrame) -> DataFrame:

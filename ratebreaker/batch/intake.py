@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebreaker.config import DEFAULT_LIMITS, Limits
 from ratebreaker.functions.time import period_begin
-from ratebreaker.operators.messages import device_messages, validate
+from ratebreaker.operators.messages import decode, validate, with_token
+from ratebreaker.operators.ordered import first_rows
 from ratebreaker.storage.scratch import materialize
 from ratebreaker.storage.tables import Snapshots
 
@@ -15,6 +16,7 @@ MESSAGES = "messages"
 QUARANTINE = "quarantine"
 ADMITTED = "admitted"
 SHED = "shed"
+NO_TOKEN = "no_token"
 
 _GROUP = ["device_token", "window_begin"]
 
@@ -27,7 +29,7 @@ def quarantine_payloads(records: DataFrame, output: str) -> Snapshots:
         QUARANTINE: [*envelope, "reason", "payload"],
     }
     is_bad = F.col("reason").isNotNull()
-    checked = validate(records).withColumn("payload", F.when(is_bad, F.col("payload")))
+    checked = validate(decode(records)).withColumn("payload", F.when(is_bad, F.col("payload")))
     tables = Snapshots(records.sparkSession, output)
     with tables.transaction() as run:
         run.split(checked, F.when(is_bad, QUARANTINE).otherwise(MESSAGES), columns)
@@ -38,52 +40,39 @@ def admit(records: DataFrame, output: str, limits: Limits = DEFAULT_LIMITS) -> S
     """Enforce both thresholds as quotas, and write the records to `ADMITTED` or `SHED`.
 
     In each window and in order of arrival, a device's first messages pass its limit, and the
-    first of those that pass are admitted. `shed_by` is 'device' or 'global' for the others.
-    Only the last place of each quota is looked for, so no group is ever sorted as a whole.
+    first of those that pass are admitted. Records that name no device take no part and go to
+    `NO_TOKEN`. The quotas are filled from the records' keys alone, and no group is sorted whole.
 
     `records` must be read from Parquet files: a row's position there tells identical copies apart.
     """
-    position = F.struct(F.xxhash64("_metadata.file_path"), "_metadata.row_index")
-    turn = F.struct(F.unix_micros("fetched_at"), "record_id", position)
-    messages = device_messages(records.withColumn("turn", turn)).withColumn(
-        "window_begin", period_begin("fetched_at", limits.window_seconds)
+    position = {"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+    window_begin = period_begin("fetched_at", limits.window_seconds)
+    messages = with_token(records.withColumns({**position, "window_begin": window_begin}))
+    has_token = F.col("device_token").isNotNull()
+
+    arrival = ["fetched_at", "record_id", *position]
+    passing = first_rows(messages.where(has_token), _GROUP, arrival, limits.device_threshold)
+    admitted = first_rows(passing, ["window_begin"], arrival, limits.db_threshold)
+    admitted = materialize(admitted.select(*position, "place"), "admitted")
+
+    decided = messages.join(admitted, list(position), "left")
+    destination = (
+        F.when(F.col("place").isNotNull(), ADMITTED).when(has_token, SHED).otherwise(NO_TOKEN)
     )
-    passing = _first_turns(messages.select(*_GROUP, "turn"), _GROUP, limits.device_threshold)
-    passing = materialize(passing, "passing")
-    admitted = _first_turns(passing, ["window_begin"], limits.db_threshold)
-
-    device_ends = passing.where("is_last").select(*_GROUP, F.col("turn").alias("device_end"))
-    global_ends = admitted.where("is_last").select("window_begin", F.col("turn").alias("global_end"))
-    shed_by = F.when(F.col("turn") > F.col("device_end"), "device").when(
-        F.col("turn") > F.col("global_end"), "global"
-    )
-    decided = (
-        messages.join(materialize(device_ends, "device-quotas"), _GROUP, "left")
-        .join(materialize(global_ends, "global-quotas"), "window_begin", "left")
-        .withColumn("shed_by", shed_by)
-    )
-
-    kept = [*records.columns, *_GROUP]
+    columns = dict.fromkeys([ADMITTED, SHED, NO_TOKEN], [*records.columns, *_GROUP])
     tables = Snapshots(records.sparkSession, output)
     with tables.transaction() as run:
-        destination = F.when(F.col("shed_by").isNull(), ADMITTED).otherwise(SHED)
-        run.split(decided, destination, {ADMITTED: kept, SHED: [*kept, "shed_by"]})
+        run.split(decided, destination, columns)
     return tables
 
 
-def admission_summary(tables: Snapshots) -> DataFrame:
+def admission_summary(tables: Snapshots, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Per device and window: how many records `admit` let in, and how many each limit shed."""
-    written = tables.read(ADMITTED).unionByName(tables.read(SHED), allowMissingColumns=True)
-    shed_by = F.col("shed_by")
+    admitted = tables.read(ADMITTED).withColumn("is_admitted", F.lit(True))
+    written = admitted.unionByName(tables.read(SHED), allowMissingColumns=True)
+    passed_device_limit = F.least(F.count("*"), F.lit(limits.device_threshold))
     return written.groupBy(*_GROUP).agg(
-        F.count_if(shed_by.isNull()).alias("admitted"),
-        F.count_if(shed_by == "device").alias("shed_by_device"),
-        F.count_if(shed_by == "global").alias("shed_by_global"),
+        F.count("is_admitted").alias("admitted"),
+        (F.count("*") - passed_device_limit).alias("shed_by_device"),
+        (passed_device_limit - F.count("is_admitted")).alias("shed_by_global"),
     )
-
-
-def _first_turns(rows: DataFrame, keys: list[str], quota: int) -> DataFrame:
-    """Each group's first `quota` rows. `is_last` marks the one that uses the quota up."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("turn"))
-    first = rows.withColumn("place", place).where(F.col("place") <= quota)
-    return first.withColumn("is_last", F.col("place") == quota).drop("place")

@@ -2,44 +2,76 @@
 
 from __future__ import annotations
 
+import re
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MESSAGE_SCHEMA = "device_token STRING, data ARRAY<STRING>"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unread",
+}
 
-# The shape of nearly every message: both fields in order, no white space, no escapes.
-_PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
+# Printable ASCII that JSON never escapes. Listed one by one, Java matches it by table lookup.
+_UNESCAPED = re.sub(r'["\\]', "", f"{string.ascii_letters}{string.digits}{string.punctuation} ")
+_PLAIN_STRING = f'"[{re.escape(_UNESCAPED)}]*"'
 _PLAIN_MESSAGE = (
-    rf'\A\{{"device_token":"({_PLAIN_TEXT})",'
-    rf'"data":\[(?:"{_PLAIN_TEXT}"(?:,"{_PLAIN_TEXT}")*+)?\]\}}\z'
+    rf'\A\{{"device_token":(?!""){_PLAIN_STRING},'
+    rf'"data":\[(?:{_PLAIN_STRING}(?:,{_PLAIN_STRING})*+)?\]\}}\z'
 )
 
+_TYPE_BY_FIRST_CHARACTER = {
+    '"': "string",
+    "[": "array",
+    "{": "object",
+    "n": "null",
+    "t": "boolean",
+    "f": "boolean",
+}
+
+
+def is_plain(payload: Column) -> Column:
+    """Whether the payload is a valid message of the shape that nearly all of them have.
 
-def parse_message(payload: Column) -> Column:
-    """The payload as a struct of the message schema. What cannot be read is null."""
-    return F.from_json(payload, MESSAGE_SCHEMA, _STRICT_JSON)
+    That is a non-empty token and an array of strings, in this order, in compact ASCII without
+    escapes. Setting up a JSON parser per record dominates every scan of the stream, and this
+    test lets most records go without one.
+    """
+    return payload.rlike(_PLAIN_MESSAGE)
 
 
 def parse_token(payload: Column) -> Column:
-    """The `device_token` that `parse_message` gives, at about half the cost.
+    """The payload's `device_token`; null if it has none or is no complete JSON object."""
+    second_string = F.substring_index(F.substring_index(payload, '"', 4), '"', -1)
+    parsed = F.from_json(payload, "device_token STRING", _STRICT_JSON)
+    return F.when(is_plain(payload), second_string).otherwise(parsed["device_token"])
+
 
-    Setting up a JSON parser for each record dominates every scan of the stream, so messages of
-    the usual shape are matched directly and only the rest go through the parser.
+def parse_fields(payload: Column) -> Column:
+    """What the parser makes of a payload. Pass the result to `whole_message`."""
+    return F.from_json(payload, f"{MESSAGE_SCHEMA}, unread STRING", _STRICT_JSON)
+
+
+def whole_message(fields: Column) -> Column:
+    """A struct of the message schema; null unless the payload was a complete JSON object.
+
+    The parser skips a field that it cannot read and keeps the other. That is right for a field
+    of the wrong type, but it would also salvage a token from text that is no JSON at all.
     """
-    matched = F.nullif(F.regexp_extract(payload, _PLAIN_MESSAGE, 1), F.lit(""))
-    parsed = F.from_json(payload, "device_token STRING", _STRICT_JSON)
-    return F.coalesce(matched, parsed["device_token"])
+    unread = fields["unread"]
+    is_object = unread.isNull() | F.json_object_keys(unread).isNotNull()
+    return F.when(is_object, fields.dropFields("unread"))
 
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, array or object."""
     first_character = F.substring(F.to_json(value), 1, 1)
-    types = {'"': "string", "[": "array", "{": "object", "n": "null", "t": "boolean", "f": "boolean"}
-    lookup = F.create_map(*[F.lit(text) for entry in types.items() for text in entry])
-    named = F.coalesce(F.try_element_at(lookup, first_character), F.lit("number"))
-    return F.when(value.isNotNull(), named)
+    named = F.try_element_at(literal_map(_TYPE_BY_FIRST_CHARACTER), first_character)
+    return F.when(value.isNotNull(), F.coalesce(named, F.lit("number")))
 
 
 def json_field(value: Column, name: str) -> Column:
@@ -47,6 +79,11 @@ def json_field(value: Column, name: str) -> Column:
     return F.try_variant_get(value, f"$.{name}", "variant")
 
 
+def literal_map(entries: dict[str, str]) -> Column:
+    """A constant map."""
+    return F.map_from_arrays(F.lit(list(entries)), F.lit(list(entries.values())))
+
+
 def payload_bytes() -> Column:
     """The UTF-8 length of the payload, 0 for a missing one."""
     return F.coalesce(F.octet_length("payload"), F.lit(0))

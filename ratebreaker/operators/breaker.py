@@ -12,6 +12,7 @@ from ratebreaker.functions.keys import breaker_id, no_token
 from ratebreaker.functions.time import period_begin
 from ratebreaker.operators.counts import Scope, breaker_counts, with_window
 from ratebreaker.operators.messages import with_token
+from ratebreaker.operators.ordered import first_rows
 
 
 def threshold(limits: Limits, is_global: Column) -> Column:
@@ -74,13 +75,11 @@ def trip_moments(
     """The row of each group that takes its running count past `limit`.
 
     `arrivals` has `fetched_at` and a positive `accumulate`, the number of messages that the row
-    stands for. No row beyond the first `max_limit` + 1 of a group can be the one, and saying so
-    lets Spark drop the rest of a hot group before the shuffle.
+    stands for. No row beyond the first `max_limit` + 1 of a group can be the one, so the rest of
+    a hot group never reaches the shuffle.
     """
+    earliest = first_rows(arrivals, keys, ["fetched_at"], max_limit + 1)
     in_order = Window.partitionBy(*keys).orderBy("fetched_at")
-    earliest = arrivals.withColumn("_place", F.row_number().over(in_order)).where(
-        F.col("_place") <= max_limit + 1
-    )
     so_far = F.sum("accumulate").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     crosses = (F.col("_so_far") > limit) & (F.col("_so_far") - F.col("accumulate") <= limit)
-    return earliest.withColumn("_so_far", so_far).where(crosses).drop("_place", "_so_far")
+    return earliest.withColumn("_so_far", so_far).where(crosses).drop("place", "_so_far")

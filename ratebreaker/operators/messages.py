@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from ratebreaker.functions.payload import (
     evaluated_once,
+    is_plain,
     json_field,
-    parse_message,
+    parse_fields,
     parse_token,
+    whole_message,
 )
 from ratebreaker.functions.time import assume_utc
 
 
 def parse(records: DataFrame) -> DataFrame:
     """Add `message`, the payload as a struct. Bad records stay, with null fields."""
-    return records.withColumn("message", evaluated_once(parse_message(F.col("payload"))))
+    fields = records.withColumn("message", evaluated_once(parse_fields(F.col("payload"))))
+    return fields.withColumn("message", whole_message(F.col("message")))
 
 
 def decode(records: DataFrame) -> DataFrame:
@@ -57,29 +60,30 @@ def from_events(events: DataFrame, key: str, time: str) -> DataFrame:
 
 
 def validate(records: DataFrame) -> DataFrame:
-    """Check payloads strictly against the message schema, parsing each of them once.
+    """Add the `reason` why a payload breaks the message schema, null for a good one.
 
-    Good records get their `device_token` and `data`. The others get the `reason` why not:
-    'empty', 'not_json', 'not_object', 'no_token', 'token_type', 'empty_token' or 'data_type',
-    whichever applies first. Extra fields and absent data are fine.
+    It is 'empty', 'not_json', 'not_object', 'no_token', 'token_type', 'empty_token' or
+    'data_type', whichever applies first. Extra fields and absent data are fine.
     """
-    value = F.col("_json")
+    payload, is_suspect = F.col("payload"), F.col("_is_suspect")
+    return (
+        records.withColumn("_is_suspect", payload.isNull() | ~is_plain(payload))
+        .withColumn("_json", evaluated_once(F.when(is_suspect, F.try_parse_json(payload))))
+        .withColumn("reason", F.when(is_suspect, _first_fault(payload, F.col("_json"))))
+        .drop("_is_suspect", "_json")
+    )
+
+
+def _first_fault(payload: Column, value: Column) -> Column:
     token, data = json_field(value, "device_token"), json_field(value, "data")
-    token_type, data_type = F.schema_of_variant(token), F.schema_of_variant(data)
-    unreadable = F.when(F.col("payload").rlike(r"[^ \t\r\n]"), "not_json").otherwise("empty")
+    unreadable = F.when(payload.rlike(r"[^ \t\r\n]"), "not_json").otherwise("empty")
     is_object = F.schema_of_variant(value).startswith("OBJECT")
-    reason = (
+    data_fits = F.schema_of_variant(data).isin("ARRAY<STRING>", "ARRAY<VOID>", "VOID")
+    return (
         F.when(value.isNull(), unreadable)
         .when(token.isNull(), F.when(is_object, "no_token").otherwise("not_object"))
         .when(F.is_variant_null(token), "no_token")
-        .when(token_type != "STRING", "token_type")
+        .when(F.schema_of_variant(token) != "STRING", "token_type")
         .when(token.cast("string") == "", "empty_token")
-        .when(~data_type.isin("ARRAY<STRING>", "ARRAY<VOID>", "VOID"), "data_type")
+        .when(~data_fits, "data_type")
     )
-    parsed = records.withColumn("_json", evaluated_once(F.try_parse_json("payload")))
-    is_good = F.col("reason").isNull()
-    fields = {
-        "device_token": F.when(is_good, token.try_cast("string")),
-        "data": F.when(is_good, data.try_cast("array<string>")),
-    }
-    return parsed.withColumn("reason", reason).withColumns(fields).drop("_json")

@@ -14,16 +14,36 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratebreaker.session import shuffle_width
+
 Aggregate = Callable[[str], Column]
 
 
+def first_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
+    """The first `count` rows of each key, with their `place` from 1.
+
+    A hot key is trimmed per input partition before its rows meet. Spark does that by itself, but
+    only for small counts.
+    """
+
+    def trimmed(candidates: DataFrame, *partition: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
+        return candidates.withColumn("place", place).where(F.col("place") <= count)
+
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = trimmed(rows.withColumn("_lane", F.spark_partition_id()), *keys, "_lane")
+    return trimmed(rows.drop("_lane"), *keys)
+
+
 def with_blocks(rows: DataFrame, order: str, like: DataFrame | None = None) -> DataFrame:
     """Add a `block` that cuts a numeric column into one even range per shuffle partition.
 
     The bounds are quantiles of `like`, a cheaper table with the same spread, or else of `rows`.
     They affect only the balance of the work, never the result.
     """
-    blocks = max(2, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    blocks = max(2, shuffle_width(rows.sparkSession))
     shares = [step / blocks for step in range(1, blocks)]
     bounds = (rows if like is None else like).approxQuantile(order, shares, 0.25 / blocks)
     splits = [float("-inf"), *sorted(set(bounds) or {0.0}), float("inf")]
@@ -58,20 +78,28 @@ def as_of(
     result back to the probes on the keys and the time.
     """
     questions = probes.select(*keys, time).distinct().withColumn("_is_probe", F.lit(True))
-    answers = facts.select(*keys, time, F.col(value).alias("_fact"), F.lit(False).alias("_is_probe"))
+    answers = facts.select(
+        *keys, time, F.col(value).alias("_fact"), F.lit(False).alias("_is_probe")
+    )
     timeline = questions.unionByName(answers, allowMissingColumns=True).withColumn("block", block)
     answered = greatest_before(timeline, keys, [time, "_is_probe"], F.col("_fact"), value)
     return answered.where("_is_probe").select(*keys, time, value)
 
 
 def runs(
-    rows: DataFrame, keys: Sequence[str], order: str, value: str, measures: Mapping[str, Aggregate]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    value: str,
+    measures: Mapping[str, Aggregate],
+    min_length: int = 1,
 ) -> DataFrame:
     """Collapse each key's consecutive rows with an equal `value` into one row.
 
     `order` must be unique within a key. A null value equals nothing. Returns the keys, the
     value, `run_first`, `run_last`, `run_next` (where the key's next run starts), `run_length`,
     and each column in `measures` reduced by its function, which must be `min`, `max` or `sum`.
+    Runs shorter than `min_length` are left out.
     """
     in_block = Window.partitionBy(*keys, "block").orderBy("run_first")
     single = rows.withColumns({"run_first": F.col(order), "run_last": F.col(order)}).withColumns(
@@ -93,10 +121,14 @@ def runs(
 
     # Only a block's first and last piece can go on in another block. They meet in a null block.
     at_edge = F.col("_opens_block") | F.col("run_next").isNull()
-    pieces = pieces.withColumn("block", F.when(~at_edge, F.col("block")))
-    pieces = pieces.withColumn("run_next", F.coalesce("run_next", F.lead("run_first").over(in_block)))
+    is_long = F.col("run_length") >= min_length
+    pieces = (
+        pieces.where(at_edge | is_long)
+        .withColumn("block", F.when(~at_edge, F.col("block")))
+        .withColumn("run_next", F.coalesce("run_next", F.lead("run_first").over(in_block)))
+    )
     whole = _merge_neighbours(pieces, [*keys, "block"], value, F.col("_opens_block"), reducers)
-    return whole.drop("block", "_opens_block")
+    return whole.where(is_long).drop("block", "_opens_block")
 
 
 def _merge_neighbours(

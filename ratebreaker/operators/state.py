@@ -43,6 +43,16 @@ def newest(
     return grouped.select(*restored, *grouped.columns[len(keys) + 1 :])
 
 
+def last_totals(changelog: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Each key's last row in a log of running totals, which must never be added up.
+
+    Rows that tie in `order` must be equal. Columns can then be picked one by one, which for
+    numbers needs no sort, unlike `newest`.
+    """
+    picks = [F.max_by(name, order).alias(name) for name in changelog.columns if name not in keys]
+    return changelog.groupBy(*keys).agg(*picks).select(*changelog.columns)
+
+
 def earliest_write() -> Column:
     """A version that prefers a stored row, which has no `write_id`, and then the lowest one."""
     return F.struct(F.col("write_id").isNull(), F.bitwise_not("write_id"))
@@ -65,7 +75,9 @@ def typed_writes(writes: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFram
     return seconds.withColumn("expired_at", F.col("create_timestamp") + limits.ttl_seconds)
 
 
-def apply_writes(stored: DataFrame, writes: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def apply_writes(
+    stored: DataFrame, writes: DataFrame, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The stored state after logged writes have gone through the store's newer-stamp guard.
 
     The guard compares stamps as text and accepts only a strictly greater one. Applying the

@@ -29,8 +29,14 @@ from ratebreaker.sources.streams import FileSource
 from ratebreaker.sources.tables import read_records, read_table, table_path
 from ratebreaker.streaming.archive import RawArchive
 from ratebreaker.streaming.breaker import BreakerJob, open_state, run_circuit_breaker
-from ratebreaker.streaming.drills import drain, replay_through, replay_with_failed_write
+from ratebreaker.streaming.drills import (
+    drain,
+    replay_options,
+    replay_through,
+    replay_with_failed_write,
+)
 from ratebreaker.streaming.event_time import EventTimeBreaker
+from ratebreaker.streaming.job import DRAIN_ALL, await_all
 from ratebreaker.streaming.notifier import WindowNotifier
 from ratebreaker.streaming.running_updates import RunningUpdates
 from ratebreaker.streaming.start_position import EARLIEST, StartPosition
@@ -104,7 +110,7 @@ def wall_clock_breaker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both breakers on the real clock, in 1-minute windows: the totals of each id."""
     limits = Limits(window_seconds=60)
     job = BreakerJob(spark, new_folder(spark, "wall-clock"), limits, wall_clock=True)
-    job.run(FileSource(table_path(data_dir, "stream_records")))
+    job.run(FileSource(table_path(data_dir, "stream_records")), DRAIN_ALL)
     return job.totals()
 
 
@@ -184,21 +190,26 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY create_timestamp DESC, accum
 def stream_start_position(
     spark: SparkSession, data_dir: str, launch: datetime = RESTART_AT
 ) -> DataFrame:
-    """The global counts of three new jobs: from the launch, from a minute before, from the start."""
+    """The global counts of three new jobs: from the launch, a minute before, and the beginning."""
     positions = [
         StartPosition("latest", launch),
         StartPosition("timestamp", launch - timedelta(minutes=1)),
         EARLIEST,
     ]
-    jobs = [
-        BreakerJob(spark, new_folder(spark, start.kind), start_position=start, scope=Scope.GLOBAL)
+    jobs = {
+        start: BreakerJob(spark, new_folder(spark, start.kind), scope=Scope.GLOBAL)
         for start in positions
-    ]
-    replay_through(read_traffic(spark, data_dir, "event_time"), *jobs)
+    }
+    with Replay(read_traffic(spark, data_dir, "event_time")) as replay:
+        replay.release()
+        queries = []
+        for start, job in jobs.items():
+            queries += job.start(replay.source, replay_options(replay, start))
+        await_all(queries)
     columns = ["window_begin", "accumulate", "is_over_threshold"]
     results = [
-        job.result().select(F.lit(job.start_position.kind).alias("start_position"), *columns)
-        for job in jobs
+        job.result().select(F.lit(start.kind).alias("start_position"), *columns)
+        for start, job in jobs.items()
     ]
     return reduce(DataFrame.unionByName, results)
 
@@ -286,7 +297,7 @@ FROM records WHERE event_time IS NULL OR second >= event_window + 600 + 300
 
 def _archived(spark: SparkSession, data_dir: str) -> RawArchive:
     job = RawArchive(spark, new_folder(spark, "archive"))
-    job.run(FileSource(table_path(data_dir, "stream_records")))
+    job.run(FileSource(table_path(data_dir, "stream_records")), DRAIN_ALL)
     return job
 
 

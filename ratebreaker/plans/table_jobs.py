@@ -22,6 +22,7 @@ from ratebreaker.plans.common import (
 )
 from ratebreaker.sources.streams import WriteLogSource
 from ratebreaker.sources.tables import read_records, read_table, table_path
+from ratebreaker.streaming.job import DRAIN_ALL
 from ratebreaker.streaming.state_merge import StateMerger
 
 _SWEEP_SECOND = int(SWEEP_AT.timestamp())
@@ -138,7 +139,7 @@ def state_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed state after the logged writes have been streamed into it, newest window first."""
     job = StateMerger(spark, new_folder(spark, "state-merge"))
     job.seed(read_table(spark, data_dir, "breaker_state"))
-    job.run(WriteLogSource(table_path(data_dir, "state_writes")))
+    job.run(WriteLogSource(table_path(data_dir, "state_writes")), DRAIN_ALL)
     return job.result()
 
 

@@ -8,13 +8,17 @@ import time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratebreaker.session import shuffle_width
 from ratebreaker.sources.streams import FileSource
 from ratebreaker.storage.files import Location, OwnFolder
 from ratebreaker.storage.scratch import scratch_folder
 
 # Fewer rows than the minimum are not worth a task. The maximum bounds the intake of a trigger.
 _MIN_ROWS_PER_FILE = 20_000
-_MAX_ROWS_PER_FILE = 1_000_000
+_MAX_ROWS_PER_FILE = 2_000_000
+
+# One file per range. Times and payloads rarely repeat, so dictionaries would only cost time.
+_STAGING_OPTIONS = {"maxRecordsPerFile": "0", "parquet.enable.dictionary": "false"}
 
 
 class Replay:
@@ -33,10 +37,7 @@ class Replay:
         self._last_stamp = 0
 
         self._rows = records.count()
-        slots = max(
-            self.spark.sparkContext.defaultParallelism,
-            int(self.spark.conf.get("spark.sql.shuffle.partitions")),
-        )
+        slots = max(self.spark.sparkContext.defaultParallelism, shuffle_width(self.spark))
         batch_rows = max(1, self._rows / min_batches)
         self.files_per_trigger = min(slots, math.ceil(batch_rows / _MIN_ROWS_PER_FILE))
         self._batch_rows = min(batch_rows, self.files_per_trigger * _MAX_ROWS_PER_FILE)
@@ -68,7 +69,7 @@ class Replay:
         # The second key lets a flood of records with one timestamp spread over several files.
         ordered = records.repartitionByRange(ranges, "fetched_at", F.spark_partition_id())
         folder = OwnFolder(self._folder, "records")
-        ordered.write.option("maxRecordsPerFile", 0).parquet(folder.path)
+        ordered.write.options(**_STAGING_OPTIONS).parquet(folder.path)
         names = sorted(folder.names("part-*"), key=lambda name: int(name.split("-")[1]))
         files = [folder / name for name in names]
 

@@ -30,9 +30,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet files at a path, with the schema of one of the tables in `SCHEMAS`."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in `SCHEMAS`, from the folder that holds them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_as(spark, table_path(data_dir, name), name)
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """All-or-nothing writes of plain Parquet tables.
 
-Each write goes to a folder of its own and becomes visible when a marker names that folder::
+Each write goes to a folder of its own and becomes visible when a numbered marker names it::
 
     <root>/0000000007-<random>/table=<name>/part-*.parquet
-    <root>/_commits/0000000007-<random>
+    <root>/_commits/0000000007
 
 Nothing is overwritten, so readers never see half a write, a crashed write is simply never
-named, and a job can read the table that it is about to replace. A folder has one writer at a time.
+named, and a job can read the table that it is about to replace.
 """
 
 from __future__ import annotations
@@ -15,62 +15,45 @@ import json
 import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import cached_property
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ratebreaker.storage.files import Location, OwnFolder
 
-_MARKERS = "_commits"
-
 
 class NothingCommitted(LookupError):
     """A table was read before its first write had finished."""
 
 
 class ConcurrentWrite(RuntimeError):
-    """Another writer committed to the same folder in the meantime."""
-
-
-def table_folder(table: str) -> str:
-    """The name of a table's folder within a commit."""
-    return f"table={table}"
+    """Another writer took the same commit number in the meantime."""
 
 
+@dataclass(frozen=True)
 class Commit:
-    """One finished write of one or more tables."""
+    """One write of one or more tables, with the schema of each."""
 
-    def __init__(self, root: Location, name: str) -> None:
-        self._root = root
-        self.name = name
-        self.number = int(name.partition("-")[0])
-
-    @cached_property
-    def schemas(self) -> dict[str, StructType]:
-        """The schema of each table that this commit wrote."""
-        recorded = json.loads((self._root / _MARKERS / self.name).read_text())
-        return {table: StructType.fromJson(schema) for table, schema in recorded.items()}
+    number: int
+    folder: Location
+    schemas: dict[str, StructType]
 
     def location(self, table: str) -> Location:
         """The folder that holds a table's files."""
-        return self._root / self.name / table_folder(table)
+        return self.folder / _table_folder(table)
 
     def read(self, table: str) -> DataFrame:
         """The rows that this commit wrote to a table."""
-        return self._root.spark.read.schema(self.schemas[table]).parquet(self.location(table).path)
-
+        return self.folder.spark.read.schema(self.schemas[table]).parquet(self.location(table).path)
 
-class Transaction:
-    """The tables of a commit in the making."""
 
-    def __init__(self, folder: Location) -> None:
-        self._folder = folder
-        self.schemas: dict[str, StructType] = {}
+class Transaction(Commit):
+    """A commit in the making. It can read what it has written, to build further tables from."""
 
     def write(self, table: str, rows: DataFrame, *partition_by: str) -> None:
         """Write one table."""
-        rows.write.partitionBy(*partition_by).parquet((self._folder / table_folder(table)).path)
+        rows.write.partitionBy(*partition_by).parquet(self.location(table).path)
         self.schemas[table] = rows.schema
 
     def split(
@@ -82,16 +65,11 @@ class Transaction:
         """
         needed = dict.fromkeys(name for columns in tables.values() for name in columns)
         routed = rows.select(*needed, destination.alias("table"))
-        routed.write.mode("append").partitionBy("table").parquet(self._folder.path)
+        routed.write.mode("append").partitionBy("table").parquet(self.folder.path)
         for table, columns in tables.items():
-            (self._folder / table_folder(table)).make_folder()
+            self.location(table).make_folder()
             self.schemas[table] = StructType([rows.schema[name] for name in columns])
 
-    def read(self, table: str) -> DataFrame:
-        """A table that this transaction has written, to build another one from."""
-        path = (self._folder / table_folder(table)).path
-        return self._folder.spark.read.schema(self.schemas[table]).parquet(path)
-
 
 class CommitFolder:
     """A sequence of numbered commits. Subclasses say how the commits add up to a table."""
@@ -99,38 +77,50 @@ class CommitFolder:
     def __init__(self, spark: SparkSession, path: str | os.PathLike) -> None:
         self.spark = spark
         self.root = Location(spark, path)
+        self._markers = self.root / "_commits"
         self._written: dict[int, OwnFolder] = {}
 
-    def commits(self) -> list[Commit]:
-        """All commits, oldest first."""
-        return self._matching("[0-9]*")
+    def numbers(self) -> list[int]:
+        """The numbers of all commits, ascending."""
+        return [int(name) for name in self._markers.names("[0-9]*")]
 
     def find(self, number: int) -> Commit | None:
-        """The commit with this number, if it has finished."""
-        return next(iter(self._matching(f"{number:010d}-*")), None)
+        """The commit with this number, if it has finished. This lists no folder."""
+        marker = self._marker(number)
+        if not marker.exists():
+            return None
+        recorded = json.loads(marker.read_text())
+        schemas = {name: StructType.fromJson(schema) for name, schema in recorded["tables"].items()}
+        return Commit(number, self.root / recorded["folder"], schemas)
+
+    def commits(self, since: int = 0) -> list[Commit]:
+        """The commits from a number on, oldest first."""
+        return [self.find(number) for number in self.numbers() if number >= since]
 
     def latest(self) -> Commit:
         """The newest commit."""
-        commits = self.commits()
-        if not commits:
+        numbers = self.numbers()
+        if not numbers:
             raise NothingCommitted(f"nothing has been committed to {self.root.path}")
-        return commits[-1]
-
-    def next_number(self) -> int:
-        """The number that follows the newest commit's."""
-        return max((commit.number for commit in self.commits()), default=-1) + 1
+        return self.find(numbers[-1])
 
     @contextmanager
     def transaction(self, number: int | None = None) -> Iterator[Transaction]:
-        """Collect table writes and commit them together, unless the block raises."""
-        number = self.next_number() if number is None else number
+        """Collect table writes and commit them together, unless the block raises.
+
+        Without a number, the commit follows the newest one.
+        """
+        if number is None:
+            number = max(self.numbers(), default=-1) + 1
         folder = OwnFolder(self.root, f"{number:010d}")
-        transaction = Transaction(folder)
+        transaction = Transaction(number, folder, {})
         yield transaction
-        if self.find(number):
-            raise ConcurrentWrite(f"commit {number} of {self.root.path} already exists")
-        schemas = {table: schema.jsonValue() for table, schema in transaction.schemas.items()}
-        (self.root / _MARKERS / folder.name).create_text(json.dumps(schemas))
+        tables = {name: schema.jsonValue() for name, schema in transaction.schemas.items()}
+        try:
+            self._marker(number).create_text(json.dumps({"folder": folder.name, "tables": tables}))
+        except FileExistsError as taken:
+            folder.remove()
+            raise ConcurrentWrite(f"commit {number} of {self.root.path} exists") from taken
         self._written[number] = folder
 
     def discard(self, tables: Sequence[str], before: int) -> None:
@@ -141,7 +131,11 @@ class CommitFolder:
         for number in [number for number in self._written if number < before]:
             folder = self._written.pop(number)
             for table in tables:
-                folder.remove(table_folder(table))
+                folder.remove(_table_folder(table))
 
-    def _matching(self, pattern: str) -> list[Commit]:
-        return [Commit(self.root, name) for name in (self.root / _MARKERS).names(pattern)]
+    def _marker(self, number: int) -> Location:
+        return self._markers / f"{number:010d}"
+
+
+def _table_folder(table: str) -> str:
+    return f"table={table}"

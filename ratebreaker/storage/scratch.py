@@ -4,15 +4,36 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebreaker.storage.files import Location, OwnFolder
 
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder under `spark.checkpoint.dir`, which every executor can reach."""
-    return OwnFolder(Location(spark, _shared_root(spark)) / "ratebreaker", label)
+    parent = _scope.get() or Location(spark, _shared_root(spark)) / "ratebreaker"
+    return OwnFolder(parent, label)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the working space that the block takes when it ends.
+
+    Results are lazy and may read from that space, so write or collect them inside the block.
+    """
+    folder = scratch_folder(spark, "scope")
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
@@ -27,6 +48,15 @@ def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the length of the block. Lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

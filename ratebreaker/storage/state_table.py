@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebreaker.operators.state import NEWEST_WINDOW, newest
-from ratebreaker.storage.commits import Commit, CommitFolder
+from ratebreaker.operators.state import NEWEST_WINDOW, newest, unexpired
+from ratebreaker.storage.commits import Commit, CommitFolder, ConcurrentWrite
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
@@ -36,20 +36,22 @@ class StateTable(CommitFolder):
         super().__init__(spark, path)
         self.version = version
         self.max_changes = max_changes
+        self._live: list[Commit] = []
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert unknown ids and replace the rows that have an older version, all at once."""
-        live = self._live_commits()
-        number = live[-1].number + 1 if live else 0
-        rows = rows.withColumn(_SENIORITY, F.lit(-number).cast("bigint"))
-        fold = len(live) > self.max_changes
-        if fold:
-            rows = rows.unionByName(self._stored_rows(live))
-        with self.transaction(number) as transaction:
-            transaction.write(_SNAPSHOT if fold or not live else _CHANGES, self._winners(rows))
-        if fold:
-            # Readers may still be on the snapshot that was just replaced, but not on older ones.
-            self.discard([_SNAPSHOT, _CHANGES], before=live[0].number)
+        """Insert unknown ids and replace the rows that have an older version, all at once.
+
+        If another job commits to the table first, the upsert is made again on top of that.
+        """
+        try:
+            self._upsert_onto(self._live_commits(), rows)
+        except ConcurrentWrite:
+            self.upsert(rows)
+
+    def purge_expired(self, as_of: int) -> None:
+        """Write a snapshot without the rows that have expired by the epoch second `as_of`."""
+        live = self._live_commits() or [self.latest()]
+        self._replace(live, unexpired(self._winners(self._stored_rows(live)), as_of))
 
     def read(self) -> DataFrame:
         """The complete state as of the newest commit, expired rows included."""
@@ -57,17 +59,36 @@ class StateTable(CommitFolder):
         rows = self._stored_rows(live)
         return (self._winners(rows) if len(live) > 1 else rows).drop(_SENIORITY)
 
+    def _upsert_onto(self, live: list[Commit], rows: DataFrame) -> None:
+        number = live[-1].number + 1 if live else 0
+        rows = rows.withColumn(_SENIORITY, F.lit(-number).cast("bigint"))
+        if len(live) > self.max_changes:
+            self._replace(live, self._winners(rows.unionByName(self._stored_rows(live))))
+        else:
+            with self.transaction(number) as transaction:
+                transaction.write(_CHANGES if live else _SNAPSHOT, self._winners(rows))
+
+    def _replace(self, live: list[Commit], snapshot: DataFrame) -> None:
+        with self.transaction(live[-1].number + 1) as transaction:
+            transaction.write(_SNAPSHOT, snapshot)
+        # Readers may still be on the snapshot that was just replaced, but not on older ones.
+        self.discard([_SNAPSHOT, _CHANGES], before=live[0].number)
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         return newest(rows, ["id"], [*self.version, _SENIORITY])
 
     def _live_commits(self) -> list[Commit]:
-        """The newest snapshot and the changes since."""
-        live = []
-        for commit in reversed(self.commits()):
-            live.insert(0, commit)
-            if _SNAPSHOT in commit.schemas:
-                break
-        return live
+        """The newest snapshot and the changes since.
+
+        The history is listed once, so a trigger costs the same after months as on the first day.
+        """
+        if not self._live:
+            newest_first = map(self.find, reversed(self.numbers()))
+            snapshot = next((found for found in newest_first if _SNAPSHOT in found.schemas), None)
+            self._live = [snapshot] if snapshot else []
+        while self._live and (commit := self.find(self._live[-1].number + 1)):
+            self._live = [commit] if _SNAPSHOT in commit.schemas else [*self._live, commit]
+        return self._live
 
     def _stored_rows(self, live: list[Commit]) -> DataFrame:
         snapshot, *changes = live

@@ -38,14 +38,15 @@ class BatchLog(CommitFolder):
             # A stateful query saves its state only if the replayed batch is computed in full.
             rows.write.format("noop").mode("append").save()
             return committed.read(ROWS)
+        numbered = rows.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
         with self.transaction(batch_id) as transaction:
-            transaction.write(ROWS, rows.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*"))
+            transaction.write(ROWS, numbered)
         return transaction.read(ROWS)
 
-    def read(self, table: str = ROWS) -> DataFrame:
-        """The rows of all batches that are committed now. Later batches do not show up in it."""
+    def read(self, table: str = ROWS, since: int = 0) -> DataFrame:
+        """The rows of the batches from `since` on. Those committed later do not show up in it."""
         schema = self.latest().schemas[table]
-        paths = [commit.location(table).path for commit in self.commits()]
+        paths = [commit.location(table).path for commit in self.commits(since)]
         return self.spark.read.schema(schema).parquet(*paths)
 
 

@@ -9,16 +9,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebreaker.config import DEFAULT_LIMITS, Limits, Settings
+from ratebreaker.config import Settings
 from ratebreaker.functions.keys import GLOBAL_ID
 from ratebreaker.operators.breaker import breaker_history, threshold
 from ratebreaker.operators.counts import Scope
 from ratebreaker.operators.messages import stamp, with_token
-from ratebreaker.operators.state import NEWEST_STAMP, STATE_COLUMNS
+from ratebreaker.operators.state import NEWEST_STAMP, STATE_COLUMNS, newest, stored_state
+from ratebreaker.sinks.external import ExternalSink
 from ratebreaker.sources.streams import RecordSource
 from ratebreaker.storage.state_table import StateTable
 from ratebreaker.streaming.job import RunOptions
-from ratebreaker.streaming.start_position import EARLIEST, LATEST, StartPosition
+from ratebreaker.streaming.start_position import LATEST, StartPosition
 from ratebreaker.streaming.windowed import WindowedJob
 
 
@@ -39,11 +40,14 @@ class BreakerJob(WindowedJob):
         scope: the breakers to run.
         state_path: a state table shared with other jobs; by default the job has its own.
         wall_clock: count by the real time of processing, even if records carry a `fetched_at`.
+        mirror: a key-value store that also gets each changed breaker's newest record, in stored
+            form. It should keep a record only if its stamp, and then its count, is greater.
     """
 
     scope: Scope = Scope.BOTH
     state_path: str | os.PathLike | None = None
     wall_clock: bool = False
+    mirror: ExternalSink | None = None
 
     @cached_property
     def state(self) -> StateTable:
@@ -69,8 +73,10 @@ class BreakerJob(WindowedJob):
         return running.withColumn("threshold_used", applied.cast("bigint"))
 
     def _write_batch(self, changed: DataFrame, batch_id: int) -> None:
-        logged = self.changelog.append(changed, batch_id)
-        self.state.upsert(logged.select(*STATE_COLUMNS))
+        logged = self.changelog.append(changed, batch_id).select(*STATE_COLUMNS)
+        self.state.upsert(logged)
+        if self.mirror:
+            self.mirror.deliver(stored_state(newest(logged, ["id"], NEWEST_STAMP)))
 
     def _state_shape(self) -> dict[str, object]:
         return {**super()._state_shape(), "scope": self.scope.value, "wall_clock": self.wall_clock}
@@ -87,6 +93,8 @@ def run_circuit_breaker(
     live: bool = True,
     start_position: StartPosition = LATEST,
     state_partitions: int | None = None,
+    wall_clock: bool = False,
+    mirror: ExternalSink | None = None,
 ) -> BreakerJob:
     """Run both breakers over `source` and keep the state table at `state_path` current.
 
@@ -95,6 +103,9 @@ def run_circuit_breaker(
     `job_name` under the same `checkpoint_root` again resumes where it left off.
     """
     folder = f"{checkpoint_root}/{job_name}"
-    job = BreakerJob(spark, folder, settings.limits, start_position, state_path=state_path)
-    job.run(source, RunOptions(settings.trigger_interval_sec if live else None, state_partitions))
+    job = BreakerJob(
+        spark, folder, settings.limits, state_path=state_path, wall_clock=wall_clock, mirror=mirror
+    )
+    trigger_seconds = settings.trigger_interval_sec if live else None
+    job.run(source, RunOptions(start_position, trigger_seconds, state_partitions))
     return job

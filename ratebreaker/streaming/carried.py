@@ -20,6 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ratebreaker.functions.time import MICROS
 from ratebreaker.operators.messages import with_token
 from ratebreaker.storage.commits import Transaction
+from ratebreaker.storage.scratch import cached
 from ratebreaker.storage.tables import BatchLog
 from ratebreaker.streaming.job import StreamJob
 
@@ -83,24 +84,21 @@ class CarriedStateJob(StreamJob):
     def _write_batch(self, rows: DataFrame, batch_id: int) -> None:
         if self.log.find(batch_id):
             return
-        rows.persist()
-        try:
+        with cached(rows):
             clock = rows.agg(F.max(F.unix_micros("fetched_at"))).first()[0]
             # An empty batch changes nothing, but the first one still creates the tables.
             if clock is None and batch_id > 0:
                 return
             with self.log.transaction(batch_id) as output:
                 self._advance(Batch(rows, clock or 0, self._carried_into(batch_id)), output)
-        finally:
-            rows.unpersist()
         self.log.discard(list(self.carried_schemas), before=batch_id)
 
     def _carried_into(self, batch_id: int) -> dict[str, DataFrame]:
+        if batch_id == 0:
+            return {
+                table: self.spark.createDataFrame([], schema).limit(0)
+                for table, schema in self.carried_schemas.items()
+            }
         # Empty batches commit nothing, so the state may be older than the batch before.
-        previous = self.log.find(batch_id - 1) or next(reversed(self.log.commits()), None)
-        if previous:
-            return {table: previous.read(table) for table in self.carried_schemas}
-        return {
-            table: self.spark.createDataFrame([], schema).limit(0)
-            for table, schema in self.carried_schemas.items()
-        }
+        previous = self.log.find(batch_id - 1) or self.log.latest()
+        return {table: previous.read(table) for table in self.carried_schemas}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratebreaker.functions.time import HOUR, MICROS, period_begin
 from ratebreaker.operators.breaker import is_over_threshold
 from ratebreaker.operators.messages import with_token
-from ratebreaker.operators.state import newest
+from ratebreaker.operators.state import last_totals
 from ratebreaker.storage.commits import Transaction
 from ratebreaker.streaming.carried import Batch, CarriedStateJob
 
@@ -35,7 +35,7 @@ class DeduplicatedBreaker(CarriedStateJob):
 
     def result(self) -> DataFrame:
         """Per device and window: the `delivered` and the counted records, and both verdicts."""
-        return newest(self.log.read("changelog"), _GROUP, ["delivered"])
+        return last_totals(self.log.read("changelog"), _GROUP, "delivered")
 
     def _prepare(self, records: DataFrame) -> DataFrame:
         return with_token(records).select("record_id", "device_token", "fetched_at")
@@ -46,7 +46,7 @@ class DeduplicatedBreaker(CarriedStateJob):
 
         known = output.read("changelog").select(*carried.columns).unionByName(carried)
         still_open = known.where(self._window_is_open(batch))
-        output.write("open_counts", newest(still_open, _GROUP, ["delivered"]))
+        output.write("open_counts", last_totals(still_open, _GROUP, "delivered"))
 
         seen = batch.rows.select("record_id", F.col("fetched_at").alias("last"))
         recent = seen.unionByName(batch.carried["recent_ids"]).where(

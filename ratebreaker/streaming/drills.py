@@ -12,20 +12,25 @@ from ratebreaker.functions.keys import GLOBAL_ID
 from ratebreaker.sources.replay import Replay
 from ratebreaker.storage.tables import ROWS
 from ratebreaker.streaming.breaker import BreakerJob
-from ratebreaker.streaming.job import RunOptions, StreamJob, await_all
+from ratebreaker.streaming.job import RunOptions, StreamJob
+from ratebreaker.streaming.start_position import EARLIEST, StartPosition
 
 
-def drain(replay: Replay, *jobs: StreamJob) -> None:
-    """Run jobs side by side until they have read all that the replay has released."""
-    options = RunOptions(state_partitions=replay.files_per_trigger)
-    await_all([query for job in jobs for query in job.start(replay.source, options)])
+def replay_options(replay: Replay, start_position: StartPosition = EARLIEST) -> RunOptions:
+    """Drain the replay, with as many state partitions as its batches can keep busy."""
+    return RunOptions(start_position, state_partitions=replay.files_per_trigger)
 
 
-def replay_through(records: DataFrame, *jobs: StreamJob) -> None:
-    """Stream stored records through jobs, in the order in which they were fetched."""
+def drain(replay: Replay, job: StreamJob) -> None:
+    """Run a job until it has read all that the replay has released."""
+    job.run(replay.source, replay_options(replay))
+
+
+def replay_through(records: DataFrame, job: StreamJob) -> None:
+    """Stream stored records through a job, in the order in which they were fetched."""
     with Replay(records) as replay:
         replay.release()
-        drain(replay, *jobs)
+        drain(replay, job)
 
 
 def replay_with_failed_write(records: DataFrame, job: BreakerJob) -> None:

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from ratebreaker.functions.time import MICROS, period_begin
 from ratebreaker.operators.breaker import trip_moments
+from ratebreaker.operators.lookup import lookup
 from ratebreaker.operators.messages import with_token
 from ratebreaker.storage.commits import Transaction
+from ratebreaker.storage.scratch import cached
 from ratebreaker.streaming.carried import Batch, CarriedStateJob
 
 _GROUP = ["device_token", "window_begin"]
@@ -40,6 +42,10 @@ class Enforcer(CarriedStateJob):
         """The records that were held back."""
         return self.log.read("held")
 
+    def without_token(self) -> DataFrame:
+        """The records that name no device, and so were not judged."""
+        return self.log.read("no_token")
+
     def result(self) -> DataFrame:
         """How many records of each device and window are in either output."""
         passed = self.passed().select(*_GROUP, F.lit(False).alias("is_held"))
@@ -60,21 +66,21 @@ class Enforcer(CarriedStateJob):
         )
 
     def _advance(self, batch: Batch, output: Transaction) -> None:
-        slots = self._slots(batch).persist()
-        try:
+        with cached(self._with_first_verdict(self._slots(batch))) as slots:
+            may_hold = slots.where(F.col("first_is_held") | F.col("tripped_at").isNotNull())
+            ruled = lookup(batch.rows, may_hold, _SLOT, size="accumulate", how="left")
             time = F.col("fetched_at")
             is_held = F.when(time == F.col("first"), F.col("first_is_held")).otherwise(
                 time > F.col("tripped_at")
             )
-            ruled = batch.messages.join(self._rules(slots), _SLOT, "left")
+            destination = F.when(F.col("device_token").isNull(), "no_token").when(is_held, "held")
             columns = [name for name in batch.rows.columns if name != "slot"]
-            destination = F.when(is_held, "held").otherwise("passed")
-            output.split(ruled, destination, {"passed": columns, "held": columns})
+            tables = dict.fromkeys(["passed", "held", "no_token"], columns)
+            output.split(ruled, destination.otherwise("passed"), tables)
 
             lifetime = self.limits.window_seconds + self.limits.ttl_seconds
-            output.write("recent_slots", slots.where(F.col("window_begin") > batch.clock - lifetime))
-        finally:
-            slots.unpersist()
+            recent = slots.where(F.col("window_begin") > batch.clock - lifetime)
+            output.write("recent_slots", recent.drop("first_is_held"))
 
     def _slots(self, batch: Batch) -> DataFrame:
         """Each slot's count, its first and last instant, and when its window tripped."""
@@ -97,14 +103,12 @@ class Enforcer(CarriedStateJob):
         trips = trips.select(*_GROUP, F.col("fetched_at").alias("tripped_at"))
         return slots.join(trips, _GROUP, "left")
 
-    def _rules(self, slots: DataFrame) -> DataFrame:
-        """The slots in which anything may be held."""
+    def _with_first_verdict(self, slots: DataFrame) -> DataFrame:
+        """Add `first_is_held`: whether the slot before left a tripped state that is still alive."""
         in_order = Window.partitionBy("device_token").orderBy("slot")
         left_tripped = F.when(F.col("tripped_at") <= F.col("last"), F.unix_micros("last"))
         pause = F.unix_micros("first") - F.lag(left_tripped).over(in_order)
-        ruled = slots.withColumn("first_is_held", pause < self.limits.ttl_seconds * MICROS)
-        matters = F.col("first_is_held") | F.col("tripped_at").isNotNull()
-        return ruled.where(matters).select(*_SLOT, "first", "first_is_held", "tripped_at")
+        return slots.withColumn("first_is_held", pause < self.limits.ttl_seconds * MICROS)
 
     def _state_shape(self) -> dict[str, object]:
         return {

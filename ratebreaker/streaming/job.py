@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import os
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
@@ -13,29 +14,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratebreaker.config import DEFAULT_LIMITS, InvalidSettings, Limits
+from ratebreaker.session import SHUFFLE_PARTITIONS, session_settings
 from ratebreaker.sources.streams import RecordSource
 from ratebreaker.storage.files import Location
-from ratebreaker.streaming.start_position import EARLIEST, StartPosition
+from ratebreaker.streaming.start_position import EARLIEST, LATEST, StartPosition
+
+_log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.2
 
 
 @dataclass(frozen=True)
 class RunOptions:
-    """How one run of a job is paced.
+    """Where one run of a job begins and how it is paced.
 
     Attributes:
+        start_position: where a new job begins. A job that has run before ignores it and goes on
+            from its checkpoint.
         trigger_seconds: process new records at this interval, for ever. Without it, the job
             drains the records that are there and stops.
         state_partitions: how many tasks share the job's state. It is fixed by the first run and
             defaults to the session's shuffle partitions.
     """
 
+    start_position: StartPosition = LATEST
     trigger_seconds: int | None = None
     state_partitions: int | None = None
 
 
-DRAIN = RunOptions()
+DRAIN_ALL = RunOptions(EARLIEST)
 
 
 @dataclass
@@ -50,20 +57,21 @@ class StreamJob(ABC):
     spark: SparkSession
     folder: str | os.PathLike
     limits: Limits = DEFAULT_LIMITS
-    start_position: StartPosition = EARLIEST
 
-    def run(self, source: RecordSource, options: RunOptions = DRAIN) -> None:
+    def run(self, source: RecordSource, options: RunOptions) -> None:
         """Run until the input is drained or the job is stopped. A failed write is raised."""
         await_all(self.start(source, options))
 
-    def start(self, source: RecordSource, options: RunOptions = DRAIN) -> list[StreamingQuery]:
+    def start(self, source: RecordSource, options: RunOptions) -> list[StreamingQuery]:
         """Start the job's queries from their checkpoints, and return without waiting."""
-        records = source.read(self.spark, self._resume().since())
+        start = self._resume(options.start_position)
+        _log.info("%s in %s reads from %s", type(self).__name__, self.folder, start)
+        records = source.read(self.spark, start.since())
         settings = self._spark_settings(options)
         seconds = options.trigger_seconds
         trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
         queries: list[StreamingQuery] = []
-        with _session_settings(self.spark, settings), _stopped_on_failure(queries):
+        with session_settings(self.spark, settings), _stopped_on_failure(queries):
             for name, writer in self._writers(records).items():
                 checkpointed = writer.option("checkpointLocation", self.checkpoint(name))
                 queries.append(checkpointed.trigger(**trigger).start())
@@ -93,15 +101,15 @@ class StreamJob(ABC):
         """Settings for the job's queries alone; a query copies the session's when it starts."""
         settings = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
         if options.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
+            settings[SHUFFLE_PARTITIONS] = str(options.state_partitions)
         return settings
 
-    def _resume(self) -> StartPosition:
+    def _resume(self, requested: StartPosition) -> StartPosition:
         """Record the first run's parameters, or check this run's against them."""
         file = Location(self.spark, self.path("job.json"))
         shape = self._state_shape()
         if not file.exists():
-            start = self.start_position.pinned()
+            start = requested.pinned()
             file.create_text(json.dumps({"state_shape": shape, "start_position": str(start)}))
             return start
         first_run = json.loads(file.read_text())
@@ -129,18 +137,3 @@ def _stopped_on_failure(queries: Sequence[StreamingQuery]) -> Iterator[None]:
         for query in queries:
             query.stop()
         raise
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -10,6 +10,7 @@ from ratebreaker.operators.breaker import breaker_history
 from ratebreaker.operators.counts import Scope
 from ratebreaker.operators.messages import with_token
 from ratebreaker.operators.notifications import notifications
+from ratebreaker.sinks.external import ExternalSink
 from ratebreaker.streaming.windowed import WindowedJob
 
 
@@ -17,11 +18,18 @@ from ratebreaker.streaming.windowed import WindowedJob
 class WindowNotifier(WindowedJob):
     """Publishes one JSON message of type `kind` per changed device window and trigger.
 
-    The changelog is the outbox. A replayed batch adds no second copy to it.
+    The changelog is the outbox. A replayed batch adds no second copy to it. If there is a
+    `subscriber`, it is sent each batch once that is in the outbox.
     """
 
     kind: str = "window_count"
+    subscriber: ExternalSink | None = None
 
     def _running_rows(self, records: DataFrame) -> DataFrame:
         messages = self._with_watermark(with_token(records))
         return notifications(breaker_history(messages, self.limits, Scope.DEVICE), self.kind)
+
+    def _write_batch(self, changed: DataFrame, batch_id: int) -> None:
+        published = self.changelog.append(changed, batch_id)
+        if self.subscriber:
+            self.subscriber.deliver(published)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebreaker.functions.time import period_begin
-from ratebreaker.operators.state import newest
+from ratebreaker.operators.state import last_totals
 from ratebreaker.storage.commits import Transaction
 from ratebreaker.streaming.carried import Batch, CarriedStateJob
 
@@ -23,7 +23,7 @@ class OverloadCauses(CarriedStateJob):
 
     def result(self) -> DataFrame:
         """The latest verdict on each window."""
-        return newest(self.log.read("changelog"), ["window_begin"], ["accumulate"])
+        return last_totals(self.log.read("changelog"), ["window_begin"], "accumulate")
 
     def _advance(self, batch: Batch, output: Transaction) -> None:
         arrivals = batch.messages.select(

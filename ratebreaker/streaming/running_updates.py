@@ -12,7 +12,7 @@ from ratebreaker.functions.keys import breaker_id, no_token
 from ratebreaker.functions.time import floor_to
 from ratebreaker.operators.breaker import is_over_threshold, threshold
 from ratebreaker.operators.counts import breaker_counts, with_window
-from ratebreaker.operators.state import newest
+from ratebreaker.operators.state import last_totals
 from ratebreaker.storage.commits import Transaction
 from ratebreaker.streaming.carried import Batch, CarriedStateJob
 
@@ -40,7 +40,7 @@ class RunningUpdates(CarriedStateJob):
 
     def result(self) -> DataFrame:
         """One update per breaker and tick. Of a tick that batches split, it is the last."""
-        return newest(self.log.read("updates"), ["id", "no_token", "tick_end"], ["accumulate"])
+        return last_totals(self.log.read("updates"), ["id", "no_token", "tick_end"], "accumulate")
 
     def _advance(self, batch: Batch, output: Transaction) -> None:
         ticks = breaker_counts(with_window(batch.rows, self.tick_seconds)).select(
@@ -55,10 +55,8 @@ class RunningUpdates(CarriedStateJob):
         so_far = F.sum("added").over(Window.partitionBy(*_GROUP).orderBy("tick_end"))
         running = ticks.withColumn("accumulate", so_far).where("tick_end IS NOT NULL")
         flag = is_over_threshold(threshold(self.limits, F.col("is_global")))
-        output.write(
-            "updates",
-            running.select(breaker_id(), no_token(), "tick_end", "window_begin", "accumulate", flag),
-        )
+        columns = [breaker_id(), no_token(), "tick_end", "window_begin", "accumulate", flag]
+        output.write("updates", running.select(*columns))
 
         still_open = ticks.where(self._window_is_open(batch))
         output.write("open_counts", still_open.groupBy(*_GROUP).agg(F.sum("added").alias("added")))

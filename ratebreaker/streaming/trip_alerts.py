@@ -10,7 +10,6 @@ from ratebreaker.functions.time import period_begin
 from ratebreaker.operators.breaker import threshold, trip_moments
 from ratebreaker.storage.commits import Transaction
 from ratebreaker.streaming.carried import Batch, CarriedStateJob
-from ratebreaker.streaming.job import RunOptions
 
 _GROUP = ("id", "window_begin")
 
@@ -46,11 +45,6 @@ class TripAlerts(CarriedStateJob):
         still_open = arrivals.where(self._window_is_open(batch)).groupBy(*_GROUP)
         output.write("open_counts", still_open.agg(F.sum("accumulate").alias("accumulate")))
 
-    def _spark_settings(self, options: RunOptions) -> dict[str, str]:
-        # By default Spark only trims groups before the shuffle for limits up to 1000.
-        trim = {"spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1)}
-        return {**super()._spark_settings(options), **trim}
-
     def _state_shape(self) -> dict[str, object]:
         thresholds = [self.limits.db_threshold, self.limits.device_threshold]
         return {**super()._state_shape(), "thresholds": thresholds}

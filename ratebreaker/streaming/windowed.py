@@ -10,16 +10,11 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from ratebreaker.operators.state import newest
+from ratebreaker.operators.state import last_totals
 from ratebreaker.storage.tables import BatchLog
 from ratebreaker.streaming.job import RunOptions, StreamJob
 
 
-def last_written(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The latest row of each key. Changelog rows are running totals and must not be added up."""
-    return newest(changelog, keys, ["batch_id"]).drop("batch_id")
-
-
 class WindowedJob(StreamJob):
     """Writes the running row of every group that changed to a changelog, at each trigger.
 
@@ -35,7 +30,7 @@ class WindowedJob(StreamJob):
 
     def result(self) -> DataFrame:
         """Each group's row as it was last written."""
-        return last_written(self.changelog.read(), self.keys)
+        return last_totals(self.changelog.read(), self.keys, "batch_id").drop("batch_id")
 
     @abstractmethod
     def _running_rows(self, records: DataFrame) -> DataFrame:
