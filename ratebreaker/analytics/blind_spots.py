@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratebreaker.config import DEFAULT_LIMITS, Limits
 from ratebreaker.functions.time import MICROS, floor_to
 from ratebreaker.operators.counts import device_counts
-from ratebreaker.operators.messages import decode
+from ratebreaker.operators.messages import with_item_count
 
 # How many tasks may share the messages of one device in one window.
 _SLICES_PER_WINDOW = 32
@@ -63,13 +63,12 @@ def boundary_bursts(messages: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Dat
 
 
 def item_volume_trips(
-    records: DataFrame, limits: Limits = DEFAULT_LIMITS, item_threshold: int = 50
+    messages: DataFrame, limits: Limits = DEFAULT_LIMITS, item_threshold: int = 50
 ) -> DataFrame:
     """Device windows with too many data items, and whether the message count missed them."""
-    messages = decode(records).where(F.col("device_token").isNotNull())
     size = F.coalesce("data_count", F.lit(0)).cast("bigint")
     volumes = device_counts(
-        messages,
+        with_item_count(messages),
         limits.window_seconds,
         F.sum(size).alias("data_items"),
         F.max(size).alias("largest_message"),

@@ -12,6 +12,7 @@ from ratebreaker.functions.keys import MISSING_TOKEN
 from ratebreaker.functions.time import period_begin
 from ratebreaker.operators.components import least_connected
 from ratebreaker.operators.counts import device_counts
+from ratebreaker.operators.lookup import lookup, over_groups
 from ratebreaker.operators.similarity import similar_pairs
 from ratebreaker.storage.scratch import materialize
 
@@ -31,31 +32,37 @@ def sender_identity_groups(messages: DataFrame, limits: Limits = DEFAULT_LIMITS)
 
     # Linking each token to its sender's least one connects as much as linking all pairs would.
     uses = counts.select("device_token", "sender_key").distinct()
-    senders = uses.groupBy("sender_key").agg(F.min("device_token").alias("hub"))
-    components = least_connected(uses.join(senders, "sender_key"), "device_token", "hub")
+    uses = over_groups(uses, ["sender_key"], F.min, {"hub": "device_token"}, spread="device_token")
+    uses = materialize(uses, "token-uses")
+    # Each sender is counted once, with its least token.
+    own_senders = F.count_if(F.col("device_token") == F.col("hub")).alias("senders")
+    tokens = _with_group(
+        uses.groupBy("device_token").agg(own_senders),
+        least_connected(uses, "device_token", "hub"),
+        "device_token",
+    )
+    sizes = {"group_tokens": F.lit(1), "group_senders": "senders"}
+    tokens = over_groups(tokens, ["group_token"], F.sum, sizes, spread="device_token")
+    tokens = materialize(tokens.select("device_token", "group_token", *sizes), "token-groups")
+
+    hidden = materialize(_hidden_trips(counts, tokens, limits.device_threshold), "hidden-trips")
+    described = lookup(tokens, hidden, ["group_token"], size="members", how="left")
+    return described.select(*tokens.columns, "hidden_trips").fillna({"hidden_trips": 0})
 
-    tokens = _with_group(uses.select("device_token").distinct(), components, "device_token")
-    windows = (
-        _with_group(counts, components, "device_token")
-        .groupBy("group_token", "window_begin", "device_token")
+
+def _hidden_trips(counts: DataFrame, tokens: DataFrame, limit: int) -> DataFrame:
+    """The groups that have `hidden_trips`, with their number of `members`."""
+    in_company = tokens.where("group_tokens > 1").withColumnRenamed("group_tokens", "members")
+    return (
+        counts.groupBy("device_token", "window_begin")
         .agg(F.sum("count").alias("count"))
-        .groupBy("group_token", "window_begin")
-        .agg(F.sum("count").alias("together"), F.max("count").alias("heaviest"))
+        .join(in_company, "device_token")
+        .groupBy("group_token", "members", "window_begin")
+        .agg(((F.sum("count") > limit) & (F.max("count") <= limit)).alias("is_hidden"))
+        .where("is_hidden")
+        .groupBy("group_token", "members")
+        .agg(F.count("*").alias("hidden_trips"))
     )
-    limit = limits.device_threshold
-    groups = (
-        tokens.unionByName(_with_group(senders, components, "hub"), allowMissingColumns=True)
-        .unionByName(windows, allowMissingColumns=True)
-        .groupBy("group_token")
-        .agg(
-            F.count("device_token").alias("group_tokens"),
-            F.count("sender_key").alias("group_senders"),
-            F.count_if((F.col("together") > limit) & (F.col("heaviest") <= limit)).alias(
-                "hidden_trips"
-            ),
-        )
-    )
-    return tokens.join(groups, "group_token").select("device_token", *groups.columns)
 
 
 def co_tripping_groups(
@@ -85,12 +92,12 @@ def co_tripping_groups(
         .agg(F.sum("members").alias("outside_links"))
     )
     grouped = _with_group(patterns, least_connected(pairs, "smaller", "larger"), "set_id")
-    sizes = grouped.groupBy("group_token").agg(F.sum("members").alias("group_size"))
-    described = grouped.join(sizes, "group_token").join(outside_links, "set_id", "left")
+    sized = over_groups(grouped, ["group_token"], F.sum, {"group_size": "members"}, spread="set_id")
+    described = materialize(sized.join(outside_links, "set_id", "left"), "pattern-groups")
 
     alone = {"members": 1, "outside_links": 0, "group_size": 1}
     return (
-        devices.join(described, "elements", "left")
+        lookup(devices, described, ["elements"], size="members", how="left")
         .fillna(alone)
         .select(
             "device_token",
@@ -106,13 +113,9 @@ def _trip_lists(messages: DataFrame, limits: Limits) -> DataFrame:
     """Each device's tripped windows as `elements`, those with the fewest trips overall first."""
     counts = device_counts(messages, limits.window_seconds)
     trips = counts.where(F.col("accumulate") > limits.device_threshold)
-    crowds = trips.groupBy("window_begin").agg(F.count("*").alias("crowd"))
+    crowded = over_groups(trips, ["window_begin"], F.sum, {"crowd": F.lit(1)}, "device_token")
     rarest_first = F.sort_array(F.collect_list(F.struct("crowd", "window_begin")))
-    return (
-        trips.join(crowds, "window_begin")
-        .groupBy("device_token")
-        .agg(rarest_first["window_begin"].alias("elements"))
-    )
+    return crowded.groupBy("device_token").agg(rarest_first["window_begin"].alias("elements"))
 
 
 def _with_group(rows: DataFrame, components: DataFrame, token: str) -> DataFrame:

@@ -26,7 +26,7 @@ from ratebreaker.functions.time import (
     period_begin,
 )
 from ratebreaker.operators.counts import device_counts
-from ratebreaker.operators.messages import decode
+from ratebreaker.operators.messages import with_item_count, with_token
 from ratebreaker.operators.quantiles import median, ranked_values
 from ratebreaker.storage.scratch import materialize
 
@@ -52,7 +52,7 @@ def traffic_rollup(records: DataFrame) -> DataFrame:
     }
     sums = {name: F.sum(name).alias(name) for name in measures}
     minutes = (
-        decode(records)
+        with_item_count(with_token(records))
         .withColumns(measures)
         .groupBy("device_token", period_begin("fetched_at", MINUTE).alias("minute"))
         .agg(*sums.values())
@@ -64,10 +64,10 @@ def traffic_rollup(records: DataFrame) -> DataFrame:
         .groupBy("grain", "period_begin", "device_token")
         .agg(*sums.values())
     )
-    with_token = F.when(F.col("device_token").isNotNull(), F.col("messages")).otherwise(0)
+    named = F.when(F.col("device_token").isNotNull(), F.col("messages")).otherwise(0)
     return devices.groupBy("grain", "period_begin").agg(
         sums["messages"],
-        F.sum(with_token).alias("with_token"),
+        F.sum(named).alias("with_token"),
         F.count("device_token").alias("devices"),
         sums["data_items"],
         sums["payload_bytes"],

@@ -13,7 +13,7 @@ from ratebreaker.functions.time import period_begin
 from ratebreaker.operators.breaker import breaker_history, is_over_threshold, threshold
 from ratebreaker.operators.counts import device_counts
 from ratebreaker.operators.lookup import lookup
-from ratebreaker.operators.ordered import first_rows, runs, with_blocks
+from ratebreaker.operators.ordered import even_bounds, first_rows, runs, with_blocks
 from ratebreaker.operators.quantiles import ranked_values
 from ratebreaker.operators.state import newest
 from ratebreaker.storage.scratch import materialize
@@ -124,7 +124,7 @@ def retry_loops(records: DataFrame, min_records: int = 5) -> DataFrame:
     second = F.unix_seconds(F.timestamp_micros("micros"))
     timed = first_deliveries.withColumns({"first_fetched": second, "last_fetched": second})
     repeats = runs(
-        with_blocks(timed, "record_id", like=records),
+        with_blocks(timed, "record_id", even_bounds(records, "record_id")),
         keys=["sender_key"],
         order="record_id",
         value="digest",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ratebreaker.config import DEFAULT_LIMITS, Limits
 from ratebreaker.functions.keys import DEVICE_PREFIX, GLOBAL_ID, MISSING_TOKEN, device_id
 from ratebreaker.functions.time import DAY, MINUTE, floor_to, period_begin, utc_date
-from ratebreaker.operators.ordered import as_of, greatest_before, runs, with_blocks
+from ratebreaker.operators.ordered import as_of, even_bounds, greatest_before, runs, with_blocks
 
 
 def effective_writes(writes: DataFrame) -> DataFrame:
@@ -30,7 +30,8 @@ def rejected_writes(writes: DataFrame) -> DataFrame:
     rank = F.struct(
         stamp.alias("stamp"), F.bitwise_not("write_id").alias("earliness"), "is_over_threshold"
     )
-    audited = greatest_before(with_blocks(writes, "write_id"), ["id"], ["write_id"], rank, "stored")
+    blocks = with_blocks(writes, "write_id", even_bounds(writes, "write_id"))
+    audited = greatest_before(blocks, ["id"], ["write_id"], rank, "stored")
     behind = F.col("stored.stamp") - stamp
     return audited.where(behind >= 0).select(
         "write_id",

@@ -6,7 +6,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from ratebreaker.cli import plans, streams, tables
+from ratebreaker.cli import plans, state, streams, tables
 from ratebreaker.config import InvalidSettings
 
 
@@ -15,7 +15,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="ratebreaker", description=__doc__)
     parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for group in (streams, tables, plans):
+    for group in (streams, state, tables, plans):
         group.add_commands(commands.add_parser)
 
     args = parser.parse_args(argv)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 
@@ -29,6 +30,11 @@ def session(args: Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or with_ui.getOrCreate()
 
 
+def add_instant(parser: ArgumentParser) -> None:
+    """Add `--at`, the epoch second at which expiry is judged."""
+    parser.add_argument("--at", type=int, default=int(time.time()), help="epoch second; default now")
+
+
 def add_limits(parser: ArgumentParser) -> None:
     """Add the arguments that `limits` reads."""
     group = parser.add_argument_group("limits")

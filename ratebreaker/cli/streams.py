@@ -80,6 +80,7 @@ def _run(args: Namespace) -> None:
         args.checkpoint_root,
         live=not args.drain,
         start_position=args.start_position,
+        state_partitions=args.state_partitions,
         wall_clock=args.wall_clock,
     )
 
@@ -93,7 +94,7 @@ def _stream(args: Namespace) -> None:
             raise InvalidSettings(f"{args.job} does not learn from a history")
         job.learn_limits(read_as(spark, args.history, "stream_records"))
     trigger_seconds = None if args.drain else args.trigger_seconds
-    job.run(_source(args), RunOptions(args.start_position, trigger_seconds))
+    job.run(_source(args), RunOptions(args.start_position, trigger_seconds, args.state_partitions))
 
 
 def _add_job_arguments(parser: ArgumentParser) -> None:
@@ -106,6 +107,7 @@ def _add_job_arguments(parser: ArgumentParser) -> None:
         default=LATEST,
         help="for a new job: latest (the default), earliest, or an ISO-8601 instant",
     )
+    parser.add_argument("--state-partitions", type=int, help="for a new job: tasks that hold state")
     source = parser.add_argument_group("source")
     source.add_argument("--source", required=True, help="a folder, or with --kafka a topic")
     source.add_argument("--kafka", metavar="SERVERS", help="the bootstrap servers")

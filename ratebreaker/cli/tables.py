@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from datetime import UTC, date, datetime
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame
 from ratebreaker.batch import intake, state_upkeep
 from ratebreaker.batch.backfill import backfill
 from ratebreaker.batch.daily_counts import DailyCounts
-from ratebreaker.cli.options import NewParser, add_command, add_limits, limits, session
+from ratebreaker.cli.options import NewParser, add_command, add_instant, add_limits, limits, session
 from ratebreaker.sources.tables import read_as
 from ratebreaker.storage.scratch import scratch_scope
 
@@ -37,9 +36,7 @@ def add_commands(new_parser: NewParser) -> None:
     add("upsert", _upsert, _STATE, _WRITES)
     add("compact", _compact, _WRITES)
     add_limits(add("migrate", _migrate, _STATE))
-
-    sweep = add("sweep", _sweep, _STATE)
-    sweep.add_argument("--at", type=int, default=int(time.time()), help="epoch second; default now")
+    add_instant(add("sweep", _sweep, _STATE))
 
     merge = add("merge-days", _merge_days, _RECORDS)
     add_limits(merge)

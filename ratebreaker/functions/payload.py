@@ -24,6 +24,10 @@ _PLAIN_MESSAGE = (
     rf'"data":\[(?:{_PLAIN_STRING}(?:,{_PLAIN_STRING})*+)?\]\}}\z'
 )
 
+# Text without single-quoted strings, and without raw control characters in its strings. JSON has
+# neither, but Spark's path functions would accept both.
+_STRICT_STRINGS = r"""\A(?:[^"']++|"(?:[^"\\\x00-\x1f]++|\\.)*+")*+\z"""
+
 _TYPE_BY_FIRST_CHARACTER = {
     '"': "string",
     "[": "array",
@@ -45,10 +49,22 @@ def is_plain(payload: Column) -> Column:
 
 
 def parse_token(payload: Column) -> Column:
-    """The payload's `device_token`; null if it has none or is no complete JSON object."""
+    """The payload's `device_token`; null if it has none or is no complete JSON object.
+
+    It avoids `from_json`, which would cut whole-stage code generation between scan and count.
+    """
     second_string = F.substring_index(F.substring_index(payload, '"', 4), '"', -1)
-    parsed = F.from_json(payload, "device_token STRING", _STRICT_JSON)
-    return F.when(is_plain(payload), second_string).otherwise(parsed["device_token"])
+    parsed = F.when(payload.rlike(_STRICT_STRINGS), F.get_json_object(payload, "$.device_token"))
+    return F.when(is_plain(payload), second_string).otherwise(parsed)
+
+
+def count_items(payload: Column) -> Column:
+    """The length of the payload's `data` array; null if it has none. The array is never built."""
+    quotes = F.octet_length(payload) - F.octet_length(F.replace(payload, F.lit('"')))
+    # Besides its items, a plain message has three strings: two names and the token.
+    plain_items = F.shiftright(quotes, 1) - 3
+    items = F.try_variant_get(F.try_parse_json(payload), "$.data", "array<variant>")
+    return F.when(is_plain(payload), plain_items).otherwise(F.array_size(items))
 
 
 def parse_fields(payload: Column) -> Column:
@@ -63,8 +79,8 @@ def whole_message(fields: Column) -> Column:
     of the wrong type, but it would also salvage a token from text that is no JSON at all.
     """
     unread = fields["unread"]
-    is_object = unread.isNull() | F.json_object_keys(unread).isNotNull()
-    return F.when(is_object, fields.dropFields("unread"))
+    is_object = unread.rlike(_STRICT_STRINGS) & F.json_object_keys(unread).isNotNull()
+    return F.when(unread.isNull() | is_object, fields.dropFields("unread"))
 
 
 def json_type(value: Column) -> Column:

@@ -12,7 +12,7 @@ from ratebreaker.functions.payload import payload_bytes
 from ratebreaker.functions.time import DAY, HOUR, MICROS, period_begin
 from ratebreaker.operators.breaker import is_over_threshold
 from ratebreaker.operators.counts import device_counts
-from ratebreaker.operators.messages import decode
+from ratebreaker.operators.messages import with_item_count
 from ratebreaker.storage.scratch import materialize
 
 SIGNALS = ("volume", "burstiness", "size", "repetition", "missing_data")
@@ -24,7 +24,7 @@ _MIN_VARIANCE = 0.01
 
 
 def device_anomaly_scores(
-    records: DataFrame, limits: Limits = DEFAULT_LIMITS, min_score: float = 6.0
+    messages: DataFrame, limits: Limits = DEFAULT_LIMITS, min_score: float = 6.0
 ) -> DataFrame:
     """Score each device window by how far it departs from that device's other windows.
 
@@ -32,7 +32,7 @@ def device_anomaly_scores(
     leans on the fleet's while the device has little history. `anomaly_score` is the length of
     that vector and `main_signal` its largest part. `is_anomaly` means at least `min_score`.
     """
-    windows = materialize(_window_signals(records, limits), "window-signals")
+    windows = materialize(_window_signals(with_item_count(messages), limits), "window-signals")
     fleet = windows.agg(
         *[F.array(F.avg(name), F.avg(F.col(name) ** 2)).alias(name) for name in SIGNALS]
     ).first()
@@ -53,8 +53,7 @@ def device_anomaly_scores(
     )
 
 
-def _window_signals(records: DataFrame, limits: Limits) -> DataFrame:
-    messages = decode(records).where(F.col("device_token").isNotNull())
+def _window_signals(messages: DataFrame, limits: Limits) -> DataFrame:
     window_begin = period_begin("fetched_at", limits.window_seconds).alias("window_begin")
     # Rhythm is taken from event time, so that a stalled shard does not look like a burst.
     sent_at = F.unix_micros(F.coalesce("event_time", "fetched_at")) / MICROS
@@ -65,7 +64,7 @@ def _window_signals(records: DataFrame, limits: Limits) -> DataFrame:
         F.min(sent_at).alias("first"),
         F.max(sent_at).alias("last"),
         F.max(payload_bytes()).alias("bytes"),
-        F.bool_or(F.col("data").isNull()).alias("lacks_data"),
+        F.bool_or(F.col("data_count").isNull()).alias("lacks_data"),
     )
     pace = (F.sum("sent") - 1) / (F.max("last") - F.min("first") + 1)
     return payloads.groupBy("device_token", "window_begin").agg(

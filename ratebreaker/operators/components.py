@@ -3,13 +3,20 @@
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
 number of steps grows with the logarithm of a component's size, not with its diameter, and no
 step adds edges. A node's neighbours are only ever reduced to their minimum, never collected.
+Between the steps, each task settles the links that it happens to hold, which saves steps.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratebreaker.operators.lookup import over_groups
 from ratebreaker.storage.scratch import materialize
 
 
@@ -21,27 +28,45 @@ def least_connected(edges: DataFrame, left: str, right: str) -> DataFrame:
     links = edges.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("lower")
     )
-    links = materialize(links.distinct(), "links")
+    links = materialize(_local_stars(links.distinct()), "links")
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = materialize(_large_star(links), "links")
+        links = materialize(_local_stars(_small_star(links)), "links")
     return links.withColumnRenamed("lower", "least")
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("lower").alias("least"))
+def _local_stars(links: DataFrame) -> DataFrame:
+    """Replace each partition's links by one from every node to the least that they lead it to."""
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if not held:
+            return
+        table = pa.Table.from_batches(held)
+        nodes = pa.chunked_array([*table["node"].chunks, *table["lower"].chunks]).unique().sort()
+        ends = np.stack([pc.index_in(column, nodes).to_numpy() for column in table.columns])
+        least = np.arange(len(nodes))
+        while (least[ends[0]] != least[ends[1]]).any():
+            np.minimum.at(least, least[ends].max(axis=0), least[ends].min(axis=0))
+            while (least != least[least]).any():
+                least = least[least]
+        moved = np.flatnonzero(least != np.arange(len(nodes)))
+        yield pa.record_batch([nodes.take(moved), nodes.take(least[moved])], schema=table.schema)
+
+    return links.mapInArrow(settle, links.schema)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to its least one."""
-    targets = _least_neighbours(links).withColumnRenamed("node", "lower")
-    moved = links.join(targets, "lower", "left")
-    return moved.select("node", F.coalesce("least", "lower").alias("lower"))
+    around = links.withColumn("centre", F.explode(F.array("lower", "node")))
+    moved = over_groups(around, ["centre"], F.min, {"least": "lower"}, spread="node")
+    return moved.where(F.col("centre") == F.col("lower")).selectExpr("node", "least AS lower")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and its lesser neighbours to the least of them."""
     node = F.when(F.col("lower") == F.col("least"), F.col("node")).otherwise(F.col("lower"))
-    moved = links.join(_least_neighbours(links), "node")
+    moved = over_groups(links, ["node"], F.min, {"least": "lower"}, spread="lower")
     return moved.select(node.alias("node"), F.col("least").alias("lower")).distinct()
 
 

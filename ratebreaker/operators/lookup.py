@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebreaker.session import shuffle_width
@@ -12,6 +12,27 @@ from ratebreaker.session import shuffle_width
 _LANES_PER_TASK = 2
 
 
+def over_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    reduce: Callable[[Column | str], Column],
+    values: Mapping[str, Column | str],
+    spread: str,
+) -> DataFrame:
+    """Add each of `values`, reduced over the row's group by `min`, `max` or `sum`.
+
+    A window function would gather a group in one task. Here a group is dealt into one *lane* per
+    task by the column `spread`, and only the lanes' results meet. The keys must not be null.
+    """
+    # A nullable lane would get a filter on one side of the join, and the sides could share no work.
+    lane = F.coalesce(F.pmod(F.xxhash64(spread), shuffle_width(rows.sparkSession)), F.lit(0))
+    laned = rows.withColumn("_lane", lane)
+    partial = [reduce(value).alias(name) for name, value in values.items()]
+    whole = {name: reduce(name).over(Window.partitionBy(*keys)) for name in values}
+    lanes = laned.groupBy(*keys, "_lane").agg(*partial).withColumns(whole)
+    return laned.join(lanes, [*keys, "_lane"]).drop("_lane")
+
+
 def lookup(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, how: str = "inner"
 ) -> DataFrame:

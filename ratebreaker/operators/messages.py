@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from ratebreaker.functions.payload import (
+    count_items,
     evaluated_once,
     is_plain,
     json_field,
@@ -39,6 +40,11 @@ def device_messages(records: DataFrame) -> DataFrame:
     return with_token(records).where(F.col("device_token").isNotNull())
 
 
+def with_item_count(records: DataFrame) -> DataFrame:
+    """Add only `data_count`, for reports that need the size of the data but not its items."""
+    return records.withColumn("data_count", evaluated_once(count_items(F.col("payload"))))
+
+
 def stamp(records: DataFrame, time: str | None = None) -> DataFrame:
     """Set `fetched_at`, the clock of the breakers, to a column or else to the real time.
 

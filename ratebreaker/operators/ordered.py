@@ -37,17 +37,20 @@ def first_rows(
     return trimmed(rows.drop("_lane"), *keys)
 
 
-def with_blocks(rows: DataFrame, order: str, like: DataFrame | None = None) -> DataFrame:
-    """Add a `block` that cuts a numeric column into one even range per shuffle partition.
-
-    The bounds are quantiles of `like`, a cheaper table with the same spread, or else of `rows`.
-    They affect only the balance of the work, never the result.
-    """
-    blocks = max(2, shuffle_width(rows.sparkSession))
+def even_bounds(rows: DataFrame, order: str, blocks: int | None = None) -> list[float]:
+    """The values that cut a numeric column into about equal blocks, by default one per task."""
+    blocks = blocks or shuffle_width(rows.sparkSession)
     shares = [step / blocks for step in range(1, blocks)]
-    bounds = (rows if like is None else like).approxQuantile(order, shares, 0.25 / blocks)
-    splits = [float("-inf"), *sorted(set(bounds) or {0.0}), float("inf")]
-    return Bucketizer(splits=splits, inputCol=order, outputCol="block").transform(rows)
+    return sorted(set(rows.approxQuantile(order, shares, 0.1 / blocks))) if shares else []
+
+
+def with_blocks(rows: DataFrame, order: str, bounds: Sequence[float]) -> DataFrame:
+    """Add `block`: how many of the ascending `bounds` a numeric column has reached."""
+    if not bounds:
+        return rows.withColumn("block", F.lit(0))
+    splits = [float("-inf"), *bounds, float("inf")]
+    cut = Bucketizer(splits=splits, inputCol=order, outputCol="block").transform(rows)
+    return cut.withColumn("block", F.col("block").cast("int"))
 
 
 def greatest_before(

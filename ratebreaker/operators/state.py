@@ -101,6 +101,11 @@ def unexpired(state: DataFrame, as_of: int) -> DataFrame:
     return state.where(F.coalesce(_expiry() > as_of, F.lit(True)))
 
 
+def blocking(state: DataFrame, as_of: int) -> DataFrame:
+    """The rows of stored or typed state that are tripped and still live at `as_of`."""
+    return state.where(F.col("is_over_threshold") & (_expiry() > as_of))
+
+
 def expiry_status(state: DataFrame, as_of: int) -> DataFrame:
     """Whether each row is 'live', 'expired' or 'undated' at `as_of`, and whether it blocks."""
     expiry = F.col("expired_at")

@@ -30,7 +30,7 @@ from ratebreaker.sources.tables import read_records, read_table, table_path
 from ratebreaker.streaming.archive import RawArchive
 from ratebreaker.streaming.breaker import BreakerJob, open_state, run_circuit_breaker
 from ratebreaker.streaming.drills import (
-    drain,
+    play,
     replay_options,
     replay_through,
     replay_with_failed_write,
@@ -51,19 +51,19 @@ def circuit_breaker_job(spark: SparkSession, data_dir: str) -> DataFrame:
     state_path = f"{root}/state"
     open_state(spark, state_path).upsert(typed_state(read_table(spark, data_dir, "breaker_state")))
     with Replay(read_traffic(spark, data_dir)) as replay:
-        replay.release()
-        job = run_circuit_breaker(
-            spark,
-            job_name="circuit-breaker",
-            source=replay.source,
-            settings=settings,
-            state_path=state_path,
-            checkpoint_root=root,
-            live=False,
-            start_position=EARLIEST,
-            state_partitions=replay.files_per_trigger,
-        )
-    return job.state.read()
+        while replay.release():
+            run_circuit_breaker(
+                spark,
+                job_name="circuit-breaker",
+                source=replay.source,
+                settings=settings,
+                state_path=state_path,
+                checkpoint_root=root,
+                live=False,
+                start_position=EARLIEST,
+                state_partitions=replay.tasks,
+            )
+    return open_state(spark, state_path).read()
 
 
 def _current(setting: str) -> str:
@@ -118,12 +118,10 @@ def checkpoint_resume(spark: SparkSession, data_dir: str, stop_at: datetime = RE
     """Stop both breakers within a window and restart them: the counts then, and at the end."""
     folder = new_folder(spark, "resume")
     first_run, second_run = BreakerJob(spark, folder), BreakerJob(spark, folder)
-    with Replay(read_traffic(spark, data_dir)) as replay:
-        replay.release(F.col("fetched_at") < stop_at)
-        drain(replay, first_run)
+    with Replay(read_traffic(spark, data_dir), pauses=[stop_at]) as replay:
+        play(replay, first_run, until=stop_at)
         at_stop = first_run.result().select(*first_run.keys, F.col("accumulate").alias("at_stop"))
-        replay.release(F.col("fetched_at") >= stop_at)
-        drain(replay, second_run)
+        play(replay, second_run)
     return (
         second_run.result()
         .join(at_stop, list(second_run.keys), "left")
@@ -154,11 +152,9 @@ def threshold_change_restart(
     """Restart the device breaker with another threshold. Open windows keep their counts."""
     first_run = BreakerJob(spark, new_folder(spark, "new-threshold"), scope=Scope.DEVICE)
     second_run = replace(first_run, limits=Limits(device_threshold=new_threshold))
-    with Replay(read_traffic(spark, data_dir)) as replay:
-        replay.release(F.col("fetched_at") < restart_at)
-        drain(replay, first_run)
-        replay.release(F.col("fetched_at") >= restart_at)
-        drain(replay, second_run)
+    with Replay(read_traffic(spark, data_dir), pauses=[restart_at]) as replay:
+        play(replay, first_run, until=restart_at)
+        play(replay, second_run)
     token = F.substr("id", F.lit(len(DEVICE_PREFIX) + 1)).alias("device_token")
     devices = second_run.result().where(~F.col("no_token"))
     return devices.select(token, "window_begin", "accumulate", "threshold_used", "is_over_threshold")
@@ -201,11 +197,11 @@ def stream_start_position(
         for start in positions
     }
     with Replay(read_traffic(spark, data_dir, "event_time")) as replay:
-        replay.release()
-        queries = []
-        for start, job in jobs.items():
-            queries += job.start(replay.source, replay_options(replay, start))
-        await_all(queries)
+        while replay.release():
+            queries = []
+            for start, job in jobs.items():
+                queries += job.start(replay.source, replay_options(replay, start))
+            await_all(queries)
     columns = ["window_begin", "accumulate", "is_over_threshold"]
     results = [
         job.result().select(F.lit(start.kind).alias("start_position"), *columns)

@@ -13,7 +13,7 @@ from ratebreaker.plans.common import (
     WITH_MESSAGES,
     read_messages,
 )
-from ratebreaker.sources.tables import read_records, read_table
+from ratebreaker.sources.tables import read_table
 
 _WITH_SERIES = f"""{WITH_MESSAGES}, series AS MATERIALIZED (
     SELECT window_begin, coalesce(sum(accumulate), 0)::BIGINT AS accumulate
@@ -87,7 +87,7 @@ def device_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each device window is in rhythm, size or content."""
-    return anomalies.device_anomaly_scores(read_records(spark, data_dir))
+    return anomalies.device_anomaly_scores(read_messages(spark, data_dir))
 
 
 def device_rate_change_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ EXTRACT_FIELDS_SQL = f"{WITH_MESSAGES} SELECT record_id, device_token, {_DATA} A
 
 def payload_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of data items in each record; null where there is no data array."""
-    return messages.decode(read_records(spark, data_dir)).select("record_id", "data_count")
+    sized = messages.with_item_count(read_records(spark, data_dir))
+    return sized.select("record_id", "data_count")
 
 
 PAYLOAD_SIZE_SQL = f"{WITH_MESSAGES} SELECT record_id, data_count FROM records"

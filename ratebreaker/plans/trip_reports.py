@@ -128,7 +128,7 @@ GROUP BY device_token
 
 def item_volume_breaker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device windows that trip on their number of data items."""
-    return blind_spots.item_volume_trips(read_records(spark, data_dir))
+    return blind_spots.item_volume_trips(read_messages(spark, data_dir))
 
 
 ITEM_VOLUME_BREAKER_SQL = f"""{WITH_MESSAGES}

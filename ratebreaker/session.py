@@ -4,25 +4,31 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-_settings_lock = threading.RLock()
+# Spark's default, INT96, has no statistics, so a filter on time could skip nothing.
+STANDARD_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+_locks: WeakKeyDictionary[SparkSession, threading.RLock] = WeakKeyDictionary()
 
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks share the work after a shuffle."""
-    with _settings_lock:
-        return int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for the length of the block, and then put the caller's back."""
-    with _settings_lock:
+    """Change settings for the length of the block, and then put the caller's back.
+
+    Threads that share the session take turns.
+    """
+    with _locks.setdefault(spark, threading.RLock()) if settings else nullcontext():
         before = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():

@@ -3,46 +3,66 @@
 from __future__ import annotations
 
 import math
-import time
+from bisect import bisect_right
+from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratebreaker.operators.ordered import even_bounds, with_blocks
 from ratebreaker.session import shuffle_width
 from ratebreaker.sources.streams import FileSource
-from ratebreaker.storage.files import Location, OwnFolder
 from ratebreaker.storage.scratch import scratch_folder
 
 # Fewer rows than the minimum are not worth a task. The maximum bounds the intake of a trigger.
-_MIN_ROWS_PER_FILE = 20_000
-_MAX_ROWS_PER_FILE = 2_000_000
+_MIN_ROWS_PER_TASK = 30_000
+_MAX_ROWS_PER_TASK = 2_000_000
 
-# One file per range. Times and payloads rarely repeat, so dictionaries would only cost time.
-_STAGING_OPTIONS = {"maxRecordsPerFile": "0", "parquet.enable.dictionary": "false"}
+# Records are only shuffled if a task would otherwise write more files than this, on average.
+_MAX_FILES_PER_TASK = 4
 
 
 class Replay:
     """A file stream whose micro-batches follow one another in `fetched_at`.
 
-    The records are range-partitioned into files that each hold a stretch of time, and the file
-    source takes them up oldest first, enough of them per trigger to occupy the cluster. Beyond
-    that, more input gives more batches, not larger ones. The staged files are removed when the
-    `with` block ends.
-    """
+    One pass cuts the records into stretches of time, without sorting them. Each `release` lets
+    the next stretch arrive in the stream's folder, where a job takes it up as one micro-batch.
+    A stretch is sized to occupy the cluster; more input gives more batches, not larger ones.
+    The staged files are removed when the `with` block ends.
 
-    def __init__(self, records: DataFrame, min_batches: int = 2) -> None:
-        self.spark = records.sparkSession
-        self._records = records
-        self._folder = scratch_folder(self.spark, "replay")
-        self._last_stamp = 0
+    Attributes:
+        batches: the number of stretches.
+        tasks: how many tasks one stretch can keep busy.
+    """
 
-        self._rows = records.count()
-        slots = max(self.spark.sparkContext.defaultParallelism, shuffle_width(self.spark))
-        batch_rows = max(1, self._rows / min_batches)
-        self.files_per_trigger = min(slots, math.ceil(batch_rows / _MIN_ROWS_PER_FILE))
-        self._batch_rows = min(batch_rows, self.files_per_trigger * _MAX_ROWS_PER_FILE)
+    def __init__(
+        self, records: DataFrame, pauses: Sequence[datetime] = (), min_batches: int = 2
+    ) -> None:
+        """`pauses` are instants at which a stretch must end, so that a job can be stopped there."""
+        spark = records.sparkSession
+        self._schema = records.schema
+        self._timed = records.withColumn("_second", F.col("fetched_at").cast("double"))
+        self._folder = scratch_folder(spark, "replay")
+        self._released = 0
+
+        rows = records.count()
+        slots = max(spark.sparkContext.defaultParallelism, shuffle_width(spark))
+        parts = max(1, min_batches - len(pauses), math.ceil(rows / slots / _MAX_ROWS_PER_TASK))
+        even = even_bounds(self._timed, "_second", parts)
+        self._bounds = sorted({*even, *(pause.timestamp() for pause in pauses)})
+        self.batches = len(self._bounds) + 1
+        self.tasks = max(1, min(slots, math.ceil(rows / self.batches / _MIN_ROWS_PER_TASK)))
+        self._rows_per_file = max(_MIN_ROWS_PER_TASK, math.ceil(rows / self.batches / self.tasks))
 
     def __enter__(self) -> Replay:
+        cut = with_blocks(self._timed, "_second", self._bounds).drop("_second")
+        if self.batches > _MAX_FILES_PER_TASK and _files_per_task(cut) > _MAX_FILES_PER_TASK:
+            cut = cut.hint("rebalance", "block")
+        # Times and payloads rarely repeat, so dictionaries would only cost time.
+        options = {"maxRecordsPerFile": self._rows_per_file, "parquet.enable.dictionary": False}
+        (self._folder / "staged").write_parquet(cut, "block", **options)
+        (self._folder / "stream").make_folder()
         return self
 
     def __exit__(self, *failure: object) -> None:
@@ -50,52 +70,33 @@ class Replay:
 
     @property
     def source(self) -> FileSource:
-        """The stream of the records released so far."""
+        """The stream of the records released so far. A trigger takes the newest stretch whole."""
+        stream = self._folder / "stream"
         return FileSource(
-            self._folder.path,
-            schema=self._records.schema.toDDL(),
-            files_per_trigger=self.files_per_trigger,
-            options={"recursiveFileLookup": "true", "maxFileAge": "3650d", "maxCachedFiles": "0"},
+            stream.path,
+            schema=self._schema.toDDL(),
+            files_per_trigger=max(1, stream.count(f"{self._released - 1}/part-*")),
+            options={"recursiveFileLookup": "true"},
         )
 
-    def release(self, part: Column | None = None) -> int:
-        """Add all records, or those matching `part`, and return how many batches they make.
+    def release(self, until: datetime | None = None) -> bool:
+        """Let the next stretch arrive. False if none is left, or none that ends by `until`.
 
-        Release parts oldest first, and let the jobs drain each before releasing the next.
+        Let the jobs drain each stretch before releasing the next.
         """
-        records = self._records if part is None else self._records.where(part)
-        rows = self._rows if part is None else records.count()
-        ranges = self.files_per_trigger * max(1, round(rows / self._batch_rows))
-        # The second key lets a flood of records with one timestamp spread over several files.
-        ordered = records.repartitionByRange(ranges, "fetched_at", F.spark_partition_id())
-        folder = OwnFolder(self._folder, "records")
-        ordered.write.options(**_STAGING_OPTIONS).parquet(folder.path)
-        names = sorted(folder.names("part-*"), key=lambda name: int(name.split("-")[1]))
-        files = [folder / name for name in names]
-
-        batches = math.ceil(len(files) / self.files_per_trigger)
-        if batches > 1 and not self._stamp_in_order(files):
-            self._rewrite_in_order(files)
-            folder.remove()
-        return batches
-
-    def _stamp_in_order(self, files: list[Location]) -> bool:
-        """Give the files rising modification times. False if the file system ignores that."""
-        self._last_stamp = max(self._last_stamp, int(time.time()))
-        for file in files:
-            self._last_stamp += 1
-            file.set_modified_millis(1000 * self._last_stamp)
-            if file.modified_millis() != 1000 * self._last_stamp:
-                return False
+        due = bisect_right(self._bounds, until.timestamp()) if until else self.batches
+        if self._released >= due:
+            return False
+        staged, arrived = f"staged/block={self._released}", f"stream/{self._released}"
+        if (self._folder / staged).exists():
+            self._folder.move(staged, arrived)
+        else:
+            (self._folder / arrived).write_parquet(self._timed.drop("_second").limit(0))
+        self._released += 1
         return True
 
-    def _rewrite_in_order(self, files: list[Location]) -> None:
-        """Copy the files one batch after another, for stores that only keep the upload time."""
-        for first in range(0, len(files), self.files_per_trigger):
-            paths = [file.path for file in files[first : first + self.files_per_trigger]]
-            batch = self.spark.read.schema(self._records.schema).parquet(*paths)
-            by_file = batch.withColumn("file", F.col("_metadata.file_name")).repartition("file")
-            by_file.write.option("maxRecordsPerFile", 0).partitionBy("file").parquet(
-                OwnFolder(self._folder, "batch").path
-            )
-            time.sleep(1)
+
+def _files_per_task(cut: DataFrame) -> float:
+    """About 1 for an archive that was written as the records came; more if it is unordered."""
+    tasks = cut.groupBy(F.spark_partition_id()).agg(F.count_distinct("block").alias("files"))
+    return tasks.agg(F.avg("files")).first()[0] or 0.0

@@ -53,7 +53,7 @@ class Transaction(Commit):
 
     def write(self, table: str, rows: DataFrame, *partition_by: str) -> None:
         """Write one table."""
-        rows.write.partitionBy(*partition_by).parquet(self.location(table).path)
+        self.location(table).write_parquet(rows, *partition_by)
         self.schemas[table] = rows.schema
 
     def split(
@@ -64,8 +64,7 @@ class Transaction(Commit):
         `destination` names each row's table, and `tables` gives the columns of each.
         """
         needed = dict.fromkeys(name for columns in tables.values() for name in columns)
-        routed = rows.select(*needed, destination.alias("table"))
-        routed.write.mode("append").partitionBy("table").parquet(self.folder.path)
+        self.folder.write_parquet(rows.select(*needed, destination.alias("table")), "table")
         for table, columns in tables.items():
             self.location(table).make_folder()
             self.schemas[table] = StructType([rows.schema[name] for name in columns])

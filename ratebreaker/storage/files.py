@@ -6,7 +6,10 @@ import os
 import uuid
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import TimestampType
+
+from ratebreaker.session import STANDARD_TIMESTAMPS, session_settings
 
 
 class Location:
@@ -40,13 +43,23 @@ class Location:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of this folder's entries that match a glob pattern."""
-        found = self._file_system.globStatus((self / pattern)._hadoop_path) or []
-        return sorted(status.getPath().getName() for status in found)
+        return sorted(status.getPath().getName() for status in self._entries(pattern))
+
+    def count(self, pattern: str = "*") -> int:
+        """How many of this folder's entries match a glob pattern."""
+        return len(self._entries(pattern))
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._hadoop_path)
 
+    def write_parquet(self, rows: DataFrame, *partition_by: str, **options: object) -> None:
+        """Add `rows` to this folder as Parquet files. Files that are already there stay."""
+        has_times = any(isinstance(field.dataType, TimestampType) for field in rows.schema)
+        with session_settings(rows.sparkSession, STANDARD_TIMESTAMPS if has_times else {}):
+            writer = rows.write.mode("append").options(**options)
+            writer.partitionBy(*partition_by).parquet(self.path)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._hadoop_path)
@@ -67,13 +80,8 @@ class Location:
         if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
             raise FileExistsError(self.path)
 
-    def modified_millis(self) -> int:
-        """The modification time in epoch milliseconds."""
-        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
-
-    def set_modified_millis(self, millis: int) -> None:
-        """Set the modification time. Object stores ignore this."""
-        self._file_system.setTimes(self._hadoop_path, millis, -1)
+    def _entries(self, pattern: str):
+        return self._file_system.globStatus((self / pattern)._hadoop_path) or []
 
 
 class OwnFolder(Location):
@@ -83,6 +91,11 @@ class OwnFolder(Location):
         self.name = f"{label}-{uuid.uuid4().hex}"
         super().__init__(parent.spark, (parent / self.name).path)
 
+    def move(self, entry: str, new_entry: str) -> None:
+        """Give an entry of this folder another path within it."""
+        if not self._file_system.rename((self / entry)._hadoop_path, (self / new_entry)._hadoop_path):
+            raise OSError(f"could not move {entry} to {new_entry} in {self.path}")
+
     def remove(self, child: str | None = None) -> None:
         """Delete this folder, or just one entry of it."""
         target = self / child if child else self

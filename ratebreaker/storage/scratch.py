@@ -43,9 +43,9 @@ def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
     one pass over the input. It also tells the planner the table's real size, so a join
     broadcasts it when it is under Spark's broadcast threshold and shuffles it when it is not.
     """
-    path = scratch_folder(rows.sparkSession, label).path
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession, label)
+    folder.write_parquet(rows, *partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager

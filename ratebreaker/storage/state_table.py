@@ -51,7 +51,10 @@ class StateTable(CommitFolder):
     def purge_expired(self, as_of: int) -> None:
         """Write a snapshot without the rows that have expired by the epoch second `as_of`."""
         live = self._live_commits() or [self.latest()]
-        self._replace(live, unexpired(self._winners(self._stored_rows(live)), as_of))
+        try:
+            self._replace(live, unexpired(self._winners(self._stored_rows(live)), as_of))
+        except ConcurrentWrite:
+            self.purge_expired(as_of)
 
     def read(self) -> DataFrame:
         """The complete state as of the newest commit, expired rows included."""

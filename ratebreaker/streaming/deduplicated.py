@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratebreaker.config import require_positive
 from ratebreaker.functions.time import HOUR, MICROS, period_begin
 from ratebreaker.operators.breaker import is_over_threshold
 from ratebreaker.operators.messages import with_token
@@ -33,6 +34,9 @@ class DeduplicatedBreaker(CarriedStateJob):
             device_token STRING, window_begin BIGINT, delivered BIGINT, accumulate BIGINT""",
     }
 
+    def __post_init__(self) -> None:
+        require_positive(horizon_seconds=self.horizon_seconds)
+
     def result(self) -> DataFrame:
         """Per device and window: the `delivered` and the counted records, and both verdicts."""
         return last_totals(self.log.read("changelog"), _GROUP, "delivered")

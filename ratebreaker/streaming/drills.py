@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, fields
+from datetime import datetime
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -15,37 +17,40 @@ from ratebreaker.streaming.breaker import BreakerJob
 from ratebreaker.streaming.job import RunOptions, StreamJob
 from ratebreaker.streaming.start_position import EARLIEST, StartPosition
 
+_log = logging.getLogger(__name__)
+
 
 def replay_options(replay: Replay, start_position: StartPosition = EARLIEST) -> RunOptions:
     """Drain the replay, with as many state partitions as its batches can keep busy."""
-    return RunOptions(start_position, state_partitions=replay.files_per_trigger)
+    return RunOptions(start_position, state_partitions=replay.tasks)
 
 
-def drain(replay: Replay, job: StreamJob) -> None:
-    """Run a job until it has read all that the replay has released."""
-    job.run(replay.source, replay_options(replay))
+def play(replay: Replay, job: StreamJob, until: datetime | None = None) -> None:
+    """Feed a job the rest of a replay batch by batch, or stop at one of the replay's pauses."""
+    while replay.release(until):
+        job.run(replay.source, replay_options(replay))
 
 
 def replay_through(records: DataFrame, job: StreamJob) -> None:
     """Stream stored records through a job, in the order in which they were fetched."""
     with Replay(records) as replay:
-        replay.release()
-        drain(replay, job)
+        play(replay, job)
 
 
 def replay_with_failed_write(records: DataFrame, job: BreakerJob) -> None:
     """Replay records with a write that fails halfway through the middle batch, and recover."""
     with Replay(records) as replay:
         same_job = {field.name: getattr(job, field.name) for field in fields(BreakerJob)}
-        doomed = _FailingBreakerJob(**same_job, failing_batch=replay.release() // 2)
         try:
-            drain(replay, doomed)
+            play(replay, _FailingBreakerJob(**same_job, failing_batch=replay.batches // 2))
         except StreamingQueryException as failure:
             if SimulatedOutage.__name__ not in str(failure):
                 raise
+            _log.warning("the job in %s stopped on a failed write; restarting it", job.folder)
         else:
             raise RuntimeError("the job went on although a write had failed")
-        drain(replay, job)
+        job.run(replay.source, replay_options(replay))
+        play(replay, job)
 
 
 class SimulatedOutage(OSError):

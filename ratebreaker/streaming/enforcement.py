@@ -46,6 +46,10 @@ class Enforcer(CarriedStateJob):
         """The records that name no device, and so were not judged."""
         return self.log.read("no_token")
 
+    def rulings(self) -> DataFrame:
+        """Why records were held: their slots, with the moment at which the window tripped."""
+        return self.log.read("rulings")
+
     def result(self) -> DataFrame:
         """How many records of each device and window are in either output."""
         passed = self.passed().select(*_GROUP, F.lit(False).alias("is_held"))
@@ -67,8 +71,9 @@ class Enforcer(CarriedStateJob):
 
     def _advance(self, batch: Batch, output: Transaction) -> None:
         with cached(self._with_first_verdict(self._slots(batch))) as slots:
-            may_hold = slots.where(F.col("first_is_held") | F.col("tripped_at").isNotNull())
-            ruled = lookup(batch.rows, may_hold, _SLOT, size="accumulate", how="left")
+            may_hold = F.col("first_is_held") | (F.col("tripped_at") < F.col("last"))
+            output.write("rulings", slots.where(may_hold))
+            ruled = lookup(batch.rows, output.read("rulings"), _SLOT, size="accumulate", how="left")
             time = F.col("fetched_at")
             is_held = F.when(time == F.col("first"), F.col("first_is_held")).otherwise(
                 time > F.col("tripped_at")

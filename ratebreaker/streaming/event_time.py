@@ -31,7 +31,7 @@ class EventTimeBreaker(WindowedJob):
         return F.when(F.col("event_time").isNull(), "undated").when(is_late, "late")
 
     def _running_rows(self, records: DataFrame) -> DataFrame:
-        accepted = self._with_watermark(with_token(records.where(self._diversion().isNull())))
+        accepted = with_token(self._with_watermark(records).where(self._diversion().isNull()))
         windowed = with_window(accepted, self.limits.window_seconds, "event_time")
         # The windows are of event time, but the reader's clock closes them: a watermark on event
         # time would let one record dated in the future close all open windows. Moving the

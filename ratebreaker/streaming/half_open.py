@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratebreaker.config import require_positive
 from ratebreaker.functions.arrays import states_before
 from ratebreaker.functions.time import period_begin
 from ratebreaker.operators.state import newest
@@ -31,6 +32,9 @@ class HalfOpenBreaker(CarriedStateJob):
         "devices": "device_token STRING, window_begin BIGINT, accumulate BIGINT, trial_begin BIGINT"
     }
 
+    def __post_init__(self) -> None:
+        require_positive(open_windows=self.open_windows, trial_threshold=self.trial_threshold)
+
     def result(self) -> DataFrame:
         """The count and the `phase` of each window in which a device sent anything."""
         final = newest(self.log.read("changelog"), ["device_token", "window_begin"], ["accumulate"])

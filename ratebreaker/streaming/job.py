@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratebreaker.config import DEFAULT_LIMITS, InvalidSettings, Limits
-from ratebreaker.session import SHUFFLE_PARTITIONS, session_settings
+from ratebreaker.session import SHUFFLE_PARTITIONS, STANDARD_TIMESTAMPS, session_settings
 from ratebreaker.sources.streams import RecordSource
 from ratebreaker.storage.files import Location
 from ratebreaker.streaming.start_position import EARLIEST, LATEST, StartPosition
@@ -99,7 +99,7 @@ class StreamJob(ABC):
 
     def _spark_settings(self, options: RunOptions) -> dict[str, str]:
         """Settings for the job's queries alone; a query copies the session's when it starts."""
-        settings = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+        settings = dict(STANDARD_TIMESTAMPS)
         if options.state_partitions:
             settings[SHUFFLE_PARTITIONS] = str(options.state_partitions)
         return settings

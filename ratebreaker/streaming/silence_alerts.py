@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratebreaker.config import require_positive
 from ratebreaker.functions.time import DAY, MICROS, period_begin
 from ratebreaker.storage.commits import Transaction
 from ratebreaker.streaming.carried import Batch, CarriedStateJob
@@ -24,6 +25,9 @@ class SilenceAlerts(CarriedStateJob):
 
     carried_schemas = {"devices": "device_token STRING, last TIMESTAMP, alerted BOOLEAN"}
 
+    def __post_init__(self) -> None:
+        require_positive(silence_seconds=self.silence_seconds)
+
     def result(self) -> DataFrame:
         """One row per silence. `resumed_at` is null while it lasts."""
         silences = self.log.read("alerts").groupBy("device_token", "last_seen")

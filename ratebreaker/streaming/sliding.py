@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from ratebreaker.config import InvalidSettings, require_positive
 from ratebreaker.operators.breaker import breaker_records
 from ratebreaker.operators.counts import breaker_counts, with_window
 from ratebreaker.operators.messages import device_messages
@@ -23,6 +24,11 @@ class SlidingBreaker(WindowedJob):
 
     keys = ("id", "window_begin")
 
+    def __post_init__(self) -> None:
+        require_positive(slide_seconds=self.slide_seconds)
+        if self.slide_seconds > self.limits.window_seconds:
+            raise InvalidSettings("windows that slide by more than their length would skip records")
+
     def _running_rows(self, records: DataFrame) -> DataFrame:
         messages = self._with_watermark(device_messages(records))
         windowed = with_window(

@@ -35,7 +35,11 @@ class StartPosition:
         """Read 'earliest', 'latest' or an ISO-8601 instant such as '2025-03-06T12:05:00Z'."""
         if text.isalpha():
             return cls(text)
-        return cls("timestamp", datetime.fromisoformat(text))
+        try:
+            instant = datetime.fromisoformat(text)
+        except ValueError as error:
+            raise InvalidSettings(f"{text!r} is no ISO-8601 instant") from error
+        return cls("timestamp", instant)
 
     def pinned(self) -> StartPosition:
         """The same position, with 'now' replaced by the present instant so that restarts keep it."""
