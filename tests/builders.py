@@ -6,7 +6,9 @@ import itertools
 import json
 import os
 import time
+from collections import Counter
 from collections.abc import Iterable
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,10 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ratebreaker.functions.time import MICROS
 from ratebreaker.sources.streams import FileSource
 from ratebreaker.sources.tables import SCHEMAS, table_path
+from ratebreaker.streaming.job import RunOptions, StreamJob
+from ratebreaker.streaming.start_position import EARLIEST
 
 # 2025-03-03 00:00:00 UTC in epoch seconds.
 START = 1_740_960_000
 
+DRAIN = RunOptions(EARLIEST, state_partitions=2)
+
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),
     "STRING": pa.string(),
@@ -78,15 +84,27 @@ def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     return str(folder)
 
 
+@cache
 def load_records(data_dir: str) -> list[dict]:
     table = pq.read_table(table_path(data_dir, "stream_records"))
     plain = {f.name: pa.int64() if pa.types.is_timestamp(f.type) else f.type for f in table.schema}
     return table.cast(pa.schema(plain)).to_pylist()
 
 
+def window_of(row: dict, seconds: int = 600) -> int:
+    """The epoch second that begins the period in which a record was fetched."""
+    return row["fetched_at"] // (seconds * MICROS) * seconds
+
+
+def count_windows(rows: Iterable[dict], seconds: int = 600) -> Counter[tuple[str, int]]:
+    """The number of records of each token and window."""
+    groups = ((token_of(row), window_of(row, seconds)) for row in rows)
+    return Counter(group for group in groups if group[0] is not None)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
-    """The rows as sorted tuples, with nulls first."""
-    rows = map(tuple, result.select(*columns or "*").collect())
+    """The values of some SQL expressions, or of all columns, as sorted tuples with nulls first."""
+    rows = map(tuple, result.selectExpr(*columns or "*").collect())
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
@@ -107,3 +125,8 @@ class Inbox:
             pq.write_table(arrow_table(self.table, rows), draft)
             os.utime(draft, (stamp, stamp))
             draft.rename(self.folder / f"{stamp}.parquet")
+
+    def feed(self, job: StreamJob, *batches: Iterable[dict | tuple]) -> None:
+        """Deliver the batches, and run the job until it has read them."""
+        self.deliver(*batches)
+        job.run(self.source, DRAIN)
