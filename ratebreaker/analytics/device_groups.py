@@ -28,7 +28,8 @@ def sender_identity_groups(messages: DataFrame, limits: Limits = DEFAULT_LIMITS)
     """
     window_begin = period_begin("fetched_at", limits.window_seconds).alias("window_begin")
     named = messages.where(~F.col("device_token").isin(*PLACEHOLDER_TOKENS))
-    counts = materialize(named.groupBy("device_token", "sender_key", window_begin).count(), "counts")
+    counts = named.groupBy("device_token", "sender_key", window_begin).count()
+    counts = materialize(counts, "sender-counts")
 
     # Linking each token to its sender's least one connects as much as linking all pairs would.
     uses = counts.select("device_token", "sender_key").distinct()
@@ -51,7 +52,7 @@ def sender_identity_groups(messages: DataFrame, limits: Limits = DEFAULT_LIMITS)
 
 
 def _hidden_trips(counts: DataFrame, tokens: DataFrame, limit: int) -> DataFrame:
-    """The groups that have `hidden_trips`, with their number of `members`."""
+    """The `hidden_trips` of every group that has several `members`."""
     in_company = tokens.where("group_tokens > 1").withColumnRenamed("group_tokens", "members")
     return (
         counts.groupBy("device_token", "window_begin")
@@ -59,9 +60,8 @@ def _hidden_trips(counts: DataFrame, tokens: DataFrame, limit: int) -> DataFrame
         .join(in_company, "device_token")
         .groupBy("group_token", "members", "window_begin")
         .agg(((F.sum("count") > limit) & (F.max("count") <= limit)).alias("is_hidden"))
-        .where("is_hidden")
         .groupBy("group_token", "members")
-        .agg(F.count("*").alias("hidden_trips"))
+        .agg(F.count_if("is_hidden").alias("hidden_trips"))
     )
 
 
@@ -81,7 +81,7 @@ def co_tripping_groups(
     patterns = devices.groupBy("elements").agg(
         F.min("device_token").alias("set_id"), F.count("*").alias("members")
     )
-    patterns = materialize(patterns.where(F.size("elements") >= min_common), "trip-patterns")
+    patterns = materialize(patterns, "trip-patterns")
     pairs = materialize(similar_pairs(patterns, min_common, min_share), "similar-patterns")
 
     both_ways = pairs.select("smaller", "larger").union(pairs.select("larger", "smaller"))
@@ -95,24 +95,23 @@ def co_tripping_groups(
     sized = over_groups(grouped, ["group_token"], F.sum, {"group_size": "members"}, spread="set_id")
     described = materialize(sized.join(outside_links, "set_id", "left"), "pattern-groups")
 
-    alone = {"members": 1, "outside_links": 0, "group_size": 1}
-    return (
-        lookup(devices, described, ["elements"], size="members", how="left")
-        .fillna(alone)
-        .select(
-            "device_token",
-            F.size("elements").cast("bigint").alias("tripped_windows"),
-            (F.col("members") - 1 + F.col("outside_links")).alias("links"),
-            F.coalesce("group_token", "device_token").alias("group_token"),
-            "group_size",
-        )
+    # Devices with too few trips are linked to nobody, not even to those with the same trips.
+    is_linkable = F.size("elements") >= min_common
+    links = F.col("members") - 1 + F.coalesce("outside_links", F.lit(0))
+    group_token = F.coalesce(F.when(is_linkable, F.col("group_token")), "device_token")
+    return lookup(devices, described, ["elements"], size="members").select(
+        "device_token",
+        F.size("elements").cast("bigint").alias("tripped_windows"),
+        F.when(is_linkable, links).otherwise(0).alias("links"),
+        group_token.alias("group_token"),
+        F.when(is_linkable, F.col("group_size")).otherwise(1).alias("group_size"),
     )
 
 
 def _trip_lists(messages: DataFrame, limits: Limits) -> DataFrame:
     """Each device's tripped windows as `elements`, those with the fewest trips overall first."""
     counts = device_counts(messages, limits.window_seconds)
-    trips = counts.where(F.col("accumulate") > limits.device_threshold)
+    trips = materialize(counts.where(F.col("accumulate") > limits.device_threshold), "trips")
     crowded = over_groups(trips, ["window_begin"], F.sum, {"crowd": F.lit(1)}, "device_token")
     rarest_first = F.sort_array(F.collect_list(F.struct("crowd", "window_begin")))
     return crowded.groupBy("device_token").agg(rarest_first["window_begin"].alias("elements"))

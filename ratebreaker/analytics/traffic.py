@@ -102,7 +102,8 @@ def _median_gaps(messages: DataFrame) -> DataFrame:
     """Gaps are taken within each minute of a device, and then between its minutes."""
     instants = messages.groupBy("device_token", F.unix_micros("fetched_at").alias("micros")).count()
     in_minute = Window.partitionBy("device_token", "minute").orderBy("micros")
-    instants = instants.withColumn("minute", floor_to(F.col("micros"), MINUTE * MICROS)).withColumns(
+    instants = instants.withColumn("minute", floor_to(F.col("micros"), MINUTE * MICROS))
+    instants = instants.withColumns(
         {"before": F.lag("micros").over(in_minute), "after": F.lead("micros").over(in_minute)}
     )
     # The first and last instants of all minutes meet in a null minute.

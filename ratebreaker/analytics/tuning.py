@@ -18,6 +18,7 @@ from ratebreaker.operators.messages import with_token
 from ratebreaker.operators.ordered import as_of
 from ratebreaker.operators.quantiles import quantile, ranked_values
 from ratebreaker.operators.settings import valid_settings
+from ratebreaker.operators.verdicts import latest_verdicts
 from ratebreaker.storage.scratch import materialize
 
 PERCENTILES = {
@@ -45,6 +46,34 @@ def threshold_calibration(
     )
 
 
+def threshold_tradeoff(
+    messages: DataFrame,
+    reviews: DataFrame,
+    limits: Limits = DEFAULT_LIMITS,
+    thresholds: Sequence[int] = (5, 10, 20, 50, 100),
+) -> DataFrame:
+    """For each device threshold: the faulty devices it would catch, and the healthy ones it hits.
+
+    A device is caught if it would trip at least once, and is judged by its latest verdict.
+    """
+    counts = device_counts(messages, limits.window_seconds)
+    peaks = counts.groupBy("device_token").agg(F.max("accumulate").alias("peak"))
+    devices = peaks.join(latest_verdicts(reviews), "device_token", "left")
+
+    def outcome(limit: int) -> Column:
+        trips, is_faulty = F.col("peak") > limit, F.col("is_faulty")
+        return F.struct(
+            F.lit(limit).alias("device_threshold"),
+            F.count_if(trips).alias("tripped_devices"),
+            F.count_if(is_faulty & trips).alias("faulty_caught"),
+            F.count_if(is_faulty & ~trips).alias("faulty_missed"),
+            F.count_if(~is_faulty & trips).alias("healthy_tripped"),
+            F.count_if(~is_faulty & ~trips).alias("healthy_spared"),
+        )
+
+    return _one_row_each(devices, [outcome(limit) for limit in thresholds])
+
+
 def settings_backtest(messages: DataFrame, versions: DataFrame) -> DataFrame:
     """How often each valid version of the settings would have tripped.
 
@@ -197,6 +226,33 @@ def watermark_delay_study(
     return _one_row_each(windows, outcomes)
 
 
+def redelivery_horizon_study(
+    records: DataFrame, horizons: Sequence[int] = (60, 600, 1800, 3600, 7200)
+) -> DataFrame:
+    """For each time that record ids are remembered: the redeliveries `caught` and `missed`.
+
+    Repeats within a period of the shortest horizon are caught by all of them. So an id is reduced
+    to one row per such period before its deliveries are put in order.
+    """
+    micros = F.unix_micros("fetched_at")
+    sightings = records.groupBy("record_id", period_begin("fetched_at", min(horizons))).agg(
+        (F.count("*") - 1).alias("repeats"),
+        F.min(micros).alias("first"),
+        F.max(micros).alias("last"),
+    )
+    seen_before = F.lag("last").over(Window.partitionBy("record_id").orderBy("first"))
+    pause, repeats = F.col("pause"), _total(F.col("repeats"))
+    outcomes = [
+        F.struct(
+            F.lit(seconds).alias("horizon_sec"),
+            (repeats + F.count_if(pause <= seconds * MICROS)).alias("caught"),
+            F.count_if(pause > seconds * MICROS).alias("missed"),
+        )
+        for seconds in horizons
+    ]
+    return _one_row_each(sightings.withColumn("pause", F.col("first") - seen_before), outcomes)
+
+
 def _window_closings(dated: DataFrame, window_seconds: int, delays: Sequence[int]) -> DataFrame:
     """`closes_<delay>`: the first fetch of an event time that is `delay` past the window's end."""
     step = period_begin("event_time", math.gcd(window_seconds, *delays))

@@ -12,6 +12,7 @@ from ratebreaker.config import DEFAULT_LIMITS, Limits
 from ratebreaker.functions.keys import DEVICE_PREFIX, GLOBAL_ID, MISSING_TOKEN, device_id
 from ratebreaker.functions.time import DAY, MINUTE, floor_to, period_begin, utc_date
 from ratebreaker.operators.ordered import as_of, even_bounds, greatest_before, runs, with_blocks
+from ratebreaker.operators.state import earliest_write, newest, typed_state, typed_writes
 
 
 def effective_writes(writes: DataFrame) -> DataFrame:
@@ -102,6 +103,7 @@ def gate_decisions(
         is_live = F.col("stamp") < F.col(breaker)["stamp"] + limits.ttl_seconds
         return (F.col(breaker)["is_over_threshold"] & is_live).eqNullSafe(True)
 
+    # Both sides of either join are freshly shuffled, so Spark splits a hot second by itself.
     return (
         asked.distinct()
         .join(as_of(asked, device_records, ["id"], "stamp", "device", day), ["id", "stamp"], "left")
@@ -132,6 +134,39 @@ def reconcile_counts(writes: DataFrame) -> DataFrame:
     return windows.withColumns({"difference": difference, "status": status.otherwise("no_global")})
 
 
+def audit_export(stored: DataFrame, writes: DataFrame, exported_at: int) -> DataFrame:
+    """Compare an export of the state table with the writes stamped up to that epoch second.
+
+    An id's `status` is 'missing' from the export, 'unlogged' without a write, 'unreadable' if its
+    stored stamp is no number, 'behind' or 'ahead' of its newest write, 'altered' if only the count
+    or the flag differs, or 'ok'. A row that is ahead refuses all writes until the clock gets there.
+    """
+
+    def records(rows: DataFrame, name: str) -> DataFrame:
+        stamp = F.col("create_timestamp").alias("stamp")
+        return rows.select("id", F.struct(stamp, "accumulate", "is_over_threshold").alias(name))
+
+    due = typed_writes(writes).where(F.col("create_timestamp") <= exported_at)
+    logged = records(newest(due, ["id"], ["create_timestamp", earliest_write()]), "logged")
+    stored_stamp, logged_stamp = F.col("stored.stamp"), F.col("logged.stamp")
+    status = (
+        F.when(F.col("stored").isNull(), "missing")
+        .when(F.col("logged").isNull(), "unlogged")
+        .when(stored_stamp.isNull(), "unreadable")
+        .when(stored_stamp < logged_stamp, "behind")
+        .when(stored_stamp > logged_stamp, "ahead")
+        .when(F.col("stored") != F.col("logged"), "altered")
+        .otherwise("ok")
+    )
+    both = records(typed_state(stored), "stored").join(logged, "id", "full")
+    return both.select(
+        "id",
+        stored_stamp.alias("stored_stamp"),
+        logged_stamp.alias("logged_stamp"),
+        status.alias("status"),
+    )
+
+
 def state_store_load(writes: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Per minute: the writes, the busiest second, and the rows unexpired at the minute's end."""
     minute = period_begin("create_timestamp", MINUTE).alias("minute_begin")

@@ -21,7 +21,8 @@ def upsert_writes(
     stored: DataFrame, writes: DataFrame, output: str, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Apply logged writes to stored state, skipping stale ones. Returns the table as written."""
-    return Snapshots(stored.sparkSession, output).publish(state.apply_writes(stored, writes, limits))
+    merged = state.apply_writes(stored, writes, limits)
+    return Snapshots(stored.sparkSession, output).publish(merged)
 
 
 def sweep_expired(stored: DataFrame, output: str, as_of: int) -> DataFrame:

@@ -8,10 +8,11 @@ from collections.abc import Sequence
 
 from ratebreaker.cli import plans, state, streams, tables
 from ratebreaker.config import InvalidSettings
+from ratebreaker.storage.commits import NothingCommitted
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Parse the arguments and run the command. Unusable settings end it with status 2."""
+    """Parse the arguments and run the command. Unusable arguments end it with status 2."""
     parser = argparse.ArgumentParser(prog="ratebreaker", description=__doc__)
     parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -23,5 +24,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("ratebreaker").setLevel(logging.INFO)
     try:
         args.command(args)
-    except InvalidSettings as problem:
+    except (InvalidSettings, NothingCommitted) as problem:
         parser.error(str(problem))

@@ -32,7 +32,8 @@ def session(args: Namespace) -> SparkSession:
 
 def add_instant(parser: ArgumentParser) -> None:
     """Add `--at`, the epoch second at which expiry is judged."""
-    parser.add_argument("--at", type=int, default=int(time.time()), help="epoch second; default now")
+    now = int(time.time())
+    parser.add_argument("--at", type=int, default=now, help="epoch second; default now")
 
 
 def add_limits(parser: ArgumentParser) -> None:

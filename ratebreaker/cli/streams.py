@@ -66,21 +66,15 @@ def add_commands(new_parser: NewParser) -> None:
 
 def _run(args: Namespace) -> None:
     """Run both breakers over a stream and keep the state table current."""
-    spark = session(args)
-    if args.settings:
-        settings = Settings.from_json(Location(spark, args.settings).read_text())
-    else:
-        settings = current_settings(read_as(spark, args.settings_table, "job_settings"))
     run_circuit_breaker(
-        spark,
+        session(args),
         args.job_name,
         _source(args),
-        settings,
+        _settings(args),
         args.state,
         args.checkpoint_root,
         live=not args.drain,
-        start_position=args.start_position,
-        state_partitions=args.state_partitions,
+        options=_options(args),
         wall_clock=args.wall_clock,
     )
 
@@ -93,8 +87,7 @@ def _stream(args: Namespace) -> None:
         if not isinstance(job, OwnLimitBreaker):
             raise InvalidSettings(f"{args.job} does not learn from a history")
         job.learn_limits(read_as(spark, args.history, "stream_records"))
-    trigger_seconds = None if args.drain else args.trigger_seconds
-    job.run(_source(args), RunOptions(args.start_position, trigger_seconds, args.state_partitions))
+    job.run(_source(args), _options(args, None if args.drain else args.trigger_seconds))
 
 
 def _add_job_arguments(parser: ArgumentParser) -> None:
@@ -103,8 +96,7 @@ def _add_job_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--drain", action="store_true", help="stop when the input is used up")
     parser.add_argument(
         "--start-position",
-        type=StartPosition.parse,
-        default=LATEST,
+        default=str(LATEST),
         help="for a new job: latest (the default), earliest, or an ISO-8601 instant",
     )
     parser.add_argument("--state-partitions", type=int, help="for a new job: tasks that hold state")
@@ -117,6 +109,20 @@ def _add_job_arguments(parser: ArgumentParser) -> None:
     source.add_argument("--intake", type=int, help="most files, or Kafka records, per trigger")
 
 
+def _settings(args: Namespace) -> Settings:
+    if args.settings_table:
+        return current_settings(read_as(session(args), args.settings_table, "job_settings"))
+    file = Location(session(args), args.settings)
+    if not file.is_file():
+        raise InvalidSettings(f"there is no settings file at {file.path}")
+    return Settings.from_json(file.read_text())
+
+
+def _options(args: Namespace, trigger_seconds: int | None = None) -> RunOptions:
+    start = StartPosition.parse(args.start_position)
+    return RunOptions(start, trigger_seconds, args.state_partitions)
+
+
 def _source(args: Namespace) -> RecordSource:
     if args.kafka:
         return KafkaSource(args.kafka, args.source, args.intake or KafkaSource.records_per_trigger)

@@ -81,8 +81,11 @@ def _deviation(signal: str, fleet_mean: float | None, fleet_square: float | None
     """A window's z-score among the device's other windows and the fleet prior."""
     value, device = F.col(signal), Window.partitionBy("device_token")
     others = F.count("*").over(device) - 1 + _PRIOR_WINDOWS
-    mean = (F.sum(value).over(device) - value + F.lit(fleet_mean) * _PRIOR_WINDOWS) / others
-    square = (F.sum(value**2).over(device) - value**2 + F.lit(fleet_square) * _PRIOR_WINDOWS) / others
+
+    def mean_of_others(own: Column, prior: float | None) -> Column:
+        return (F.sum(own).over(device) - own + F.lit(prior) * _PRIOR_WINDOWS) / others
+
+    mean, square = mean_of_others(value, fleet_mean), mean_of_others(value**2, fleet_square)
     return (value - mean) / F.sqrt(F.greatest(square - mean**2, F.lit(0.0)) + _MIN_VARIANCE)
 
 
@@ -101,7 +104,8 @@ def rate_change_points(messages: DataFrame, factor: float = 1.5, days: int = 3)
     first, end = counts.agg(F.min("window_begin"), F.max("window_begin") + HOUR).first()
 
     # A rate can change where an active hour begins, or where it ends.
-    ends = counts.withColumns({"window_begin": F.col("window_begin") + HOUR, "accumulate": F.lit(0)})
+    hour_end = F.col("window_begin") + HOUR
+    ends = counts.withColumns({"window_begin": hour_end, "accumulate": F.lit(0)})
     hours = counts.unionByName(ends).repartition("device_token")
     hours = hours.groupBy("device_token", F.col("window_begin").alias("change_at")).agg(
         F.sum("accumulate").alias("sent")
@@ -137,7 +141,7 @@ def rate_change_points(messages: DataFrame, factor: float = 1.5, days: int = 3)
     )
     nearby = in_time.rangeBetween(-(days - 1) * DAY, (days - 1) * DAY)
     rank = F.struct("sharpness", "change_at")
-    sharpest = shifts.withColumn("is_sharpest", rank == F.max(rank).over(nearby)).where("is_sharpest")
-    return sharpest.select(
+    sharpest = shifts.withColumn("is_sharpest", rank == F.max(rank).over(nearby))
+    return sharpest.where("is_sharpest").select(
         "device_token", "change_at", "direction", "rate_before", "rate_after", "strength"
     )

@@ -13,7 +13,7 @@ from ratebreaker.config import DEFAULT_LIMITS, Limits
 from ratebreaker.functions.time import period_begin
 from ratebreaker.learning.models import with_probability
 from ratebreaker.operators.counts import device_counts
-from ratebreaker.operators.state import newest
+from ratebreaker.operators.verdicts import latest_verdicts
 from ratebreaker.storage.scratch import materialize
 
 
@@ -25,17 +25,13 @@ def score_faulty_devices(
     A device's verdict is that of its latest decided review. Verdicts from `train_until` on are
     held out: `label_set` marks them 'test', and they have no bearing on any `fault_score`.
     """
-    decided = reviews.where(F.col("is_faulty").isNotNull())
-    verdicts = newest(decided, ["device_token"], ["reviewed_at", "review_id"])
-    label_set = F.when(F.col("reviewed_at") < train_until, "train").when(
-        F.col("reviewed_at") >= train_until, "test"
-    )
+    verdicts = latest_verdicts(reviews)
+    is_early = F.col("reviewed_at") < train_until
+    label_set = F.when(is_early, "train").when(~is_early, "test").otherwise("unlabelled")
     devices = _fault_features(messages, limits).join(verdicts, "device_token", "left")
-    devices = devices.select(
-        "device_token", "is_faulty", label_set.otherwise("unlabelled").alias("label_set"), "features"
-    )
-    is_training = F.col("label_set") == "train"
+    devices = devices.select("device_token", "is_faulty", label_set.alias("label_set"), "features")
     devices = materialize(devices, "fault-features")
+    is_training = F.col("label_set") == "train"
     return with_probability(devices, "is_faulty", is_training, "fault_score", 0.01).drop("features")
 
 
@@ -77,9 +73,9 @@ def behaviour_clusters(
 
     logarithms = F.array(F.ln("messages"), F.ln("active_windows"), F.ln("peak_count"))
     points = devices.withColumn("features", array_to_vector(logarithms))
-    k_means = KMeans(k=clusters, initSteps=clusters, maxIter=50, tol=0.01, predictionCol="cluster_no")
+    k_means = KMeans(k=clusters, initSteps=clusters, maxIter=50, tol=0.01)
     best = min((k_means.setSeed(seed).fit(points) for seed in range(attempts)), key=_badness)
-    return best.transform(points).drop("features")
+    return best.setPredictionCol("cluster_no").transform(points).drop("features")
 
 
 def _badness(model: KMeansModel) -> tuple[int, float]:

@@ -39,7 +39,8 @@ def load_forecast(
     same_time = Window.partitionBy(F.pmod("window_begin", F.lit(DAY))).orderBy("window_begin")
     usual = F.avg(level).over(same_time.rowsBetween(-_SEASON_DAYS, -1))
     latest = F.coalesce(F.col("recent")[0], F.lit(0.0))
-    features = F.transform(F.array_append("recent", F.col("usual")), lambda x: F.coalesce(x, latest))
+    known = F.array_append("recent", F.col("usual"))
+    features = F.transform(known, lambda value: F.coalesce(value, latest))
     examples = windows.where("accumulate IS NOT NULL").withColumn("usual", usual)
     examples = materialize(examples.withColumn("features", features), "load-features")
 
@@ -76,7 +77,8 @@ def next_window_trip_risk(
     so_far = Window.partitionBy("device_token").orderBy(begin)
     before = F.when(F.lag(begin).over(so_far) == begin - length, F.lag(count).over(so_far))
     after = F.when(F.lead(begin).over(so_far) == begin + length, F.lead(count).over(so_far))
-    magnitudes = [count, "closing_count", "idle_seconds", before.otherwise(0), F.avg(count).over(so_far)]
+    habit = F.avg(count).over(so_far)
+    magnitudes = [count, "closing_count", "idle_seconds", before.otherwise(0), habit]
     trip_rate = F.avg((count > limit).cast("int")).over(so_far)
     examples = counts.select(
         "device_token",

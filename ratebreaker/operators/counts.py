@@ -119,7 +119,7 @@ def load_series(messages: DataFrame, seconds: int) -> DataFrame:
     # Generated in chunks, so that no array grows with the length of the series.
     chunk = seconds * _WINDOWS_PER_CHUNK
     span = totals.agg(F.min("window_begin").alias("first"), F.max("window_begin").alias("last"))
-    chunks = span.select(F.explode(F.sequence("first", "last", F.lit(chunk))).alias("first"), "last")
+    chunks = span.withColumn("first", F.explode(F.sequence("first", "last", F.lit(chunk))))
     in_chunk = F.sequence("first", F.least(F.col("first") + chunk - 1, "last"), F.lit(seconds))
     zeros = chunks.select(F.explode(in_chunk).alias("window_begin"), F.lit(0).alias("accumulate"))
     return (

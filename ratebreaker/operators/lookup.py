@@ -23,10 +23,9 @@ def over_groups(
 
     A window function would gather a group in one task. Here a group is dealt into one *lane* per
     task by the column `spread`, and only the lanes' results meet. The keys must not be null.
+    `rows` is read twice, so it should come from a stored table.
     """
-    # A nullable lane would get a filter on one side of the join, and the sides could share no work.
-    lane = F.coalesce(F.pmod(F.xxhash64(spread), shuffle_width(rows.sparkSession)), F.lit(0))
-    laned = rows.withColumn("_lane", lane)
+    laned = rows.withColumn("_lane", F.pmod(F.xxhash64(spread), shuffle_width(rows.sparkSession)))
     partial = [reduce(value).alias(name) for name, value in values.items()]
     whole = {name: reduce(name).over(Window.partitionBy(*keys)) for name in values}
     lanes = laned.groupBy(*keys, "_lane").agg(*partial).withColumns(whole)
@@ -36,20 +35,25 @@ def over_groups(
 def lookup(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to `groups`, a stored table with one row per key and the key's row count `size`.
+    """Join `rows` to `groups`, a stored table with one row per key and its row count `size`.
 
     A group with more than its share of the rows is salted into as many *lanes* as it has shares,
     and its one row is copied to each. There cannot be more such groups than shares, so their list
     is broadcast whatever the size of the data. Spark's own handling of skew would not do here:
     it is switched off when an aggregation on the same keys follows the join.
+
+    `groups` may leave out small keys, but a large one is only spread if it is listed.
     """
     shares = _LANES_PER_TASK * shuffle_width(rows.sparkSession)
     total = groups.agg(F.sum(size)).scalar()
     groups = groups.withColumn("_lanes", F.ceil(F.col(size) / total * shares).cast("int"))
     hot = groups.where(F.col("_lanes") > 1).select(*keys, "_lanes")
 
+    # Rows with a null key match nothing, so they may go to any lane.
+    has_null = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    lanes = F.coalesce("_lanes", F.when(has_null, shares).otherwise(1))
     # Salting by input partition also spreads identical rows, and a retried task repeats it.
-    lane = F.spark_partition_id() % F.coalesce("_lanes", F.lit(1))
-    salted = rows.join(F.broadcast(hot), list(keys), "left").withColumn("_lane", lane)
+    salted = rows.join(F.broadcast(hot), list(keys), "left")
+    salted = salted.withColumn("_lane", F.spark_partition_id() % lanes)
     copies = groups.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
     return salted.drop("_lanes").join(copies.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")

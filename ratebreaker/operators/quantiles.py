@@ -29,7 +29,7 @@ def ranked_values(
 
 
 def quantile(value: str, share: Fraction) -> Column:
-    """Aggregates `ranked_values` to the value at position ceil(share * n), in integer arithmetic."""
+    """Aggregates `ranked_values` to the value at position ceil(share * n), found in integers."""
     reached = F.col("last_rank") * share.denominator >= F.col("observations") * share.numerator
     return F.min(F.when(reached, F.col(value)))
 

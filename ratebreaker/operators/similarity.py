@@ -34,10 +34,9 @@ def similar_pairs(sets: DataFrame, min_common: int, min_jaccard: Fraction) -> Da
         length = min(length, min_common)
         least_partner = -(-least * min_jaccard.numerator // min_jaccard.denominator)
         share_of_smaller = 2 * min_jaccard / (1 + min_jaccard)
-        as_smaller.append(
-            _signatures(size.between(least_partner, greatest), share_of_smaller, min_common, length)
-        )
-        as_larger.append(_signatures(size.between(least, greatest), min_jaccard, min_common, length))
+        is_partner, is_member = size.between(least_partner, greatest), size.between(least, greatest)
+        as_smaller.append(_signatures(is_partner, share_of_smaller, min_common, length))
+        as_larger.append(_signatures(is_member, min_jaccard, min_common, length))
 
     def side(role: str, signatures: list[Column]) -> DataFrame:
         signature = F.explode(F.concat(*signatures)).alias("signature")

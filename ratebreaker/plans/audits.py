@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebreaker.analytics import write_audit
-from ratebreaker.plans.common import TYPED_WRITES
+from ratebreaker.plans.common import EXPORTED_AT, TYPED_STATE, TYPED_WRITES
 from ratebreaker.sources.tables import read_table
 
 _WITH_WRITES = f"""
@@ -112,6 +114,32 @@ FROM finals GROUP BY run_id, window_begin
 """
 
 
+def state_export_audit(
+    spark: SparkSession, data_dir: str, exported_at: datetime = EXPORTED_AT
+) -> DataFrame:
+    """Whether each exported state row is what the log of writes says it should be."""
+    stored = read_table(spark, data_dir, "breaker_state")
+    writes = read_table(spark, data_dir, "state_writes")
+    return write_audit.audit_export(stored, writes, int(exported_at.timestamp()))
+
+
+STATE_EXPORT_AUDIT_SQL = f"""{_WITH_WRITES}, logged AS (
+    SELECT * FROM effective WHERE stamp <= {int(EXPORTED_AT.timestamp())}
+    QUALIFY stamp = max(stamp) OVER (PARTITION BY id)
+)
+SELECT id, create_timestamp AS stored_stamp, stamp AS logged_stamp,
+       CASE WHEN exported.id IS NULL THEN 'missing'
+            WHEN logged.id IS NULL THEN 'unlogged'
+            WHEN create_timestamp IS NULL THEN 'unreadable'
+            WHEN create_timestamp < stamp THEN 'behind'
+            WHEN create_timestamp > stamp THEN 'ahead'
+            WHEN exported.accumulate = logged.accumulate
+                 AND exported.is_over_threshold = logged.is_over_threshold THEN 'ok'
+            ELSE 'altered' END AS status
+FROM {TYPED_STATE} AS exported FULL JOIN logged USING (id)
+"""
+
+
 def state_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state store's writes and unexpired rows, minute by minute."""
     return write_audit.state_store_load(read_table(spark, data_dir, "state_writes"))

@@ -60,14 +60,14 @@ def circuit_breaker_job(spark: SparkSession, data_dir: str) -> DataFrame:
                 state_path=state_path,
                 checkpoint_root=root,
                 live=False,
-                start_position=EARLIEST,
-                state_partitions=replay.tasks,
+                options=replay_options(replay),
             )
     return open_state(spark, state_path).read()
 
 
 def _current(setting: str) -> str:
-    return f"(SELECT (max_by(settings_json, settings_version) ->> '{setting}')::BIGINT FROM job_settings)"
+    newest = "max_by(settings_json, settings_version)"
+    return f"(SELECT ({newest} ->> '{setting}')::BIGINT FROM job_settings)"
 
 
 _WITH_CURRENT_BREAKERS = with_breakers(
@@ -114,7 +114,9 @@ def wall_clock_breaker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.totals()
 
 
-def checkpoint_resume(spark: SparkSession, data_dir: str, stop_at: datetime = RESTART_AT) -> DataFrame:
+def checkpoint_resume(
+    spark: SparkSession, data_dir: str, stop_at: datetime = RESTART_AT
+) -> DataFrame:
     """Stop both breakers within a window and restart them: the counts then, and at the end."""
     folder = new_folder(spark, "resume")
     first_run, second_run = BreakerJob(spark, folder), BreakerJob(spark, folder)
@@ -156,8 +158,8 @@ def threshold_change_restart(
         play(replay, first_run, until=restart_at)
         play(replay, second_run)
     token = F.substr("id", F.lit(len(DEVICE_PREFIX) + 1)).alias("device_token")
-    devices = second_run.result().where(~F.col("no_token"))
-    return devices.select(token, "window_begin", "accumulate", "threshold_used", "is_over_threshold")
+    columns = [token, "window_begin", "accumulate", "threshold_used", "is_over_threshold"]
+    return second_run.result().where(~F.col("no_token")).select(*columns)
 
 
 THRESHOLD_CHANGE_RESTART_SQL = f"""{WITH_MESSAGES}
@@ -198,10 +200,10 @@ def stream_start_position(
     }
     with Replay(read_traffic(spark, data_dir, "event_time")) as replay:
         while replay.release():
-            queries = []
-            for start, job in jobs.items():
-                queries += job.start(replay.source, replay_options(replay, start))
-            await_all(queries)
+            await_all(
+                job.start(replay.source, replay_options(replay, start))
+                for start, job in jobs.items()
+            )
     columns = ["window_begin", "accumulate", "is_over_threshold"]
     results = [
         job.result().select(F.lit(start.kind).alias("start_position"), *columns)
@@ -263,8 +265,7 @@ FROM breakers WHERE id <> 'db'
 def event_time_breaker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both breakers on event time, without the records that came too late."""
     job = EventTimeBreaker(spark, new_folder(spark, "event-time"))
-    final = replayed(read_records(spark, data_dir), job)
-    return final.select(*job.keys, "accumulate", "is_over_threshold")
+    return replayed(read_records(spark, data_dir), job)
 
 
 _ON_TIME = """
@@ -276,21 +277,36 @@ SELECT id, no_token, window_begin, accumulate, is_over_threshold FROM breakers
 """
 
 
-def watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the event-time breaker diverts, because their window is already closed."""
-    job = EventTimeBreaker(spark, new_folder(spark, "watermark"))
+    job = EventTimeBreaker(spark, new_folder(spark, "late-records"))
     replay_through(read_records(spark, data_dir), job)
     fetched = F.unix_seconds("fetched_at").alias("processing_time")
     return job.diverted().select("record_id", fetched, "reason")
 
 
-WATERMARK_SQL = f"""{WITH_MESSAGES}
+LATE_RECORDS_SQL = f"""{WITH_MESSAGES}
 SELECT record_id, second AS processing_time,
        CASE WHEN event_time IS NULL THEN 'undated' ELSE 'late' END AS reason
 FROM records WHERE event_time IS NULL OR second >= event_window + 600 + 300
 """
 
 
+def watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows that the breaker still remembers after all traffic, with their size in state."""
+    job = BreakerJob(spark, new_folder(spark, "watermark"))
+    with Replay(read_traffic(spark, data_dir)) as replay:
+        while replay.release():
+            job.run(replay.source, replace(replay_options(replay), idle_batches=True))
+    return job.remembered_windows()
+
+
+WATERMARK_SQL = f"""{WITH_BREAKERS}
+SELECT window_begin, window_end, count(*) AS groups
+FROM breakers WHERE window_end + 300 > (SELECT max(second) FROM records) GROUP BY ALL
+"""
+
+
 def _archived(spark: SparkSession, data_dir: str) -> RawArchive:
     job = RawArchive(spark, new_folder(spark, "archive"))
     job.run(FileSource(table_path(data_dir, "stream_records")), DRAIN_ALL)

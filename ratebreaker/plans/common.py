@@ -13,7 +13,7 @@ from ratebreaker.streaming.drills import replay_through
 from ratebreaker.streaming.job import StreamJob
 
 # Default moments in the recorded week. Each plan that uses one takes it as a parameter.
-SWEEP_AT = datetime(2025, 3, 2, 12, 0, tzinfo=UTC)
+EXPORTED_AT = datetime(2025, 3, 2, 12, 0, tzinfo=UTC)
 RESTART_AT = datetime(2025, 3, 6, 12, 5, tzinfo=UTC)
 HISTORY_END = datetime(2025, 3, 8, tzinfo=UTC)
 REVIEWS_HELD_OUT_FROM = datetime(2025, 3, 14, tzinfo=UTC)

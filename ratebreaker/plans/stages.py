@@ -43,7 +43,8 @@ FROM records
 
 def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's token and data as columns."""
-    return messages.decode(read_records(spark, data_dir)).select("record_id", "device_token", "data")
+    decoded = messages.decode(read_records(spark, data_dir))
+    return decoded.select("record_id", "device_token", "data")
 
 
 EXTRACT_FIELDS_SQL = f"{WITH_MESSAGES} SELECT record_id, device_token, {_DATA} AS data FROM records"

@@ -12,8 +12,8 @@ from ratebreaker.batch.daily_counts import DailyCounts
 from ratebreaker.operators.settings import validate_settings
 from ratebreaker.operators.state import typed_writes
 from ratebreaker.plans.common import (
+    EXPORTED_AT,
     PARSED_SETTINGS,
-    SWEEP_AT,
     TYPED_STATE,
     TYPED_WRITES,
     WITH_MESSAGES,
@@ -25,7 +25,7 @@ from ratebreaker.sources.tables import read_records, read_table, table_path
 from ratebreaker.streaming.job import DRAIN_ALL
 from ratebreaker.streaming.state_merge import StateMerger
 
-_SWEEP_SECOND = int(SWEEP_AT.timestamp())
+_SWEEP_SECOND = int(EXPORTED_AT.timestamp())
 
 
 def settings_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +157,7 @@ QUALIFY row_number() OVER (
 """
 
 
-def state_expiry(spark: SparkSession, data_dir: str, sweep_at: datetime = SWEEP_AT) -> DataFrame:
+def state_expiry(spark: SparkSession, data_dir: str, sweep_at: datetime = EXPORTED_AT) -> DataFrame:
     """Purge the expired state rows, and tell the status of every row at the sweep."""
     stored = read_table(spark, data_dir, "breaker_state")
     return state_upkeep.sweep_expired(stored, new_folder(spark, "sweep"), int(sweep_at.timestamp()))

@@ -78,6 +78,28 @@ FROM (SELECT window_minutes, scope, count(*) AS n, list(sent ORDER BY sent) AS s
 """
 
 
+def threshold_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faulty devices that five device thresholds would catch, and the healthy ones they hit."""
+    reviews = read_table(spark, data_dir, "device_reviews")
+    return tuning.threshold_tradeoff(read_messages(spark, data_dir), reviews)
+
+
+THRESHOLD_TRADEOFF_SQL = f"""{WITH_MESSAGES}, devices AS (
+    SELECT device_token, max(accumulate) AS peak,
+           (SELECT first(is_faulty ORDER BY reviewed_at DESC, review_id DESC) FROM device_reviews
+            WHERE device_token = counts.device_token AND is_faulty IS NOT NULL) AS is_faulty
+    FROM counts GROUP BY device_token
+)
+SELECT device_threshold, count(*) FILTER (peak > device_threshold) AS tripped_devices,
+       count(*) FILTER (is_faulty AND peak > device_threshold) AS faulty_caught,
+       count(*) FILTER (is_faulty) - faulty_caught AS faulty_missed,
+       count(*) FILTER (NOT is_faulty AND peak > device_threshold) AS healthy_tripped,
+       count(*) FILTER (NOT is_faulty) - healthy_tripped AS healthy_spared
+FROM (SELECT unnest([5, 10, 20, 50, 100]) AS device_threshold) LEFT JOIN devices ON true
+GROUP BY device_threshold
+"""
+
+
 def trigger_interval_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late five trigger intervals would notice device trips, and what would leak."""
     return tuning.trigger_interval_study(read_messages(spark, data_dir))
@@ -118,3 +140,18 @@ SELECT delay_sec, sum(late)::BIGINT AS late_rows,
        count(*) FILTER (sent > 10 AND sent - late <= 10) AS missed_trips
 FROM judged GROUP BY delay_sec
 """
+
+
+def redelivery_horizon_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many redeliveries are recognised if record ids are remembered for longer or shorter."""
+    return tuning.redelivery_horizon_study(read_records(spark, data_dir))
+
+
+REDELIVERY_HORIZON_STUDY_SQL = f"""{WITH_MESSAGES}, sightings AS (
+    SELECT micros - lag(micros) OVER (PARTITION BY record_id ORDER BY micros) AS pause FROM records
+)
+SELECT horizon_sec, count(*) FILTER (pause <= horizon_sec * 1000000::BIGINT) AS caught,
+       count(pause) - caught AS missed
+FROM (SELECT unnest([60, 600, 1800, 3600, 7200]) AS horizon_sec) LEFT JOIN sightings ON true
+GROUP BY horizon_sec
+"""

@@ -103,8 +103,9 @@ class KafkaSource:
     @staticmethod
     def to_records(consumed: DataFrame) -> DataFrame:
         """The connector's columns under the names that the jobs use."""
+        position = F.shiftleft(F.col("partition").cast("bigint"), 48) + F.col("offset")
         return consumed.select(
-            (F.shiftleft(F.col("partition").cast("bigint"), 48) + F.col("offset")).alias("record_id"),
+            position.alias("record_id"),
             F.col("partition").cast("string").alias("shard"),
             F.col("key").cast("string").alias("sender_key"),
             F.col("timestamp").alias("event_time"),

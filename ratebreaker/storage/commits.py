@@ -33,11 +33,12 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class Commit:
-    """One write of one or more tables, with the schema of each."""
+    """One write of one or more tables, with the schema of each and the writer's own `notes`."""
 
     number: int
     folder: Location
     schemas: dict[str, StructType]
+    notes: dict[str, int]
 
     def location(self, table: str) -> Location:
         """The folder that holds a table's files."""
@@ -90,7 +91,7 @@ class CommitFolder:
             return None
         recorded = json.loads(marker.read_text())
         schemas = {name: StructType.fromJson(schema) for name, schema in recorded["tables"].items()}
-        return Commit(number, self.root / recorded["folder"], schemas)
+        return Commit(number, self.root / recorded["folder"], schemas, recorded["notes"])
 
     def commits(self, since: int = 0) -> list[Commit]:
         """The commits from a number on, oldest first."""
@@ -112,11 +113,12 @@ class CommitFolder:
         if number is None:
             number = max(self.numbers(), default=-1) + 1
         folder = OwnFolder(self.root, f"{number:010d}")
-        transaction = Transaction(number, folder, {})
+        transaction = Transaction(number, folder, schemas={}, notes={})
         yield transaction
         tables = {name: schema.jsonValue() for name, schema in transaction.schemas.items()}
+        recorded = {"folder": folder.name, "tables": tables, "notes": transaction.notes}
         try:
-            self._marker(number).create_text(json.dumps({"folder": folder.name, "tables": tables}))
+            self._marker(number).create_text(json.dumps(recorded))
         except FileExistsError as taken:
             folder.remove()
             raise ConcurrentWrite(f"commit {number} of {self.root.path} exists") from taken

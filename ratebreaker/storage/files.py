@@ -93,8 +93,9 @@ class OwnFolder(Location):
 
     def move(self, entry: str, new_entry: str) -> None:
         """Give an entry of this folder another path within it."""
-        if not self._file_system.rename((self / entry)._hadoop_path, (self / new_entry)._hadoop_path):
-            raise OSError(f"could not move {entry} to {new_entry} in {self.path}")
+        old, new = self / entry, self / new_entry
+        if not self._file_system.rename(old._hadoop_path, new._hadoop_path):
+            raise OSError(f"could not move {old.path} to {new.path}")
 
     def remove(self, child: str | None = None) -> None:
         """Delete this folder, or just one entry of it."""

@@ -1 +1 @@
-"""Structured Streaming jobs. Each is checkpointed, and its output survives restarts exactly once."""
+"""Structured Streaming jobs. Each is checkpointed, and writes its tables exactly once."""

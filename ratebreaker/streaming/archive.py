@@ -37,9 +37,9 @@ class RawArchive(StreamJob):
             )
         )
 
-    def _writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
+    def _writer(self, records: DataFrame) -> DataStreamWriter:
         by_day = records.select("*", fetch_date()).writeStream.partitionBy("fetch_date")
-        return {"archive": by_day.format("parquet").option("path", self.path("records"))}
+        return by_day.format("parquet").option("path", self.path("records"))
 
     def _state_shape(self) -> dict[str, object]:
         return {}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,6 @@ from ratebreaker.sinks.external import ExternalSink
 from ratebreaker.sources.streams import RecordSource
 from ratebreaker.storage.state_table import StateTable
 from ratebreaker.streaming.job import RunOptions
-from ratebreaker.streaming.start_position import LATEST, StartPosition
 from ratebreaker.streaming.windowed import WindowedJob
 
 
@@ -91,8 +90,7 @@ def run_circuit_breaker(
     checkpoint_root: str,
     *,
     live: bool = True,
-    start_position: StartPosition = LATEST,
-    state_partitions: int | None = None,
+    options: RunOptions = RunOptions(),
     wall_clock: bool = False,
     mirror: ExternalSink | None = None,
 ) -> BreakerJob:
@@ -107,5 +105,5 @@ def run_circuit_breaker(
         spark, folder, settings.limits, state_path=state_path, wall_clock=wall_clock, mirror=mirror
     )
     trigger_seconds = settings.trigger_interval_sec if live else None
-    job.run(source, RunOptions(start_position, trigger_seconds, state_partitions))
+    job.run(source, replace(options, trigger_seconds=trigger_seconds))
     return job

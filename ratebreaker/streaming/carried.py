@@ -7,6 +7,7 @@ they pre-aggregate it like any batch job, and carry what the next batch needs in
 
 from __future__ import annotations
 
+import logging
 from abc import abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -24,6 +25,10 @@ from ratebreaker.storage.scratch import cached
 from ratebreaker.storage.tables import BatchLog
 from ratebreaker.streaming.job import StreamJob
 
+_log = logging.getLogger(__name__)
+
+_CLOCK = "clock_micros"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -31,7 +36,7 @@ class Batch:
 
     Attributes:
         rows: the batch's records, with their `device_token`.
-        clock_micros: the latest `fetched_at` among them.
+        clock_micros: the latest `fetched_at` that the job has seen.
         carried: the state tables as the batch before left them.
     """
 
@@ -78,27 +83,33 @@ class CarriedStateJob(StreamJob):
         lifetime = self.limits.window_seconds + self.limits.grace_seconds
         return F.col("window_begin") > batch.clock - lifetime
 
-    def _writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"batches": self._prepare(records).writeStream.foreachBatch(self._write_batch)}
+    def _writer(self, records: DataFrame) -> DataStreamWriter:
+        return self._prepare(records).writeStream.foreachBatch(self._write_batch)
 
     def _write_batch(self, rows: DataFrame, batch_id: int) -> None:
         if self.log.find(batch_id):
             return
         with cached(rows):
-            clock = rows.agg(F.max(F.unix_micros("fetched_at"))).first()[0]
+            micros = F.unix_micros("fetched_at")
+            first, last = rows.agg(F.min(micros), F.max(micros)).first()
             # An empty batch changes nothing, but the first one still creates the tables.
-            if clock is None and batch_id > 0:
+            if last is None and batch_id > 0:
                 return
+            clock, carried = self._left_for(batch_id)
+            if first is not None and first < clock:
+                _log.warning("batch %d goes back in time, so its results may be wrong", batch_id)
             with self.log.transaction(batch_id) as output:
-                self._advance(Batch(rows, clock or 0, self._carried_into(batch_id)), output)
+                output.notes[_CLOCK] = max(clock, last or 0)
+                self._advance(Batch(rows, output.notes[_CLOCK], carried), output)
         self.log.discard(list(self.carried_schemas), before=batch_id)
 
-    def _carried_into(self, batch_id: int) -> dict[str, DataFrame]:
+    def _left_for(self, batch_id: int) -> tuple[int, dict[str, DataFrame]]:
+        """The clock and the carried tables as the earlier batches left them."""
         if batch_id == 0:
-            return {
+            return 0, {
                 table: self.spark.createDataFrame([], schema).limit(0)
                 for table, schema in self.carried_schemas.items()
             }
         # Empty batches commit nothing, so the state may be older than the batch before.
-        previous = self.log.find(batch_id - 1) or self.log.latest()
-        return {table: previous.read(table) for table in self.carried_schemas}
+        before = self.log.find(batch_id - 1) or self.log.latest()
+        return before.notes[_CLOCK], {table: before.read(table) for table in self.carried_schemas}

@@ -22,7 +22,7 @@ _log = logging.getLogger(__name__)
 
 def replay_options(replay: Replay, start_position: StartPosition = EARLIEST) -> RunOptions:
     """Drain the replay, with as many state partitions as its batches can keep busy."""
-    return RunOptions(start_position, state_partitions=replay.tasks)
+    return RunOptions(start_position, state_partitions=replay.tasks, idle_batches=False)
 
 
 def play(replay: Replay, job: StreamJob, until: datetime | None = None) -> None:

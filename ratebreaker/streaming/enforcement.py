@@ -47,7 +47,7 @@ class Enforcer(CarriedStateJob):
         return self.log.read("no_token")
 
     def rulings(self) -> DataFrame:
-        """Why records were held: their slots, with the moment at which the window tripped."""
+        """The slots that could hold records back, with the moment their window tripped."""
         return self.log.read("rulings")
 
     def result(self) -> DataFrame:
@@ -71,7 +71,7 @@ class Enforcer(CarriedStateJob):
 
     def _advance(self, batch: Batch, output: Transaction) -> None:
         with cached(self._with_first_verdict(self._slots(batch))) as slots:
-            may_hold = F.col("first_is_held") | (F.col("tripped_at") < F.col("last"))
+            may_hold = F.col("first_is_held") | F.col("tripped_at").isNotNull()
             output.write("rulings", slots.where(may_hold))
             ruled = lookup(batch.rows, output.read("rulings"), _SLOT, size="accumulate", how="left")
             time = F.col("fetched_at")

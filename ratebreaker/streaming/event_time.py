@@ -2,45 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from ratebreaker.functions.keys import GLOBAL_ID, breaker_id, no_token
 from ratebreaker.functions.time import period_begin
-from ratebreaker.operators.breaker import breaker_records
-from ratebreaker.operators.counts import Scope, breaker_counts, with_window
+from ratebreaker.operators.breaker import is_over_threshold, threshold
+from ratebreaker.operators.counts import breaker_counts, with_window
 from ratebreaker.operators.messages import with_token
-from ratebreaker.streaming.windowed import WindowedJob
+from ratebreaker.operators.state import last_totals
+from ratebreaker.storage.commits import Transaction
+from ratebreaker.streaming.carried import Batch, CarriedStateJob
 
+_GROUP = ["id", "no_token", "window_begin"]
 
-class EventTimeBreaker(WindowedJob):
+
+class EventTimeBreaker(CarriedStateJob):
     """Counts by `event_time`, so that a drained backlog is not mistaken for a burst.
 
     A record is accepted until the grace period after its window's end. Later ones, and those
-    without an event time, go unchanged to a side table instead of being dropped.
+    without an event time, go unchanged to a side table in the same commit as the counts.
+
+    The reader's clock closes the windows. A watermark on event time would drop late records
+    unseen, and would let one record dated in the future close all open windows.
     """
 
+    carried_schemas = {
+        "open_counts": "id STRING, no_token BOOLEAN, window_begin BIGINT, accumulate BIGINT"
+    }
+
+    def result(self) -> DataFrame:
+        """The count and the flag of each breaker and window."""
+        return last_totals(self.log.read("changelog"), _GROUP, "accumulate")
+
     def diverted(self) -> DataFrame:
         """The records that were not counted, with the `reason`: 'late' or 'undated'."""
-        return self.spark.read.parquet(self.path("diverted"))
+        return self.log.read("diverted")
 
-    def _diversion(self) -> Column:
+    def _prepare(self, records: DataFrame) -> DataFrame:
         window_seconds, grace_seconds = self.limits.window_seconds, self.limits.grace_seconds
         closes_at = period_begin("event_time", window_seconds) + window_seconds + grace_seconds
         is_late = F.unix_seconds("fetched_at") >= closes_at
-        return F.when(F.col("event_time").isNull(), "undated").when(is_late, "late")
-
-    def _running_rows(self, records: DataFrame) -> DataFrame:
-        accepted = with_token(self._with_watermark(records).where(self._diversion().isNull()))
-        windowed = with_window(accepted, self.limits.window_seconds, "event_time")
-        # The windows are of event time, but the reader's clock closes them: a watermark on event
-        # time would let one record dated in the future close all open windows. Moving the
-        # watermark's mark over to the window makes Spark evict by that clock.
-        watermark = accepted.schema["fetched_at"].metadata
-        windowed = windowed.withMetadata("window", watermark).drop("fetched_at")
-        return breaker_records(breaker_counts(windowed, Scope.BOTH, "event_time"), self.limits)
-
-    def _writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
-        diverted = records.withColumn("reason", self._diversion()).where("reason IS NOT NULL")
-        side_table = diverted.writeStream.format("parquet").option("path", self.path("diverted"))
-        return {**super()._writers(records), "diverted": side_table}
+        reason = F.when(F.col("event_time").isNull(), "undated").when(is_late, "late")
+        # Only the few diverted records are kept whole.
+        whole = F.when(reason.isNotNull(), F.struct("*", reason.alias("reason")))
+        marked = with_token(records.withColumn("diverted", whole))
+        return marked.select("device_token", "event_time", "fetched_at", "diverted")
+
+    def _advance(self, batch: Batch, output: Transaction) -> None:
+        output.write("diverted", batch.rows.where("diverted IS NOT NULL").select("diverted.*"))
+        output.write("changelog", self._running_counts(batch))
+
+        carried = batch.carried["open_counts"]
+        known = output.read("changelog").select(*carried.columns).unionByName(carried)
+        still_open = known.where(self._window_is_open(batch))
+        output.write("open_counts", last_totals(still_open, _GROUP, "accumulate"))
+
+    def _running_counts(self, batch: Batch) -> DataFrame:
+        """The running records of the breaker windows that the batch touches."""
+        accepted = batch.rows.where("diverted IS NULL")
+        counts = breaker_counts(with_window(accepted, self.limits.window_seconds, "event_time"))
+        added = F.col("accumulate").alias("added")
+        fresh = counts.select(breaker_id(), no_token(), "window_begin", added)
+        running = fresh.join(batch.carried["open_counts"], _GROUP, "left").select(
+            *_GROUP, (F.col("added") + F.coalesce("accumulate", F.lit(0))).alias("accumulate")
+        )
+        limit = threshold(self.limits, is_global=F.col("id") == GLOBAL_ID)
+        return running.select("*", is_over_threshold(limit))

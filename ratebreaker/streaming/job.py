@@ -6,14 +6,13 @@ import json
 import logging
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ratebreaker.config import DEFAULT_LIMITS, InvalidSettings, Limits
+from ratebreaker.config import DEFAULT_LIMITS, InvalidSettings, Limits, require_positive
 from ratebreaker.session import SHUFFLE_PARTITIONS, STANDARD_TIMESTAMPS, session_settings
 from ratebreaker.sources.streams import RecordSource
 from ratebreaker.storage.files import Location
@@ -21,7 +20,10 @@ from ratebreaker.streaming.start_position import EARLIEST, LATEST, StartPosition
 
 _log = logging.getLogger(__name__)
 
-_POLL_SECONDS = 0.2
+IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+_FIRST_RUN = "job.json"
+_POLL_SECONDS = 1
 
 
 @dataclass(frozen=True)
@@ -35,14 +37,23 @@ class RunOptions:
             drains the records that are there and stops.
         state_partitions: how many tasks share the job's state. It is fixed by the first run and
             defaults to the session's shuffle partitions.
+        idle_batches: forget closed windows even when no records come, in a batch without any.
+            A series of drains can do without, because each forgets what the one before left.
     """
 
     start_position: StartPosition = LATEST
     trigger_seconds: int | None = None
     state_partitions: int | None = None
+    idle_batches: bool = True
+
+    def __post_init__(self) -> None:
+        if self.trigger_seconds is not None:
+            require_positive(trigger_seconds=self.trigger_seconds)
+        if self.state_partitions is not None:
+            require_positive(state_partitions=self.state_partitions)
 
 
-DRAIN_ALL = RunOptions(EARLIEST)
+DRAIN_ALL = RunOptions(EARLIEST, idle_batches=False)
 
 
 @dataclass
@@ -58,28 +69,27 @@ class StreamJob(ABC):
     folder: str | os.PathLike
     limits: Limits = DEFAULT_LIMITS
 
+    @property
+    def checkpoint(self) -> str:
+        """The folder in which Spark keeps the job's read position and state."""
+        return self.path("checkpoint")
+
     def run(self, source: RecordSource, options: RunOptions) -> None:
         """Run until the input is drained or the job is stopped. A failed write is raised."""
-        await_all(self.start(source, options))
-
-    def start(self, source: RecordSource, options: RunOptions) -> list[StreamingQuery]:
-        """Start the job's queries from their checkpoints, and return without waiting."""
-        start = self._resume(options.start_position)
+        await_all([self.start(source, options)])
+
+    def start(self, source: RecordSource, options: RunOptions) -> StreamingQuery:
+        """Start the job from its checkpoint, and return without waiting."""
+        resumed = self._recorded_start()
+        start = resumed or options.start_position.pinned()
+        writer = self._writer(source.read(self.spark, start.since()))
+        if not resumed:
+            self._record_start(start)
         _log.info("%s in %s reads from %s", type(self).__name__, self.folder, start)
-        records = source.read(self.spark, start.since())
-        settings = self._spark_settings(options)
         seconds = options.trigger_seconds
         trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
-        queries: list[StreamingQuery] = []
-        with session_settings(self.spark, settings), _stopped_on_failure(queries):
-            for name, writer in self._writers(records).items():
-                checkpointed = writer.option("checkpointLocation", self.checkpoint(name))
-                queries.append(checkpointed.trigger(**trigger).start())
-        return queries
-
-    def checkpoint(self, query: str) -> str:
-        """The checkpoint folder of one of the job's queries."""
-        return self.path(f"checkpoints/{query}")
+        with session_settings(self.spark, self._spark_settings(options)):
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def path(self, name: str) -> str:
         """A path within the job's folder."""
@@ -90,50 +100,67 @@ class StreamJob(ABC):
         """What the job has found so far, read from the tables that it has written."""
 
     @abstractmethod
-    def _writers(self, records: DataFrame) -> Mapping[str, DataStreamWriter]:
-        """The job's queries by name, ready but for their trigger and checkpoint."""
+    def _writer(self, records: DataFrame) -> DataStreamWriter:
+        """The job's query, ready but for its trigger and checkpoint."""
 
     def _state_shape(self) -> dict[str, object]:
         """The parameters that give checkpointed state its meaning, and so must never change."""
         return {"window_seconds": self.limits.window_seconds}
 
     def _spark_settings(self, options: RunOptions) -> dict[str, str]:
-        """Settings for the job's queries alone; a query copies the session's when it starts."""
-        settings = dict(STANDARD_TIMESTAMPS)
+        """Settings for the job's query alone, which copies the session's when it starts."""
+        settings = {**STANDARD_TIMESTAMPS, IDLE_BATCHES: str(options.idle_batches).lower()}
         if options.state_partitions:
             settings[SHUFFLE_PARTITIONS] = str(options.state_partitions)
         return settings
 
-    def _resume(self, requested: StartPosition) -> StartPosition:
-        """Record the first run's parameters, or check this run's against them."""
-        file = Location(self.spark, self.path("job.json"))
-        shape = self._state_shape()
+    def _record_start(self, start: StartPosition) -> None:
+        first_run = {"state_shape": self._state_shape(), "start_position": str(start)}
+        Location(self.spark, self.path(_FIRST_RUN)).create_text(json.dumps(first_run))
+
+    def _recorded_start(self) -> StartPosition | None:
+        """Where the first run began, if there was one. Raises unless this run can use its state."""
+        file = Location(self.spark, self.path(_FIRST_RUN))
         if not file.exists():
-            start = requested.pinned()
-            file.create_text(json.dumps({"state_shape": shape, "start_position": str(start)}))
-            return start
+            return None
         first_run = json.loads(file.read_text())
-        if first_run["state_shape"] != shape:
+        if first_run["state_shape"] != self._state_shape():
             raise InvalidSettings(
                 f"{self.folder} was started with {first_run['state_shape']} and cannot go on "
-                f"with {shape}; use a new folder"
+                f"with {self._state_shape()}; use a new folder"
             )
         return StartPosition.parse(first_run["start_position"])
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for all queries. The first failure stops the others and is raised."""
-    with _stopped_on_failure(queries):
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-
-
-@contextmanager
-def _stopped_on_failure(queries: Sequence[StreamingQuery]) -> Iterator[None]:
+def await_all(queries: Iterable[StreamingQuery]) -> None:
+    """Wait for all queries and log their progress. The first failure stops them and is raised."""
+    last_logged: dict[StreamingQuery, int] = {}
     try:
-        yield
-    except BaseException:
         for query in queries:
+            last_logged[query] = -1
+        while last_logged:
+            for query in list(last_logged):
+                has_ended = query.awaitTermination(_POLL_SECONDS)
+                last_logged[query] = _log_progress(query, last_logged[query])
+                if has_ended:
+                    del last_logged[query]
+    finally:
+        for query in last_logged:
             query.stop()
-        raise
+
+
+def _log_progress(query: StreamingQuery, last_logged: int) -> int:
+    """Log the newest batch with records unless it has been logged, and return its number."""
+    progress = query.lastProgress if _log.isEnabledFor(logging.INFO) else None
+    if not progress or not progress.numInputRows or progress.batchId == last_logged:
+        return last_logged
+    _log.info(
+        "batch %d: %d records in %d ms, %d groups in state",
+        progress.batchId,
+        progress.numInputRows,
+        progress.batchDuration,
+        sum(operator.numRowsTotal for operator in progress.stateOperators),
+    )
+    if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+        _log.warning("batch %d: records of %d groups came too late", progress.batchId, dropped)
+    return progress.batchId

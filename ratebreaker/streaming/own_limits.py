@@ -42,7 +42,7 @@ class OwnLimitBreaker(WindowedJob):
     def _running_rows(self, records: DataFrame) -> DataFrame:
         messages = self._with_watermark(device_messages(records))
         counts = breaker_counts(with_window(messages, self.limits.window_seconds), Scope.DEVICE)
-        # Joined after counting, where a hot device is one row, and only with the limits that differ.
+        # Joined after counting, where a hot device is one row, and only with limits that differ.
         common = F.lit(self.limits.device_threshold)
         special = self.device_limits.read().where(F.col("device_limit") != common)
         limit = F.coalesce("device_limit", common)

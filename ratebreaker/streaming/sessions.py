@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ratebreaker.operators.messages import device_messages
-from ratebreaker.streaming.job import RunOptions, StreamJob
+from ratebreaker.streaming.job import IDLE_BATCHES, RunOptions, StreamJob
 
-_QUERY = "sessions"
+_MERGE_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 _SESSION_SCHEMA = """
     device_token STRING, first_seen BIGINT, last_seen BIGINT, messages BIGINT,
     is_over_threshold BOOLEAN"""
@@ -28,7 +28,7 @@ class DeviceSessions(StreamJob):
 
     def open_sessions(self) -> DataFrame:
         """The sessions that may still grow, read from the checkpointed state."""
-        state = self.spark.read.format("statestore").load(self.checkpoint(_QUERY))
+        state = self.spark.read.format("statestore").load(self.checkpoint)
         return self._judged(
             state.select(
                 "value.device_token",
@@ -46,7 +46,7 @@ class DeviceSessions(StreamJob):
         too_many = F.col("messages") > self.limits.device_threshold
         return sessions.withColumn("is_over_threshold", too_many)
 
-    def _writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
+    def _writer(self, records: DataFrame) -> DataStreamWriter:
         # A message exactly at the end of the gap still joins, so the watermark must lag a little.
         messages = device_messages(records).withWatermark("fetched_at", "1 second")
         session = F.session_window("fetched_at", f"{self.limits.ttl_seconds} seconds")
@@ -56,12 +56,12 @@ class DeviceSessions(StreamJob):
             F.count("*").alias("messages"),
         )
         writer = self._judged(sessions.drop("session_window")).writeStream.format("parquet")
-        return {_QUERY: writer.option("path", self.path("sessions"))}
+        return writer.option("path", self.path("sessions"))
 
     def _spark_settings(self, options: RunOptions) -> dict[str, str]:
         # Merging before the shuffle sends a hot device's sessions to its task, not its messages.
-        merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-        return {**super()._spark_settings(options), **merge_early}
+        # A session is written when it is forgotten, so that must not wait for the next run.
+        return {**super()._spark_settings(options), _MERGE_EARLY: "true", IDLE_BATCHES: "true"}
 
     def _state_shape(self) -> dict[str, object]:
         return {"ttl_seconds": self.limits.ttl_seconds}

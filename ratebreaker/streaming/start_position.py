@@ -42,7 +42,7 @@ class StartPosition:
         return cls("timestamp", instant)
 
     def pinned(self) -> StartPosition:
-        """The same position, with 'now' replaced by the present instant so that restarts keep it."""
+        """The same position, with 'now' fixed at the present instant so that restarts keep it."""
         return self if self.kind == "earliest" else StartPosition(self.kind, self.since())
 
     def since(self) -> datetime | None:

@@ -43,9 +43,9 @@ class StateMerger(StreamJob):
     def _merge_batch(self, writes: DataFrame, _batch_id: int) -> None:
         self.state.upsert(writes)
 
-    def _writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
+    def _writer(self, records: DataFrame) -> DataStreamWriter:
         writes = typed_writes(records, self.limits).select(*STATE_COLUMNS, "write_id")
-        return {"merge": writes.writeStream.foreachBatch(self._merge_batch)}
+        return writes.writeStream.foreachBatch(self._merge_batch)
 
     def _state_shape(self) -> dict[str, object]:
         return {}

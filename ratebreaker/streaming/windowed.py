@@ -8,11 +8,13 @@ from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ratebreaker.operators.counts import window_bounds
 from ratebreaker.operators.state import last_totals
 from ratebreaker.storage.tables import BatchLog
-from ratebreaker.streaming.job import RunOptions, StreamJob
+from ratebreaker.streaming.job import StreamJob
 
 
 class WindowedJob(StreamJob):
@@ -32,6 +34,11 @@ class WindowedJob(StreamJob):
         """Each group's row as it was last written."""
         return last_totals(self.changelog.read(), self.keys, "batch_id").drop("batch_id")
 
+    def remembered_windows(self) -> DataFrame:
+        """The windows that the checkpoint still has counts for, and how many `groups` each has."""
+        state = self.spark.read.format("statestore").load(self.checkpoint).select("key.window")
+        return state.groupBy(*window_bounds()).agg(F.count("*").alias("groups"))
+
     @abstractmethod
     def _running_rows(self, records: DataFrame) -> DataFrame:
         """The streaming aggregation."""
@@ -43,13 +50,6 @@ class WindowedJob(StreamJob):
     def _write_batch(self, changed: DataFrame, batch_id: int) -> None:
         self.changelog.append(changed, batch_id)
 
-    def _writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
+    def _writer(self, records: DataFrame) -> DataStreamWriter:
         updates = self._running_rows(records).writeStream.outputMode("update")
-        return {"counts": updates.foreachBatch(self._write_batch)}
-
-    def _spark_settings(self, options: RunOptions) -> dict[str, str]:
-        settings = super()._spark_settings(options)
-        if options.trigger_seconds is None:
-            # A closing batch without records would only evict state, as the next run does anyway.
-            settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
-        return settings
+        return updates.foreachBatch(self._write_batch)

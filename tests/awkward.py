@@ -85,7 +85,7 @@ def awkward_records(seed: int = 1, count: int = 2200) -> list[dict]:
 
 
 def _near(rng: random.Random, moment: float) -> int:
-    """An instant within 20 minutes of a moment, most often on or right beside a round time."""
+    """An instant within 20 minutes of a moment, most often on or right beside a bound."""
     step = rng.choice([1, 30, 30, 300])
     return at(moment + rng.randrange(-1200, 1200, step)) + rng.choice([0, 0, 0, 1, -1, 500_000])
 
@@ -173,7 +173,5 @@ def _settings() -> list[tuple]:
 
 def _events(rng: random.Random) -> list[tuple]:
     users = [None, -1, 0, 1, 1, 1, *range(2, 30)]
-    return [
-        (n // 2, rng.choice([None, *[_near(rng, rng.choice(_MOMENTS))] * 9]), rng.choice(users), "x")
-        for n in range(160)
-    ]
+    times = (rng.choice([None, *[_near(rng, rng.choice(_MOMENTS))] * 9]) for _ in range(160))
+    return [(n // 2, time, rng.choice(users), "x") for n, time in enumerate(times)]

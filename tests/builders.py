@@ -24,7 +24,7 @@ from ratebreaker.streaming.start_position import EARLIEST
 # 2025-03-03 00:00:00 UTC in epoch seconds.
 START = 1_740_960_000
 
-DRAIN = RunOptions(EARLIEST, state_partitions=2)
+DRAIN = RunOptions(EARLIEST, state_partitions=2, idle_batches=False)
 
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),

@@ -36,9 +36,8 @@ def job(spark, tmp_path):
     return BreakerJob(spark, tmp_path / "job", LIMITS)
 
 
-def remembered_windows(job):
-    state = job.spark.read.format("statestore").load(job.checkpoint("counts"))
-    return sorted({begin - START for (begin,) in rows_of(state, "unix_seconds(key.window.start)")})
+def window_begins(rows):
+    return sorted({begin - START for (begin,) in rows_of(rows, "window_begin")})
 
 
 @contextmanager
@@ -73,9 +72,10 @@ def test_a_breaker_trips_within_its_window_and_resets_in_the_next(job, inbox):
 def test_a_window_is_forgotten_five_minutes_after_its_end(job, inbox, scope):
     job = replace(job, scope=scope)
     inbox.feed(job, [record("a", 10), record("a", 359)], [])
-    assert remembered_windows(job) == [0, 300]
-    inbox.feed(job, [record("a", 360)], [])
-    assert remembered_windows(job) == [300, 360]
+    assert window_begins(job.remembered_windows()) == [0, 300]
+    inbox.deliver([record("a", 360)])
+    job.run(inbox.source, replace(DRAIN, idle_batches=True))
+    assert window_begins(job.remembered_windows()) == [300, 360]
 
 
 def test_a_restart_keeps_open_counts_and_without_input_changes_nothing(job, inbox):
@@ -128,7 +128,7 @@ def test_a_failed_write_stops_the_job_and_is_replayed_once(job, inbox, done):
 
 
 def test_a_live_job_takes_up_records_as_they_come(job, inbox):
-    [query] = job.start(inbox.source, replace(DRAIN, trigger_seconds=1))
+    query = job.start(inbox.source, replace(DRAIN, trigger_seconds=1))
     try:
         for count in (1, 2):
             inbox.deliver([record("a", count)])
@@ -209,9 +209,9 @@ def test_event_time_windows_close_by_the_readers_clock(spark, tmp_path, inbox):
         [record("a", 200, event_time=None)],
         [record("a", 359.999999, event_time=at(20))],
     )
-    assert remembered_windows(job) == [0, 90_000]
+    assert window_begins(job.log.latest().read("open_counts")) == [0, 90_000]
     inbox.feed(job, [record("a", 360, event_time=at(30))], [])
-    assert remembered_windows(job) == [90_000]
+    assert window_begins(job.log.latest().read("open_counts")) == [90_000]
     assert rows_of(job.result().where("id = 'db'"), *RECORD) == [
         ("db", 0, 2, False),
         ("db", 90_000, 1, False),

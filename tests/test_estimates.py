@@ -50,8 +50,8 @@ def test_heavy_devices_stand_out_among_far_more_tokens_than_the_sketch_holds(spa
            AS device_token""",
         "timestamp_seconds(0) AS fetched_at",
     )
-    [(token, estimate)] = rows_of(sketches.heavy_devices(messages), "device_token", "approx_messages")
-    assert (token, estimate) == ("", pytest.approx(400_000 / 490, abs=200))
+    found = rows_of(sketches.heavy_devices(messages), "device_token", "approx_messages")
+    assert found == [("", pytest.approx(400_000 / 490, abs=200))]
 
 
 def test_shared_counters_miss_no_trip_and_raise_no_false_one(spark, data_dir):

@@ -53,7 +53,9 @@ def largest_task_share(rows):
     return max(sizes.values()) / sizes.total()
 
 
-def test_lookup_spreads_a_hot_key_and_loses_no_row(skewed):
+@pytest.mark.parametrize("key", ["key", "nullif(key, 0)"])
+def test_lookup_spreads_a_hot_key_and_loses_no_row(skewed, key):
+    skewed = skewed.withColumn("key", F.expr(key))
     groups = skewed.where("key != 1").groupBy("key").count()
     joined = lookup(skewed, groups, ["key"], size="count", how="left")
     plain = skewed.join(groups, "key", "left")

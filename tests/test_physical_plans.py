@@ -9,12 +9,13 @@ import pytest
 from ratebreaker.plans import audits, stages, traffic_reports, trip_reports, tuning_reports
 from ratebreaker.session import session_settings
 
+FULL_PLANS = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "999"}
+
 
 @pytest.fixture
 def explain(spark, tiny_dir, capsys):
     def physical_plan(plan):
-        settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "999"}
-        with session_settings(spark, settings):
+        with session_settings(spark, FULL_PLANS):
             plan(spark, tiny_dir).explain()
         return capsys.readouterr().out
 
@@ -28,7 +29,8 @@ def test_both_breakers_come_from_one_narrow_scan_and_one_shuffle(explain):
 
 
 def test_decoding_and_partial_counting_share_one_generated_stage(explain):
-    _, *before_shuffle = explain(stages.circuit_breaker).partition("Exchange")[2].strip().splitlines()
+    plan = explain(stages.circuit_breaker)
+    _, *before_shuffle = plan.partition("Exchange")[2].strip().splitlines()
     assert "partial_count" in before_shuffle[0]
     assert all("*(1) " in step for step in before_shuffle[:-1])
 

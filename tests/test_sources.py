@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from ratebreaker import InvalidSettings
 from ratebreaker.sources.replay import Replay
@@ -111,6 +112,20 @@ def test_a_checkpoint_overrides_the_start_position(spark, tmp_path, inbox):
     assert rows_of(job.state.read(), "accumulate") == [(3,), (3,)]
 
 
+def test_a_start_that_fails_on_its_source_does_not_fix_the_position(spark, tmp_path, inbox):
+    job = BreakerJob(spark, tmp_path / "job")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        job.run(FileSource(str(tmp_path / "misspelt")), RunOptions())
+    inbox.feed(job, [record("a", 0)])
+    assert job.state.read().count() == 2
+
+
+@pytest.mark.parametrize("name", ["trigger_seconds", "state_partitions"])
+def test_run_options_must_be_positive(name):
+    with pytest.raises(InvalidSettings, match=name):
+        RunOptions(**{name: 0})
+
+
 @pytest.mark.parametrize("text", ["newest", "timestamp", "2025-03-06T12:05:00", "6 March"])
 def test_unclear_start_positions_are_refused(text):
     with pytest.raises(InvalidSettings):

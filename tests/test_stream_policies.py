@@ -14,6 +14,7 @@ from ratebreaker.functions.time import DAY, HOUR, MICROS
 from ratebreaker.plans import breaker_jobs, stream_policies
 from ratebreaker.streaming.deduplicated import DeduplicatedBreaker
 from ratebreaker.streaming.enforcement import Enforcer
+from ratebreaker.streaming.event_time import EventTimeBreaker
 from ratebreaker.streaming.half_open import HalfOpenBreaker
 from ratebreaker.streaming.overload_causes import OverloadCauses
 from ratebreaker.streaming.own_limits import OwnLimitBreaker
@@ -42,7 +43,8 @@ BUCKET_COLUMNS = ("device_token", "unix_date(fetch_date)", "admitted", "refused"
 def feed_in_pieces(inbox, new_job, records):
     """Five batches and an empty one, with a restart. Every cut falls between equal times."""
     records = sorted(records, key=lambda row: row["fetched_at"])
-    ties = [n for n, (a, b) in enumerate(pairwise(records), 1) if a["fetched_at"] == b["fetched_at"]]
+    times = [row["fetched_at"] for row in records]
+    ties = [n for n in range(1, len(times)) if times[n - 1] == times[n]]
     middle = len(ties) // 2
     cuts = [0, ties[middle // 3], ties[middle], ties[middle + 20], ties[-middle // 2], len(records)]
     batches = [records[first:end] for first, end in pairwise(cuts)]
@@ -85,6 +87,7 @@ def bucket_message_by_message(records, capacity=10, refill_seconds=60):
     ("job_type", "sql"),
     [
         (RunningUpdates, breaker_jobs.RUNNING_UPDATES_SQL),
+        (EventTimeBreaker, breaker_jobs.EVENT_TIME_BREAKER_STREAM_SQL),
         (TripAlerts, stream_policies.TRIP_ALERT_STREAM_SQL),
         (SilenceAlerts, stream_policies.SILENCE_ALERT_STREAM_SQL),
         (Enforcer, stream_policies.BREAKER_ENFORCEMENT_STREAM_SQL),
@@ -95,7 +98,7 @@ def bucket_message_by_message(records, capacity=10, refill_seconds=60):
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_batch_bounds_and_restarts_do_not_matter(spark, tmp_path, inbox, awkward_dir, job_type, sql):
+def test_batches_and_restarts_do_not_matter(spark, tmp_path, inbox, awkward_dir, job_type, sql):
     records = load_records(awkward_dir)
     result = feed_in_pieces(inbox, lambda: job_type(spark, tmp_path / "job"), records)
     assert_matches_sql(result, sql, awkward_dir)
@@ -132,6 +135,15 @@ def test_buckets_of_the_recorded_traffic(spark, small_dir):
     assert rows_of(result, *BUCKET_COLUMNS) == bucket_message_by_message(load_records(small_dir))
 
 
+def test_records_out_of_order_are_reported_and_do_not_turn_the_clock_back(
+    spark, tmp_path, inbox, caplog
+):
+    job = OverloadCauses(spark, tmp_path / "job")
+    inbox.feed(job, [record("a", HOUR)], [record("a", HOUR)], [record("a", 0)])
+    assert caplog.messages == ["batch 2 goes back in time, so its results may be wrong"]
+    assert carried(job, "open_counts", "window_begin") == [(START + HOUR,)]
+
+
 def test_a_full_bucket_is_forgotten(spark, tmp_path, inbox):
     job = TokenBucket(spark, tmp_path / "job")
     inbox.feed(job, [record("a", 0), record("b", 0.000001)], [record(None, 60)])
