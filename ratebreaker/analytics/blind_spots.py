@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebreaker.config import DEFAULT_LIMITS, Limits
-from ratebreaker.functions.time import MICROS, floor_to
+from ratebreaker.functions.time import MICROS, floor_to, period_begin
 from ratebreaker.operators.counts import device_counts
 from ratebreaker.operators.messages import with_item_count
-
-# How many tasks may share the messages of one device in one window.
-_SLICES_PER_WINDOW = 32
+from ratebreaker.session import shuffle_width
 
 
 def boundary_bursts(messages: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -21,7 +19,7 @@ def boundary_bursts(messages: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Dat
 
     Slide an interval from a fixed window into the next one: it starts with the window's count,
     loses the window's messages and gains those of the next, in the order of their offsets. The
-    peak is thus the greatest prefix sum, which can be found slice by slice.
+    peak is thus the greatest prefix sum, which all tasks can seek in a slice each.
     """
     length = limits.window_seconds * MICROS
     instants = messages.groupBy("device_token", F.unix_micros("fetched_at").alias("micros")).count()
@@ -34,7 +32,8 @@ def boundary_bursts(messages: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Dat
     ).withColumns({"own": sent * (1 - enters), "change": sent * (2 * enters - 1)})
 
     slice_keys = ["device_token", "window", "slice"]
-    sliced = moves.withColumn("slice", floor_to(F.col("offset"), length // _SLICES_PER_WINDOW))
+    slice_length = max(1, length // shuffle_width(messages.sparkSession))
+    sliced = moves.withColumn("slice", floor_to(F.col("offset"), slice_length))
     in_slice = Window.partitionBy(*slice_keys).orderBy("offset")
     gain = F.sum("change").over(in_slice.rangeBetween(Window.unboundedPreceding, -1))
     sliced = sliced.withColumn("gain", F.coalesce(gain, F.lit(0)))
@@ -84,17 +83,24 @@ def item_volume_trips(
 
 
 def early_expiry_gaps(messages: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Stretches in which a tripped device is served because its row expired within its window."""
-    seconds = device_counts(messages, 1).withColumnRenamed("window_begin", "second")
-    rewrites = seconds.withColumn("window_begin", floor_to(F.col("second"), limits.window_seconds))
-    in_order = Window.partitionBy("device_token", "window_begin").orderBy("second")
+    """Stretches in which a tripped device is served because its row expired within its window.
+
+    No row expires within a slot as long as the expiry time, so only a slot's last write can.
+    """
+    second = F.unix_seconds("fetched_at")
+    slots = messages.groupBy(
+        "device_token",
+        period_begin("fetched_at", limits.window_seconds).alias("window_begin"),
+        period_begin("fetched_at", limits.ttl_seconds).alias("slot"),
+    ).agg(F.count("*").alias("sent"), F.min(second).alias("first"), F.max(second).alias("last"))
+    in_order = Window.partitionBy("device_token", "window_begin").orderBy("slot")
     window_end = F.col("window_begin") + limits.window_seconds
-    gaps = rewrites.select(
+    gaps = slots.select(
         "device_token",
         "window_begin",
-        (F.col("second") + limits.ttl_seconds).alias("gap_begin"),
-        F.coalesce(F.lead("second").over(in_order), window_end).alias("gap_end"),
-        F.sum("accumulate").over(in_order).alias("accumulate"),
+        (F.col("last") + limits.ttl_seconds).alias("gap_begin"),
+        F.coalesce(F.lead("first").over(in_order), window_end).alias("gap_end"),
+        F.sum("sent").over(in_order).alias("accumulate"),
     )
     is_tripped = F.col("accumulate") > limits.device_threshold
     return gaps.where(is_tripped & (F.col("gap_begin") < F.col("gap_end")))

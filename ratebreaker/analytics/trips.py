@@ -18,6 +18,8 @@ from ratebreaker.operators.quantiles import ranked_values
 from ratebreaker.operators.state import newest
 from ratebreaker.storage.scratch import materialize
 
+_GREATEST_LOT = 2**63 - 1
+
 
 def trip_episodes(messages: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Incidents: each breaker's unbroken sequences of adjacent tripped windows."""
@@ -149,14 +151,22 @@ def trip_evidence(
     Records are drawn by a hash of their id, so a rerun draws the same whatever the row order.
     """
     group = ["device_token", "window_begin"]
-    counts = device_counts(messages, limits.window_seconds)
+    window_begin, lot = period_begin("fetched_at", limits.window_seconds), F.col("lot")
+    lots = messages.withColumns(
+        {"window_begin": window_begin, "lot": F.xxhash64(F.lit(seed), window_begin, "record_id")}
+    )
+    # The least lots of `per_trip` separate classes are that many records, so no lot above them all
+    # can be drawn. That rules out all but a handful before any payloads are compared.
+    in_class = [F.pmod(lot, per_trip) == number for number in range(per_trip)]
+    least_lots = [F.min(F.when(is_in, lot).otherwise(_GREATEST_LOT)) for is_in in in_class]
+    cutoff = F.array_max(F.array(*least_lots)).alias("cutoff")
+    counts = device_counts(lots, limits.window_seconds, cutoff)
     trips = materialize(counts.where(F.col("accumulate") > limits.device_threshold), "trips")
-    window_begin = period_begin("fetched_at", limits.window_seconds)
     records = (
-        lookup(messages.withColumn("window_begin", window_begin), trips, group, size="accumulate")
-        .groupBy(*group, "record_id", "accumulate")
+        lookup(lots, trips, group, size="accumulate")
+        .where(lot <= F.col("cutoff"))
+        .groupBy(*group, "record_id", "lot", "accumulate")
         .agg(F.min_by("payload", "fetched_at").alias("payload"))
     )
-    lots = records.withColumn("lot", F.xxhash64(F.lit(seed), "window_begin", "record_id"))
-    drawn = first_rows(lots, group, ["lot", "record_id"], per_trip)
+    drawn = first_rows(records, group, ["lot", "record_id"], per_trip)
     return drawn.select(*group, "record_id", "payload", "accumulate")

@@ -31,7 +31,10 @@ def backfill(
     undated = records.where(F.col("event_time").isNull())
 
     tables, day = DayTables(spark, output), DayTables.DAY_COLUMN
-    with tables.transaction() as run:
-        run.write(HISTORY, history.withColumn(day, utc_date(F.col("window_begin"))), day)
-        run.write(UNDATED, undated.withColumn(day, fetch_date()), day)
+    tables.replace_days(
+        {
+            HISTORY: history.withColumn(day, utc_date(F.col("window_begin"))),
+            UNDATED: undated.withColumn(day, fetch_date()),
+        }
+    )
     return tables

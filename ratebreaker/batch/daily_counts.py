@@ -57,13 +57,14 @@ class DailyCounts:
         # One pass over the records serves all pending days.
         pending = materialize(self._count(records), "daily-counts", "fetch_date")
         if not self.table.numbers():
-            self._commit(_EMPTY, self._merged(pending.limit(0)))
+            self.table.replace_days({ROWS: self._merged(pending.limit(0))}, _EMPTY)
+        # The list of runs has one row per fetch day, with the event days that it touches.
         event_days = F.collect_set(utc_date(F.col("window_begin")))
         runs = sorted(pending.groupBy("fetch_date").agg(event_days).collect())
         for fetch_day, touched in runs:
             added = pending.where(F.col("fetch_date") == fetch_day)
             both = added.unionByName(self.table.read(days=touched), allowMissingColumns=True)
-            self._commit(fetch_day.toordinal(), self._merged(both))
+            self.table.replace_days({ROWS: self._merged(both)}, fetch_day.toordinal())
         return [fetch_day for fetch_day, _ in runs]
 
     def _count(self, records: DataFrame) -> DataFrame:
@@ -88,10 +89,6 @@ class DailyCounts:
         day = utc_date(F.col("window_begin")).alias(_DAY)
         return merged.select(*_GROUP, "accumulate", flag, "first_count", "revisions", day)
 
-    def _commit(self, number: int, rows: DataFrame) -> None:
-        with self.table.transaction(number) as run:
-            run.write(ROWS, rows, _DAY)
-
 
 def _midnight(day: date) -> datetime:
     return datetime.combine(day, time(), UTC)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratebreaker.config import DEFAULT_LIMITS, Limits
 from ratebreaker.functions.time import period_begin
-from ratebreaker.operators.messages import decode, validate, with_token
+from ratebreaker.operators.messages import validate, with_token
 from ratebreaker.operators.ordered import first_rows
 from ratebreaker.storage.scratch import materialize
 from ratebreaker.storage.tables import Snapshots
@@ -29,7 +29,7 @@ def quarantine_payloads(records: DataFrame, output: str) -> Snapshots:
         QUARANTINE: [*envelope, "reason", "payload"],
     }
     is_bad = F.col("reason").isNotNull()
-    checked = validate(decode(records)).withColumn("payload", F.when(is_bad, F.col("payload")))
+    checked = validate(records).withColumn("payload", F.when(is_bad, F.col("payload")))
     tables = Snapshots(records.sparkSession, output)
     with tables.transaction() as run:
         run.split(checked, F.when(is_bad, QUARANTINE).otherwise(MESSAGES), columns)

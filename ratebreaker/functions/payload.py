@@ -48,14 +48,25 @@ def is_plain(payload: Column) -> Column:
     return payload.rlike(_PLAIN_MESSAGE)
 
 
+def plain_token(payload: Column) -> Column:
+    """The token of a plain message, which is its second string."""
+    return F.substring_index(F.substring_index(payload, '"', 4), '"', -1)
+
+
+def plain_data(payload: Column) -> Column:
+    """The data items of a plain message."""
+    listed = F.substring_index(payload, '","data":["', -1)
+    items = F.split(F.left(listed, F.octet_length(listed) - len('"]}')), '","')
+    return F.when(payload.endswith("[]}"), F.array()).otherwise(items)
+
+
 def parse_token(payload: Column) -> Column:
     """The payload's `device_token`; null if it has none or is no complete JSON object.
 
     It avoids `from_json`, which would cut whole-stage code generation between scan and count.
     """
-    second_string = F.substring_index(F.substring_index(payload, '"', 4), '"', -1)
     parsed = F.when(payload.rlike(_STRICT_STRINGS), F.get_json_object(payload, "$.device_token"))
-    return F.when(is_plain(payload), second_string).otherwise(parsed)
+    return F.when(is_plain(payload), plain_token(payload)).otherwise(parsed)
 
 
 def count_items(payload: Column) -> Column:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -14,7 +16,7 @@ from ratebreaker.functions.time import period_begin
 from ratebreaker.learning.models import with_probability
 from ratebreaker.operators.counts import device_counts
 from ratebreaker.operators.verdicts import latest_verdicts
-from ratebreaker.storage.scratch import materialize
+from ratebreaker.storage.scratch import cached, materialize
 
 
 def score_faulty_devices(
@@ -73,8 +75,14 @@ def behaviour_clusters(
 
     logarithms = F.array(F.ln("messages"), F.ln("active_windows"), F.ln("peak_count"))
     points = devices.withColumn("features", array_to_vector(logarithms))
-    k_means = KMeans(k=clusters, initSteps=clusters, maxIter=50, tol=0.01)
-    best = min((k_means.setSeed(seed).fit(points) for seed in range(attempts)), key=_badness)
+
+    def attempt(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, initSteps=clusters, maxIter=50, tol=0.01, seed=seed).fit(points)
+
+    # An attempt is a long series of short jobs, so several fit side by side.
+    with cached(points), ThreadPoolExecutor(attempts) as pool:
+        in_session = inheritable_thread_target(messages.sparkSession)
+        best = min(pool.map(in_session(attempt), range(attempts)), key=_badness)
     return best.setPredictionCol("cluster_no").transform(points).drop("features")
 
 

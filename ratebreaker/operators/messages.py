@@ -13,6 +13,8 @@ from ratebreaker.functions.payload import (
     json_field,
     parse_fields,
     parse_token,
+    plain_data,
+    plain_token,
     whole_message,
 )
 from ratebreaker.functions.time import assume_utc
@@ -66,16 +68,23 @@ def from_events(events: DataFrame, key: str, time: str) -> DataFrame:
 
 
 def validate(records: DataFrame) -> DataFrame:
-    """Add the `reason` why a payload breaks the message schema, null for a good one.
+    """Add `device_token` and `data` to good records, and to the others the `reason` they are not.
 
     It is 'empty', 'not_json', 'not_object', 'no_token', 'token_type', 'empty_token' or
     'data_type', whichever applies first. Extra fields and absent data are fine.
     """
-    payload, is_suspect = F.col("payload"), F.col("_is_suspect")
+    payload, is_suspect, parsed = F.col("payload"), F.col("_is_suspect"), F.col("_json")
+
+    def field(name: str, kind: str, if_plain: Column) -> Column:
+        is_good = F.col("reason").isNull()
+        return F.when(~is_suspect, if_plain).when(is_good, json_field(parsed, name).try_cast(kind))
+
     return (
         records.withColumn("_is_suspect", payload.isNull() | ~is_plain(payload))
         .withColumn("_json", evaluated_once(F.when(is_suspect, F.try_parse_json(payload))))
-        .withColumn("reason", F.when(is_suspect, _first_fault(payload, F.col("_json"))))
+        .withColumn("reason", F.when(is_suspect, _first_fault(payload, parsed)))
+        .withColumn("device_token", field("device_token", "string", plain_token(payload)))
+        .withColumn("data", field("data", "array<string>", plain_data(payload)))
         .drop("_is_suspect", "_json")
     )
 

@@ -18,6 +18,10 @@ from ratebreaker.session import shuffle_width
 
 Aggregate = Callable[[str], Column]
 
+# Blocks go to tasks by hash, so some tasks get several. Smaller blocks even that out.
+_BLOCKS_PER_TASK = 4
+_SAMPLES_PER_BLOCK = 500
+
 
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
@@ -37,11 +41,20 @@ def first_rows(
     return trimmed(rows.drop("_lane"), *keys)
 
 
-def even_bounds(rows: DataFrame, order: str, blocks: int | None = None) -> list[float]:
-    """The values that cut a numeric column into about equal blocks, by default one per task."""
-    blocks = blocks or shuffle_width(rows.sparkSession)
+def even_bounds(
+    rows: DataFrame, order: str, blocks: int | None = None, row_count: int | None = None
+) -> list[float]:
+    """The values that cut a numeric column into about equal blocks, by default a few per task.
+
+    They affect only the balance of the work and never a result, so a sample is enough.
+    """
+    blocks = blocks or _BLOCKS_PER_TASK * shuffle_width(rows.sparkSession)
+    if blocks == 1:
+        return []
+    row_count = rows.count() if row_count is None else row_count
+    sample = rows.sample(min(1.0, _SAMPLES_PER_BLOCK * blocks / max(1, row_count)), seed=0)
     shares = [step / blocks for step in range(1, blocks)]
-    return sorted(set(rows.approxQuantile(order, shares, 0.1 / blocks))) if shares else []
+    return sorted(set(sample.approxQuantile(order, shares, 0.05 / blocks)))
 
 
 def with_blocks(rows: DataFrame, order: str, bounds: Sequence[float]) -> DataFrame:

@@ -123,6 +123,8 @@ def checkpoint_resume(
     with Replay(read_traffic(spark, data_dir), pauses=[stop_at]) as replay:
         play(replay, first_run, until=stop_at)
         at_stop = first_run.result().select(*first_run.keys, F.col("accumulate").alias("at_stop"))
+        # The first restart finds no new records, and must change nothing.
+        second_run.run(replay.source, replay_options(replay))
         play(replay, second_run)
     return (
         second_run.result()

@@ -49,7 +49,7 @@ class Replay:
         rows = records.count()
         slots = max(spark.sparkContext.defaultParallelism, shuffle_width(spark))
         parts = max(1, min_batches - len(pauses), math.ceil(rows / slots / _MAX_ROWS_PER_TASK))
-        even = even_bounds(self._timed, "_second", parts)
+        even = even_bounds(self._timed, "_second", parts, rows)
         self._bounds = sorted({*even, *(pause.timestamp() for pause in pauses)})
         self.batches = len(self._bounds) + 1
         self.tasks = max(1, min(slots, math.ceil(rows / self.batches / _MIN_ROWS_PER_TASK)))

@@ -16,6 +16,7 @@ import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -38,7 +39,7 @@ class Commit:
     number: int
     folder: Location
     schemas: dict[str, StructType]
-    notes: dict[str, int]
+    notes: dict[str, Any]
 
     def location(self, table: str) -> Location:
         """The folder that holds a table's files."""

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratebreaker.storage.commits import CommitFolder
+from ratebreaker.storage.commits import Commit, CommitFolder
 
 ROWS = "rows"
 
@@ -55,19 +55,33 @@ class DayTables(CommitFolder):
 
     DAY_COLUMN = "day"
 
+    def replace_days(self, tables: Mapping[str, DataFrame], number: int | None = None) -> None:
+        """Write rows that have a `day` to each table, all in one commit.
+
+        The commit notes where every day lies, so readers need not look at the earlier ones.
+        """
+        current = self.latest().notes if self.numbers() else {}
+        with self.transaction(number) as run:
+            run.notes.update(current)
+            for table, rows in tables.items():
+                run.write(table, rows, self.DAY_COLUMN)
+                folder = run.location(table).path.removeprefix(f"{self.root.path}/")
+                names = run.location(table).names(f"{self.DAY_COLUMN}=*")
+                written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+                run.notes[table] = {**current.get(table, {}), **written}
+
     def day_folders(self, table: str = ROWS) -> dict[date, str]:
         """The folder that holds the current rows of each day."""
-        folders = {}
-        for commit in self.commits():
-            location = commit.location(table)
-            for name in location.names(f"{self.DAY_COLUMN}=*"):
-                folders[date.fromisoformat(name.partition("=")[2])] = (location / name).path
-        return folders
+        return self._day_folders(self.latest(), table)
 
     def read(self, table: str = ROWS, days: Collection[date] | None = None) -> DataFrame:
         """The current rows of all days, or of the given ones only."""
-        fields = self.latest().schemas[table]
-        schema = StructType([field for field in fields if field.name != self.DAY_COLUMN])
-        folders = self.day_folders(table)
+        commit = self.latest()
+        fields = [field for field in commit.schemas[table] if field.name != self.DAY_COLUMN]
+        folders = self._day_folders(commit, table)
         paths = [path for day, path in folders.items() if days is None or day in days]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(StructType(fields)).parquet(*paths)
+
+    def _day_folders(self, commit: Commit, table: str) -> dict[date, str]:
+        noted = commit.notes[table].items()
+        return {date.fromisoformat(day): (self.root / folder).path for day, folder in noted}

@@ -23,11 +23,12 @@ from ratebreaker.operators.messages import with_token
 from ratebreaker.storage.commits import Transaction
 from ratebreaker.storage.scratch import cached
 from ratebreaker.storage.tables import BatchLog
-from ratebreaker.streaming.job import StreamJob
+from ratebreaker.streaming.job import RunOptions, StreamJob
 
 _log = logging.getLogger(__name__)
 
 _CLOCK = "clock_micros"
+_BEFORE_ANY_RECORD = -(2**62)
 
 
 @dataclass(frozen=True)
@@ -86,6 +87,11 @@ class CarriedStateJob(StreamJob):
     def _writer(self, records: DataFrame) -> DataStreamWriter:
         return self._prepare(records).writeStream.foreachBatch(self._write_batch)
 
+    def _spark_settings(self, options: RunOptions) -> dict[str, str]:
+        # A batch is cached for seconds, and compressing it would cost as much as decoding it.
+        uncompressed = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+        return {**super()._spark_settings(options), **uncompressed}
+
     def _write_batch(self, rows: DataFrame, batch_id: int) -> None:
         if self.log.find(batch_id):
             return
@@ -99,14 +105,14 @@ class CarriedStateJob(StreamJob):
             if first is not None and first < clock:
                 _log.warning("batch %d goes back in time, so its results may be wrong", batch_id)
             with self.log.transaction(batch_id) as output:
-                output.notes[_CLOCK] = max(clock, last or 0)
+                output.notes[_CLOCK] = clock if last is None else max(clock, last)
                 self._advance(Batch(rows, output.notes[_CLOCK], carried), output)
         self.log.discard(list(self.carried_schemas), before=batch_id)
 
     def _left_for(self, batch_id: int) -> tuple[int, dict[str, DataFrame]]:
         """The clock and the carried tables as the earlier batches left them."""
         if batch_id == 0:
-            return 0, {
+            return _BEFORE_ANY_RECORD, {
                 table: self.spark.createDataFrame([], schema).limit(0)
                 for table, schema in self.carried_schemas.items()
             }

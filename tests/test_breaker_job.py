@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 from ratebreaker import InvalidSettings, Limits
 from ratebreaker.operators.counts import Scope
 from ratebreaker.plans import breaker_jobs, stages
+from ratebreaker.session import session_settings
 from ratebreaker.sinks.external import ExternalSink
 from ratebreaker.sources.streams import WriteLogSource
 from ratebreaker.storage.tables import ROWS
@@ -29,6 +30,7 @@ from tests.comparison import assert_matches_sql
 
 LIMITS = Limits(window_seconds=60, db_threshold=2, device_threshold=2)
 RECORD = ("id", f"window_begin - {START}", "accumulate", "is_over_threshold")
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @pytest.fixture
@@ -86,6 +88,14 @@ def test_a_restart_keeps_open_counts_and_without_input_changes_nothing(job, inbo
     assert rows_of(job.result(), *RECORD) == [("db", 0, 3, True), ("device#a", 0, 3, True)]
 
 
+def test_the_counts_can_be_kept_in_rocksdb(job, inbox, tmp_path):
+    with session_settings(job.spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}):
+        inbox.feed(job, [record("a", 1)])
+    inbox.feed(job, [record("a", 2)])
+    assert rows_of(job.state.read(), "accumulate") == [(2,), (2,)]
+    assert list(tmp_path.glob("job/checkpoint/state/0/*/*.zip"))
+
+
 def test_a_new_threshold_judges_only_the_records_that_change(job, inbox):
     inbox.feed(job, [record(token, 1) for token in "aab"])
     inbox.feed(replace(job, limits=replace(LIMITS, device_threshold=1)), [record("b", 2)])
@@ -155,6 +165,15 @@ def test_on_the_wall_clock_a_batch_has_one_real_stamp(job, inbox):
     assert expiry == stamp + 300
 
 
+def test_on_the_wall_clock_windows_are_forgotten_too(job, inbox):
+    job = replace(job, wall_clock=True, limits=Limits(window_seconds=1, grace_seconds=1))
+    inbox.feed(job, [record("a", 0)])
+    time.sleep(2)
+    inbox.feed(job, [record("a", 0)], [])
+    _, newest = window_begins(job.result())
+    assert window_begins(job.remembered_windows()) == [newest]
+
+
 def test_on_the_wall_clock_every_record_counts_once(spark, awkward_dir):
     tokens = [token_of(row) for row in load_records(awkward_dir)]
     ids = [f"device#{token}" for token in tokens] + ["db" for token in tokens if token is not None]

@@ -18,6 +18,8 @@ from tests.builders import frame, record, rows_of, token_of
 CASES = [
     ('{"device_token":"a","data":["x","y"]}', "a", ["x", "y"], None),
     ('{"device_token":"a","data":[]}', "a", [], None),
+    ('{"device_token":"data","data":[""]}', "data", [""], None),
+    ('{"device_token":"a","data":["data",":[","[]}"]}', "a", ["data", ":[", "[]}"], None),
     ('{"device_token":",","data":["",",","]}"]}', ",", ["", ",", "]}"], None),
     (' {\n "data": ["it\'s", null], "device_token": "\\u00e9\\""}\n', 'é"', ["it's", None], None),
     ('{"device\\u005ftoken":"📟"}', "📟", None, None),
@@ -80,9 +82,11 @@ def test_decoding_keeps_bad_records_with_null_fields(spark):
     assert column(with_item_count(records), "data_count") == sizes
 
 
-def test_validation_names_the_first_fault(spark):
-    payloads, _, _, reasons = map(list, zip(*CASES))
-    assert column(validate(numbered(spark, payloads)), "reason") == reasons
+def test_validation_names_the_first_fault_or_decodes_the_message(spark):
+    checked = validate(numbered(spark, [case[0] for case in CASES]))
+    assert [row[1:] for row in rows_of(checked, "record_id", "device_token", "data", "reason")] == [
+        (None, None, reason) if reason else (token, data, None) for _, token, data, reason in CASES
+    ]
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -94,6 +98,8 @@ def test_all_decoders_agree_with_a_json_parser(spark, payloads):
     assert column(narrow, "device_token") == tokens
     fields = ["record_id", "device_token", "data_count"]
     assert rows_of(decode(records), *fields) == rows_of(narrow, *fields)
+    good = validate(records).where("reason IS NULL").drop("reason")
+    assert good.exceptAll(decode(records).drop("data_count")).isEmpty()
 
 
 def test_huge_payloads_are_read_whole(spark):

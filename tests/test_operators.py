@@ -78,7 +78,7 @@ def test_first_rows_are_numbered_from_one(skewed, count):
 
 
 def test_blocks_are_even_and_follow_the_order(skewed):
-    blocks = rows_of(with_blocks(skewed, "id", even_bounds(skewed, "id")), "id", "block")
+    blocks = rows_of(with_blocks(skewed, "id", even_bounds(skewed, "id", blocks=8)), "id", "block")
     assert blocks == sorted(blocks, key=lambda row: row[1])
     sizes = Counter(block for _, block in blocks)
     assert len(sizes) == 8

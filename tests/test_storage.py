@@ -73,8 +73,7 @@ def test_a_commit_replaces_only_its_own_days(spark, tmp_path):
     table = DayTables(spark, tmp_path)
     for version, days in enumerate([spark.range(0, 2), spark.range(1, 3)]):
         rows = days.selectExpr("id", f"{version} AS version", "date_from_unix_date(int(id)) AS day")
-        with table.transaction() as run:
-            run.write(ROWS, rows, "day")
+        table.replace_days({ROWS: rows})
     assert rows_of(table.read()) == [(0, 0), (1, 1), (2, 1)]
     assert rows_of(table.read(days=[date(1970, 1, 2)])) == [(1, 1)]
 

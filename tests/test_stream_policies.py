@@ -140,7 +140,8 @@ def test_records_out_of_order_are_reported_and_do_not_turn_the_clock_back(
 ):
     job = OverloadCauses(spark, tmp_path / "job")
     inbox.feed(job, [record("a", HOUR)], [record("a", HOUR)], [record("a", 0)])
-    assert caplog.messages == ["batch 2 goes back in time, so its results may be wrong"]
+    warnings = [entry.getMessage() for entry in caplog.records if entry.levelname == "WARNING"]
+    assert warnings == ["batch 2 goes back in time, so its results may be wrong"]
     assert carried(job, "open_counts", "window_begin") == [(START + HOUR,)]
 
 
