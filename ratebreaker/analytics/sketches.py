@@ -11,7 +11,6 @@ from ratebreaker.analytics.traffic import enclosing_periods
 from ratebreaker.config import DEFAULT_LIMITS, Limits
 from ratebreaker.functions.time import DAY, HOUR, MICROS, fetch_date, lag_micros, period_begin
 from ratebreaker.operators.lookup import lookup
-from ratebreaker.operators.messages import device_messages
 from ratebreaker.storage.scratch import materialize
 
 LAG_QUANTILES = {"lag_p50": 0.5, "lag_p90": 0.9, "lag_p99": 0.99}
@@ -58,7 +57,7 @@ def heavy_devices(messages: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def shared_counter_trips(
-    records: DataFrame, limits: Limits = DEFAULT_LIMITS, fill: float = 0.4
+    messages: DataFrame, limits: Limits = DEFAULT_LIMITS, fill: float = 0.4
 ) -> DataFrame:
     """Device trips found with counters that many devices share.
 
@@ -67,10 +66,11 @@ def shared_counter_trips(
     threshold can have tripped. A second pass counts these few by name, which clears the innocent.
     """
     limit = limits.device_threshold
-    windowed = records.withColumn("window_begin", period_begin("fetched_at", limits.window_seconds))
+    window_begin = period_begin("fetched_at", limits.window_seconds).alias("window_begin")
+    windowed = materialize(messages.select("device_token", window_begin), "tokens")
     loads = materialize(windowed.groupBy("window_begin").agg(F.count("*").alias("load")), "loads")
     width = F.ceil(F.col("load") / (fill * limit))
-    hashed = lookup(device_messages(windowed), loads, ["window_begin"], size="load").withColumn(
+    hashed = lookup(windowed, loads, ["window_begin"], size="load").withColumn(
         "counter", F.pmod(F.xxhash64("device_token", "window_begin"), width)
     )
     counter = ["window_begin", "counter"]

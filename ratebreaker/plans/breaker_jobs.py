@@ -93,12 +93,20 @@ def global_breaker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replayed(read_traffic(spark, data_dir), job).select(*STATE_COLUMNS)
 
 
+GLOBAL_BREAKER_STREAM_SQL = f"""{WITH_BREAKERS}
+SELECT * EXCLUDE (no_token) FROM breakers WHERE id = 'db'
+"""
+
+
 def device_breaker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device breakers alone: each device window's record as last written."""
     job = BreakerJob(spark, new_folder(spark, "device-breaker"), scope=Scope.DEVICE)
     return replayed(read_traffic(spark, data_dir), job).drop("threshold_used")
 
 
+DEVICE_BREAKER_STREAM_SQL = f"{WITH_BREAKERS} SELECT * FROM breakers WHERE id <> 'db'"
+
+
 def batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breaker's changelog itself: what each micro-batch handed over to be written."""
     job = BreakerJob(spark, new_folder(spark, "changelog"))

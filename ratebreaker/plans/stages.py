@@ -163,7 +163,7 @@ def global_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return breaker.breaker_history(_tokenized(spark, data_dir), scope=Scope.GLOBAL).drop("no_token")
 
 
-GLOBAL_RECORDS_SQL = f"{WITH_BREAKERS} SELECT * EXCLUDE (no_token) FROM breakers WHERE id = 'db'"
+GLOBAL_THRESHOLD_SQL = f"{WITH_BREAKERS} SELECT * EXCLUDE (no_token) FROM breakers WHERE id = 'db'"
 
 
 def device_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +171,7 @@ def device_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return breaker.breaker_history(_tokenized(spark, data_dir), scope=Scope.DEVICE)
 
 
-DEVICE_RECORDS_SQL = f"{WITH_BREAKERS} SELECT * FROM breakers WHERE id <> 'db'"
+DEVICE_THRESHOLD_SQL = f"{WITH_BREAKERS} SELECT * FROM breakers WHERE id <> 'db'"
 
 
 def epoch_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +204,7 @@ def current_global_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return breaker.current_global_record(read_records(spark, data_dir))
 
 
-CURRENT_GLOBAL_WINDOW_SQL = f"{GLOBAL_RECORDS_SQL} ORDER BY window_begin DESC LIMIT 1"
+CURRENT_GLOBAL_WINDOW_SQL = f"{GLOBAL_THRESHOLD_SQL} ORDER BY window_begin DESC LIMIT 1"
 
 
 def event_table_breaker(

@@ -106,7 +106,7 @@ def approx_heavy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_device_breaker(spark: SparkSession, data_dir: str) -> DataFrame:
     """All device trips, found with shared counters instead of one per device."""
-    return sketches.shared_counter_trips(read_records(spark, data_dir))
+    return sketches.shared_counter_trips(read_messages(spark, data_dir))
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

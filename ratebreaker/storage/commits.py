@@ -47,7 +47,7 @@ class Commit:
 
     def read(self, table: str) -> DataFrame:
         """The rows that this commit wrote to a table."""
-        return self.folder.spark.read.schema(self.schemas[table]).parquet(self.location(table).path)
+        return read_together([self], table)
 
 
 class Transaction(Commit):
@@ -79,6 +79,7 @@ class CommitFolder:
         self.spark = spark
         self.root = Location(spark, path)
         self._markers = self.root / "_commits"
+        self._found: dict[int, Commit] = {}
         self._written: dict[int, OwnFolder] = {}
 
     def numbers(self) -> list[int]:
@@ -87,12 +88,12 @@ class CommitFolder:
 
     def find(self, number: int) -> Commit | None:
         """The commit with this number, if it has finished. This lists no folder."""
-        marker = self._marker(number)
-        if not marker.exists():
-            return None
-        recorded = json.loads(marker.read_text())
-        schemas = {name: StructType.fromJson(schema) for name, schema in recorded["tables"].items()}
-        return Commit(number, self.root / recorded["folder"], schemas, recorded["notes"])
+        if number not in self._found and self._marker(number).exists():
+            recorded = json.loads(self._marker(number).read_text())
+            schemas = {name: StructType.fromJson(text) for name, text in recorded["tables"].items()}
+            folder = self.root / recorded["folder"]
+            self._found[number] = Commit(number, folder, schemas, recorded["notes"])
+        return self._found.get(number)
 
     def commits(self, since: int = 0) -> list[Commit]:
         """The commits from a number on, oldest first."""
@@ -130,6 +131,7 @@ class CommitFolder:
 
         Only commits that this very object wrote are touched. Those of earlier runs stay.
         """
+        self._found = {number: found for number, found in self._found.items() if number >= before}
         for number in [number for number in self._written if number < before]:
             folder = self._written.pop(number)
             for table in tables:
@@ -139,5 +141,11 @@ class CommitFolder:
         return self._markers / f"{number:010d}"
 
 
+def read_together(commits: Sequence[Commit], table: str) -> DataFrame:
+    """The rows that one or more commits wrote to a table, as one scan."""
+    reader = commits[0].folder.spark.read.schema(commits[0].schemas[table])
+    return reader.parquet(*(commit.location(table).path for commit in commits))
+
+
 def _table_folder(table: str) -> str:
     return f"table={table}"

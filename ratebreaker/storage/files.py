@@ -41,6 +41,10 @@ class Location:
         """Whether there is a plain file at this path."""
         return self._file_system.isFile(self._hadoop_path)
 
+    def is_local(self) -> bool:
+        """Whether this path is on a disk or mount of the machine."""
+        return self._file_system.getUri().getScheme() == "file"
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of this folder's entries that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._entries(pattern))

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import logging
 from abc import abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice, takewhile
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ratebreaker.functions.time import MICROS
 from ratebreaker.operators.messages import with_token
-from ratebreaker.storage.commits import Transaction
+from ratebreaker.storage.commits import Commit, Transaction
 from ratebreaker.storage.scratch import cached
 from ratebreaker.storage.tables import BatchLog
 from ratebreaker.streaming.job import RunOptions, StreamJob
@@ -39,11 +40,13 @@ class Batch:
         rows: the batch's records, with their `device_token`.
         clock_micros: the latest `fetched_at` that the job has seen.
         carried: the state tables as the batch before left them.
+        earlier: the commit of that batch and those of the job's memory before it, newest first.
     """
 
     rows: DataFrame
     clock_micros: int
     carried: Mapping[str, DataFrame]
+    earlier: Sequence[Commit]
 
     @property
     def clock(self) -> int:
@@ -79,6 +82,10 @@ class CarriedStateJob(StreamJob):
         """The columns that `_advance` needs."""
         return with_token(records).select("device_token", "fetched_at")
 
+    def _memory_seconds(self) -> int:
+        """How long the carried tables of older batches are kept, for state too large to rewrite."""
+        return 0
+
     def _window_is_open(self, batch: Batch) -> Column:
         """Whether `window_begin` names a window whose grace period has not run out."""
         lifetime = self.limits.window_seconds + self.limits.grace_seconds
@@ -101,21 +108,30 @@ class CarriedStateJob(StreamJob):
             # An empty batch changes nothing, but the first one still creates the tables.
             if last is None and batch_id > 0:
                 return
-            clock, carried = self._left_for(batch_id)
+            earlier = self._remembered_commits(batch_id)
+            clock = earlier[0].notes[_CLOCK] if earlier else _BEFORE_ANY_RECORD
             if first is not None and first < clock:
                 _log.warning("batch %d goes back in time, so its results may be wrong", batch_id)
+            clock = clock if last is None else max(clock, last)
             with self.log.transaction(batch_id) as output:
-                output.notes[_CLOCK] = clock if last is None else max(clock, last)
-                self._advance(Batch(rows, output.notes[_CLOCK], carried), output)
-        self.log.discard(list(self.carried_schemas), before=batch_id)
-
-    def _left_for(self, batch_id: int) -> tuple[int, dict[str, DataFrame]]:
-        """The clock and the carried tables as the earlier batches left them."""
-        if batch_id == 0:
-            return _BEFORE_ANY_RECORD, {
-                table: self.spark.createDataFrame([], schema).limit(0)
-                for table, schema in self.carried_schemas.items()
-            }
-        # Empty batches commit nothing, so the state may be older than the batch before.
-        before = self.log.find(batch_id - 1) or self.log.latest()
-        return before.notes[_CLOCK], {table: before.read(table) for table in self.carried_schemas}
+                output.notes[_CLOCK] = clock
+                self._advance(Batch(rows, clock, self._carried(earlier), earlier), output)
+        oldest_needed = self._remembered_commits(batch_id + 1)[-1]
+        self.log.discard(list(self.carried_schemas), before=oldest_needed.number)
+
+    def _remembered_commits(self, batch_id: int) -> list[Commit]:
+        """What a batch inherits, newest first. Empty batches have committed nothing."""
+        newest_first = filter(None, map(self.log.find, reversed(range(batch_id))))
+        commits = list(islice(newest_first, 1))
+        if commits and self._memory_seconds():
+            since = commits[0].notes[_CLOCK] - self._memory_seconds() * MICROS
+            commits += takewhile(lambda commit: commit.notes[_CLOCK] >= since, newest_first)
+        return commits
+
+    def _carried(self, earlier: Sequence[Commit]) -> dict[str, DataFrame]:
+        if earlier:
+            return {table: earlier[0].read(table) for table in self.carried_schemas}
+        return {
+            table: self.spark.createDataFrame([], schema).limit(0)
+            for table, schema in self.carried_schemas.items()
+        }

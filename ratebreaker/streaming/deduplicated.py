@@ -12,7 +12,8 @@ from ratebreaker.functions.time import HOUR, MICROS, period_begin
 from ratebreaker.operators.breaker import is_over_threshold
 from ratebreaker.operators.messages import with_token
 from ratebreaker.operators.state import last_totals
-from ratebreaker.storage.commits import Transaction
+from ratebreaker.storage.commits import Transaction, read_together
+from ratebreaker.storage.scratch import materialize, scratch_scope
 from ratebreaker.streaming.carried import Batch, CarriedStateJob
 
 _GROUP = ["device_token", "window_begin"]
@@ -24,6 +25,9 @@ class DeduplicatedBreaker(CarriedStateJob):
 
     Every sighting renews the horizon, which Spark's own deduplication does not do. Redeliveries
     are tallied too, to show the trips that they alone would have caused.
+
+    The ids of a whole horizon are many times a batch, so they are never rewritten. Each batch
+    adds only its own, which are deleted when the horizon has passed over them.
     """
 
     horizon_seconds: int = HOUR
@@ -44,21 +48,34 @@ class DeduplicatedBreaker(CarriedStateJob):
     def _prepare(self, records: DataFrame) -> DataFrame:
         return with_token(records).select("record_id", "device_token", "fetched_at")
 
+    def _memory_seconds(self) -> int:
+        return self.horizon_seconds
+
     def _advance(self, batch: Batch, output: Transaction) -> None:
-        carried = batch.carried["open_counts"]
-        output.write("changelog", self._running_counts(batch))
+        with scratch_scope(self.spark):
+            originals = self._originals(batch, self._earlier_sightings(batch))
+            output.write("changelog", self._running_counts(batch, originals))
 
+        carried = batch.carried["open_counts"]
         known = output.read("changelog").select(*carried.columns).unionByName(carried)
         still_open = known.where(self._window_is_open(batch))
         output.write("open_counts", last_totals(still_open, _GROUP, "delivered"))
 
-        seen = batch.rows.select("record_id", F.col("fetched_at").alias("last"))
-        recent = seen.unionByName(batch.carried["recent_ids"]).where(
-            F.unix_micros("last") >= batch.clock_micros - self.horizon_seconds * MICROS
-        )
-        output.write("recent_ids", recent.groupBy("record_id").agg(F.max("last").alias("last")))
-
-    def _originals(self, batch: Batch) -> DataFrame:
+        since = batch.clock_micros - self.horizon_seconds * MICROS
+        recent = batch.rows.where(F.unix_micros("fetched_at") >= since).groupBy("record_id")
+        output.write("recent_ids", recent.agg(F.max("fetched_at").alias("last")))
+
+    def _earlier_sightings(self, batch: Batch) -> DataFrame:
+        """When the batches of the last horizon saw the ids that this one may repeat."""
+        if len(batch.earlier) <= 1:
+            return batch.carried["recent_ids"]
+        remembered = read_together(batch.earlier, "recent_ids")
+        # Ids are sequence numbers, so few of a batch's are low enough to have been seen before.
+        highest = remembered.agg(F.max("record_id")).scalar()
+        suspects = batch.rows.select("record_id").where(F.col("record_id") <= highest)
+        return remembered.join(materialize(suspects.distinct(), "suspects"), "record_id", "semi")
+
+    def _originals(self, batch: Batch, earlier_sightings: DataFrame) -> DataFrame:
         """The batch without its redeliveries."""
         # Within a period of the horizon's length, only an id's first sighting can be an original.
         period = period_begin("fetched_at", self.horizon_seconds).alias("period")
@@ -67,13 +84,13 @@ class DeduplicatedBreaker(CarriedStateJob):
             F.min("fetched_at").alias("fetched_at"),
             F.max("fetched_at").alias("last"),
         )
-        sightings = sightings.unionByName(batch.carried["recent_ids"], allowMissingColumns=True)
-        seen_before = F.lag("last").over(Window.partitionBy("record_id").orderBy("period"))
+        sightings = sightings.unionByName(earlier_sightings, allowMissingColumns=True)
+        seen_before = F.lag("last").over(Window.partitionBy("record_id").orderBy("period", "last"))
         pause = F.unix_micros("fetched_at") - F.unix_micros(seen_before)
         is_original = F.coalesce(pause > self.horizon_seconds * MICROS, F.col("period").isNotNull())
         return sightings.withColumn("is_original", is_original).where("is_original")
 
-    def _running_counts(self, batch: Batch) -> DataFrame:
+    def _running_counts(self, batch: Batch, originals: DataFrame) -> DataFrame:
         """The running records of the device windows that the batch touches."""
 
         def tally(rows: DataFrame, delivered: int, accumulate: int) -> DataFrame:
@@ -87,7 +104,7 @@ class DeduplicatedBreaker(CarriedStateJob):
 
         tallies = (
             tally(batch.rows, delivered=1, accumulate=0)
-            .unionByName(tally(self._originals(batch), delivered=0, accumulate=1))
+            .unionByName(tally(originals, delivered=0, accumulate=1))
             .unionByName(batch.carried["open_counts"], allowMissingColumns=True)
         )
         totals = tallies.groupBy(*_GROUP).agg(

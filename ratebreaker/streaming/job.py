@@ -22,6 +22,10 @@ _log = logging.getLogger(__name__)
 
 IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
+_FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+_LOCAL_FILE_MANAGER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 _FIRST_RUN = "job.json"
 _POLL_SECONDS = 1
 
@@ -112,6 +116,9 @@ class StreamJob(ABC):
         settings = {**STANDARD_TIMESTAMPS, IDLE_BATCHES: str(options.idle_batches).lower()}
         if options.state_partitions:
             settings[SHUFFLE_PARTITIONS] = str(options.state_partitions)
+        # On a local folder, the default manager starts several processes for every rename.
+        if Location(self.spark, self.folder).is_local():
+            settings[_FILE_MANAGER] = self.spark.conf.get(_FILE_MANAGER, _LOCAL_FILE_MANAGER)
         return settings
 
     def _record_start(self, start: StartPosition) -> None:

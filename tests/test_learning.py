@@ -19,14 +19,16 @@ from ratebreaker.operators.messages import device_messages
 from ratebreaker.plans import model_reports
 from ratebreaker.plans.common import HISTORY_END, REVIEWS_HELD_OUT_FROM, read_messages
 from ratebreaker.sources.tables import read_table
-from tests.awkward import awkward_tables
-from tests.builders import START, at, count_windows, frame, load_records, record, rows_of
+from tests.awkward import awkward_records, awkward_tables
+from tests.builders import START, at, count_windows, frame, load_records, record, rows_of, token_of
 
 CUTOFF = int(HISTORY_END.timestamp())
 
 
 def messages(spark, records):
-    return device_messages(frame(spark, records))
+    """The messages of some records, read from among damaged ones that must make no difference."""
+    damaged = [row for row in awkward_records(count=200) if token_of(row) is None]
+    return device_messages(frame(spark, records + damaged))
 
 
 def counts_by_device(records):
@@ -70,7 +72,7 @@ def least_cost_found(points, attempts=20):
 
 def test_clipping_equals_its_repeated_definition(spark, small_dir):
     planted = {"on the bound": [1] * 9 + [2], "cascade": [1] * 30 + [3, 9, 27, 81, 243], "one": [4]}
-    records = load_records(small_dir) + [
+    records = [*load_records(small_dir), *awkward_records()] + [
         record(token, 600 * window)
         for token, counts in planted.items()
         for window, count in enumerate(counts)
@@ -112,6 +114,22 @@ def test_the_trip_risk_ranks_well_and_beats_any_constant(spark, request, tables)
     assert ((risks - outcomes) ** 2).mean() < outcomes.var()
 
 
+def test_the_forecasts_learn_planted_patterns_among_awkward_records(spark):
+    rng, records, level, storm = random.Random(8), awkward_records(count=300), 6, 0
+    for window in range(7 * 144):
+        level = min(10, max(1, level + rng.choice([-1, 0, 1])))
+        storm = max(0, storm - 1) if rng.random() > 0.02 else 12
+        for token in ["drifting"] * level + ["stormy"] * (14 if storm else 1):
+            records.append(record(token, 600 * (window + rng.random())))
+    totals = Counter(begin for _, begin in count_windows(records).elements())
+
+    loads = rows_of(forecasts.load_forecast(messages(spark, records), HISTORY_END))
+    error = sum(abs(count - forecast) for _, count, forecast, _ in loads)
+    assert error < 0.6 * sum(abs(count - totals[begin - DAY]) for begin, count, *_ in loads)
+    risks = forecasts.next_window_trip_risk(messages(spark, records), HISTORY_END)
+    assert area_under_roc(*zip(*rows_of(risks, "trips_next", "risk"))) > 0.9
+
+
 def test_forecasts_do_not_look_ahead(spark, tiny_dir):
     flood_at = CUTOFF + 12 * HOUR
     flood = [record("flood", flood_at - START + n % 1800) for n in range(900)]
@@ -148,6 +166,21 @@ def test_the_classifier_finds_faults_without_seeing_the_held_out_verdicts(spark,
     assert rows_of(again, "device_token", "fault_score") == [(row[0], row[3]) for row in scored]
 
 
+def test_resending_devices_are_told_from_equally_busy_ones(spark):
+    records, reviews = awkward_records(count=300), []
+    for number in range(24):
+        token, resends = f"d{number}", number % 2 == 0
+        for second in range(20 + number // 2):
+            message = {"device_token": token, "data": ["stuck" if resends else str(second)]}
+            records.append(record(token, second, payload=json.dumps(message)))
+        reviews.append((number, token, at((10 if number < 14 else 11) * DAY), resends))
+    scored = device_classes.score_faulty_devices(
+        messages(spark, records), frame(spark, reviews, "device_reviews"), REVIEWS_HELD_OUT_FROM
+    )
+    held_out = rows_of(scored.where("label_set = 'test'"), "is_faulty", "fault_score > 0.5")
+    assert held_out == [(False, False)] * 5 + [(True, True)] * 5
+
+
 def test_a_device_is_labelled_by_its_latest_decided_review(spark, awkward_dir):
     labels = dict.fromkeys(counts_by_device(load_records(awkward_dir)), (None, "unlabelled"))
     reviews = sorted(awkward_tables()["device_reviews"], key=lambda row: (row[2], row[0]))
@@ -205,6 +238,12 @@ def test_odd_windows_under_the_threshold_get_the_highest_scores(spark):
     ]
 
 
+def test_every_awkward_window_gets_a_finite_score(spark, awkward_dir):
+    scores = rows_of(model_reports.device_anomaly_scores(spark, awkward_dir))
+    assert {row[:2]: row[2] for row in scores} == count_windows(load_records(awkward_dir))
+    assert all(0 <= row[4] < math.inf for row in scores)
+
+
 def test_lasting_shifts_are_found_but_not_bursts_or_daily_rhythms(spark):
     rates = {
         "up": lambda hour: 2 if hour < 80 else 9,
@@ -220,7 +259,7 @@ def test_lasting_shifts_are_found_but_not_bursts_or_daily_rhythms(spark):
         for hour in range(7 * 24)
         for _ in range(round(rate(hour) * rng.uniform(0.8, 1.2)))
     ]
-    shifts = anomalies.rate_change_points(messages(spark, records))
+    shifts = anomalies.rate_change_points(messages(spark, records + awkward_records()))
     assert rows_of(shifts, "device_token", f"(change_at - {START}) DIV {HOUR}", "direction") == [
         ("down", 101, "down"),
         ("up", 80, "up"),

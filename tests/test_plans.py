@@ -7,20 +7,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from ratebreaker.plans import stages
 from ratebreaker.plans.catalog import all_plans
 from ratebreaker.storage.scratch import scratch_scope
 from tests.comparison import assert_same_table, run_sql
 
 PLANS = all_plans()
-SHARED_SQL = {
-    "global_threshold": stages.GLOBAL_RECORDS_SQL,
-    "global_breaker_stream": stages.GLOBAL_RECORDS_SQL,
-    "device_threshold": stages.DEVICE_RECORDS_SQL,
-    "device_breaker_stream": stages.DEVICE_RECORDS_SQL,
-}
 SQL = {
-    name: getattr(inspect.getmodule(plan), f"{name.upper()}_SQL", SHARED_SQL.get(name))
+    name: getattr(inspect.getmodule(plan), f"{name.upper()}_SQL", None)
     for name, plan in PLANS.items()
 }
 

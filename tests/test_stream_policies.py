@@ -197,7 +197,17 @@ def test_each_sighting_of_a_record_renews_its_hour(spark, tmp_path, inbox):
     inbox.feed(job, [sightings[0], record("a", 0)], *([row] for row in sightings[1:]))
     counted = [count for _, count in rows_of(job.result(), "window_begin", "accumulate")]
     assert counted == [2, 0, 0, 1]
-    assert carried(job, "recent_ids", "record_id") == [(7,)]
+    assert len(list(tmp_path.glob("job/batches/*/table=recent_ids"))) == 1
+
+
+def test_ids_are_remembered_over_many_short_batches_and_restarts(spark, tmp_path, inbox):
+    script = [(0, [5, 9]), (600, [6]), (1200, [5]), (HOUR, [9, 7, 10]), (HOUR + 1200, [5, 6, 10])]
+    for seconds, ids in script:
+        job = DeduplicatedBreaker(spark, tmp_path / "job")
+        inbox.feed(job, [record("a", seconds, record_id=number) for number in ids])
+        assert carried(job, "recent_ids", "record_id") == sorted(zip(ids))
+    counted = [count for _, count in rows_of(job.result(), "window_begin", "accumulate")]
+    assert counted == [2, 1, 0, 2, 1]
 
 
 def test_a_burst_across_a_window_bound_trips_while_its_windows_are_open(spark, tmp_path, inbox):
