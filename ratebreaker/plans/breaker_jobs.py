@@ -24,6 +24,7 @@ from ratebreaker.plans.common import (
     replayed,
     with_breakers,
 )
+from ratebreaker.session import tasks_for
 from ratebreaker.sources.replay import Replay
 from ratebreaker.sources.streams import FileSource
 from ratebreaker.sources.tables import read_records, read_table, table_path
@@ -118,7 +119,9 @@ def wall_clock_breaker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both breakers on the real clock, in 1-minute windows: the totals of each id."""
     limits = Limits(window_seconds=60)
     job = BreakerJob(spark, new_folder(spark, "wall-clock"), limits, wall_clock=True)
-    job.run(FileSource(table_path(data_dir, "stream_records")), DRAIN_ALL)
+    tasks = tasks_for(spark, read_records(spark, data_dir).count())
+    source = FileSource(table_path(data_dir, "stream_records"))
+    job.run(source, replace(DRAIN_ALL, state_partitions=tasks))
     return job.totals()
 
 

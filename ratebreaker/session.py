@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, nullcontext
@@ -14,6 +15,9 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Spark's default, INT96, has no statistics, so a filter on time could skip nothing.
 STANDARD_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Fewer rows are not worth a task.
+MIN_ROWS_PER_TASK = 30_000
+
 _locks: WeakKeyDictionary[SparkSession, threading.RLock] = WeakKeyDictionary()
 
 
@@ -22,6 +26,16 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks it takes to occupy the cluster."""
+    return max(spark.sparkContext.defaultParallelism, shuffle_width(spark))
+
+
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """How many of the cluster's tasks a batch of this many rows can keep busy."""
+    return max(1, min(task_slots(spark), math.ceil(rows / MIN_ROWS_PER_TASK)))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for the length of the block, and then put the caller's back.

@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebreaker.operators.ordered import even_bounds, with_blocks
-from ratebreaker.session import shuffle_width
+from ratebreaker.session import MIN_ROWS_PER_TASK, task_slots, tasks_for
 from ratebreaker.sources.streams import FileSource
 from ratebreaker.storage.scratch import scratch_folder
 
-# Fewer rows than the minimum are not worth a task. The maximum bounds the intake of a trigger.
-_MIN_ROWS_PER_TASK = 30_000
+# This bounds the intake of a trigger.
 _MAX_ROWS_PER_TASK = 2_000_000
 
 # Records are only shuffled if a task would otherwise write more files than this, on average.
@@ -47,13 +46,13 @@ class Replay:
         self._released = 0
 
         rows = records.count()
-        slots = max(spark.sparkContext.defaultParallelism, shuffle_width(spark))
-        parts = max(1, min_batches - len(pauses), math.ceil(rows / slots / _MAX_ROWS_PER_TASK))
+        full_batches = math.ceil(rows / task_slots(spark) / _MAX_ROWS_PER_TASK)
+        parts = max(1, min_batches - len(pauses), full_batches)
         even = even_bounds(self._timed, "_second", parts, rows)
         self._bounds = sorted({*even, *(pause.timestamp() for pause in pauses)})
         self.batches = len(self._bounds) + 1
-        self.tasks = max(1, min(slots, math.ceil(rows / self.batches / _MIN_ROWS_PER_TASK)))
-        self._rows_per_file = max(_MIN_ROWS_PER_TASK, math.ceil(rows / self.batches / self.tasks))
+        self.tasks = tasks_for(spark, rows / self.batches)
+        self._rows_per_file = max(MIN_ROWS_PER_TASK, math.ceil(rows / self.batches / self.tasks))
 
     def __enter__(self) -> Replay:
         cut = with_blocks(self._timed, "_second", self._bounds).drop("_second")
