@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -39,15 +40,25 @@ def add_instant(parser: ArgumentParser) -> None:
 def add_limits(parser: ArgumentParser) -> None:
     """Add the arguments that `limits` reads."""
     group = parser.add_argument_group("limits")
-    defaults = {
+    usual = {
         "--window-minutes": DEFAULT_LIMITS.window_seconds // MINUTE,
         "--db-threshold": DEFAULT_LIMITS.db_threshold,
         "--device-threshold": DEFAULT_LIMITS.device_threshold,
     }
-    for flag, default in defaults.items():
-        group.add_argument(flag, type=int, default=default, help=f"default {default}")
+    for flag, value in usual.items():
+        group.add_argument(flag, type=int, help=f"usually {value}")
 
 
-def limits(args: Namespace) -> Limits:
-    """The window and thresholds that were asked for."""
-    return Limits(args.window_minutes * MINUTE, args.db_threshold, args.device_threshold)
+def limits(args: Namespace, defaults: Limits = DEFAULT_LIMITS) -> Limits:
+    """The defaults, with the window and thresholds that were asked for."""
+    return replace(defaults, **limit_changes(args))
+
+
+def limit_changes(args: Namespace) -> dict[str, int]:
+    """The fields of `Limits` that were given on the command line."""
+    given = {
+        "window_seconds": args.window_minutes and args.window_minutes * MINUTE,
+        "db_threshold": args.db_threshold,
+        "device_threshold": args.device_threshold,
+    }
+    return {name: value for name, value in given.items() if value is not None}

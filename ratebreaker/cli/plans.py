@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import inspect
 from argparse import Namespace
+from dataclasses import replace
+from datetime import UTC, datetime
 
-from ratebreaker.cli.options import NewParser, add_command, session
+from ratebreaker.cli.options import NewParser, add_command, add_limits, limit_changes, session
+from ratebreaker.config import InvalidSettings, Limits
 from ratebreaker.plans.catalog import all_plans
 from ratebreaker.storage.scratch import scratch_scope
 
@@ -17,6 +20,8 @@ def add_commands(new_parser: NewParser) -> None:
     plan.add_argument("name", choices=all_plans(), metavar="name", help="see the command plans")
     plan.add_argument("data_dir", help="the folder that holds the tables")
     plan.add_argument("--output", help="a new folder for the result; else its top is printed")
+    plan.add_argument("--at", type=int, help="epoch second of a plan's restart, sweep or cut-off")
+    add_limits(plan)
 
 
 def _list_plans(_args: Namespace) -> None:
@@ -27,10 +32,27 @@ def _list_plans(_args: Namespace) -> None:
 
 def _run_plan(args: Namespace) -> None:
     """Run a report, or rehearse a job, on a folder of recorded tables."""
+    parameters = _parameters(args)
     spark = session(args)
     with scratch_scope(spark):
-        result = all_plans()[args.name](spark, args.data_dir)
+        result = all_plans()[args.name](spark, args.data_dir, **parameters)
         if args.output:
             result.write.parquet(args.output)
         else:
             result.show(truncate=60)
+
+
+def _parameters(args: Namespace) -> dict[str, object]:
+    """The plan's parameters that were given. It has at most one of `Limits` and one instant."""
+    declared = inspect.signature(all_plans()[args.name]).parameters.values()
+    by_type = {type(parameter.default): parameter for parameter in declared}
+    given = {}
+    if changes := limit_changes(args):
+        if Limits not in by_type:
+            raise InvalidSettings(f"{args.name} takes no window or thresholds")
+        given[by_type[Limits].name] = replace(by_type[Limits].default, **changes)
+    if args.at is not None:
+        if datetime not in by_type:
+            raise InvalidSettings(f"{args.name} takes no instant")
+        given[by_type[datetime].name] = datetime.fromtimestamp(args.at, UTC)
+    return given

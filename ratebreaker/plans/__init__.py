@@ -1,9 +1,9 @@
 """Ready-made jobs and reports over a folder of tables, each a function of `(spark, data_dir)`.
 
-They wire the library's operators to the tables in `ratebreaker.sources.tables` and use the
-default `Limits`. Streaming plans replay the recorded traffic through the real job. Whatever a
-plan writes goes to a new folder under `spark.checkpoint.dir`.
+They wire the library's operators to the tables in `ratebreaker.sources.tables`. Streaming plans
+replay the recorded traffic through the real job. Whatever a plan writes goes to a new folder
+under `spark.checkpoint.dir`.
 
-Beside most plans stands a constant with the same result in plain DuckDB SQL. It states the
-meaning without regard to scale, and the tests hold the plan to it.
+Beside most plans stands a constant with their result under the default parameters, in DuckDB SQL.
+It states the meaning without regard to scale, and the tests hold the plan to it.
 """

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebreaker.analytics import write_audit
+from ratebreaker.config import DEFAULT_LIMITS, Limits
 from ratebreaker.plans.common import EXPORTED_AT, TYPED_STATE, TYPED_WRITES
 from ratebreaker.sources.tables import read_table
 
@@ -140,9 +141,11 @@ FROM {TYPED_STATE} AS exported FULL JOIN logged USING (id)
 """
 
 
-def state_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_store_load(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The state store's writes and unexpired rows, minute by minute."""
-    return write_audit.state_store_load(read_table(spark, data_dir, "state_writes"))
+    return write_audit.state_store_load(read_table(spark, data_dir, "state_writes"), limits)
 
 
 STATE_STORE_LOAD_SQL = f"""{_WITH_WRITES}, written AS (

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebreaker.config import Limits
+from ratebreaker.config import DEFAULT_LIMITS, Limits
 from ratebreaker.functions.keys import DEVICE_PREFIX
 from ratebreaker.operators.counts import Scope
 from ratebreaker.operators.settings import current_settings
@@ -42,6 +42,8 @@ from ratebreaker.streaming.notifier import WindowNotifier
 from ratebreaker.streaming.running_updates import RunningUpdates
 from ratebreaker.streaming.start_position import EARLIEST, StartPosition
 
+WALL_CLOCK_LIMITS = Limits(window_seconds=60)
+
 _RESTART_SECOND = int(RESTART_AT.timestamp())
 
 
@@ -88,9 +90,11 @@ QUALIFY row_number() OVER (
 """
 
 
-def global_breaker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def global_breaker_stream(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The global breaker alone: each window's record as last written."""
-    job = BreakerJob(spark, new_folder(spark, "global-breaker"), scope=Scope.GLOBAL)
+    job = BreakerJob(spark, new_folder(spark, "global-breaker"), limits, scope=Scope.GLOBAL)
     return replayed(read_traffic(spark, data_dir), job).select(*STATE_COLUMNS)
 
 
@@ -99,25 +103,28 @@ SELECT * EXCLUDE (no_token) FROM breakers WHERE id = 'db'
 """
 
 
-def device_breaker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_breaker_stream(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The device breakers alone: each device window's record as last written."""
-    job = BreakerJob(spark, new_folder(spark, "device-breaker"), scope=Scope.DEVICE)
+    job = BreakerJob(spark, new_folder(spark, "device-breaker"), limits, scope=Scope.DEVICE)
     return replayed(read_traffic(spark, data_dir), job).drop("threshold_used")
 
 
 DEVICE_BREAKER_STREAM_SQL = f"{WITH_BREAKERS} SELECT * FROM breakers WHERE id <> 'db'"
 
 
-def batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_sink(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The breaker's changelog itself: what each micro-batch handed over to be written."""
-    job = BreakerJob(spark, new_folder(spark, "changelog"))
+    job = BreakerJob(spark, new_folder(spark, "changelog"), limits)
     replay_through(read_traffic(spark, data_dir), job)
     return job.changelog.read()
 
 
-def wall_clock_breaker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def wall_clock_breaker_stream(
+    spark: SparkSession, data_dir: str, limits: Limits = WALL_CLOCK_LIMITS
+) -> DataFrame:
     """Both breakers on the real clock, in 1-minute windows: the totals of each id."""
-    limits = Limits(window_seconds=60)
     job = BreakerJob(spark, new_folder(spark, "wall-clock"), limits, wall_clock=True)
     tasks = tasks_for(spark, read_records(spark, data_dir).count())
     source = FileSource(table_path(data_dir, "stream_records"))
@@ -126,11 +133,14 @@ def wall_clock_breaker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkpoint_resume(
-    spark: SparkSession, data_dir: str, stop_at: datetime = RESTART_AT
+    spark: SparkSession,
+    data_dir: str,
+    stop_at: datetime = RESTART_AT,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Stop both breakers within a window and restart them: the counts then, and at the end."""
     folder = new_folder(spark, "resume")
-    first_run, second_run = BreakerJob(spark, folder), BreakerJob(spark, folder)
+    first_run, second_run = BreakerJob(spark, folder, limits), BreakerJob(spark, folder, limits)
     with Replay(read_traffic(spark, data_dir), pauses=[stop_at]) as replay:
         play(replay, first_run, until=stop_at)
         at_stop = first_run.result().select(*first_run.keys, F.col("accumulate").alias("at_stop"))
@@ -162,11 +172,15 @@ FROM records GROUP BY window_begin, device_token
 
 
 def threshold_change_restart(
-    spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT, new_threshold: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    restart_at: datetime = RESTART_AT,
+    new_threshold: int = 5,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Restart the device breaker with another threshold. Open windows keep their counts."""
-    first_run = BreakerJob(spark, new_folder(spark, "new-threshold"), scope=Scope.DEVICE)
-    second_run = replace(first_run, limits=Limits(device_threshold=new_threshold))
+    first_run = BreakerJob(spark, new_folder(spark, "new-threshold"), limits, scope=Scope.DEVICE)
+    second_run = replace(first_run, limits=replace(limits, device_threshold=new_threshold))
     with Replay(read_traffic(spark, data_dir), pauses=[restart_at]) as replay:
         play(replay, first_run, until=restart_at)
         play(replay, second_run)
@@ -183,9 +197,11 @@ FROM messages GROUP BY device_token, window_begin
 """
 
 
-def failed_write_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_write_recovery(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The state after a write failed halfway and the job was restarted, with each id's total."""
-    job = BreakerJob(spark, new_folder(spark, "failed-write"))
+    job = BreakerJob(spark, new_folder(spark, "failed-write"), limits)
     replay_with_failed_write(read_traffic(spark, data_dir), job)
     totals = job.totals().select("id", F.col("messages").alias("total_messages"))
     return job.state.read().join(totals, "id")
@@ -199,7 +215,10 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY create_timestamp DESC, accum
 
 
 def stream_start_position(
-    spark: SparkSession, data_dir: str, launch: datetime = RESTART_AT
+    spark: SparkSession,
+    data_dir: str,
+    launch: datetime = RESTART_AT,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """The global counts of three new jobs: from the launch, a minute before, and the beginning."""
     positions = [
@@ -208,7 +227,7 @@ def stream_start_position(
         EARLIEST,
     ]
     jobs = {
-        start: BreakerJob(spark, new_folder(spark, start.kind), scope=Scope.GLOBAL)
+        start: BreakerJob(spark, new_folder(spark, start.kind), limits, scope=Scope.GLOBAL)
         for start in positions
     }
     with Replay(read_traffic(spark, data_dir, "event_time")) as replay:
@@ -237,9 +256,11 @@ GROUP BY start_position, window_begin
 """
 
 
-def running_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_updates(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The running count of every breaker that changed, at each 30-second tick."""
-    job = RunningUpdates(spark, new_folder(spark, "running-updates"))
+    job = RunningUpdates(spark, new_folder(spark, "running-updates"), limits)
     return replayed(read_traffic(spark, data_dir), job)
 
 
@@ -259,9 +280,11 @@ FROM ticks WINDOW so_far AS (PARTITION BY id, no_token, window_begin ORDER BY ti
 """
 
 
-def window_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_notifications(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The last notification that the outbox holds for each device window."""
-    job = WindowNotifier(spark, new_folder(spark, "notifications"))
+    job = WindowNotifier(spark, new_folder(spark, "notifications"), limits)
     return replayed(read_traffic(spark, data_dir), job)
 
 
@@ -275,9 +298,11 @@ FROM breakers WHERE id <> 'db'
 """
 
 
-def event_time_breaker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_time_breaker_stream(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Both breakers on event time, without the records that came too late."""
-    job = EventTimeBreaker(spark, new_folder(spark, "event-time"))
+    job = EventTimeBreaker(spark, new_folder(spark, "event-time"), limits)
     return replayed(read_records(spark, data_dir), job)
 
 
@@ -290,9 +315,9 @@ SELECT id, no_token, window_begin, accumulate, is_over_threshold FROM breakers
 """
 
 
-def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_records(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The records that the event-time breaker diverts, because their window is already closed."""
-    job = EventTimeBreaker(spark, new_folder(spark, "late-records"))
+    job = EventTimeBreaker(spark, new_folder(spark, "late-records"), limits)
     replay_through(read_records(spark, data_dir), job)
     fetched = F.unix_seconds("fetched_at").alias("processing_time")
     return job.diverted().select("record_id", fetched, "reason")
@@ -305,9 +330,9 @@ FROM records WHERE event_time IS NULL OR second >= event_window + 600 + 300
 """
 
 
-def watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermark(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The windows that the breaker still remembers after all traffic, with their size in state."""
-    job = BreakerJob(spark, new_folder(spark, "watermark"))
+    job = BreakerJob(spark, new_folder(spark, "watermark"), limits)
     with Replay(read_traffic(spark, data_dir)) as replay:
         while replay.release():
             job.run(replay.source, replace(replay_options(replay), idle_batches=True))

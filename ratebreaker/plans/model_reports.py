@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratebreaker.config import DEFAULT_LIMITS, Limits
 from ratebreaker.learning import anomalies, baselines, device_classes, forecasts
 from ratebreaker.plans.common import (
     HISTORY_END,
@@ -23,9 +24,11 @@ _WITH_SERIES = f"""{WITH_MESSAGES}, series AS MATERIALIZED (
 )"""
 
 
-def adaptive_global_breaker(spark: SparkSession, data_dir: str) -> DataFrame:
+def adaptive_global_breaker(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Surges of the global count against a moving average of the recent load."""
-    return baselines.adaptive_global_breaker(read_messages(spark, data_dir))
+    return baselines.adaptive_global_breaker(read_messages(spark, data_dir), limits)
 
 
 ADAPTIVE_GLOBAL_BREAKER_SQL = f"""{_WITH_SERIES}, averaged AS (
@@ -39,9 +42,11 @@ SELECT *, accumulate > 10 AND accumulate > 2 * baseline AS is_surge FROM average
 """
 
 
-def seasonal_load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_load_anomalies(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Windows whose load is far from what is usual at their time of day."""
-    return baselines.seasonal_load_anomalies(read_messages(spark, data_dir))
+    return baselines.seasonal_load_anomalies(read_messages(spark, data_dir), limits)
 
 
 SEASONAL_LOAD_ANOMALIES_SQL = f"""{_WITH_SERIES}
@@ -53,41 +58,57 @@ FROM (SELECT *, median(accumulate::DOUBLE) OVER peers AS usual_count,
 """
 
 
-def clipped_device_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def clipped_device_baselines(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Each device's normal count per window, without its past floods."""
-    return baselines.clipped_device_baselines(read_messages(spark, data_dir))
+    return baselines.clipped_device_baselines(read_messages(spark, data_dir), limits)
 
 
 def load_forecast(
-    spark: SparkSession, data_dir: str, train_until: datetime = HISTORY_END
+    spark: SparkSession,
+    data_dir: str,
+    train_until: datetime = HISTORY_END,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """The forecast global count of each window after the history, beside the true one."""
-    return forecasts.load_forecast(read_messages(spark, data_dir), train_until)
+    return forecasts.load_forecast(read_messages(spark, data_dir), train_until, limits)
 
 
 def next_window_trip_risk(
-    spark: SparkSession, data_dir: str, train_until: datetime = HISTORY_END
+    spark: SparkSession,
+    data_dir: str,
+    train_until: datetime = HISTORY_END,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """The risk that an active device trips in the next window, beside what really happened."""
-    return forecasts.next_window_trip_risk(read_messages(spark, data_dir), train_until)
+    return forecasts.next_window_trip_risk(read_messages(spark, data_dir), train_until, limits)
 
 
 def faulty_device_classifier(
-    spark: SparkSession, data_dir: str, train_until: datetime = REVIEWS_HELD_OUT_FROM
+    spark: SparkSession,
+    data_dir: str,
+    train_until: datetime = REVIEWS_HELD_OUT_FROM,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """A fault score for every device, learned from operators' verdicts on some."""
     reviews = read_table(spark, data_dir, "device_reviews")
-    return device_classes.score_faulty_devices(read_messages(spark, data_dir), reviews, train_until)
+    messages = read_messages(spark, data_dir)
+    return device_classes.score_faulty_devices(messages, reviews, train_until, limits)
 
 
-def device_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_behaviour_clusters(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The devices in five traffic classes."""
-    return device_classes.behaviour_clusters(read_messages(spark, data_dir))
+    return device_classes.behaviour_clusters(read_messages(spark, data_dir), limits)
 
 
-def device_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_anomaly_scores(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """How unusual each device window is in rhythm, size or content."""
-    return anomalies.device_anomaly_scores(read_messages(spark, data_dir))
+    return anomalies.device_anomaly_scores(read_messages(spark, data_dir), limits)
 
 
 def device_rate_change_points(spark: SparkSession, data_dir: str) -> DataFrame:

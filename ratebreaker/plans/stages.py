@@ -22,8 +22,8 @@ def _tokenized(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.with_token(read_records(spark, data_dir))
 
 
-def _windowed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counts.with_window(_tokenized(spark, data_dir), DEFAULT_LIMITS.window_seconds)
+def _windowed(spark: SparkSession, data_dir: str, limits: Limits) -> DataFrame:
+    return counts.with_window(_tokenized(spark, data_dir), limits.window_seconds)
 
 
 def parse_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +92,11 @@ SELECT record_id, device_token, {_DATA} AS data, data_count, second AS processin
 """
 
 
-def tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def tumbling_window(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The window that each record falls into."""
-    windowed = counts.with_window(read_records(spark, data_dir), DEFAULT_LIMITS.window_seconds)
+    windowed = counts.with_window(read_records(spark, data_dir), limits.window_seconds)
     return windowed.select("record_id", *counts.window_bounds())
 
 
@@ -103,9 +105,11 @@ SELECT record_id, window_begin, window_begin + 600 AS window_end FROM records
 """
 
 
-def window_token_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_token_list(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The tokens of all messages in each window."""
-    return counts.window_tokens(_windowed(spark, data_dir))
+    return counts.window_tokens(_windowed(spark, data_dir, limits))
 
 
 WINDOW_TOKEN_LIST_SQL = f"""{WITH_MESSAGES}
@@ -118,9 +122,9 @@ FROM records GROUP BY window_begin
 """
 
 
-def window_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_total(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The number of messages with a token in each window."""
-    totals = counts.breaker_counts(_windowed(spark, data_dir), Scope.GLOBAL)
+    totals = counts.breaker_counts(_windowed(spark, data_dir, limits), Scope.GLOBAL)
     return totals.select("window_begin", "window_end", "accumulate")
 
 
@@ -129,9 +133,11 @@ SELECT window_begin, window_end, accumulate FROM breakers WHERE id = 'db'
 """
 
 
-def window_device_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_device_count(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The number of messages of each token in each window, the null token included."""
-    devices = counts.breaker_counts(_windowed(spark, data_dir), Scope.DEVICE)
+    devices = counts.breaker_counts(_windowed(spark, data_dir, limits), Scope.DEVICE)
     return devices.select("window_begin", "window_end", "device_token", "accumulate")
 
 
@@ -150,33 +156,40 @@ def state_key(spark: SparkSession, data_dir: str) -> DataFrame:
 STATE_KEY_SQL = f"{WITH_BREAKERS} SELECT DISTINCT id FROM breakers"
 
 
-def circuit_breaker(spark: SparkSession, data_dir: str) -> DataFrame:
+def circuit_breaker(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The final record of the global breaker and of every device in each window, in one pass."""
-    return breaker.breaker_history(_tokenized(spark, data_dir))
+    return breaker.breaker_history(_tokenized(spark, data_dir), limits)
 
 
 CIRCUIT_BREAKER_SQL = f"{WITH_BREAKERS} SELECT * FROM breakers"
 
 
-def global_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def global_threshold(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The global breaker's record of each window."""
-    return breaker.breaker_history(_tokenized(spark, data_dir), scope=Scope.GLOBAL).drop("no_token")
+    records = breaker.breaker_history(_tokenized(spark, data_dir), limits, scope=Scope.GLOBAL)
+    return records.drop("no_token")
 
 
 GLOBAL_THRESHOLD_SQL = f"{WITH_BREAKERS} SELECT * EXCLUDE (no_token) FROM breakers WHERE id = 'db'"
 
 
-def device_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_threshold(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Each device's record of each window in which it sent anything."""
-    return breaker.breaker_history(_tokenized(spark, data_dir), scope=Scope.DEVICE)
+    return breaker.breaker_history(_tokenized(spark, data_dir), limits, scope=Scope.DEVICE)
 
 
 DEVICE_THRESHOLD_SQL = f"{WITH_BREAKERS} SELECT * FROM breakers WHERE id <> 'db'"
 
 
-def epoch_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+def epoch_encode(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """All breaker records in the key-value store's form, with epoch seconds as text."""
-    return stored_state(circuit_breaker(spark, data_dir))
+    return stored_state(circuit_breaker(spark, data_dir, limits))
 
 
 EPOCH_ENCODE_SQL = f"""{WITH_BREAKERS}
@@ -188,9 +201,11 @@ FROM breakers
 """
 
 
-def tripped_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def tripped_devices(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Only the devices that went over their threshold, per window."""
-    return breaker.tripped_devices(_tokenized(spark, data_dir))
+    return breaker.tripped_devices(_tokenized(spark, data_dir), limits)
 
 
 TRIPPED_DEVICES_SQL = f"""{WITH_BREAKERS}
@@ -199,9 +214,11 @@ FROM breakers WHERE id <> 'db' AND is_over_threshold
 """
 
 
-def current_global_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_global_window(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The global breaker's present record."""
-    return breaker.current_global_record(read_records(spark, data_dir))
+    return breaker.current_global_record(read_records(spark, data_dir), limits)
 
 
 CURRENT_GLOBAL_WINDOW_SQL = f"{GLOBAL_THRESHOLD_SQL} ORDER BY window_begin DESC LIMIT 1"

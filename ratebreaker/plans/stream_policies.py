@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratebreaker.config import DEFAULT_LIMITS, Limits
 from ratebreaker.plans.common import HISTORY_END, WITH_MESSAGES, new_folder, read_traffic, replayed
 from ratebreaker.sources.tables import read_records
 from ratebreaker.streaming.deduplicated import DeduplicatedBreaker
@@ -23,9 +24,11 @@ from ratebreaker.streaming.trip_alerts import TripAlerts
 _HISTORY_END_SECOND = int(HISTORY_END.timestamp())
 
 
-def trip_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_alert_stream(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Exactly one alert per breaker and window, at the moment it trips."""
-    job = TripAlerts(spark, new_folder(spark, "trip-alerts"))
+    job = TripAlerts(spark, new_folder(spark, "trip-alerts"), limits)
     return replayed(read_traffic(spark, data_dir), job)
 
 
@@ -53,9 +56,11 @@ QUALIFY coalesce(lead(micros) OVER in_time, (SELECT max(micros) FROM records)) -
 """
 
 
-def breaker_enforcement_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def breaker_enforcement_stream(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """How many messages pass and how many are held when tripped devices are really blocked."""
-    job = Enforcer(spark, new_folder(spark, "enforcement"))
+    job = Enforcer(spark, new_folder(spark, "enforcement"), limits)
     return replayed(read_records(spark, data_dir), job)
 
 
@@ -75,9 +80,11 @@ FROM judged GROUP BY device_token, window_begin
 """
 
 
-def deduplicated_breaker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicated_breaker_stream(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The device breaker without redeliveries, and the trips that they alone would cause."""
-    job = DeduplicatedBreaker(spark, new_folder(spark, "deduplicated"))
+    job = DeduplicatedBreaker(spark, new_folder(spark, "deduplicated"), limits)
     return replayed(read_traffic(spark, data_dir, "record_id"), job)
 
 
@@ -92,9 +99,11 @@ FROM sightings WHERE device_token IS NOT NULL GROUP BY device_token, window_begi
 """
 
 
-def sliding_breaker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def sliding_breaker_stream(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The trips of both breakers over windows that begin every two minutes."""
-    job = SlidingBreaker(spark, new_folder(spark, "sliding"))
+    job = SlidingBreaker(spark, new_folder(spark, "sliding"), limits)
     return replayed(read_traffic(spark, data_dir), job)
 
 
@@ -110,9 +119,11 @@ FROM overlapping GROUP BY window_begin, device_token HAVING count(*) > 10
 """
 
 
-def half_open_breaker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def half_open_breaker_stream(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Each device window's phase under a breaker with a cool-down and a trial window."""
-    job = HalfOpenBreaker(spark, new_folder(spark, "half-open"))
+    job = HalfOpenBreaker(spark, new_folder(spark, "half-open"), limits)
     return replayed(read_traffic(spark, data_dir), job)
 
 
@@ -122,9 +133,11 @@ def token_bucket_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replayed(read_traffic(spark, data_dir), job)
 
 
-def overload_causes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def overload_causes_stream(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """For each window: whether it was overloaded by a few devices or by the whole fleet."""
-    job = OverloadCauses(spark, new_folder(spark, "overload-causes"))
+    job = OverloadCauses(spark, new_folder(spark, "overload-causes"), limits)
     return replayed(read_traffic(spark, data_dir), job)
 
 
@@ -139,11 +152,14 @@ FROM (SELECT window_begin, sum(accumulate)::BIGINT AS accumulate, count(*) AS de
 
 
 def per_device_limit_stream(
-    spark: SparkSession, data_dir: str, history_end: datetime = HISTORY_END
+    spark: SparkSession,
+    data_dir: str,
+    history_end: datetime = HISTORY_END,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Learn each device's own limit from the history, and apply it to the traffic after."""
     traffic = read_traffic(spark, data_dir)
-    job = OwnLimitBreaker(spark, new_folder(spark, "own-limits"))
+    job = OwnLimitBreaker(spark, new_folder(spark, "own-limits"), limits)
     job.learn_limits(traffic.where(F.col("fetched_at") < history_end))
     return replayed(traffic.where(F.col("fetched_at") >= history_end), job)
 
@@ -158,9 +174,11 @@ FROM counts LEFT JOIN habits USING (device_token) WHERE window_begin >= {_HISTOR
 """
 
 
-def device_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_sessions_stream(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Each device's bursts of traffic, and which of them had too many messages."""
-    job = DeviceSessions(spark, new_folder(spark, "sessions"))
+    job = DeviceSessions(spark, new_folder(spark, "sessions"), limits)
     return replayed(read_traffic(spark, data_dir), job)
 
 

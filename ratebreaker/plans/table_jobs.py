@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratebreaker.batch import intake, state_upkeep
 from ratebreaker.batch.backfill import HISTORY, backfill
 from ratebreaker.batch.daily_counts import DailyCounts
+from ratebreaker.config import DEFAULT_LIMITS, Limits
 from ratebreaker.operators.settings import validate_settings
 from ratebreaker.operators.state import typed_writes
 from ratebreaker.plans.common import (
@@ -42,10 +43,12 @@ FROM {PARSED_SETTINGS}
 """
 
 
-def breaker_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def breaker_backfill(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The history of both breakers on event time, as written in folders by day."""
     source = table_path(data_dir, "stream_records")
-    return backfill(spark, source, new_folder(spark, "backfill")).read(HISTORY)
+    return backfill(spark, source, new_folder(spark, "backfill"), limits).read(HISTORY)
 
 
 _DATED = """
@@ -55,9 +58,11 @@ _DATED = """
 BREAKER_BACKFILL_SQL = f"{with_breakers(_DATED)} SELECT * FROM breakers"
 
 
-def daily_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_count_merge(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The event-time count table after one incremental run for each recorded day."""
-    table = DailyCounts(spark, new_folder(spark, "count-table"))
+    table = DailyCounts(spark, new_folder(spark, "count-table"), limits)
     table.catch_up(read_records(spark, data_dir))
     return table.read()
 
@@ -94,10 +99,12 @@ FROM records WHERE reason IS NOT NULL
 """
 
 
-def two_level_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+def two_level_admission(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Enforce both thresholds as quotas, and count the outcomes per device and window."""
-    tables = intake.admit(read_records(spark, data_dir), new_folder(spark, "admission"))
-    return intake.admission_summary(tables)
+    tables = intake.admit(read_records(spark, data_dir), new_folder(spark, "admission"), limits)
+    return intake.admission_summary(tables, limits)
 
 
 TWO_LEVEL_ADMISSION_SQL = f"""{WITH_MESSAGES}, by_device AS (
@@ -173,10 +180,12 @@ FROM {TYPED_STATE}
 """
 
 
-def legacy_state_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_state_migration(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Convert the text-typed state table, repairing or quarantining its damaged rows."""
     stored = read_table(spark, data_dir, "breaker_state")
-    return state_upkeep.migrate_state(stored, new_folder(spark, "migration"))
+    return state_upkeep.migrate_state(stored, new_folder(spark, "migration"), limits)
 
 
 LEGACY_STATE_MIGRATION_SQL = f"""
@@ -196,11 +205,13 @@ FROM (SELECT *,
 """
 
 
-def changelog_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def changelog_compaction(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The write log compacted to the last record of each run, breaker and window."""
     writes = read_table(spark, data_dir, "state_writes")
     compacted = state_upkeep.compact_log(writes, new_folder(spark, "compaction"))
-    return typed_writes(compacted).select(
+    return typed_writes(compacted, limits).select(
         "run_id",
         "id",
         "window_begin",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebreaker.analytics import sketches, traffic
+from ratebreaker.config import DEFAULT_LIMITS, Limits
 from ratebreaker.plans.common import WITH_MESSAGES, new_folder, read_messages
 from ratebreaker.sources.tables import read_records
 from ratebreaker.storage.tables import Snapshots
@@ -28,9 +29,11 @@ GROUP BY grain, period_begin
 """
 
 
-def device_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_profiles(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Each device's sending habits and trip record."""
-    return traffic.device_profiles(read_messages(spark, data_dir))
+    return traffic.device_profiles(read_messages(spark, data_dir), limits)
 
 
 DEVICE_PROFILES_SQL = f"""{WITH_MESSAGES}, habits AS (
@@ -104,9 +107,11 @@ def approx_heavy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_devices(read_messages(spark, data_dir))
 
 
-def approx_device_breaker(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_device_breaker(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """All device trips, found with shared counters instead of one per device."""
-    return sketches.shared_counter_trips(read_messages(spark, data_dir))
+    return sketches.shared_counter_trips(read_messages(spark, data_dir), limits)
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebreaker.analytics import blind_spots, device_groups, trips
+from ratebreaker.config import DEFAULT_LIMITS, Limits
 from ratebreaker.plans.common import WITH_MESSAGES, read_messages
 from ratebreaker.sources.tables import read_records
 
 
-def trip_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_episodes(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Consecutive tripped windows, joined into incidents."""
-    return trips.trip_episodes(read_messages(spark, data_dir))
+    return trips.trip_episodes(read_messages(spark, data_dir), limits)
 
 
 TRIP_EPISODES_SQL = f"""{WITH_MESSAGES}
@@ -25,9 +26,11 @@ GROUP BY id, episode
 """
 
 
-def overload_top_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def overload_top_devices(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The five heaviest devices of every window that tripped the global breaker."""
-    return trips.overload_top_devices(read_messages(spark, data_dir))
+    return trips.overload_top_devices(read_messages(spark, data_dir), limits)
 
 
 OVERLOAD_TOP_DEVICES_SQL = f"""{WITH_MESSAGES}
@@ -40,9 +43,11 @@ QUALIFY place <= 5 AND sum(accumulate) OVER same_window > 100
 """
 
 
-def fair_share_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+def fair_share_limits(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The per-device cap that would shed a quarter of each overloaded window's load."""
-    return trips.fair_share_limits(read_messages(spark, data_dir))
+    return trips.fair_share_limits(read_messages(spark, data_dir), limits)
 
 
 FAIR_SHARE_LIMITS_SQL = f"""{WITH_MESSAGES}, caps AS (
@@ -61,9 +66,11 @@ GROUP BY window_begin, fair_cap HAVING sum(counts.accumulate) > 100
 """
 
 
-def backlog_false_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def backlog_false_trips(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The trips that a drained backlog caused, those it hid, and the real ones."""
-    return trips.backlog_false_trips(read_messages(spark, data_dir))
+    return trips.backlog_false_trips(read_messages(spark, data_dir), limits)
 
 
 BACKLOG_FALSE_TRIPS_SQL = f"""{WITH_MESSAGES}, by_event AS (
@@ -104,14 +111,18 @@ WHERE payload IS NOT NULL GROUP BY sender_key, payload, loop HAVING count(*) >=
 """
 
 
-def trip_evidence_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_evidence_sample(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Three raw messages of every device trip, drawn at random but reproducibly."""
-    return trips.trip_evidence(read_messages(spark, data_dir))
+    return trips.trip_evidence(read_messages(spark, data_dir), limits)
 
 
-def boundary_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def boundary_bursts(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Each device's peak over any ten minutes, and who escapes by straddling window bounds."""
-    return blind_spots.boundary_bursts(read_messages(spark, data_dir))
+    return blind_spots.boundary_bursts(read_messages(spark, data_dir), limits)
 
 
 BOUNDARY_BURSTS_SQL = f"""{WITH_MESSAGES}
@@ -126,9 +137,11 @@ GROUP BY device_token
 """
 
 
-def item_volume_breaker(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_volume_breaker(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The device windows that trip on their number of data items."""
-    return blind_spots.item_volume_trips(read_messages(spark, data_dir))
+    return blind_spots.item_volume_trips(read_messages(spark, data_dir), limits)
 
 
 ITEM_VOLUME_BREAKER_SQL = f"""{WITH_MESSAGES}
@@ -139,9 +152,11 @@ FROM messages GROUP BY device_token, window_begin HAVING sum(data_count) > 50
 """
 
 
-def early_expiry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_expiry_gaps(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The stretches in which a tripped device is let through because its state has expired."""
-    return blind_spots.early_expiry_gaps(read_messages(spark, data_dir))
+    return blind_spots.early_expiry_gaps(read_messages(spark, data_dir), limits)
 
 
 EARLY_EXPIRY_GAPS_SQL = f"""{WITH_MESSAGES}
@@ -153,9 +168,11 @@ QUALIFY accumulate > 10 AND gap_begin < gap_end
 """
 
 
-def sender_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def sender_identity_groups(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Tokens grouped by shared senders, and the trips that rotating tokens hid."""
-    return device_groups.sender_identity_groups(read_messages(spark, data_dir))
+    return device_groups.sender_identity_groups(read_messages(spark, data_dir), limits)
 
 
 # The least token that each token can reach over `links`, which must hold both directions.
@@ -187,9 +204,11 @@ SELECT * FROM grouped JOIN sizes USING (group_token) JOIN hidden USING (group_to
 """
 
 
-def co_tripping_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def co_tripping_groups(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Groups of devices that keep tripping in the same windows."""
-    return device_groups.co_tripping_groups(read_messages(spark, data_dir))
+    return device_groups.co_tripping_groups(read_messages(spark, data_dir), limits)
 
 
 CO_TRIPPING_GROUPS_SQL = f"""{WITH_MESSAGES}, trips AS (

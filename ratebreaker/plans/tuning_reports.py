@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebreaker.analytics import tuning
+from ratebreaker.config import DEFAULT_LIMITS, Limits
 from ratebreaker.plans.common import PARSED_SETTINGS, WITH_MESSAGES, read_messages
 from ratebreaker.sources.tables import read_records, read_table
 
@@ -36,10 +37,12 @@ GROUP BY settings_version
 """
 
 
-def settings_in_force_breaker(spark: SparkSession, data_dir: str) -> DataFrame:
+def settings_in_force_breaker(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Each past window, judged by the thresholds that were in force when it began."""
     versions = read_table(spark, data_dir, "job_settings")
-    return tuning.judge_by_settings_in_force(read_messages(spark, data_dir), versions)
+    return tuning.judge_by_settings_in_force(read_messages(spark, data_dir), versions, limits)
 
 
 SETTINGS_IN_FORCE_BREAKER_SQL = f"""{_WITH_VALID_SETTINGS}
@@ -78,10 +81,12 @@ FROM (SELECT window_minutes, scope, count(*) AS n, list(sent ORDER BY sent) AS s
 """
 
 
-def threshold_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_tradeoff(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The faulty devices that five device thresholds would catch, and the healthy ones they hit."""
     reviews = read_table(spark, data_dir, "device_reviews")
-    return tuning.threshold_tradeoff(read_messages(spark, data_dir), reviews)
+    return tuning.threshold_tradeoff(read_messages(spark, data_dir), reviews, limits)
 
 
 THRESHOLD_TRADEOFF_SQL = f"""{WITH_MESSAGES}, devices AS (
@@ -100,9 +105,11 @@ GROUP BY device_threshold
 """
 
 
-def trigger_interval_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def trigger_interval_study(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """How late five trigger intervals would notice device trips, and what would leak."""
-    return tuning.trigger_interval_study(read_messages(spark, data_dir))
+    return tuning.trigger_interval_study(read_messages(spark, data_dir), limits)
 
 
 TRIGGER_INTERVAL_STUDY_SQL = f"""{WITH_MESSAGES}, trips AS (
@@ -119,9 +126,11 @@ FROM noticed GROUP BY step
 """
 
 
-def watermark_delay_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermark_delay_study(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """What five watermark delays would drop, and how many trips they would miss."""
-    return tuning.watermark_delay_study(read_records(spark, data_dir))
+    return tuning.watermark_delay_study(read_records(spark, data_dir), limits)
 
 
 WATERMARK_DELAY_STUDY_SQL = f"""{WITH_MESSAGES}, marked AS (

@@ -13,7 +13,7 @@ from ratebreaker.sources.tables import table_path
 from ratebreaker.storage.tables import ROWS, DayTables, Snapshots
 from ratebreaker.streaming.breaker import open_state
 from ratebreaker.streaming.trip_alerts import TripAlerts
-from tests.builders import START, record, rows_of
+from tests.builders import START, count_windows, load_records, record, rows_of
 from tests.comparison import assert_matches_sql
 
 SETTINGS = {
@@ -99,3 +99,18 @@ def test_plans_are_listed_and_run(spark, tmp_path, command, awkward_dir, capsys)
     command("plan", "tripped_devices", awkward_dir, "--output", tmp_path / "out")
     written = spark.read.parquet(str(tmp_path / "out"))
     assert_matches_sql(written, stages.TRIPPED_DEVICES_SQL, awkward_dir)
+
+
+def test_a_plan_takes_other_limits_and_another_instant(spark, tmp_path, command, awkward_dir):
+    options = ["--window-minutes", 7, "--device-threshold", 2, "--at", 0]
+    command("plan", "per_device_limit_stream", awkward_dir, "--output", tmp_path / "out", *options)
+    counts = count_windows(load_records(awkward_dir), seconds=420)
+    expected = sorted((*group, count, 2, count > 2) for group, count in counts.items())
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == expected
+
+
+@pytest.mark.parametrize("option", ["--at", "--db-threshold"])
+def test_an_option_that_a_plan_would_ignore_is_refused(command, awkward_dir, option, capsys):
+    with pytest.raises(SystemExit):
+        command("plan", "retry_loops", awkward_dir, option, 5)
+    assert "retry_loops takes no" in capsys.readouterr().err
