@@ -18,44 +18,67 @@ from pyspark.sql import functions as F
 
 from ratebreaker.operators.lookup import over_groups
 from ratebreaker.storage.scratch import materialize
+from ratebreaker.storage.shipping import ship_library
 
+# A task settles its links in chunks of this many, so its memory does not follow its input.
+CHUNK_LINKS = 500_000
 
-def least_connected(edges: DataFrame, left: str, right: str) -> DataFrame:
+
+def least_connected(
+    edges: DataFrame, left: str, right: str, chunk_links: int = CHUNK_LINKS
+) -> DataFrame:
     """`node` and `least`, the least node of its component, for every node that is not the least.
 
     Join it to the nodes from the left; a node without a row names its own component.
     """
+    ship_library(edges.sparkSession)
     links = edges.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("lower")
     )
-    links = materialize(_local_stars(links.distinct()), "links")
+    links = materialize(_local_stars(links.distinct(), chunk_links), "links")
     while not _is_forest_of_stars(links):
         links = materialize(_large_star(links), "links")
-        links = materialize(_local_stars(_small_star(links)), "links")
+        links = materialize(_local_stars(_small_star(links), chunk_links), "links")
     return links.withColumnRenamed("lower", "least")
 
 
-def _local_stars(links: DataFrame) -> DataFrame:
-    """Replace each partition's links by one from every node to the least that they lead it to."""
+def merge_labels(least: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each position's least connected position, once the links `left`-`right` are added.
+
+    `least` holds the labels so far; `np.arange` gives those of a graph without links.
+    """
+    while (apart := least[left] != least[right]).any():
+        left, right, least = least[left[apart]], least[right[apart]], least.copy()
+        np.minimum.at(least, np.maximum(left, right), np.minimum(left, right))
+        while (least != least[least]).any():
+            least = least[least]
+    return least
+
+
+def _local_stars(links: DataFrame, chunk_links: int) -> DataFrame:
+    """Replace each chunk of links by one from every node to the least that they lead it to."""
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if not held:
-            return
-        table = pa.Table.from_batches(held)
-        nodes = pa.chunked_array([*table["node"].chunks, *table["lower"].chunks]).unique().sort()
-        ends = np.stack([pc.index_in(column, nodes).to_numpy() for column in table.columns])
-        least = np.arange(len(nodes))
-        while (least[ends[0]] != least[ends[1]]).any():
-            np.minimum.at(least, least[ends].max(axis=0), least[ends].min(axis=0))
-            while (least != least[least]).any():
-                least = least[least]
-        moved = np.flatnonzero(least != np.arange(len(nodes)))
-        yield pa.record_batch([nodes.take(moved), nodes.take(least[moved])], schema=table.schema)
+        held = None
+        for batch in batches:
+            held = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
+            while len(held) >= chunk_links:
+                yield _stars(held[:chunk_links])
+                held = held[chunk_links:]
+        if held:
+            yield _stars(held)
 
     return links.mapInArrow(settle, links.schema)
 
 
+def _stars(links: pa.Table) -> pa.RecordBatch:
+    nodes = pa.chunked_array([*links["node"].chunks, *links["lower"].chunks]).unique().sort()
+    ends = [pc.index_in(column, nodes).to_numpy() for column in links.columns]
+    least = merge_labels(np.arange(len(nodes)), *ends)
+    moved = np.flatnonzero(least != np.arange(len(nodes)))
+    return pa.record_batch([nodes.take(moved), nodes.take(least[moved])], schema=links.schema)
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to its least one."""
     around = links.withColumn("centre", F.explode(F.array("lower", "node")))

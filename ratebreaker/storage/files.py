@@ -33,6 +33,11 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._file_system.exists(self._hadoop_path)
@@ -45,6 +50,10 @@ class Location:
         """Whether this path is on a disk or mount of the machine."""
         return self._file_system.getUri().getScheme() == "file"
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of this folder's entries that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._entries(pattern))
@@ -74,11 +83,15 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
         parent = self.path.rpartition("/")[0]
         draft = Location(self.spark, f"{parent}/.{uuid.uuid4().hex}.draft")
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):

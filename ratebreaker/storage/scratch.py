@@ -17,8 +17,13 @@ _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder under `spark.checkpoint.dir`, which every executor can reach."""
-    parent = _scope.get() or Location(spark, _shared_root(spark)) / "ratebreaker"
-    return OwnFolder(parent, label)
+    scope = _scope.get()
+    return OwnFolder(scope, label) if scope else lasting_folder(spark, label)
+
+
+def lasting_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new folder under `spark.checkpoint.dir` that outlives any `scratch_scope`."""
+    return OwnFolder(Location(spark, _shared_root(spark)) / "ratebreaker", label)
 
 
 @contextmanager
