@@ -1,0 +1,46 @@
+"""Running totals along any order, with no task holding more than its share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ratebreaker.storage.scratch import materialize
+
+
+def with_totals_before(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    values: Mapping[str, Column],
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """Add each of `values`, summed over the earlier rows of the group `within` (0 for the first).
+
+    The rows are range-sorted into blocks, so a large group spans many. Each block sums its own
+    rows and inherits the total of the blocks before it. The blocks are stored, which keeps them
+    the same for both steps even if tasks are retried. Rows that tie in `order` count one after the
+    other, in no promised order. `rows` is read twice, so it should come from a stored table.
+    """
+    group = F.struct(*within) if within else F.lit(0)
+    ranged = rows.repartitionByRange(*within, *order)
+    blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()), "blocks")
+    blocks = blocks.withColumn("_group", group)
+
+    earlier = (Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy("_group").orderBy("_block").rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy("_group", "_block").orderBy(*order).rowsBetween(*earlier)
+    sums = [F.sum(F.sum(value)).over(earlier_blocks).alias(name) for name, value in values.items()]
+    inherited = blocks.groupBy("_group", "_block").agg(
+        F.count("*").over(earlier_blocks).alias("_earlier_blocks"),
+        F.struct(*sums).alias("_inherited"),
+    )
+    # Only a block's first group can have begun earlier, so this is at most one row per block.
+    inherited = inherited.where("_earlier_blocks > 0").drop("_earlier_blocks")
+    totals = {
+        name: F.zeroifnull(f"_inherited.{name}") + F.zeroifnull(F.sum(value).over(earlier_rows))
+        for name, value in values.items()
+    }
+    joined = blocks.join(F.broadcast(inherited), ["_group", "_block"], "left")
+    return joined.withColumns(totals).drop("_group", "_block", "_inherited")

@@ -1,0 +1,12 @@
+"""Opening files from Python tasks, on any file system that Arrow knows."""
+
+from __future__ import annotations
+
+from urllib.parse import urlsplit
+
+from pyarrow import fs
+
+
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a URI or local path, and the path within it."""
+    return fs.FileSystem.from_uri(uri) if urlsplit(uri).scheme else (fs.LocalFileSystem(), uri)
