@@ -19,12 +19,12 @@ import numpy as np
 
 from ratebreaker.llm.batches import ranges
 
-# The contexts: the last one, three and five bytes, and the current word (up to eight bytes).
-_ORDER_MASKS = np.array([[2**8 - 1], [2**24 - 1], [2**40 - 1], [2**64 - 1]], np.uint64)
-_START_WEIGHTS = np.array([0.05, 0.15, 0.15, 0.7], np.float32)
+# The contexts: the last two bytes, the last four, and the last five of the current word.
+_ORDER_MASKS = np.array([[2**16 - 1], [2**32 - 1], [2**40 - 1]], np.uint64)
+_START_WEIGHTS = np.array([0.15, 0.35, 0.5], np.float32)
 _PREDICTORS = len(_ORDER_MASKS)
 _GATES = 4
-_MIXER_RATE, _REFINER_RATE = np.float32(0.003), np.float32(0.002)
+_MIXER_RATE, _REFINER_RATE = np.float32(0.006), np.float32(0.003)
 
 # A slot counts the 16 values of half a byte. The second half has its own slot for each first half.
 _SLOT_BITS = 19
@@ -134,6 +134,7 @@ def _lay_out(texts: Sequence[bytes]) -> tuple[np.ndarray, ...]:
 
 def _cells(history: np.ndarray, byte: np.ndarray) -> np.ndarray:
     """The two cells of each byte, for each predictor along a new axis before the last."""
+    # The lowest bit of `spaces` marks the latest space, and the word lies below it.
     others = history ^ _EACH_BYTE * ord(" ")
     spaces = (others - _EACH_BYTE) & ~others & _EACH_BYTE * 0x80
     contexts = history[..., None, :] & _ORDER_MASKS
