@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import json
 import os
-import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import filterfalse, pairwise
@@ -15,17 +15,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from ratebreaker.llm.batches import utf8_values
+
 ID_TYPE = np.dtype("<u4")
 TEXT_BYTES_AT_ONCE = 2 << 20
 
 # About 130 MB in each Python worker.
-_REMEMBERED_WORDS = 1_000_000
-_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 1_000_000, 32
+_WORDS_PER_CALL = 100
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -50,9 +53,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each whole text and the end id, with no other special token. Null is empty."""
-        tokenizer = _load(self.definition.value)
         end = np.array(self.end_id, ID_TYPE).tobytes()
-        return [tokenizer.encode(text or "") + end for text in texts.to_pylist()]
+        return [ids + end for ids in _load(self.definition.value).encode_all(utf8_values(texts))]
 
 
 class _WholeTexts:
@@ -61,39 +63,88 @@ class _WholeTexts:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def encode(self, text: str) -> bytes:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    def encode_all(self, texts: list[bytes]) -> list[bytes]:
+        return list(map(self._encode, texts))
+
+    def _encode(self, text: bytes) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE).tobytes()
 
 
 class _WordByWord(_WholeTexts):
     """The same ids several times faster, by asking the tokenizer only about new words.
 
-    A byte-level tokenizer always starts a new token at a space that follows a visible character.
+    A byte-level tokenizer always starts a new token at a space or line break that follows a visible
+    character, and at punctuation that follows a letter. What lies between two such places is a
+    *word* here, and has the same ids wherever it stands.
     """
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
-        self._known: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         added = self._tokenizer.get_added_tokens_decoder().values()
-        self._added = [token.content for token in added]
-
-    def encode(self, text: str) -> bytes:
-        if any(token in text for token in self._added):
-            return super().encode(text)
+        self._added = [token.content.encode() for token in added]
+
+        # A word begins where the bits of a byte meet those of the two bytes before it.
+        after_visible, after_letter = 1, 2
+        self._begins = np.zeros(256, np.uint8)
+        self._begins[list(b" \n")], self._begins[list(b".,;:!?")] = after_visible, after_letter
+        self._follows = np.full((256, 256), after_visible, np.uint8)
+        for character in map(chr, range(0x3001)):
+            *first, last = character.encode()
+            place = (first[-1] if first else slice(None), last)
+            if character.isspace():
+                self._follows[place] = 0
+            elif character.isalpha() and len(first) < 2:
+                self._follows[place] |= after_letter
+
+    def encode_all(self, texts: list[bytes]) -> list[bytes]:
+        words, firsts = self._split(texts)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        first, *words = _SPACE_AFTER_WORD.split(text)
-        new = [first, *set(filterfalse(self._known.__contains__, words))]
-        ids = super().encode(" ".join(new))
-        token_ends = np.cumsum(self._token_bytes[np.frombuffer(ids, ID_TYPE)])
-        word_ends = np.cumsum([len(word.encode()) + 1 for word in new]) - 1
-        cuts = (ID_TYPE.itemsize * np.searchsorted(token_ends, word_ends, "right")).tolist()
-        self._known.update(zip(new[1:], [ids[start:stop] for start, stop in pairwise(cuts)]))
-        return ids[: cuts[0]] + b"".join(map(self._known.__getitem__, words))
+        self._learn(filterfalse(self._known.__contains__, distinct))
+        ids = pa.array(list(map(self._known.get, distinct)), pa.binary()).take(words.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(firsts, ids), b"").to_pylist()
+        for word in distinct:
+            if len(word) > _LONGEST_REMEMBERED:
+                del self._known[word]
+        return [
+            self._encode(text) if any(token in text for token in self._added) else ids
+            for text, ids in zip(texts, joined)
+        ]
+
+    def _split(self, texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all texts, and the bounds of each text among them."""
+        data = np.frombuffer(b"".join([b"  ", *texts]), np.uint8)
+        bounds = np.cumsum([2, *map(len, texts)])
+        is_cut = np.zeros(len(data) + 1, bool)
+        at = 2 + np.flatnonzero(self._begins[data[2:]] > 0)
+        is_cut[at] = self._begins[data[at]] & self._follows[data[at - 2], data[at - 1]]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        return words.dictionary_encode(), np.searchsorted(cuts, bounds)
+
+    def _learn(self, words: Iterable[bytes]) -> None:
+        """Most words stay apart when written one after the other, and so can share a call."""
+        chainable = []
+        for word in words:
+            if word[0] in b" \n" and not word.decode()[-1].isspace():
+                chainable.append(word)
+            else:
+                self._known[word] = self._encode(word)
+        for first in range(0, len(chainable), _WORDS_PER_CALL):
+            chain = chainable[first : first + _WORDS_PER_CALL]
+            ids = self._encode(b"".join(chain))
+            token_ends = np.cumsum(self._token_bytes[np.frombuffer(ids, ID_TYPE)])
+            tokens = np.searchsorted(token_ends, np.cumsum([0, *map(len, chain)]), "right")
+            spans = pairwise((tokens * ID_TYPE.itemsize).tolist())
+            self._known.update(zip(chain, [ids[start:stop] for start, stop in spans]))
 
 
 @lru_cache(maxsize=1)
