@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+from functools import reduce
+from itertools import groupby
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +15,7 @@ MICROS = 1_000_000
 MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
+WEEK = 7 * DAY
 
 
 def floor_to(value: Column, step: Column | int) -> Column:
@@ -31,6 +38,20 @@ def fetch_date() -> Column:
     return utc_date(F.unix_seconds("fetched_at")).alias("fetch_date")
 
 
+def on_days(name: str, days: Collection[date], column_type: str = "timestamp") -> Column:
+    """Whether a timestamp, or a BIGINT of epoch seconds, lies on one of these UTC days.
+
+    Runs of days become ranges on the bare column, which a scan can use to skip files.
+    """
+    numbers = sorted({(day - date(1970, 1, 1)).days for day in days})
+    ranges = []
+    for _, run in groupby(enumerate(numbers), lambda pair: pair[1] - pair[0]):
+        run = [number for _, number in run]
+        begin, end = (F.lit(number * DAY).cast(column_type) for number in (run[0], run[-1] + 1))
+        ranges.append((F.col(name) >= begin) & (F.col(name) < end))
+    return reduce(or_, ranges, F.lit(False))
+
+
 def lag_micros() -> Column:
     """How long a record waited in the stream. Clocks disagree, so this may be negative."""
     return F.unix_micros("fetched_at") - F.unix_micros("event_time")

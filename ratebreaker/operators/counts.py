@@ -6,12 +6,14 @@ the traffic costs its reducer one row per input task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebreaker.functions.time import period_begin
+from ratebreaker.operators.prefix_sums import with_totals_before
 from ratebreaker.storage.scratch import materialize
 
 _WINDOWS_PER_CHUNK = 4096
@@ -45,7 +47,7 @@ def window_bounds() -> list[Column]:
 
 
 def breaker_counts(
-    windowed: DataFrame, scope: Scope = Scope.BOTH, time: str = "fetched_at"
+    windowed: DataFrame, scope: Scope = Scope.BOTH, time: str = "fetched_at", by: Sequence[str] = ()
 ) -> DataFrame:
     """Count the messages of each `window` for the global breaker, the devices, or both.
 
@@ -54,17 +56,19 @@ def breaker_counts(
     never disagree.
 
     Returns `is_global`, `device_token`, `window_begin`, `window_end`, `accumulate` and
-    `last_seen`, the epoch second of the group's latest message.
+    `last_seen`, the epoch second of the group's latest message. The columns `by` split the groups
+    further, and are returned too.
     """
     flagged = windowed.withColumn("has_token", F.col("device_token").isNotNull())
-    keys = ["window", "device_token"]
+    shared = ["window", *by]
+    keys = [*shared, "device_token"]
     token = F.col("device_token")
     if scope is Scope.GLOBAL:
-        groups, is_global, token = flagged.groupBy("window"), F.lit(True), F.lit(None)
+        groups, is_global, token = flagged.groupBy(*shared), F.lit(True), F.lit(None)
     elif scope is Scope.DEVICE:
         groups, is_global = flagged.groupBy(*keys), F.lit(False)
     else:
-        groups = flagged.groupingSets([["window"], keys], *keys)
+        groups = flagged.groupingSets([shared, keys], *keys)
         is_global = F.grouping("device_token") == 1
     counts = groups.agg(
         is_global.alias("is_global"),
@@ -77,6 +81,7 @@ def breaker_counts(
         *window_bounds(),
         "accumulate",
         "last_seen",
+        *by,
     )
 
 
@@ -92,21 +97,44 @@ def window_tokens(windowed: DataFrame) -> DataFrame:
     """Each window's sorted `device_token_list`, with one element per message that has a token.
 
     The result holds a whole window in one row, so it is for inspection only; the breakers count
-    instead. Repeats are counted before the shuffle and only expanded in the final row.
+    instead, and `window_token_chunks` lists windows of any size. Repeats are counted before the
+    shuffle and only expanded in the final row.
     """
     per_device = windowed.groupBy("window", "device_token").agg(F.count("*").alias("messages"))
     entry = F.when(F.col("device_token").isNotNull(), F.struct("device_token", "messages"))
-    repeated = F.transform(
-        F.sort_array(F.collect_list(entry)),
-        lambda device: F.array_repeat(device["device_token"], device["messages"].cast("int")),
-    )
     lists = per_device.groupBy("window").agg(
-        F.flatten(repeated).alias("device_token_list"),
+        _token_list(entry),
         F.coalesce(F.sum(entry["messages"]), F.lit(0)).alias("accumulate"),
     )
     return lists.select(*window_bounds(), "device_token_list", "accumulate")
 
 
+def window_token_chunks(windowed: DataFrame, chunk_tokens: int = 10_000) -> DataFrame:
+    """The lists of `window_tokens`, cut into rows of `chunk_tokens` with a `chunk` number from 0.
+
+    No task holds more of a window than its share. A window without any token has no row.
+    """
+    named = windowed.where("device_token IS NOT NULL").groupBy(*window_bounds(), "device_token")
+    per_device = materialize(named.count(), "device-counts")
+    laid_out = with_totals_before(
+        per_device, ["device_token"], {"first": F.col("count")}, within=["window_begin"]
+    )
+    first, end, start = F.col("first"), F.expr("first + count"), F.col("chunk") * chunk_tokens
+    chunks = F.sequence(F.floor(first / chunk_tokens), F.floor((end - 1) / chunk_tokens))
+    messages = (F.least(end, start + chunk_tokens) - F.greatest(first, start)).alias("messages")
+    parts = laid_out.withColumn("chunk", F.explode(chunks))
+    tokens = _token_list(F.struct("device_token", messages))
+    return parts.groupBy("window_begin", "window_end", "chunk").agg(tokens)
+
+
+def _token_list(entry: Column) -> Column:
+    repeated = F.transform(
+        F.sort_array(F.collect_list(entry)),
+        lambda device: F.array_repeat(device["device_token"], device["messages"].cast("int")),
+    )
+    return F.flatten(repeated).alias("device_token_list")
+
+
 def load_series(messages: DataFrame, seconds: int) -> DataFrame:
     """`window_begin` and `accumulate` from the first to the last message, with 0 in the gaps.
 
