@@ -2,39 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebreaker.config import DEFAULT_LIMITS, Limits
-from ratebreaker.functions.time import fetch_date, utc_date
-from ratebreaker.operators.breaker import breaker_history
+from ratebreaker.functions.time import fetch_date, on_days, utc_date
+from ratebreaker.operators.breaker import breaker_records
+from ratebreaker.operators.counts import breaker_counts, with_window
 from ratebreaker.operators.messages import with_token
 from ratebreaker.sources.tables import RECORD_SCHEMA
 from ratebreaker.storage.tables import DayTables
 
 HISTORY = "history"
 UNDATED = "undated"
+_SHARES = "shares"
+_DAY = DayTables.DAY_COLUMN
 
 
 def backfill(
-    spark: SparkSession, source: str, output: str, limits: Limits = DEFAULT_LIMITS
+    spark: SparkSession,
+    source: str,
+    output: str,
+    limits: Limits = DEFAULT_LIMITS,
+    days: Collection[date] | None = None,
 ) -> DayTables:
     """Count the Parquet records at `source` on event time, however late they were fetched.
 
     Writes two tables under `output`: `HISTORY`, by the UTC day on which the window begins, and
-    `UNDATED`, the records without an event time, by the day on which they were fetched. A rerun
-    replaces the days it covers, all at once, and keeps the others. So `source` must hold all
-    records of the days that it touches.
+    `UNDATED`, the records without an event time, by the day on which they were fetched.
+
+    A run covers whole fetch days: `days`, or else those that `source` has records of. It replaces
+    all that these days had brought to either table, if need be with nothing, and keeps what other
+    days brought. For that, a third table holds each fetch day's share of every count. So a day can
+    be rerun alone, although its stragglers belong to the history of earlier days.
     """
-    records = spark.read.schema(RECORD_SCHEMA).parquet(source)
-    history = breaker_history(with_token(records), limits, time="event_time")
-    undated = records.where(F.col("event_time").isNull())
-
-    tables, day = DayTables(spark, output), DayTables.DAY_COLUMN
-    tables.replace_days(
-        {
-            HISTORY: history.withColumn(day, utc_date(F.col("window_begin"))),
-            UNDATED: undated.withColumn(day, fetch_date()),
-        }
-    )
+    tables = DayTables(spark, output, {"window_seconds": limits.window_seconds})
+    is_rerun = bool(tables.notes())
+    records = spark.read.schema(RECORD_SCHEMA).parquet(source).withColumn(_DAY, fetch_date())
+    if days is not None:
+        records = records.where(on_days("fetched_at", days))
+    windowed = with_window(with_token(records), limits.window_seconds, "event_time")
+    shares = breaker_counts(windowed, time="event_time", by=[_DAY])
+
+    with tables.update() as run:
+        with_shares = tables.replace_days(run, _SHARES, shares)
+        covered = with_shares.union(days or ())
+        covered |= tables.replace_days(run, UNDATED, records.where("event_time IS NULL"), covered)
+        tables.empty_days(run, _SHARES, covered - with_shares)
+
+        shares, changed = tables.read(_SHARES, as_of=run), []
+        if is_rerun:
+            old_and_new = tables.read(_SHARES, covered).union(tables.read(_SHARES, covered, run))
+            changed = old_and_new.agg(F.collect_set(_event_day())).first()[0]
+            shares = shares.where(on_days("window_begin", changed, "bigint"))
+        tables.replace_days(run, HISTORY, _history(shares, limits), changed)
     return tables
+
+
+def _history(shares: DataFrame, limits: Limits) -> DataFrame:
+    counts = shares.groupBy("is_global", "device_token", "window_begin", "window_end").agg(
+        F.sum("accumulate").alias("accumulate"), F.max("last_seen").alias("last_seen")
+    )
+    return breaker_records(counts, limits).withColumn(_DAY, _event_day())
+
+
+def _event_day() -> Column:
+    return utc_date(F.col("window_begin"))

@@ -3,68 +3,73 @@
 from __future__ import annotations
 
 import os
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebreaker.config import DEFAULT_LIMITS, Limits
-from ratebreaker.functions.time import fetch_date, period_begin, utc_date
+from ratebreaker.functions.time import fetch_date, on_days, period_begin, utc_date
 from ratebreaker.operators.breaker import is_over_threshold
 from ratebreaker.operators.messages import device_messages
+from ratebreaker.storage.commits import ConcurrentWrite
 from ratebreaker.storage.scratch import materialize
 from ratebreaker.storage.tables import ROWS, DayTables
 
 _DAY = DayTables.DAY_COLUMN
 _GROUP = ("device_token", "window_begin")
-# The number of the commit that creates the table. No date has this ordinal.
-_EMPTY = 0
+_FINISHED = "finished_days"
 
 
 class DailyCounts:
     """A count table in folders by event day, into which each day of fetched records is merged.
 
     Late records correct earlier windows and their flags. A run rewrites only the event days that
-    it has records for. Its commit is numbered by its fetch day, so the counts and the note that
-    the day is finished become visible together, and no day is ever added twice.
+    it has records for. The counts and the note that the fetch day is finished are one commit, so
+    no day is ever added twice. A table keeps the window and the threshold that it began with.
     """
 
     def __init__(
         self, spark: SparkSession, path: str | os.PathLike, limits: Limits = DEFAULT_LIMITS
     ) -> None:
-        self.table = DayTables(spark, path)
+        shape = {"window_seconds": limits.window_seconds, "threshold": limits.device_threshold}
+        self.table = DayTables(spark, path, shape)
         self.limits = limits
 
     def finished_days(self) -> list[date]:
         """The fetch days that have been merged, oldest first."""
-        return [date.fromordinal(number) for number in self.table.numbers() if number != _EMPTY]
+        return sorted(map(date.fromisoformat, self.table.notes().get(_FINISHED, [])))
 
     def read(self) -> DataFrame:
         """Each device window's count and flag, its `first_count`, and its number of `revisions`."""
         return self.table.read()
 
     def catch_up(self, records: DataFrame, before: date | None = None) -> list[date]:
-        """Merge the fetch days that follow the last finished one, oldest first, and return them.
+        """Merge the fetch days that are not finished yet, oldest first, and return them.
 
-        Pass today's date as `before` while today's records are still coming in.
+        That includes a day that earlier runs have missed. Days from `before` on are left for
+        later; by default that is today in UTC, whose records are still coming in.
         """
-        finished = self.finished_days()
-        if finished:
-            records = records.where(F.col("fetched_at") >= _midnight(finished[-1] + timedelta(1)))
-        if before:
-            records = records.where(F.col("fetched_at") < _midnight(before))
+        is_over = F.col("fetched_at") < _midnight(before or datetime.now(UTC).date())
+        records = records.where(is_over & ~on_days("fetched_at", self.finished_days()))
 
         # One pass over the records serves all pending days.
         pending = materialize(self._count(records), "daily-counts", "fetch_date")
         if not self.table.numbers():
-            self.table.replace_days({ROWS: self._merged(pending.limit(0))}, _EMPTY)
+            with self.table.update() as run:
+                self.table.replace_days(run, ROWS, self._merged(pending.limit(0)))
         # The list of runs has one row per fetch day, with the event days that it touches.
         event_days = F.collect_set(utc_date(F.col("window_begin")))
         runs = sorted(pending.groupBy("fetch_date").agg(event_days).collect())
         for fetch_day, touched in runs:
             added = pending.where(F.col("fetch_date") == fetch_day)
-            both = added.unionByName(self.table.read(days=touched), allowMissingColumns=True)
-            self.table.replace_days({ROWS: self._merged(both)}, fetch_day.toordinal())
+            with self.table.update() as run:
+                finished = run.notes.get(_FINISHED, [])
+                if fetch_day.isoformat() in finished:
+                    raise ConcurrentWrite(f"another run has merged {fetch_day} meanwhile")
+                run.notes[_FINISHED] = [*finished, fetch_day.isoformat()]
+                both = added.unionByName(self.table.read(days=touched), allowMissingColumns=True)
+                self.table.replace_days(run, ROWS, self._merged(both))
         return [fetch_day for fetch_day, _ in runs]
 
     def _count(self, records: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -30,7 +30,11 @@ def add_commands(new_parser: NewParser) -> None:
         parser.add_argument("output", help="the folder of the job's tables")
         return parser
 
-    add_limits(add("backfill", _backfill, _RECORDS))
+    rebuild = add("backfill", _backfill, _RECORDS)
+    add_limits(rebuild)
+    rebuild.add_argument(
+        "--days", type=date.fromisoformat, nargs="+", help="fetch days; default those of the input"
+    )
     add_limits(add("admit", _admit, _RECORDS))
     add("quarantine", _quarantine, _RECORDS)
     add("upsert", _upsert, _STATE, _WRITES)
@@ -40,8 +44,7 @@ def add_commands(new_parser: NewParser) -> None:
 
     merge = add("merge-days", _merge_days, _RECORDS)
     add_limits(merge)
-    today = datetime.now(UTC).date()
-    merge.add_argument("--before", type=date.fromisoformat, default=today, help="default today")
+    merge.add_argument("--before", type=date.fromisoformat, help="default today")
 
 
 def _input(args: Namespace, table: str) -> DataFrame:
@@ -50,7 +53,7 @@ def _input(args: Namespace, table: str) -> DataFrame:
 
 def _backfill(args: Namespace) -> None:
     """Rebuild the history of both breakers from stored records."""
-    backfill(session(args), getattr(args, _RECORDS), args.output, limits(args))
+    backfill(session(args), getattr(args, _RECORDS), args.output, limits(args), args.days)
 
 
 def _admit(args: Namespace) -> None:

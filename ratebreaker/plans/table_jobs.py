@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,7 +63,7 @@ def daily_count_merge(
 ) -> DataFrame:
     """The event-time count table after one incremental run for each recorded day."""
     table = DailyCounts(spark, new_folder(spark, "count-table"), limits)
-    table.catch_up(read_records(spark, data_dir))
+    table.catch_up(read_records(spark, data_dir), before=date.max)
     return table.read()
 
 

@@ -12,7 +12,9 @@ named, and a job can read the table that it is about to replace.
 from __future__ import annotations
 
 import json
+import math
 import os
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -95,9 +97,21 @@ class CommitFolder:
             self._found[number] = Commit(number, folder, schemas, recorded["notes"])
         return self._found.get(number)
 
-    def commits(self, since: int = 0) -> list[Commit]:
-        """The commits from a number on, oldest first."""
-        return [self.find(number) for number in self.numbers() if number >= since]
+    def paths(self, tables: Sequence[str], since: int = 0, before: float = math.inf) -> list[str]:
+        """The folders in which a range of commits holds any of these tables.
+
+        This takes a few listings, however many commits there are. A marker is only opened where
+        an interrupted write has left a second folder under the same number.
+        """
+        numbers = {number for number in self.numbers() if since <= number < before}
+        attempts = Counter(map(_number_of, self.root.names("[0-9]*")))
+        return [
+            (self.root / folder / _table_folder(table)).path
+            for table in tables
+            for folder in self.root.folders_holding(_table_folder(table))
+            if (number := _number_of(folder)) in numbers
+            and (attempts[number] == 1 or self.find(number).folder.path.endswith(folder))
+        ]
 
     def latest(self) -> Commit:
         """The newest commit."""
@@ -149,3 +163,7 @@ def read_together(commits: Sequence[Commit], table: str) -> DataFrame:
 
 def _table_folder(table: str) -> str:
     return f"table={table}"
+
+
+def _number_of(folder: str) -> int:
+    return int(folder.partition("-")[0])

@@ -11,6 +11,9 @@ from pyspark.sql.types import TimestampType
 
 from ratebreaker.session import STANDARD_TIMESTAMPS, session_settings
 
+# File systems that move a folder in one step. Object stores copy it file by file.
+_ATOMIC_SCHEMES = ("file", "hdfs", "viewfs")
+
 
 class Location:
     """A file or folder, reached through the same Hadoop client that Spark reads and writes with."""
@@ -50,6 +53,10 @@ class Location:
         """Whether this path is on a disk or mount of the machine."""
         return self._file_system.getUri().getScheme() == "file"
 
+    def moves_atomically(self) -> bool:
+        """Whether a reader here sees a moved folder either whole or not at all."""
+        return self._file_system.getUri().getScheme() in _ATOMIC_SCHEMES
+
     def size(self) -> int:
         """The bytes of this file, or of all files below this folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
@@ -58,6 +65,12 @@ class Location:
         """The sorted names of this folder's entries that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._entries(pattern))
 
+    def folders_holding(self, entry: str) -> list[str]:
+        """The sorted names of the folders in this one that have an entry of that name."""
+        return sorted(
+            found.getPath().getParent().getName() for found in self._entries(f"*/{entry}")
+        )
+
     def count(self, pattern: str = "*") -> int:
         """How many of this folder's entries match a glob pattern."""
         return len(self._entries(pattern))
@@ -86,7 +99,10 @@ class Location:
         self.create_bytes(text.encode())
 
     def create_bytes(self, content: bytes) -> None:
-        """Create a small file that appears whole or not at all."""
+        """Create a small file that appears whole or not at all, unless there is one.
+
+        Of two writers at the same time only one succeeds, except on an object store.
+        """
         parent = self.path.rpartition("/")[0]
         draft = Location(self.spark, f"{parent}/.{uuid.uuid4().hex}.draft")
         stream = self._file_system.create(draft._hadoop_path, False)
@@ -94,9 +110,22 @@ class Location:
             stream.write(bytearray(content))
         finally:
             stream.close()
-        if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
+        if not self._take_place_of(draft):
             raise FileExistsError(self.path)
 
+    def _take_place_of(self, draft: Location) -> bool:
+        try:
+            if not self.is_local():
+                rename = self._file_system.rename
+                return not self.exists() and rename(draft._hadoop_path, self._hadoop_path)
+            # A local rename would replace a rival's file, where a link fails.
+            os.link(draft._hadoop_path.toUri().getPath(), self._hadoop_path.toUri().getPath())
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            self._file_system.delete(draft._hadoop_path, False)
+
     def _entries(self, pattern: str):
         return self._file_system.globStatus((self / pattern)._hadoop_path) or []
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from ratebreaker.storage.commits import Commit, CommitFolder, ConcurrentWrite
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 _SENIORITY = "_seniority"
+_ATTEMPTS = 10
 
 
 class StateTable(CommitFolder):
@@ -41,20 +43,23 @@ class StateTable(CommitFolder):
     def upsert(self, rows: DataFrame) -> None:
         """Insert unknown ids and replace the rows that have an older version, all at once.
 
-        If another job commits to the table first, the upsert is made again on top of that.
+        If another job commits first, the upsert is made again on top of that, up to ten times.
         """
-        try:
-            self._upsert_onto(self._live_commits(), rows)
-        except ConcurrentWrite:
-            self.upsert(rows)
+        _despite_rivals(lambda: self._upsert_onto(self._live_commits(), rows))
 
     def purge_expired(self, as_of: int) -> None:
         """Write a snapshot without the rows that have expired by the epoch second `as_of`."""
-        live = self._live_commits() or [self.latest()]
-        try:
+
+        def purge() -> None:
+            live = self._live_commits() or [self.latest()]
             self._replace(live, unexpired(self._winners(self._stored_rows(live)), as_of))
-        except ConcurrentWrite:
-            self.purge_expired(as_of)
+
+        _despite_rivals(purge)
+
+    def leftovers(self) -> list[str]:
+        """The folders of snapshots and changes that the current state no longer rests on."""
+        live = self._live_commits() or [self.latest()]
+        return self.paths([_SNAPSHOT, _CHANGES], before=live[0].number)
 
     def read(self) -> DataFrame:
         """The complete state as of the newest commit, expired rows included."""
@@ -98,3 +103,10 @@ class StateTable(CommitFolder):
         paths = [snapshot.location(_SNAPSHOT).path]
         paths += [commit.location(_CHANGES).path for commit in changes]
         return self.spark.read.schema(snapshot.schemas[_SNAPSHOT]).parquet(*paths)
+
+
+def _despite_rivals(commit: Callable[[], None]) -> None:
+    for _ in range(_ATTEMPTS - 1):
+        with suppress(ConcurrentWrite):
+            return commit()
+    commit()

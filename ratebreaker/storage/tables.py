@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+import os
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratebreaker.storage.commits import Commit, CommitFolder
+from ratebreaker.config import InvalidSettings
+from ratebreaker.storage.commits import Commit, CommitFolder, Transaction
 
 ROWS = "rows"
 
+_SHAPE = "_shape"
+
 
 class Snapshots(CommitFolder):
     """Tables that each commit replaces as a whole. Earlier snapshots stay readable."""
@@ -46,42 +51,74 @@ class BatchLog(CommitFolder):
     def read(self, table: str = ROWS, since: int = 0) -> DataFrame:
         """The rows of the batches from `since` on. Those committed later do not show up in it."""
         schema = self.latest().schemas[table]
-        paths = [commit.location(table).path for commit in self.commits(since)]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*self.paths([table], since))
+
+    def read_if_any(self, table: str = ROWS) -> DataFrame | None:
+        """The rows of a table that only some batches write, or None if none has."""
+        paths = self.paths([table])
+        return self.spark.read.parquet(*paths) if paths else None
 
 
 class DayTables(CommitFolder):
-    """Tables in folders by `day`. A commit replaces the days it writes and leaves the others."""
+    """Tables in folders by `day`. A commit replaces some days and leaves the others.
+
+    Each commit notes where every day lies, so readers need not look at the earlier ones. `shape`
+    holds the parameters that give the rows their meaning; a writer with another one is refused.
+    """
 
     DAY_COLUMN = "day"
 
-    def replace_days(self, tables: Mapping[str, DataFrame], number: int | None = None) -> None:
-        """Write rows that have a `day` to each table, all in one commit.
-
-        The commit notes where every day lies, so readers need not look at the earlier ones.
-        """
-        current = self.latest().notes if self.numbers() else {}
-        with self.transaction(number) as run:
-            run.notes.update(current)
-            for table, rows in tables.items():
-                run.write(table, rows, self.DAY_COLUMN)
-                folder = run.location(table).path.removeprefix(f"{self.root.path}/")
-                names = run.location(table).names(f"{self.DAY_COLUMN}=*")
-                written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
-                run.notes[table] = {**current.get(table, {}), **written}
-
-    def day_folders(self, table: str = ROWS) -> dict[date, str]:
-        """The folder that holds the current rows of each day."""
-        return self._day_folders(self.latest(), table)
-
-    def read(self, table: str = ROWS, days: Collection[date] | None = None) -> DataFrame:
-        """The current rows of all days, or of the given ones only."""
-        commit = self.latest()
+    def __init__(
+        self, spark: SparkSession, path: str | os.PathLike, shape: Mapping[str, int] | None = None
+    ) -> None:
+        super().__init__(spark, path)
+        self._shape = dict(shape or {})
+
+    def notes(self) -> dict:
+        """The newest commit's notes, if it was written with this shape. A new table has none."""
+        notes = self.latest().notes if self.numbers() else {}
+        if notes.get(_SHAPE, self._shape) != self._shape:
+            raise InvalidSettings(
+                f"{self.root.path} was built with {notes[_SHAPE]} and cannot go on with "
+                f"{self._shape}; use a new folder"
+            )
+        return notes
+
+    @contextmanager
+    def update(self) -> Iterator[Transaction]:
+        """A commit that starts from the current days. Change them with `replace_days`."""
+        with self.transaction() as run:
+            run.notes.update({**self.notes(), _SHAPE: self._shape})
+            yield run
+
+    def replace_days(
+        self, run: Transaction, table: str, rows: DataFrame, also: Collection[date] = ()
+    ) -> set[date]:
+        """Replace the days that `rows` have, which are returned, and empty the days `also`."""
+        run.write(table, rows, self.DAY_COLUMN)
+        self.empty_days(run, table, also)
+        folder = run.location(table).path.removeprefix(f"{self.root.path}/")
+        names = run.location(table).names(f"{self.DAY_COLUMN}=*")
+        written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+        run.notes[table].update(written)
+        return set(map(date.fromisoformat, written))
+
+    def empty_days(self, run: Transaction, table: str, days: Collection[date]) -> None:
+        """Leave a table without rows for these days."""
+        noted = run.notes.get(table, {}).items()
+        run.notes[table] = {day: at for day, at in noted if date.fromisoformat(day) not in days}
+
+    def day_folders(self, table: str = ROWS, as_of: Commit | None = None) -> dict[date, str]:
+        """The folder that holds the rows of each day, by default as of the newest commit."""
+        noted = (as_of or self.latest()).notes[table].items()
+        return {date.fromisoformat(day): (self.root / folder).path for day, folder in noted}
+
+    def read(
+        self, table: str = ROWS, days: Collection[date] | None = None, as_of: Commit | None = None
+    ) -> DataFrame:
+        """The rows of all days, or of the given ones only."""
+        commit = as_of or self.latest()
         fields = [field for field in commit.schemas[table] if field.name != self.DAY_COLUMN]
-        folders = self._day_folders(commit, table)
+        folders = self.day_folders(table, commit)
         paths = [path for day, path in folders.items() if days is None or day in days]
         return self.spark.read.schema(StructType(fields)).parquet(*paths)
-
-    def _day_folders(self, commit: Commit, table: str) -> dict[date, str]:
-        noted = commit.notes[table].items()
-        return {date.fromisoformat(day): (self.root / folder).path for day, folder in noted}

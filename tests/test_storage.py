@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ratebreaker.operators.state import NEWEST_STAMP, NEWEST_WINDOW, typed_state
 from ratebreaker.storage.commits import ConcurrentWrite, NothingCommitted
+from ratebreaker.storage.files import Location
 from ratebreaker.storage.scratch import materialize, scratch_folder, scratch_scope
 from ratebreaker.storage.state_table import StateTable
 from ratebreaker.storage.tables import ROWS, BatchLog, DayTables, Snapshots
@@ -69,11 +72,43 @@ def test_a_replayed_batch_is_logged_once(spark, tmp_path):
     assert log.read(since=1).count() == 2
 
 
+def test_reading_a_log_opens_only_the_markers_of_interrupted_batches(spark, tmp_path, monkeypatch):
+    log = BatchLog(spark, tmp_path)
+    with pytest.raises(OSError), log.transaction(1) as interrupted:
+        interrupted.write(ROWS, spark.range(9))
+        raise OSError
+    for batch_id in range(4):
+        log.append(spark.range(1), batch_id)
+    reader = BatchLog(spark, tmp_path)
+    monkeypatch.setattr(reader, "find", Mock(wraps=reader.find))
+    assert rows_of(reader.read()) == [(batch_id, 0) for batch_id in range(4)]
+    assert {call.args[0] for call in reader.find.call_args_list} == {1, 3}
+
+
+def test_of_simultaneous_creators_of_a_file_exactly_one_succeeds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Location, "exists", lambda self: False)
+    file = Location(spark, tmp_path / "marker")
+    with ThreadPoolExecutor(8) as pool:
+        attempts = [pool.submit(file.create_text, str(number)) for number in range(8)]
+    winners = [str(number) for number, attempt in enumerate(attempts) if not attempt.exception()]
+    assert winners == [file.read_text()]
+    assert [path.name for path in tmp_path.iterdir()] == ["marker"]
+
+
+def test_an_upsert_that_always_loses_gives_up(spark, tmp_path, monkeypatch):
+    table = StateTable(spark, tmp_path)
+    monkeypatch.setattr(table, "transaction", Mock(side_effect=ConcurrentWrite))
+    with pytest.raises(ConcurrentWrite):
+        table.upsert(state_rows(spark, ("db", 0, 1, 1)))
+    assert table.transaction.call_count == 10
+
+
 def test_a_commit_replaces_only_its_own_days(spark, tmp_path):
     table = DayTables(spark, tmp_path)
     for version, days in enumerate([spark.range(0, 2), spark.range(1, 3)]):
         rows = days.selectExpr("id", f"{version} AS version", "date_from_unix_date(int(id)) AS day")
-        table.replace_days({ROWS: rows})
+        with table.update() as run:
+            table.replace_days(run, ROWS, rows)
     assert rows_of(table.read()) == [(0, 0), (1, 1), (2, 1)]
     assert rows_of(table.read(days=[date(1970, 1, 2)])) == [(1, 1)]
 

@@ -2,35 +2,80 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from datetime import date
 
-from ratebreaker import Limits
+import pytest
+
+from ratebreaker import InvalidSettings, Limits
 from ratebreaker.batch import intake, state_upkeep
 from ratebreaker.batch.backfill import HISTORY, UNDATED, backfill
 from ratebreaker.batch.daily_counts import DailyCounts
 from ratebreaker.functions.time import DAY
 from ratebreaker.sources.tables import read_records, read_table, table_path
 from ratebreaker.storage.tables import Snapshots
-from tests.builders import START, at, frame, record, rows_of, write_tables
+from tests.builders import START, at, frame, record, rows_of, window_of, write_tables
 
 DAYS = [date(2025, 3, day) for day in (3, 4, 5)]
 WINDOW = f"window_begin - {START}"
 
 
-def test_a_backfill_replaces_the_days_it_covers_and_doubles_nothing(spark, tmp_path):
-    def run(name, records):
-        source = table_path(write_tables(tmp_path / name, stream_records=records), "stream_records")
-        return backfill(spark, source, str(tmp_path / "history"))
+def backfilled(spark, folder, records, **options):
+    data_dir = write_tables(folder / uuid.uuid4().hex, stream_records=records)
+    return backfill(spark, table_path(data_dir, "stream_records"), f"{folder}/history", **options)
+
 
+def test_a_backfill_replaces_the_days_it_covers_and_doubles_nothing(spark, tmp_path):
     second_day = [record("a", DAY), record("a", DAY, event_time=None)]
-    run("both", [record("a", 2 * DAY, event_time=at(0)), *second_day])
-    tables = run("second", [*second_day, record("a", DAY + 1)])
+    backfilled(spark, tmp_path, [record("a", 2 * DAY, event_time=at(0)), *second_day])
+    tables = backfilled(spark, tmp_path, [*second_day, record("a", DAY + 1)])
     overall = tables.read(HISTORY).where("id = 'db'")
     assert rows_of(overall, WINDOW, "accumulate") == [(0, 1), (DAY, 2)]
     assert sorted(tables.day_folders(HISTORY)) == DAYS[:2]
     assert tables.read(UNDATED).count() == 1
 
 
+def test_rerunning_one_fetch_day_leaves_every_count_whole(spark, tmp_path):
+    week = [record("a", day * DAY + second) for day in range(3) for second in range(4)]
+    week += [record("a", DAY + 9, event_time=at(5)), record("a", 2 * DAY + 9, event_time=at(DAY))]
+    backfilled(spark, tmp_path, week)
+    tables = backfilled(
+        spark, tmp_path, [row for row in week if window_of(row, DAY) == START + DAY]
+    )
+    overall = tables.read(HISTORY).where("id = 'db'")
+    assert rows_of(overall, WINDOW, "accumulate") == [(0, 5), (DAY, 5), (2 * DAY, 4)]
+
+
+def test_a_rerun_empties_what_its_days_no_longer_bring(spark, tmp_path):
+    repaired = [record("a", 0), record("a", DAY)]
+    misdated = [{**row, "event_time": time} for row, time in zip(repaired, [None, at(9 * DAY)])]
+    backfilled(spark, tmp_path, misdated)
+    tables = backfilled(spark, tmp_path, repaired)
+    assert tables.read(UNDATED).isEmpty()
+    assert sorted(tables.day_folders(HISTORY)) == DAYS[:2]
+    backfilled(spark, tmp_path, repaired[1:] * 2, days=DAYS[:1])
+    assert rows_of(tables.read(HISTORY), WINDOW, "accumulate") == [(DAY, 1), (DAY, 1)]
+
+
+def test_a_day_that_was_missed_is_merged_later_and_today_is_not(spark, tmp_path):
+    records = [*(record("a", day * DAY) for day in range(3)), record("a", time.time() + 60 - START)]
+    counts = DailyCounts(spark, tmp_path)
+    assert counts.catch_up(frame(spark, records[::2])) == DAYS[::2]
+    assert counts.catch_up(frame(spark, records)) == [DAYS[1]]
+    assert rows_of(counts.read(), WINDOW, "accumulate") == [(0, 1), (DAY, 1), (2 * DAY, 1)]
+
+
+def test_a_table_refuses_another_window_size(spark, tmp_path):
+    records, other = [record("a", 0)], Limits(window_seconds=60)
+    DailyCounts(spark, tmp_path / "counts").catch_up(frame(spark, records))
+    with pytest.raises(InvalidSettings, match="new folder"):
+        DailyCounts(spark, tmp_path / "counts", other).catch_up(frame(spark, records))
+    backfilled(spark, tmp_path, records)
+    with pytest.raises(InvalidSettings, match="new folder"):
+        backfilled(spark, tmp_path, records, limits=other)
+
+
 def test_daily_runs_correct_old_days_and_leave_the_others_untouched(spark, tmp_path):
     def counts():
         return DailyCounts(spark, tmp_path, Limits(device_threshold=1))
