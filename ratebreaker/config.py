@@ -68,7 +68,7 @@ class Settings:
     def from_json(cls, text: str) -> Settings:
         """Parse a saved settings object. Extra keys are ignored."""
         try:
-            saved = json.loads(text)
+            saved = json.loads(text, parse_constant=_refuse_constant)
         except json.JSONDecodeError as error:
             raise InvalidSettings(f"the settings are not JSON: {error}") from error
         if not isinstance(saved, dict):
@@ -79,3 +79,7 @@ class Settings:
     def limits(self) -> Limits:
         """The window and thresholds that these settings stand for."""
         return Limits(60 * self.window_size_minute, self.db_threshold, self.device_threshold)
+
+
+def _refuse_constant(name: str) -> None:
+    raise InvalidSettings(f"the settings are not JSON, which has no {name}")

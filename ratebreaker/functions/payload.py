@@ -28,13 +28,13 @@ _PLAIN_MESSAGE = (
 # neither, but Spark's path functions would accept both.
 _STRICT_STRINGS = r"""\A(?:[^"']++|"(?:[^"\\\x00-\x1f]++|\\.)*+")*+\z"""
 
-_TYPE_BY_FIRST_CHARACTER = {
-    '"': "string",
-    "[": "array",
-    "{": "object",
-    "n": "null",
-    "t": "boolean",
-    "f": "boolean",
+# JSON's names for the types of a variant. All other types are numbers.
+_JSON_TYPES = {
+    "STRING": "string",
+    "ARRAY": "array",
+    "OBJECT": "object",
+    "VOID": "null",
+    "BOOLEAN": "boolean",
 }
 
 
@@ -96,8 +96,8 @@ def whole_message(fields: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, array or object."""
-    first_character = F.substring(F.to_json(value), 1, 1)
-    named = F.try_element_at(literal_map(_TYPE_BY_FIRST_CHARACTER), first_character)
+    outermost = F.substring_index(F.schema_of_variant(value), "<", 1)
+    named = F.try_element_at(literal_map(_JSON_TYPES), outermost)
     return F.when(value.isNotNull(), F.coalesce(named, F.lit("number")))
 
 

@@ -11,7 +11,7 @@ from ratebreaker.operators import breaker, counts, messages
 from ratebreaker.operators.counts import Scope
 from ratebreaker.operators.state import stored_state
 from ratebreaker.plans.common import WITH_BREAKERS, WITH_MESSAGES, with_breakers
-from ratebreaker.sources.tables import read_records, read_table
+from ratebreaker.sources.tables import read_columns, read_records
 
 EVENT_LIMITS = Limits(window_seconds=3600, db_threshold=14, device_threshold=1)
 
@@ -232,7 +232,7 @@ def event_table_breaker(
     limits: Limits = EVENT_LIMITS,
 ) -> DataFrame:
     """The same breakers on an ordinary event table, with its user in the role of the device."""
-    events = messages.from_events(read_table(spark, data_dir, "events"), key, time)
+    events = messages.from_events(read_columns(spark, data_dir, "events", key, time), key, time)
     return breaker.breaker_history(events, limits).drop("no_token")
 
 

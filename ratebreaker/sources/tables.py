@@ -40,6 +40,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, table_path(data_dir, name), name)
 
 
+def read_columns(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
+    """A table that has these columns. If its declared schema lacks one, its files are asked."""
+    declared = read_table(spark, data_dir, name)
+    if set(columns) <= set(declared.columns):
+        return declared
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded stream: one row per delivery of a raw record."""
     return read_table(spark, data_dir, "stream_records")

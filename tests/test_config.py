@@ -44,6 +44,15 @@ def test_the_job_and_the_report_agree_on_which_versions_are_valid(spark):
     }
 
 
+@pytest.mark.parametrize("constant", ["NaN", "Infinity", "-Infinity"])
+def test_constants_that_json_lacks_stop_the_job_even_in_extra_keys(spark, constant):
+    text = json.dumps({**SAVED, "x": float(constant)})
+    with pytest.raises(InvalidSettings, match="not JSON"):
+        Settings.from_json(text)
+    report = validate_settings(frame(spark, [(1, at(0), text)], "job_settings"))
+    assert report.first().problem == "not_object"
+
+
 def test_an_invalid_current_version_never_falls_back_to_an_older_one(spark):
     versions = [(1, at(9), json.dumps(SAVED)), (2, at(0), "{}")]
     assert current_settings(frame(spark, versions[:1], "job_settings")) == Settings(**SAVED)
