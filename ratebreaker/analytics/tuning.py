@@ -150,7 +150,7 @@ def trigger_interval_study(
     group, limit = ["device_token", "window_begin"], limits.device_threshold
     window_begin = period_begin("fetched_at", limits.window_seconds).alias("window_begin")
     arrivals = materialize(messages.select("device_token", window_begin, "fetched_at"), "arrivals")
-    trips = trip_moments(arrivals.withColumn("accumulate", F.lit(1)), group, limit, limit)
+    trips = trip_moments(arrivals.withColumn("accumulate", F.lit(1)), group, limit)
     trips = trips.select(*group, F.unix_micros("fetched_at").alias("tripped"))
 
     # Every notice falls on a tick, so a trip only has to meet its window's counts per tick.

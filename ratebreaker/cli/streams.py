@@ -7,11 +7,14 @@ from argparse import ArgumentParser, Namespace
 from ratebreaker.cli.options import NewParser, add_command, add_limits, limits, session
 from ratebreaker.config import InvalidSettings, Settings
 from ratebreaker.operators.settings import current_settings
+from ratebreaker.sinks.external import ExternalSink
 from ratebreaker.sources.streams import FileSource, KafkaSource, RecordSource
 from ratebreaker.sources.tables import RECORD_SCHEMA, read_as
 from ratebreaker.storage.files import Location
 from ratebreaker.streaming.archive import RawArchive
-from ratebreaker.streaming.breaker import run_circuit_breaker
+from ratebreaker.streaming.backlog import BacklogRelease
+from ratebreaker.streaming.breaker import open_state, run_circuit_breaker
+from ratebreaker.streaming.carried import CarriedStateJob
 from ratebreaker.streaming.deduplicated import DeduplicatedBreaker
 from ratebreaker.streaming.enforcement import Enforcer
 from ratebreaker.streaming.event_time import EventTimeBreaker
@@ -30,6 +33,7 @@ from ratebreaker.streaming.trip_alerts import TripAlerts
 
 JOBS = {
     "archive": RawArchive,
+    "backlog": BacklogRelease,
     "deduplicated": DeduplicatedBreaker,
     "enforce": Enforcer,
     "event-time": EventTimeBreaker,
@@ -47,11 +51,13 @@ JOBS = {
 
 
 def add_commands(new_parser: NewParser) -> None:
-    """Add `run` and `stream`."""
+    """Add `run`, `stream` and `leftovers`."""
     run = add_command(new_parser, "run", _run)
     _add_job_arguments(run)
     run.add_argument("--state", required=True, help="folder of the state table")
     run.add_argument("--wall-clock", action="store_true", help="ignore a recorded fetched_at")
+    _add_connection(run, "--mirror", "a key-value store that gets every changed record")
+    _add_connection(run, "--subscriber", "a receiver of every changed device count")
     settings = run.add_mutually_exclusive_group(required=True)
     settings.add_argument("--settings", help="a JSON file with the four settings")
     settings.add_argument("--settings-table", help="a Parquet table of saved settings versions")
@@ -61,8 +67,14 @@ def add_commands(new_parser: NewParser) -> None:
     _add_job_arguments(stream)
     stream.add_argument("--trigger-seconds", type=int, default=30)
     stream.add_argument("--history", help="for own-limits: Parquet records to learn limits from")
+    _add_connection(stream, "--subscriber", "for notify: a receiver of the notifications")
     add_limits(stream)
 
+    leftovers = add_command(new_parser, "leftovers", _leftovers)
+    carrying = [name for name, job in JOBS.items() if issubclass(job, CarriedStateJob)]
+    leftovers.add_argument("kind", choices=["state", *carrying])
+    leftovers.add_argument("folder", help="of the state table, or of the job")
+
 
 def _run(args: Namespace) -> None:
     """Run both breakers over a stream and keep the state table current."""
@@ -76,6 +88,8 @@ def _run(args: Namespace) -> None:
         live=not args.drain,
         options=_options(args),
         wall_clock=args.wall_clock,
+        mirror=_sink(args.mirror),
+        subscriber=_sink(args.subscriber),
     )
 
 
@@ -83,6 +97,10 @@ def _stream(args: Namespace) -> None:
     """Run one of the other streaming jobs. Its tables lie beside its checkpoint."""
     spark = session(args)
     job = JOBS[args.job](spark, f"{args.checkpoint_root}/{args.job_name}", limits(args))
+    if args.subscriber:
+        if not isinstance(job, WindowNotifier):
+            raise InvalidSettings(f"{args.job} has no subscriber")
+        job.subscriber = _sink(args.subscriber)
     if args.history:
         if not isinstance(job, OwnLimitBreaker):
             raise InvalidSettings(f"{args.job} does not learn from a history")
@@ -90,6 +108,21 @@ def _stream(args: Namespace) -> None:
     job.run(_source(args), _options(args, None if args.drain else args.trigger_seconds))
 
 
+def _leftovers(args: Namespace) -> None:
+    """List the folders of outdated state that earlier runs have left, and that may be removed."""
+    owner = open_state if args.kind == "state" else JOBS[args.kind]
+    for path in owner(session(args), args.folder).leftovers():
+        print(path)
+
+
+def _add_connection(parser: ArgumentParser, flag: str, purpose: str) -> None:
+    parser.add_argument(flag, nargs="+", metavar=("MODULE:FUNCTION", "ARGUMENT"), help=purpose)
+
+
+def _sink(connection: list[str] | None) -> ExternalSink | None:
+    return ExternalSink.named(*connection) if connection else None
+
+
 def _add_job_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--job-name", required=True, help="a rerun of the same name resumes")
     parser.add_argument("--checkpoint-root", required=True, help="holds one folder per job")

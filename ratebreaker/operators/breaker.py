@@ -12,7 +12,9 @@ from ratebreaker.functions.keys import breaker_id, no_token
 from ratebreaker.functions.time import period_begin
 from ratebreaker.operators.counts import Scope, breaker_counts, with_window
 from ratebreaker.operators.messages import with_token
-from ratebreaker.operators.ordered import first_rows
+
+# About the square root of the microseconds in a window.
+_INSTANT_BITS = 15
 
 
 def threshold(limits: Limits, is_global: Column) -> Column:
@@ -69,17 +71,24 @@ def current_global_record(records: DataFrame, limits: Limits = DEFAULT_LIMITS) -
     return breaker_history(recent, limits, Scope.GLOBAL).drop("no_token")
 
 
-def trip_moments(
-    arrivals: DataFrame, keys: Sequence[str], limit: Column | int, max_limit: int
-) -> DataFrame:
-    """The row of each group that takes its running count past `limit`.
+def trip_moments(arrivals: DataFrame, keys: Sequence[str], limit: Column | int) -> DataFrame:
+    """The keys and the `fetched_at` at which each group's running count passes `limit`.
 
     `arrivals` has `fetched_at` and a positive `accumulate`, the number of messages that the row
-    stands for. No row beyond the first `max_limit` + 1 of a group can be the one, so the rest of
-    a hot group never reaches the shuffle.
+    stands for. Rows without a time count first, and a group that they trip gives no row.
+
+    No group is sorted. Counts per 33 milliseconds tell in which of these a group trips, and counts
+    per instant where in it. So a task gets some thousand rows of a group at most, at any limit.
     """
-    earliest = first_rows(arrivals, keys, ["fetched_at"], max_limit + 1)
-    in_order = Window.partitionBy(*keys).orderBy("fetched_at")
-    so_far = F.sum("accumulate").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    crosses = (F.col("_so_far") > limit) & (F.col("_so_far") - F.col("accumulate") <= limit)
-    return earliest.withColumn("_so_far", so_far).where(crosses).drop("place", "_so_far")
+
+    def crossing(counts: DataFrame, order: str, before: Column) -> DataFrame:
+        so_far = before + F.sum("_count").over(Window.partitionBy(*keys).orderBy(order))
+        summed = counts.withColumn("_before", so_far - F.col("_count"))
+        return summed.where((F.col("_before") <= limit) & (F.expr("_before + _count") > limit))
+
+    count = F.sum("accumulate").alias("_count")
+    timed = arrivals.withColumn("_bucket", F.shiftright(F.unix_micros("fetched_at"), _INSTANT_BITS))
+    buckets = crossing(timed.groupBy(*keys, "_bucket").agg(count), "_bucket", F.lit(0))
+    instants = timed.groupBy(*keys, "_bucket", "fetched_at").agg(count)
+    within = instants.join(buckets.drop("_count"), [*keys, "_bucket"])
+    return crossing(within, "fetched_at", F.col("_before")).select(*keys, "fetched_at")

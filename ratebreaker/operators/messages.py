@@ -33,7 +33,12 @@ def decode(records: DataFrame) -> DataFrame:
 
 
 def with_token(records: DataFrame) -> DataFrame:
-    """Add only `device_token`, which is all that counting needs. It is null for bad records."""
+    """Add only `device_token`, which is all that counting needs. It is null for bad records.
+
+    Records that were stored with their token in place of their payload stay as they are.
+    """
+    if "payload" not in records.columns and "device_token" in records.columns:
+        return records
     return records.withColumn("device_token", evaluated_once(parse_token(F.col("payload"))))
 
 

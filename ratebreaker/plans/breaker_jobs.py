@@ -11,9 +11,16 @@ from pyspark.sql import functions as F
 
 from ratebreaker.config import DEFAULT_LIMITS, Limits
 from ratebreaker.functions.keys import DEVICE_PREFIX
+from ratebreaker.functions.time import DAY
 from ratebreaker.operators.counts import Scope
 from ratebreaker.operators.settings import current_settings
-from ratebreaker.operators.state import STATE_COLUMNS, typed_state
+from ratebreaker.operators.state import (
+    NEWEST_STAMP,
+    STATE_COLUMNS,
+    newest,
+    stored_state,
+    typed_state,
+)
 from ratebreaker.plans.common import (
     RESTART_AT,
     TYPED_STATE,
@@ -25,9 +32,12 @@ from ratebreaker.plans.common import (
     with_breakers,
 )
 from ratebreaker.session import tasks_for
+from ratebreaker.sinks import folders
+from ratebreaker.sinks.external import ExternalSink
 from ratebreaker.sources.replay import Replay
 from ratebreaker.sources.streams import FileSource
-from ratebreaker.sources.tables import read_records, read_table, table_path
+from ratebreaker.sources.tables import SCHEMAS, read_records, read_table, table_path
+from ratebreaker.storage.scratch import scratch_folder
 from ratebreaker.streaming.archive import RawArchive
 from ratebreaker.streaming.breaker import BreakerJob, open_state, run_circuit_breaker
 from ratebreaker.streaming.drills import (
@@ -37,7 +47,7 @@ from ratebreaker.streaming.drills import (
     replay_with_failed_write,
 )
 from ratebreaker.streaming.event_time import EventTimeBreaker
-from ratebreaker.streaming.job import DRAIN_ALL, await_all
+from ratebreaker.streaming.job import DRAIN_ALL
 from ratebreaker.streaming.notifier import WindowNotifier
 from ratebreaker.streaming.running_updates import RunningUpdates
 from ratebreaker.streaming.start_position import EARLIEST, StartPosition
@@ -54,23 +64,22 @@ def circuit_breaker_job(spark: SparkSession, data_dir: str) -> DataFrame:
     state_path = f"{root}/state"
     open_state(spark, state_path).upsert(typed_state(read_table(spark, data_dir, "breaker_state")))
     with Replay(read_traffic(spark, data_dir)) as replay:
-        while replay.release():
-            run_circuit_breaker(
-                spark,
-                job_name="circuit-breaker",
-                source=replay.source,
-                settings=settings,
-                state_path=state_path,
-                checkpoint_root=root,
-                live=False,
-                options=replay_options(replay),
-            )
+        run_circuit_breaker(
+            spark,
+            job_name="circuit-breaker",
+            source=replay,
+            settings=settings,
+            state_path=state_path,
+            checkpoint_root=root,
+            live=False,
+            options=replay_options(replay),
+        )
     return open_state(spark, state_path).read()
 
 
 def _current(setting: str) -> str:
-    newest = "max_by(settings_json, settings_version)"
-    return f"(SELECT ({newest} ->> '{setting}')::BIGINT FROM job_settings)"
+    saved = "max_by(settings_json, settings_version)"
+    return f"(SELECT ({saved} ->> '{setting}')::BIGINT FROM job_settings)"
 
 
 _WITH_CURRENT_BREAKERS = with_breakers(
@@ -90,6 +99,44 @@ QUALIFY row_number() OVER (
 """
 
 
+def outside_delivery_job(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """What a key-value store and a subscriber hold after the breakers have delivered to them."""
+    root = scratch_folder(spark, "delivery")
+    store, inbox = root / "store", root / "subscriber"
+    mirror, subscriber = (ExternalSink.named(folders.CONNECT, to.uri) for to in (store, inbox))
+    job = BreakerJob(spark, (root / "job").path, limits, mirror=mirror, subscriber=subscriber)
+    replay_through(read_traffic(spark, data_dir), job)
+
+    delivered = typed_state(folders.received(store, SCHEMAS["breaker_state"]))
+    message = F.from_json("message", "begin STRING, count BIGINT")
+    notified = (
+        folders.received(inbox, "id STRING, message STRING")
+        .groupBy("id", message["begin"])
+        .agg(F.max(message["count"]).alias("count"))
+        .groupBy("id")
+        .agg(F.count("*").alias("notified_windows"), F.sum("count").alias("notified_messages"))
+    )
+    held = stored_state(newest(delivered, ["id"], NEWEST_STAMP))
+    return held.join(notified, "id", "left").fillna(0, notified.columns[1:])
+
+
+OUTSIDE_DELIVERY_JOB_SQL = f"""{WITH_BREAKERS}, notified AS (
+    SELECT id, count(*) AS windows, sum(greatest_count)::BIGINT AS messages
+    FROM (SELECT id, max(accumulate) AS greatest_count FROM breakers GROUP BY id, window_begin)
+    WHERE id <> 'db' GROUP BY id
+)
+SELECT id, window_begin::VARCHAR AS window_begin, window_end::VARCHAR AS window_end, accumulate,
+       is_over_threshold, create_timestamp::VARCHAR AS create_timestamp,
+       expired_at::VARCHAR AS expired_at,
+       coalesce(windows, 0) AS notified_windows, coalesce(messages, 0) AS notified_messages
+FROM breakers LEFT JOIN notified USING (id)
+QUALIFY row_number() OVER (
+    PARTITION BY id ORDER BY breakers.create_timestamp DESC, accumulate DESC) = 1
+"""
+
+
 def global_breaker_stream(
     spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
@@ -115,12 +162,20 @@ DEVICE_BREAKER_STREAM_SQL = f"{WITH_BREAKERS} SELECT * FROM breakers WHERE id <>
 
 
 def batch_sink(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """The breaker's changelog itself: what each micro-batch handed over to be written."""
+    """The breaker's changelog itself, when each UTC day with records is one micro-batch."""
     job = BreakerJob(spark, new_folder(spark, "changelog"), limits)
-    replay_through(read_traffic(spark, data_dir), job)
+    with Replay(read_traffic(spark, data_dir), stretch_seconds=DAY) as replay:
+        play(replay, job)
     return job.changelog.read()
 
 
+BATCH_SINK_SQL = f"""{WITH_BREAKERS}
+SELECT dense_rank() OVER (ORDER BY window_begin // 86400) - 1 AS batch_id, *,
+       if(id = 'db', 100, 10)::BIGINT AS threshold_used
+FROM breakers
+"""
+
+
 def wall_clock_breaker_stream(
     spark: SparkSession, data_dir: str, limits: Limits = WALL_CLOCK_LIMITS
 ) -> DataFrame:
@@ -145,7 +200,7 @@ def checkpoint_resume(
         play(replay, first_run, until=stop_at)
         at_stop = first_run.result().select(*first_run.keys, F.col("accumulate").alias("at_stop"))
         # The first restart finds no new records, and must change nothing.
-        second_run.run(replay.source, replay_options(replay))
+        play(replay, second_run, until=stop_at)
         play(replay, second_run)
     return (
         second_run.result()
@@ -231,11 +286,9 @@ def stream_start_position(
         for start in positions
     }
     with Replay(read_traffic(spark, data_dir, "event_time")) as replay:
-        while replay.release():
-            await_all(
-                job.start(replay.source, replay_options(replay, start))
-                for start, job in jobs.items()
-            )
+        replay.feed(
+            lambda: (job.start(replay, replay_options(replay, at)) for at, job in jobs.items())
+        )
     columns = ["window_begin", "accumulate", "is_over_threshold"]
     results = [
         job.result().select(F.lit(start.kind).alias("start_position"), *columns)
@@ -334,8 +387,7 @@ def watermark(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMIT
     """The windows that the breaker still remembers after all traffic, with their size in state."""
     job = BreakerJob(spark, new_folder(spark, "watermark"), limits)
     with Replay(read_traffic(spark, data_dir)) as replay:
-        while replay.release():
-            job.run(replay.source, replace(replay_options(replay), idle_batches=True))
+        job.run(replay, replace(replay_options(replay), idle_batches=True))
     return job.remembered_windows()
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ratebreaker.functions.payload import parse_token
 from ratebreaker.operators.messages import device_messages
 from ratebreaker.sources.tables import read_records
 from ratebreaker.storage.scratch import scratch_folder
@@ -26,7 +28,8 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_traffic(spark: SparkSession, data_dir: str, *extra_columns: str) -> DataFrame:
     """The recorded stream, narrowed to what a replay has to stage for most jobs."""
-    return read_records(spark, data_dir).select("fetched_at", "payload", *extra_columns)
+    token = parse_token(F.col("payload")).alias("device_token")
+    return read_records(spark, data_dir).select("fetched_at", token, *extra_columns)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from ratebreaker.config import DEFAULT_LIMITS, Limits
 from ratebreaker.plans.common import HISTORY_END, WITH_MESSAGES, new_folder, read_traffic, replayed
 from ratebreaker.sources.tables import read_records
+from ratebreaker.streaming.backlog import BacklogRelease
 from ratebreaker.streaming.deduplicated import DeduplicatedBreaker
+from ratebreaker.streaming.drills import replay_through
 from ratebreaker.streaming.enforcement import Enforcer
 from ratebreaker.streaming.half_open import HalfOpenBreaker
 from ratebreaker.streaming.overload_causes import OverloadCauses
@@ -160,7 +162,7 @@ def per_device_limit_stream(
     """Learn each device's own limit from the history, and apply it to the traffic after."""
     traffic = read_traffic(spark, data_dir)
     job = OwnLimitBreaker(spark, new_folder(spark, "own-limits"), limits)
-    job.learn_limits(traffic.where(F.col("fetched_at") < history_end))
+    job.learn_limits(read_records(spark, data_dir).where(F.col("fetched_at") < history_end))
     return replayed(traffic.where(F.col("fetched_at") >= history_end), job)
 
 
@@ -194,3 +196,27 @@ SELECT device_token, min(second) AS first_seen, max(second) AS last_seen, count(
        count(*) > 10 AS is_over_threshold
 FROM numbered GROUP BY device_token, session
 """
+
+
+def backlog_release_stream(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """The window that releases each message when a device's excess is queued, not refused."""
+    job = BacklogRelease(spark, new_folder(spark, "backlog"), limits)
+    replay_through(read_records(spark, data_dir).select("record_id", "fetched_at", "payload"), job)
+    job.finish()
+    return job.result()
+
+
+BACKLOG_RELEASE_STREAM_SQL = f"""{WITH_MESSAGES}, ranked AS (
+    SELECT record_id, device_token, window_begin,
+           row_number() OVER (PARTITION BY device_token ORDER BY micros, record_id) AS rank
+    FROM messages
+), placed AS (
+    SELECT *, (rank + max(window_begin // 600 * 10 - rank) OVER queue) // 10 * 600 AS due
+    FROM ranked WINDOW queue AS (PARTITION BY device_token ORDER BY rank)
+)
+SELECT record_id, device_token, window_begin,
+       CASE WHEN due <= (SELECT max(second) FROM records) THEN due END AS release_begin
+FROM placed
+"""

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import pkgutil
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
 
-from ratebreaker.config import require_positive
+from ratebreaker.config import InvalidSettings, require_positive
+from ratebreaker.storage.shipping import ship_library
 
 Send = Callable[[list[dict[str, Any]]], None]
 
@@ -35,8 +38,20 @@ class ExternalSink:
     def __post_init__(self) -> None:
         require_positive(connections=self.connections, chunk_rows=self.chunk_rows)
 
+    @classmethod
+    def named(cls, function: str, *arguments: str) -> ExternalSink:
+        """A sink that connects by calling `module:function` with the arguments.
+
+        The executors must be able to import the module too.
+        """
+        try:
+            return cls(partial(pkgutil.resolve_name(function), *arguments))
+        except (ImportError, AttributeError, TypeError, ValueError) as error:
+            raise InvalidSettings(f"{function!r} names no function: {error}") from error
+
     def deliver(self, rows: DataFrame) -> None:
         """Send all rows. Those of one `id` share a connection and go oldest window first."""
+        ship_library(rows.sparkSession)
         by_id = rows.repartition(self.connections, "id")
         by_id.sortWithinPartitions("window_begin").foreachPartition(self._send_all)
 

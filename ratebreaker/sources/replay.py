@@ -4,31 +4,33 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import ExitStack
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from ratebreaker.operators.ordered import even_bounds, with_blocks
-from ratebreaker.session import MIN_ROWS_PER_TASK, task_slots, tasks_for
-from ratebreaker.sources.streams import FileSource
+from ratebreaker.functions.time import MINUTE, WEEK, period_begin
+from ratebreaker.operators.ordered import with_blocks
+from ratebreaker.session import MIN_ROWS_PER_TASK, tasks_for
+from ratebreaker.sources.streams import read_file_stream, taken_in_since
 from ratebreaker.storage.scratch import scratch_folder
 
-# This bounds the intake of a trigger.
-_MAX_ROWS_PER_TASK = 2_000_000
+# A stretch with too many records is cut again, at multiples of this.
+_FINEST_CUT = 10 * MINUTE
 
 # Records are only shuffled if a task would otherwise write more files than this, on average.
 _MAX_FILES_PER_TASK = 4
 
 
 class Replay:
-    """A file stream whose micro-batches follow one another in `fetched_at`.
+    """A source whose micro-batches follow one another in `fetched_at`.
 
-    One pass cuts the records into stretches of time, without sorting them. Each `release` lets
-    the next stretch arrive in the stream's folder, where a job takes it up as one micro-batch.
-    A stretch is sized to occupy the cluster; more input gives more batches, not larger ones.
-    The staged files are removed when the `with` block ends.
+    One pass cuts the records into stretches of time, without sorting them. A job that runs on the
+    replay takes them up one per micro-batch. Where the cuts fall depends on the records and the
+    arguments alone, not on the cluster. The staged files are removed when the `with` block ends.
 
     Attributes:
         batches: the number of stretches.
@@ -36,23 +38,32 @@ class Replay:
     """
 
     def __init__(
-        self, records: DataFrame, pauses: Sequence[datetime] = (), min_batches: int = 2
+        self,
+        records: DataFrame,
+        pauses: Sequence[datetime] = (),
+        stretch_seconds: int = WEEK,
+        max_rows: int = 2_000_000_000,
     ) -> None:
-        """`pauses` are instants at which a stretch must end, so that a job can be stopped there."""
+        """Cut at the multiples of `stretch_seconds` since the epoch, and at the `pauses`.
+
+        To bound a trigger's intake, a stretch also ends before the ten minutes that would take it
+        over `max_rows`. Periods without records get no stretch of their own.
+        """
         spark = records.sparkSession
         self._schema = records.schema
         self._timed = records.withColumn("_second", F.col("fetched_at").cast("double"))
         self._folder = scratch_folder(spark, "replay")
-        self._released = 0
 
-        rows = records.count()
-        full_batches = math.ceil(rows / task_slots(spark) / _MAX_ROWS_PER_TASK)
-        parts = max(1, min_batches - len(pauses), full_batches)
-        even = even_bounds(self._timed, "_second", parts, rows)
-        self._bounds = sorted({*even, *(pause.timestamp() for pause in pauses)})
+        slots = records.groupBy(period_begin("fetched_at", math.gcd(_FINEST_CUT, stretch_seconds)))
+        sizes = sorted(slots.count().collect())
+        cuts = _cuts(sizes, stretch_seconds, max_rows)
+        self._bounds = sorted({*map(float, cuts), *(pause.timestamp() for pause in pauses)})
         self.batches = len(self._bounds) + 1
-        self.tasks = tasks_for(spark, rows / self.batches)
-        self._rows_per_file = max(MIN_ROWS_PER_TASK, math.ceil(rows / self.batches / self.tasks))
+        self._released, self._due = 0, self.batches
+
+        rows_per_batch = sum(rows for _, rows in sizes) / self.batches
+        self.tasks = tasks_for(spark, rows_per_batch)
+        self._rows_per_file = max(MIN_ROWS_PER_TASK, math.ceil(rows_per_batch / self.tasks))
 
     def __enter__(self) -> Replay:
         cut = with_blocks(self._timed, "_second", self._bounds).drop("_second")
@@ -60,7 +71,9 @@ class Replay:
             cut = cut.hint("rebalance", "block")
         # Times and payloads rarely repeat, so dictionaries would only cost time.
         options = {"maxRecordsPerFile": self._rows_per_file, "parquet.enable.dictionary": False}
-        (self._folder / "staged").write_parquet(cut, "block", **options)
+        staged = self._folder / "staged"
+        staged.write_parquet(cut, "block", **options)
+        self._most_files = max(1, *(staged.count(f"block={n}/part-*") for n in range(self.batches)))
         (self._folder / "stream").make_folder()
         return self
 
@@ -68,33 +81,71 @@ class Replay:
         self._folder.remove()
 
     @property
-    def source(self) -> FileSource:
-        """The stream of the records released so far. A trigger takes the newest stretch whole."""
-        stream = self._folder / "stream"
-        return FileSource(
-            stream.path,
-            schema=self._schema.toDDL(),
-            files_per_trigger=max(1, stream.count(f"{self._released - 1}/part-*")),
-            options={"recursiveFileLookup": "true"},
+    def path(self) -> str:
+        """The folder in which the stretches arrive."""
+        return (self._folder / "stream").path
+
+    def read(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
+        """The stream of the records released so far. A trigger takes a stretch whole."""
+        schema = self._schema.toDDL()
+        files = read_file_stream(
+            spark, self.path, schema, self._most_files, recursiveFileLookup="true"
         )
+        return taken_in_since(files, since)
+
+    def until(self, pause: datetime | None) -> Replay:
+        """Make the next run end at one of the pauses, or with None at the last record."""
+        self._due = bisect_right(self._bounds, pause.timestamp()) if pause else self.batches
+        return self
 
-    def release(self, until: datetime | None = None) -> bool:
-        """Let the next stretch arrive. False if none is left, or none that ends by `until`.
+    def feed(self, start: Callable[[], Iterable[StreamingQuery]]) -> None:
+        """Keep the queries of `start` running while the stretches that are due arrive one by one.
 
-        Let the jobs drain each stretch before releasing the next.
+        On an object store, where a query could see half a stretch, they stop for each arrival.
         """
-        due = bisect_right(self._bounds, until.timestamp()) if until else self.batches
-        if self._released >= due:
+        while True:
+            self.release()
+            with ExitStack() as running:
+                queries = []
+                for query in start():
+                    running.callback(query.stop)
+                    queries.append(query)
+                _catch_up(queries)
+                while self._folder.moves_atomically() and self.release():
+                    _catch_up(queries)
+            if self._released >= self._due:
+                return
+
+    def release(self) -> bool:
+        """Let the next stretch arrive. False if none is due."""
+        if self._released >= self._due:
             return False
         staged, arrived = f"staged/block={self._released}", f"stream/{self._released}"
-        if (self._folder / staged).exists():
-            self._folder.move(staged, arrived)
-        else:
-            (self._folder / arrived).write_parquet(self._timed.drop("_second").limit(0))
+        if not (self._folder / staged).exists():
+            (self._folder / staged).write_parquet(self._timed.drop("_second").limit(0))
+        self._folder.move(staged, arrived)
         self._released += 1
         return True
 
 
+def _cuts(sizes: Sequence[tuple[int, int]], stretch_seconds: int, max_rows: int) -> list[int]:
+    """The slots that begin a stretch, but for the first, given each slot's begin and rows."""
+    begins, held = [], 0
+    for begin, rows in sizes:
+        is_new_period = not begins or begin // stretch_seconds > begins[-1] // stretch_seconds
+        if is_new_period or held + rows > max_rows:
+            begins.append(begin)
+            held = 0
+        held += rows
+    return begins[1:]
+
+
+def _catch_up(queries: Sequence[StreamingQuery]) -> None:
+    # The first wait may be ended by a trigger that had listed the folder before the arrival.
+    for query in [*queries, *queries]:
+        query.processAllAvailable()
+
+
 def _files_per_task(cut: DataFrame) -> float:
     """About 1 for an archive that was written as the records came; more if it is unordered."""
     tasks = cut.groupBy(F.spark_partition_id()).agg(F.count_distinct("block").alias("files"))

@@ -6,15 +6,18 @@ Every source of messages yields `payload`, `event_time` (when the stream took th
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ratebreaker.functions.time import MICROS
 from ratebreaker.sources.tables import RECORD_SCHEMA, SCHEMAS
 from ratebreaker.storage.files import Location
 
@@ -67,6 +70,47 @@ class FileSource:
         files = read_file_stream(
             spark, self.path, self.schema, self.files_per_trigger, self.file_format, **self.options
         )
+        return self._as_records(files, since)
+
+    def read_stored(
+        self, spark: SparkSession, paths: Sequence[str], since: datetime | None = None
+    ) -> DataFrame:
+        """What the stream makes of some of its files, as a table."""
+        literal = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
+        return self._as_records(self._stored_files(spark, literal), since)
+
+    def records_time(self) -> bool:
+        """Whether `fetched_at` comes from the files, and so may go back in time."""
+        return "fetched_at" in StructType.fromDDL(self.schema).names
+
+    def disorder(self, spark: SparkSession, landed_after: int) -> tuple[int, int]:
+        """How many seconds the stream may go back in time, and when its newest file landed.
+
+        Only the files that landed after an epoch microsecond are looked at. If one trigger takes
+        them all, their order does not matter. This reads the time column, and sorts a row per file.
+        """
+        files = self._stored_files(spark, [self.path])
+        landed = F.unix_micros("_metadata.file_modification_time")
+        time = F.unix_micros("fetched_at")
+        spans = (
+            files.where(landed > landed_after)
+            .groupBy("_metadata.file_path", landed.alias("landed"))
+            .agg(F.min(time).alias("first"), F.max(time).alias("last"))
+        )
+        # Files that landed in the same instant may come in any order.
+        by_landing = Window.orderBy("landed")
+        ahead = F.max("last").over(by_landing.rangeBetween(Window.unboundedPreceding, -1))
+        is_tied = F.count("*").over(by_landing.rangeBetween(0, 0)) > 1
+        ahead = F.when(is_tied, F.max("last").over(by_landing)).otherwise(ahead)
+        steps_back = spans.withColumn("back", F.greatest(ahead - F.col("first"), F.lit(0)))
+        count, back, newest = steps_back.agg(F.count("*"), F.max("back"), F.max("landed")).first()
+        seconds = math.ceil(back / MICROS) if count > self.files_per_trigger else 0
+        return seconds, newest or landed_after
+
+    def _stored_files(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        return spark.read.format(self.file_format).schema(self.schema).load(paths, **self.options)
+
+    def _as_records(self, files: DataFrame, since: datetime | None) -> DataFrame:
         stand_ins = {
             "event_time": F.col("_metadata.file_modification_time"),
             "fetched_at": F.current_timestamp(),

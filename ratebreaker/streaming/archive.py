@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ratebreaker.functions.payload import payload_bytes
 from ratebreaker.functions.time import fetch_date
 from ratebreaker.sources.tables import RECORD_SCHEMA
-from ratebreaker.streaming.job import StreamJob
+from ratebreaker.streaming.job import Intake, StreamJob
 
 
 class RawArchive(StreamJob):
@@ -18,6 +18,8 @@ class RawArchive(StreamJob):
     Spark's file sink lists the files of each finished batch, so a restart archives nothing twice.
     """
 
+    keeps_time = False
+
     def records(self) -> DataFrame:
         """The archived records."""
         schema = f"{RECORD_SCHEMA}, fetch_date DATE"
@@ -37,8 +39,8 @@ class RawArchive(StreamJob):
             )
         )
 
-    def _writer(self, records: DataFrame) -> DataStreamWriter:
-        by_day = records.select("*", fetch_date()).writeStream.partitionBy("fetch_date")
+    def _writer(self, intake: Intake) -> DataStreamWriter:
+        by_day = intake.records.select("*", fetch_date()).writeStream.partitionBy("fetch_date")
         return by_day.format("parquet").option("path", self.path("records"))
 
     def _state_shape(self) -> dict[str, object]:

@@ -13,7 +13,8 @@ from ratebreaker.config import Settings
 from ratebreaker.functions.keys import GLOBAL_ID
 from ratebreaker.operators.breaker import breaker_history, threshold
 from ratebreaker.operators.counts import Scope
-from ratebreaker.operators.messages import stamp, with_token
+from ratebreaker.operators.messages import stamp
+from ratebreaker.operators.notifications import notifications
 from ratebreaker.operators.state import NEWEST_STAMP, STATE_COLUMNS, newest, stored_state
 from ratebreaker.sinks.external import ExternalSink
 from ratebreaker.sources.streams import RecordSource
@@ -41,12 +42,14 @@ class BreakerJob(WindowedJob):
         wall_clock: count by the real time of processing, even if records carry a `fetched_at`.
         mirror: a key-value store that also gets each changed breaker's newest record, in stored
             form. It should keep a record only if its stamp, and then its count, is greater.
+        subscriber: gets a JSON `message` for each changed device count, with the `id` beside it.
     """
 
     scope: Scope = Scope.BOTH
     state_path: str | os.PathLike | None = None
     wall_clock: bool = False
     mirror: ExternalSink | None = None
+    subscriber: ExternalSink | None = None
 
     @cached_property
     def state(self) -> StateTable:
@@ -65,17 +68,25 @@ class BreakerJob(WindowedJob):
             F.count_if("tripped").alias("tripped_windows"),
         )
 
+    def _follows_recorded_time(self, source: RecordSource) -> bool:
+        return not self.wall_clock and super()._follows_recorded_time(source)
+
+    def _clocked(self, records: DataFrame) -> DataFrame:
+        return stamp(records) if self.wall_clock else records
+
     def _running_rows(self, records: DataFrame) -> DataFrame:
-        messages = with_token(stamp(records) if self.wall_clock else records)
-        running = breaker_history(self._with_watermark(messages), self.limits, self.scope)
+        running = breaker_history(records, self.limits, self.scope)
         applied = threshold(self.limits, is_global=F.col("id") == GLOBAL_ID)
         return running.withColumn("threshold_used", applied.cast("bigint"))
 
     def _write_batch(self, changed: DataFrame, batch_id: int) -> None:
-        logged = self.changelog.append(changed, batch_id).select(*STATE_COLUMNS)
-        self.state.upsert(logged)
+        logged = self.changelog.append(changed, batch_id)
+        records = logged.select(*STATE_COLUMNS)
+        self.state.upsert(records)
         if self.mirror:
-            self.mirror.deliver(stored_state(newest(logged, ["id"], NEWEST_STAMP)))
+            self.mirror.deliver(stored_state(newest(records, ["id"], NEWEST_STAMP)))
+        if self.subscriber:
+            self.subscriber.deliver(notifications(logged.where(F.col("id") != GLOBAL_ID)))
 
     def _state_shape(self) -> dict[str, object]:
         return {**super()._state_shape(), "scope": self.scope.value, "wall_clock": self.wall_clock}
@@ -93,6 +104,7 @@ def run_circuit_breaker(
     options: RunOptions = RunOptions(),
     wall_clock: bool = False,
     mirror: ExternalSink | None = None,
+    subscriber: ExternalSink | None = None,
 ) -> BreakerJob:
     """Run both breakers over `source` and keep the state table at `state_path` current.
 
@@ -102,7 +114,13 @@ def run_circuit_breaker(
     """
     folder = f"{checkpoint_root}/{job_name}"
     job = BreakerJob(
-        spark, folder, settings.limits, state_path=state_path, wall_clock=wall_clock, mirror=mirror
+        spark,
+        folder,
+        settings.limits,
+        state_path=state_path,
+        wall_clock=wall_clock,
+        mirror=mirror,
+        subscriber=subscriber,
     )
     trigger_seconds = settings.trigger_interval_sec if live else None
     job.run(source, replace(options, trigger_seconds=trigger_seconds))

@@ -8,28 +8,35 @@ they pre-aggregate it like any batch job, and carry what the next batch needs in
 from __future__ import annotations
 
 import logging
+import math
 from abc import abstractmethod
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice, takewhile
-from typing import ClassVar
+from itertools import takewhile
+from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ratebreaker.functions.time import MICROS
+from ratebreaker.functions.time import DAY, MICROS, period_begin
 from ratebreaker.operators.messages import with_token
+from ratebreaker.sources.streams import RecordSource
 from ratebreaker.storage.commits import Commit, Transaction
 from ratebreaker.storage.scratch import cached
-from ratebreaker.storage.tables import BatchLog
-from ratebreaker.streaming.job import RunOptions, StreamJob
+from ratebreaker.storage.tables import ROWS, BatchLog
+from ratebreaker.streaming.job import Intake, RunOptions, StreamJob
 
 _log = logging.getLogger(__name__)
 
-_CLOCK = "clock_micros"
+# The notes of a commit: the stream's clock, the last batch that is wholly dealt with, how far the
+# job has come in the waiting batches after that one, and the oldest commit with live state.
+_CLOCK, _BATCH, _SORTING, _OLDEST_NEEDED = "clock_micros", "batch_id", "sorting", "oldest_needed"
 _BEFORE_ANY_RECORD = -(2**62)
+_OUT_OF_ORDER = "out_of_order"
 
 
 @dataclass(frozen=True)
@@ -53,6 +60,11 @@ class Batch:
         """The stream's clock in epoch seconds."""
         return self.clock_micros // MICROS
 
+    @property
+    def earlier_clock_micros(self) -> int:
+        """The stream's clock before this batch."""
+        return self.earlier[0].notes[_CLOCK] if self.earlier else _BEFORE_ANY_RECORD
+
     @property
     def messages(self) -> DataFrame:
         """The records that name a device."""
@@ -60,20 +72,41 @@ class Batch:
 
 
 class CarriedStateJob(StreamJob):
-    """Commits each batch's output and its new state together, under the batch's number.
+    """Commits each batch's output and its new state together, with the batch's number.
 
     A replayed batch either finds its commit and is skipped, or starts again from the state of
-    the batch before, so nothing is lost or counted twice. The stream must come in `fetched_at`
-    order, as it does when that is the reader's clock.
+    the batch before, so nothing is lost or counted twice.
+
+    The rules of these jobs depend on the order of the records. So while a drain reads files that
+    are out of order, it only sorts their records into days, and then takes these up one by one.
+    Records that come behind the clock at any other time are set aside in the batch's commit.
     """
 
     carried_schemas: ClassVar[Mapping[str, str]]
+    _newest: Commit | None = None
 
     @cached_property
     def log(self) -> BatchLog:
-        """The job's tables, by batch."""
+        """The job's tables, with one commit per step."""
         return BatchLog(self.spark, self.path("batches"))
 
+    def run(self, source: RecordSource, options: RunOptions) -> None:
+        """Run until the input is drained or the job is stopped. A failed write is raised."""
+        super().run(source, options)
+        self._take_up_waiting()
+
+    def out_of_order(self) -> DataFrame | None:
+        """What the job keeps of the records that came behind its clock, if there were any."""
+        return self.log.read_if_any(_OUT_OF_ORDER)
+
+    def leftovers(self) -> list[str]:
+        """The folders of state that the job no longer needs, but that earlier runs have written."""
+        notes = self.log.latest().notes
+        return [
+            *self.log.paths(list(self.carried_schemas), before=notes[_OLDEST_NEEDED]),
+            *self._waiting.paths([ROWS], before=notes[_BATCH] + 1),
+        ]
+
     @abstractmethod
     def _advance(self, batch: Batch, output: Transaction) -> None:
         """Write the batch's results, and every carried table without the rows that are obsolete."""
@@ -82,17 +115,41 @@ class CarriedStateJob(StreamJob):
         """The columns that `_advance` needs."""
         return with_token(records).select("device_token", "fetched_at")
 
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        """What is kept of a batch while `_advance` works on it. It needs a `fetched_at`."""
+        return rows
+
+    def _is_behind(self, clock_micros: int) -> Column:
+        """Whether a row comes too late to be judged as if it had come in order."""
+        return F.unix_micros("fetched_at") < clock_micros
+
     def _memory_seconds(self) -> int:
         """How long the carried tables of older batches are kept, for state too large to rewrite."""
         return 0
 
+    def _memory(self, newest: Commit, older: Iterator[Commit]) -> Iterator[Commit]:
+        """Those of the older commits, newest first, whose carried tables are still needed."""
+        since = newest.notes[_CLOCK] - self._memory_seconds() * MICROS
+        recent = takewhile(lambda commit: commit.notes[_CLOCK] >= since, older)
+        return recent if self._memory_seconds() else iter(())
+
     def _window_is_open(self, batch: Batch) -> Column:
         """Whether `window_begin` names a window whose grace period has not run out."""
+        return ~self._is_forgotten(F.col("window_begin"), batch.clock_micros)
+
+    def _is_forgotten(self, window_begin: Column, clock_micros: int) -> Column:
         lifetime = self.limits.window_seconds + self.limits.grace_seconds
-        return F.col("window_begin") > batch.clock - lifetime
+        return window_begin <= clock_micros // MICROS - lifetime
 
-    def _writer(self, records: DataFrame) -> DataStreamWriter:
-        return self._prepare(records).writeStream.foreachBatch(self._write_batch)
+    def _state_shape(self) -> dict[str, object]:
+        return {**super()._state_shape(), "grace_seconds": self.limits.grace_seconds}
+
+    def _writer(self, intake: Intake) -> DataStreamWriter:
+        self._newest = self.log.latest() if self.log.numbers() else None
+        if self._note(_SORTING) or not intake.disorder_seconds:
+            self._take_up_waiting()
+        write = self._put_by if intake.disorder_seconds else self._write_batch
+        return self._prepare(intake.records).writeStream.foreachBatch(write)
 
     def _spark_settings(self, options: RunOptions) -> dict[str, str]:
         # A batch is cached for seconds, and compressing it would cost as much as decoding it.
@@ -100,33 +157,78 @@ class CarriedStateJob(StreamJob):
         return {**super()._spark_settings(options), **uncompressed}
 
     def _write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if self.log.find(batch_id):
-            return
-        with cached(rows):
-            micros = F.unix_micros("fetched_at")
-            first, last = rows.agg(F.min(micros), F.max(micros)).first()
+        if batch_id > self._note(_BATCH):
+            self._step(rows, {_BATCH: batch_id})
+
+    def _step(self, rows: DataFrame, notes: Mapping[str, object]) -> None:
+        clock, micros = self._note(_CLOCK), F.unix_micros("fetched_at")
+        is_behind = self._is_behind(clock).eqNullSafe(True)
+        with cached(self._reduce(rows)) as rows:
+            behind, last = rows.agg(F.count_if(is_behind), F.max(micros)).first()
             # An empty batch changes nothing, but the first one still creates the tables.
-            if last is None and batch_id > 0:
+            if last is None and self._newest:
                 return
-            earlier = self._remembered_commits(batch_id)
-            clock = earlier[0].notes[_CLOCK] if earlier else _BEFORE_ANY_RECORD
-            if first is not None and first < clock:
-                _log.warning("batch %d goes back in time, so its results may be wrong", batch_id)
-            clock = clock if last is None else max(clock, last)
-            with self.log.transaction(batch_id) as output:
-                output.notes[_CLOCK] = clock
-                self._advance(Batch(rows, clock, self._carried(earlier), earlier), output)
-        oldest_needed = self._remembered_commits(batch_id + 1)[-1]
-        self.log.discard(list(self.carried_schemas), before=oldest_needed.number)
-
-    def _remembered_commits(self, batch_id: int) -> list[Commit]:
-        """What a batch inherits, newest first. Empty batches have committed nothing."""
-        newest_first = filter(None, map(self.log.find, reversed(range(batch_id))))
-        commits = list(islice(newest_first, 1))
-        if commits and self._memory_seconds():
-            since = commits[0].notes[_CLOCK] - self._memory_seconds() * MICROS
-            commits += takewhile(lambda commit: commit.notes[_CLOCK] >= since, newest_first)
-        return commits
+            batch = self._batch(rows.where(~is_behind) if behind else rows, last)
+            with self._commit({**notes, _CLOCK: batch.clock_micros}) as output:
+                if behind:
+                    output.write(_OUT_OF_ORDER, rows.where(is_behind))
+                    _log.warning(
+                        "step %d: %d rows out of order are set aside", output.number, behind
+                    )
+                self._advance(batch, output)
+
+    @contextmanager
+    def _commit(self, notes: Mapping[str, object]) -> Iterator[Transaction]:
+        """The next commit. Once it is made, the state that it replaces is freed."""
+        with self.log.transaction(self._newest.number + 1 if self._newest else 0) as output:
+            output.notes.update(notes)
+            yield output
+            output.notes[_OLDEST_NEEDED] = self._remembered_commits(output)[-1].number
+        self._newest = output
+        self.log.discard(list(self.carried_schemas), before=output.notes[_OLDEST_NEEDED])
+
+    def _batch(self, rows: DataFrame, last_micros: int | None = None) -> Batch:
+        clock = self._note(_CLOCK) if last_micros is None else max(self._note(_CLOCK), last_micros)
+        earlier = self._remembered_commits(self._newest) if self._newest else []
+        return Batch(rows, clock, self._carried(earlier), earlier)
+
+    def _note(self, name: str) -> Any:
+        notes = self._newest.notes if self._newest else {_CLOCK: _BEFORE_ANY_RECORD, _BATCH: -1}
+        return notes.get(name)
+
+    @cached_property
+    def _waiting(self) -> BatchLog:
+        return BatchLog(self.spark, self.path("waiting"))
+
+    def _put_by(self, rows: DataFrame, batch_id: int) -> None:
+        if batch_id > self._note(_BATCH) and not self._waiting.find(batch_id):
+            with self._waiting.transaction(batch_id) as waiting:
+                waiting.write(
+                    ROWS, rows.withColumn("_day", period_begin("fetched_at", DAY)), "_day"
+                )
+
+    def _take_up_waiting(self) -> None:
+        """Work through the batches that were put by, day by day, from where that last stopped."""
+        done, sorting = self._note(_BATCH), self._note(_SORTING) or {}
+        numbers = [n for n in self._waiting.numbers() if done < n <= sorting.get("last_batch", n)]
+        if not numbers:
+            return
+        folders = defaultdict(list)
+        for number in numbers:
+            table = self._waiting.find(number).location(ROWS)
+            for name in table.names("_day=*"):
+                folders[int(name.partition("=")[2])].append((table / name).path)
+        days = sorted(day for day in folders if day > sorting.get("day", -math.inf)) or [0]
+        schema = self._waiting.find(numbers[0]).schemas[ROWS][:-1]
+        for day in days:
+            progress = {_BATCH: done, _SORTING: {"last_batch": numbers[-1], "day": day}}
+            rows = self.spark.read.schema(schema).parquet(*folders[day])
+            self._step(rows, {_BATCH: numbers[-1]} if day == days[-1] else progress)
+        self._waiting.discard([ROWS], before=numbers[-1] + 1)
+
+    def _remembered_commits(self, newest: Commit) -> list[Commit]:
+        """What the batch after a commit inherits, newest first."""
+        return [newest, *self._memory(newest, map(self.log.find, reversed(range(newest.number))))]
 
     def _carried(self, earlier: Sequence[Commit]) -> dict[str, DataFrame]:
         if earlier:

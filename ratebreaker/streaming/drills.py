@@ -27,8 +27,7 @@ def replay_options(replay: Replay, start_position: StartPosition = EARLIEST) ->
 
 def play(replay: Replay, job: StreamJob, until: datetime | None = None) -> None:
     """Feed a job the rest of a replay batch by batch, or stop at one of the replay's pauses."""
-    while replay.release(until):
-        job.run(replay.source, replay_options(replay))
+    job.run(replay.until(until), replay_options(replay))
 
 
 def replay_through(records: DataFrame, job: StreamJob) -> None:
@@ -49,7 +48,6 @@ def replay_with_failed_write(records: DataFrame, job: BreakerJob) -> None:
             _log.warning("the job in %s stopped on a failed write; restarting it", job.folder)
         else:
             raise RuntimeError("the job went on although a write had failed")
-        job.run(replay.source, replay_options(replay))
         play(replay, job)
 
 

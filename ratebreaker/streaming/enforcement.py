@@ -99,7 +99,7 @@ class Enforcer(CarriedStateJob):
         arrivals = fresh.unionByName(batch.carried["recent_slots"], allowMissingColumns=True)
         arrivals = arrivals.withColumn("fetched_at", F.coalesce("tripped_at", "last"))
         limit = self.limits.device_threshold
-        trips = trip_moments(arrivals, _GROUP, limit, limit)
+        trips = trip_moments(arrivals, _GROUP, limit)
         slots = arrivals.groupBy(*_SLOT).agg(
             F.sum("accumulate").alias("accumulate"),
             F.min("first").alias("first"),

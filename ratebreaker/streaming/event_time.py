@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebreaker.functions.keys import GLOBAL_ID, breaker_id, no_token
@@ -49,6 +49,10 @@ class EventTimeBreaker(CarriedStateJob):
         marked = with_token(records.withColumn("diverted", whole))
         return marked.select("device_token", "event_time", "fetched_at", "diverted")
 
+    def _is_behind(self, clock_micros: int) -> Column:
+        window_begin = period_begin("event_time", self.limits.window_seconds)
+        return F.isnull("diverted") & self._is_forgotten(window_begin, clock_micros)
+
     def _advance(self, batch: Batch, output: Transaction) -> None:
         output.write("diverted", batch.rows.where("diverted IS NOT NULL").select("diverted.*"))
         output.write("changelog", self._running_counts(batch))

@@ -6,15 +6,18 @@ import json
 import logging
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratebreaker.config import DEFAULT_LIMITS, InvalidSettings, Limits, require_positive
 from ratebreaker.session import SHUFFLE_PARTITIONS, STANDARD_TIMESTAMPS, session_settings
-from ratebreaker.sources.streams import RecordSource
+from ratebreaker.sources.replay import Replay
+from ratebreaker.sources.streams import FileSource, RecordSource
 from ratebreaker.storage.files import Location
 from ratebreaker.streaming.start_position import EARLIEST, LATEST, StartPosition
 
@@ -60,6 +63,21 @@ class RunOptions:
 DRAIN_ALL = RunOptions(EARLIEST, idle_batches=False)
 
 
+@dataclass(frozen=True)
+class Intake:
+    """The input of one run.
+
+    Attributes:
+        records: the stream.
+        disorder_seconds: how far it is known to go back in time from one batch to a later one.
+        reread: gives the records of some of the stream's files again, if it records their time.
+    """
+
+    records: DataFrame
+    disorder_seconds: int = 0
+    reread: Callable[[Sequence[str]], DataFrame] | None = None
+
+
 @dataclass
 class StreamJob(ABC):
     """A restartable job over a stream of raw records.
@@ -67,12 +85,18 @@ class StreamJob(ABC):
     Its checkpoint and its output tables lie together in one folder, because batch numbers only
     mean something with the checkpoint that issued them. To resume, build the job on the same
     folder and run it again; to start afresh, take a new folder.
+
+    No record is lost to the order of the files. A drain gives the result of reading its files in
+    order of time. Records that come behind the job's clock later on, or in a live run, go to a
+    side table, `out_of_order`, with a warning.
     """
 
     spark: SparkSession
     folder: str | os.PathLike
     limits: Limits = DEFAULT_LIMITS
 
+    keeps_time: ClassVar[bool] = True
+
     @property
     def checkpoint(self) -> str:
         """The folder in which Spark keeps the job's read position and state."""
@@ -80,18 +104,36 @@ class StreamJob(ABC):
 
     def run(self, source: RecordSource, options: RunOptions) -> None:
         """Run until the input is drained or the job is stopped. A failed write is raised."""
-        await_all([self.start(source, options)])
-
-    def start(self, source: RecordSource, options: RunOptions) -> StreamingQuery:
+        if isinstance(source, Replay):
+            source.feed(lambda: [self.start(source, options)])
+        elif options.trigger_seconds or not self._follows_recorded_time(source):
+            await_all([self.start(source, options)])
+        else:
+            drains = Location(self.spark, self.path("drains"))
+            drained_until = max(map(int, drains.names("[0-9]*")), default=-1)
+            disorder_seconds, newest = source.disorder(self.spark, drained_until)
+            await_all([self.start(source, options, disorder_seconds)])
+            if newest > drained_until:
+                (drains / str(newest)).create_text("")
+
+    def start(
+        self, source: RecordSource, options: RunOptions, disorder_seconds: int = 0
+    ) -> StreamingQuery:
         """Start the job from its checkpoint, and return without waiting."""
         resumed = self._recorded_start()
         start = resumed or options.start_position.pinned()
-        writer = self._writer(source.read(self.spark, start.since()))
+        reread = None
+        if self._follows_recorded_time(source):
+            reread = partial(source.read_stored, self.spark, since=start.since())
+        writer = self._writer(
+            Intake(source.read(self.spark, start.since()), disorder_seconds, reread)
+        )
         if not resumed:
             self._record_start(start)
         _log.info("%s in %s reads from %s", type(self).__name__, self.folder, start)
-        seconds = options.trigger_seconds
-        trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
+        seconds = 0 if isinstance(source, Replay) else options.trigger_seconds
+        periodic = {"processingTime": f"{seconds} seconds"}
+        trigger = {"availableNow": True} if seconds is None else periodic
         with session_settings(self.spark, self._spark_settings(options)):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
@@ -104,9 +146,13 @@ class StreamJob(ABC):
         """What the job has found so far, read from the tables that it has written."""
 
     @abstractmethod
-    def _writer(self, records: DataFrame) -> DataStreamWriter:
+    def _writer(self, intake: Intake) -> DataStreamWriter:
         """The job's query, ready but for its trigger and checkpoint."""
 
+    def _follows_recorded_time(self, source: RecordSource) -> bool:
+        """Whether the job's clock is a time in files, which may land in any order."""
+        return self.keeps_time and isinstance(source, FileSource) and source.records_time()
+
     def _state_shape(self) -> dict[str, object]:
         """The parameters that give checkpointed state its meaning, and so must never change."""
         return {"window_seconds": self.limits.window_seconds}
@@ -157,17 +203,21 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
 
 
 def _log_progress(query: StreamingQuery, last_logged: int) -> int:
-    """Log the newest batch with records unless it has been logged, and return its number."""
-    progress = query.lastProgress if _log.isEnabledFor(logging.INFO) else None
-    if not progress or not progress.numInputRows or progress.batchId == last_logged:
+    """Log the batches with records that have not been logged, and return the newest's number."""
+    newest = query.lastProgress
+    if not newest or newest.batchId <= last_logged:
         return last_logged
-    _log.info(
-        "batch %d: %d records in %d ms, %d groups in state",
-        progress.batchId,
-        progress.numInputRows,
-        progress.batchDuration,
-        sum(operator.numRowsTotal for operator in progress.stateOperators),
-    )
-    if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-        _log.warning("batch %d: records of %d groups came too late", progress.batchId, dropped)
-    return progress.batchId
+    for progress in query.recentProgress:
+        if progress.batchId <= last_logged or not progress.numInputRows:
+            continue
+        last_logged, operators = progress.batchId, progress.stateOperators
+        _log.info(
+            "batch %d: %d records in %d ms, %d groups in state",
+            progress.batchId,
+            progress.numInputRows,
+            progress.batchDuration,
+            sum(operator.numRowsTotal for operator in operators),
+        )
+        if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
+            _log.warning("batch %d: records of %d groups came too late", progress.batchId, dropped)
+    return last_logged

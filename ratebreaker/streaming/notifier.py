@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from ratebreaker.operators.breaker import breaker_history
 from ratebreaker.operators.counts import Scope
-from ratebreaker.operators.messages import with_token
 from ratebreaker.operators.notifications import notifications
 from ratebreaker.sinks.external import ExternalSink
 from ratebreaker.streaming.windowed import WindowedJob
@@ -26,8 +25,7 @@ class WindowNotifier(WindowedJob):
     subscriber: ExternalSink | None = None
 
     def _running_rows(self, records: DataFrame) -> DataFrame:
-        messages = self._with_watermark(with_token(records))
-        return notifications(breaker_history(messages, self.limits, Scope.DEVICE), self.kind)
+        return notifications(breaker_history(records, self.limits, Scope.DEVICE), self.kind)
 
     def _write_batch(self, changed: DataFrame, batch_id: int) -> None:
         published = self.changelog.append(changed, batch_id)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebreaker.functions.time import period_begin
@@ -25,6 +25,10 @@ class OverloadCauses(CarriedStateJob):
         """The latest verdict on each window."""
         return last_totals(self.log.read("changelog"), ["window_begin"], "accumulate")
 
+    def _is_behind(self, clock_micros: int) -> Column:
+        window_begin = period_begin("fetched_at", self.limits.window_seconds)
+        return self._is_forgotten(window_begin, clock_micros)
+
     def _advance(self, batch: Batch, output: Transaction) -> None:
         arrivals = batch.messages.select(
             "device_token",

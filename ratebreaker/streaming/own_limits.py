@@ -40,7 +40,7 @@ class OwnLimitBreaker(WindowedJob):
         self.device_limits.publish(by_device.agg(limit.alias("device_limit")))
 
     def _running_rows(self, records: DataFrame) -> DataFrame:
-        messages = self._with_watermark(device_messages(records))
+        messages = records.where("device_token IS NOT NULL")
         counts = breaker_counts(with_window(messages, self.limits.window_seconds), Scope.DEVICE)
         # Joined after counting, where a hot device is one row, and only with limits that differ.
         common = F.lit(self.limits.device_threshold)

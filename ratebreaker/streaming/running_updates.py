@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebreaker.config import InvalidSettings, require_positive
 from ratebreaker.functions.keys import breaker_id, no_token
-from ratebreaker.functions.time import floor_to
+from ratebreaker.functions.time import MICROS, floor_to
 from ratebreaker.operators.breaker import is_over_threshold, threshold
 from ratebreaker.operators.counts import breaker_counts, with_window
 from ratebreaker.operators.state import last_totals
@@ -42,16 +42,22 @@ class RunningUpdates(CarriedStateJob):
         """One update per breaker and tick. Of a tick that batches split, it is the last."""
         return last_totals(self.log.read("updates"), ["id", "no_token", "tick_end"], "accumulate")
 
-    def _advance(self, batch: Batch, output: Transaction) -> None:
-        ticks = breaker_counts(with_window(batch.rows, self.tick_seconds)).select(
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        return breaker_counts(with_window(rows, self.tick_seconds)).select(
             "is_global",
             "device_token",
             floor_to(F.col("window_begin"), self.limits.window_seconds).alias("window_begin"),
             F.col("window_end").alias("tick_end"),
             F.col("accumulate").alias("added"),
+            F.timestamp_seconds("last_seen").alias("fetched_at"),
         )
+
+    def _is_behind(self, clock_micros: int) -> Column:
+        return F.col("tick_end") <= clock_micros // MICROS
+
+    def _advance(self, batch: Batch, output: Transaction) -> None:
         # A carried count has no tick, so it sorts first and seeds the running sum.
-        ticks = ticks.unionByName(batch.carried["open_counts"], allowMissingColumns=True)
+        ticks = batch.rows.unionByName(batch.carried["open_counts"], allowMissingColumns=True)
         so_far = F.sum("added").over(Window.partitionBy(*_GROUP).orderBy("tick_end"))
         running = ticks.withColumn("accumulate", so_far).where("tick_end IS NOT NULL")
         flag = is_over_threshold(threshold(self.limits, F.col("is_global")))
@@ -60,3 +66,6 @@ class RunningUpdates(CarriedStateJob):
 
         still_open = ticks.where(self._window_is_open(batch))
         output.write("open_counts", still_open.groupBy(*_GROUP).agg(F.sum("added").alias("added")))
+
+    def _state_shape(self) -> dict[str, object]:
+        return {**super()._state_shape(), "tick_seconds": self.tick_seconds}

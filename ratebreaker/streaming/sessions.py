@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from ratebreaker.operators.messages import device_messages
-from ratebreaker.streaming.job import IDLE_BATCHES, RunOptions, StreamJob
+from ratebreaker.streaming.job import IDLE_BATCHES, RunOptions
+from ratebreaker.streaming.windowed import WindowedJob
 
 _MERGE_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-_SESSION_SCHEMA = """
-    device_token STRING, first_seen BIGINT, last_seen BIGINT, messages BIGINT,
-    is_over_threshold BOOLEAN"""
 
 
-class DeviceSessions(StreamJob):
+class DeviceSessions(WindowedJob):
     """A session lasts while a device's messages keep its state row from expiring.
 
     Once the stream is more than the expiry time past a session's last message, the session is
     written out and forgotten.
     """
 
+    output_mode = "append"
+
     def closed_sessions(self) -> DataFrame:
         """The sessions that have ended."""
-        return self.spark.read.schema(_SESSION_SCHEMA).parquet(self.path("sessions"))
+        return self.changelog.read().drop("batch_id")
 
     def open_sessions(self) -> DataFrame:
         """The sessions that may still grow, read from the checkpointed state."""
@@ -46,17 +44,23 @@ class DeviceSessions(StreamJob):
         too_many = F.col("messages") > self.limits.device_threshold
         return sessions.withColumn("is_over_threshold", too_many)
 
-    def _writer(self, records: DataFrame) -> DataStreamWriter:
+    def _grace_seconds(self) -> int:
         # A message exactly at the end of the gap still joins, so the watermark must lag a little.
-        messages = device_messages(records).withWatermark("fetched_at", "1 second")
+        return 1
+
+    def _is_dropped(self, watermark_millis: int) -> Column:
+        latest = watermark_millis - 1000 * self.limits.ttl_seconds
+        return F.col("fetched_at") <= F.timestamp_millis(F.lit(latest))
+
+    def _running_rows(self, records: DataFrame) -> DataFrame:
+        messages = records.where("device_token IS NOT NULL")
         session = F.session_window("fetched_at", f"{self.limits.ttl_seconds} seconds")
         sessions = messages.groupBy("device_token", session).agg(
             F.min(F.unix_seconds("fetched_at")).alias("first_seen"),
             F.max(F.unix_seconds("fetched_at")).alias("last_seen"),
             F.count("*").alias("messages"),
         )
-        writer = self._judged(sessions.drop("session_window")).writeStream.format("parquet")
-        return writer.option("path", self.path("sessions"))
+        return self._judged(sessions.drop("session_window"))
 
     def _spark_settings(self, options: RunOptions) -> dict[str, str]:
         # Merging before the shuffle sends a hot device's sessions to its task, not its messages.

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebreaker.config import require_positive
 from ratebreaker.functions.time import DAY, MICROS, period_begin
-from ratebreaker.storage.commits import Transaction
+from ratebreaker.operators.screening import screened
+from ratebreaker.storage.commits import Commit, Transaction, read_together
 from ratebreaker.streaming.carried import Batch, CarriedStateJob
 
 
@@ -19,14 +22,20 @@ class SilenceAlerts(CarriedStateJob):
     message, and writes it again with `resumed_at` when the device returns.
 
     The breaker cannot notice this, because it only writes on traffic.
+
+    A batch writes only the devices that it has seen, and looks only at these and at those whose
+    time runs out. Every `snapshot_batches` batches, all devices are written anew.
     """
 
     silence_seconds: int = DAY
+    snapshot_batches: int = 100
 
-    carried_schemas = {"devices": "device_token STRING, last TIMESTAMP, alerted BOOLEAN"}
+    carried_schemas = {"devices": "device_token STRING, last TIMESTAMP"}
 
     def __post_init__(self) -> None:
-        require_positive(silence_seconds=self.silence_seconds)
+        require_positive(
+            silence_seconds=self.silence_seconds, snapshot_batches=self.snapshot_batches
+        )
 
     def result(self) -> DataFrame:
         """One row per silence. `resumed_at` is null while it lasts."""
@@ -38,25 +47,37 @@ class SilenceAlerts(CarriedStateJob):
         periods = batch.messages.groupBy(
             "device_token", period_begin("fetched_at", self.silence_seconds).alias("period")
         ).agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
-        periods = periods.unionByName(batch.carried["devices"], allowMissingColumns=True)
+        known = batch.carried["devices"]
+        if batch.earlier:
+            known = read_together(batch.earlier, "devices")
+        changed = periods.select(*known.columns)
+        if output.number % self.snapshot_batches == 0:
+            changed = changed.union(known)
+        output.write("devices", _last_seen(changed))
+
+        clocks = (batch.earlier_clock_micros, batch.clock_micros)
+        low, high = (F.timestamp_micros(F.lit(t - self.silence_seconds * MICROS)) for t in clocks)
+        runs_out = (F.col("last") >= low) & (F.col("last") < high)
+        concerned = batch.messages.unionByName(known.where(runs_out), allowMissingColumns=True)
+        remembered = _last_seen(screened(known, concerned, ["device_token"]))
+        periods = periods.unionByName(remembered, allowMissingColumns=True)
 
         in_order = Window.partitionBy("device_token").orderBy("period")
         followed = periods.withColumn("next", F.lead("first").over(in_order))
-        is_overdue = self._silent_until(F.lit(batch.clock_micros))
-        has_begun = F.col("next").isNull() & is_overdue & ~F.col("alerted").eqNullSafe(True)
-        has_ended = self._silent_until(F.unix_micros("next"))
-        alerts = followed.where(has_begun | has_ended).select(
+        has_ended = F.unix_micros("next") - F.unix_micros("last") > self.silence_seconds * MICROS
+        alerts = followed.where(F.col("next").isNull() & runs_out | has_ended).select(
             "device_token",
             F.unix_seconds("last").alias("last_seen"),
             F.unix_seconds("next").alias("resumed_at"),
         )
         output.write("alerts", alerts)
 
-        devices = periods.groupBy("device_token").agg(F.max("last").alias("last"))
-        output.write("devices", devices.withColumn("alerted", is_overdue))
-
-    def _silent_until(self, micros: Column) -> Column:
-        return micros - F.unix_micros("last") > self.silence_seconds * MICROS
+    def _memory(self, newest: Commit, older: Iterator[Commit]) -> Iterator[Commit]:
+        return islice(older, newest.number % self.snapshot_batches)
 
     def _state_shape(self) -> dict[str, object]:
-        return {"silence_seconds": self.silence_seconds}
+        return {"silence_seconds": self.silence_seconds, "snapshot_batches": self.snapshot_batches}
+
+
+def _last_seen(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("device_token").agg(F.max("last").alias("last"))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ratebreaker.config import InvalidSettings, require_positive
 from ratebreaker.operators.breaker import breaker_records
 from ratebreaker.operators.counts import breaker_counts, with_window
-from ratebreaker.operators.messages import device_messages
 from ratebreaker.streaming.windowed import WindowedJob
 
 
@@ -30,12 +30,17 @@ class SlidingBreaker(WindowedJob):
             raise InvalidSettings("windows that slide by more than their length would skip records")
 
     def _running_rows(self, records: DataFrame) -> DataFrame:
-        messages = self._with_watermark(device_messages(records))
+        messages = records.where("device_token IS NOT NULL")
         windowed = with_window(
             messages, self.limits.window_seconds, slide_seconds=self.slide_seconds
         )
         tripped = breaker_records(breaker_counts(windowed), self.limits).where("is_over_threshold")
         return tripped.select("id", "window_begin", "window_end", "accumulate")
 
+    def _is_dropped(self, watermark_millis: int) -> Column:
+        length, slide = 1000 * self.limits.window_seconds, 1000 * self.slide_seconds
+        last_end = watermark_millis - (watermark_millis - length) % slide
+        return F.col("fetched_at") < F.timestamp_millis(F.lit(last_end))
+
     def _state_shape(self) -> dict[str, object]:
         return {**super()._state_shape(), "slide_seconds": self.slide_seconds}

@@ -16,7 +16,7 @@ from ratebreaker.operators.state import (
     typed_writes,
 )
 from ratebreaker.storage.state_table import StateTable
-from ratebreaker.streaming.job import StreamJob
+from ratebreaker.streaming.job import Intake, StreamJob
 
 
 class StateMerger(StreamJob):
@@ -26,6 +26,8 @@ class StateMerger(StreamJob):
     replayed with a fresh stamp nor a second write within one second loses the newest count.
     """
 
+    keeps_time = False
+
     @cached_property
     def state(self) -> StateTable:
         """The winning record of every breaker, with the `write_id` that brought it."""
@@ -43,8 +45,8 @@ class StateMerger(StreamJob):
     def _merge_batch(self, writes: DataFrame, _batch_id: int) -> None:
         self.state.upsert(writes)
 
-    def _writer(self, records: DataFrame) -> DataStreamWriter:
-        writes = typed_writes(records, self.limits).select(*STATE_COLUMNS, "write_id")
+    def _writer(self, intake: Intake) -> DataStreamWriter:
+        writes = typed_writes(intake.records, self.limits).select(*STATE_COLUMNS, "write_id")
         return writes.writeStream.foreachBatch(self._merge_batch)
 
     def _state_shape(self) -> dict[str, object]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebreaker.functions.keys import GLOBAL_ID, device_id
@@ -23,9 +23,9 @@ class TripAlerts(CarriedStateJob):
         """All alerts. `tripped_at` is the time of the message that tripped the breaker."""
         return self.log.read("alerts")
 
-    @property
-    def _max_threshold(self) -> int:
-        return max(self.limits.db_threshold, self.limits.device_threshold)
+    def _is_behind(self, clock_micros: int) -> Column:
+        window_begin = period_begin("fetched_at", self.limits.window_seconds)
+        return self._is_forgotten(window_begin, clock_micros)
 
     def _advance(self, batch: Batch, output: Transaction) -> None:
         arrivals = batch.messages.select(
@@ -38,9 +38,9 @@ class TripAlerts(CarriedStateJob):
         # an earlier batch has raised the alert.
         arrivals = arrivals.unionByName(batch.carried["open_counts"], allowMissingColumns=True)
         limit = threshold(self.limits, F.col("id") == GLOBAL_ID)
-        trips = trip_moments(arrivals, _GROUP, limit, self._max_threshold)
-        alerts = trips.select(*_GROUP, F.unix_seconds("fetched_at").alias("tripped_at"))
-        output.write("alerts", alerts.where("tripped_at IS NOT NULL"))
+        trips = trip_moments(arrivals, _GROUP, limit)
+        tripped_at = F.unix_seconds("fetched_at").alias("tripped_at")
+        output.write("alerts", trips.select(*_GROUP, tripped_at))
 
         still_open = arrivals.where(self._window_is_open(batch)).groupBy(*_GROUP)
         output.write("open_counts", still_open.agg(F.sum("accumulate").alias("accumulate")))

@@ -2,28 +2,39 @@
 
 from __future__ import annotations
 
+import logging
 from abc import abstractmethod
 from collections.abc import Sequence
 from functools import cached_property
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ratebreaker.operators.counts import window_bounds
+from ratebreaker.operators.messages import with_token
 from ratebreaker.operators.state import last_totals
+from ratebreaker.storage.files import Location
 from ratebreaker.storage.tables import BatchLog
-from ratebreaker.streaming.job import StreamJob
+from ratebreaker.streaming.checkpoints import closing_watermark, files_of_batch
+from ratebreaker.streaming.job import Intake, StreamJob
+
+_log = logging.getLogger(__name__)
 
 
 class WindowedJob(StreamJob):
     """Writes the running row of every group that changed to a changelog, at each trigger.
 
     A breaker therefore trips in the middle of its window, not when the window closes.
+
+    An aggregate does not care in which order its rows come, only that its window is still open.
+    So a drain of files that are out of order holds the watermark back by as much as they go back
+    in time, and copies nothing. Records that Spark drops all the same are set aside.
     """
 
     keys: ClassVar[Sequence[str]] = ("id", "no_token", "window_begin")
+    output_mode: ClassVar[str] = "update"
 
     @cached_property
     def changelog(self) -> BatchLog:
@@ -34,6 +45,10 @@ class WindowedJob(StreamJob):
         """Each group's row as it was last written."""
         return last_totals(self.changelog.read(), self.keys, "batch_id").drop("batch_id")
 
+    def out_of_order(self) -> DataFrame | None:
+        """The whole records that came after a window of theirs was forgotten, if there were any."""
+        return self._set_aside.read_if_any()
+
     def remembered_windows(self) -> DataFrame:
         """The windows that the checkpoint still has counts for, and how many `groups` each has."""
         state = self.spark.read.format("statestore").load(self.checkpoint).select("key.window")
@@ -41,15 +56,45 @@ class WindowedJob(StreamJob):
 
     @abstractmethod
     def _running_rows(self, records: DataFrame) -> DataFrame:
-        """The streaming aggregation."""
+        """The streaming aggregation of records that have a `device_token` and a watermark."""
+
+    def _clocked(self, records: DataFrame) -> DataFrame:
+        """The records with the `fetched_at` that the job goes by."""
+        return records
+
+    def _grace_seconds(self) -> int:
+        """How far the watermark lags behind the newest record."""
+        return self.limits.grace_seconds
 
-    def _with_watermark(self, rows: DataFrame) -> DataFrame:
-        """Let Spark forget a window once `fetched_at` is the grace period past its end."""
-        return rows.withWatermark("fetched_at", f"{self.limits.grace_seconds} seconds")
+    def _is_dropped(self, watermark_millis: int) -> Column:
+        """Whether a record has a window that ends at or before the watermark."""
+        length = 1000 * self.limits.window_seconds
+        return F.col("fetched_at") < F.timestamp_millis(F.lit(watermark_millis // length * length))
 
     def _write_batch(self, changed: DataFrame, batch_id: int) -> None:
         self.changelog.append(changed, batch_id)
 
-    def _writer(self, records: DataFrame) -> DataStreamWriter:
-        updates = self._running_rows(records).writeStream.outputMode("update")
-        return updates.foreachBatch(self._write_batch)
+    def _writer(self, intake: Intake) -> DataStreamWriter:
+        def write(changed: DataFrame, batch_id: int) -> None:
+            self._set_aside_dropped(intake, batch_id)
+            self._write_batch(changed, batch_id)
+
+        delay = f"{self._grace_seconds() + intake.disorder_seconds} seconds"
+        records = with_token(self._clocked(intake.records)).withWatermark("fetched_at", delay)
+        updates = self._running_rows(records).writeStream.outputMode(self.output_mode)
+        return updates.foreachBatch(write)
+
+    @cached_property
+    def _set_aside(self) -> BatchLog:
+        return BatchLog(self.spark, self.path("out_of_order"))
+
+    def _set_aside_dropped(self, intake: Intake, batch_id: int) -> None:
+        """Look the dropped records up in the batch's files, where statistics skip most of them."""
+        checkpoint = Location(self.spark, self.checkpoint)
+        if not (intake.reread and (watermark := closing_watermark(checkpoint, batch_id))):
+            return
+        records = intake.reread(files_of_batch(checkpoint, batch_id))
+        dropped = self._clocked(records).where(self._is_dropped(watermark))
+        if count := dropped.count():
+            self._set_aside.append(dropped, batch_id)
+            _log.warning("batch %d: %d records out of order are set aside", batch_id, count)

@@ -3,13 +3,16 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from ratebreaker.batch import intake, state_upkeep
 from ratebreaker.batch.backfill import HISTORY
 from ratebreaker.cli import main
 from ratebreaker.plans import stages
 from ratebreaker.plans.catalog import all_plans
+from ratebreaker.sinks import folders
 from ratebreaker.sources.tables import table_path
+from ratebreaker.storage.files import Location
 from ratebreaker.storage.tables import ROWS, DayTables, Snapshots
 from ratebreaker.streaming.breaker import open_state
 from ratebreaker.streaming.trip_alerts import TripAlerts
@@ -66,6 +69,38 @@ def test_bad_settings_stop_the_job_before_it_writes(tmp_path, command, job_argum
     assert not (tmp_path / "nightly").exists()
 
 
+def test_the_breaker_delivers_through_the_connections_it_is_given(
+    spark, tmp_path, command, job_arguments
+):
+    settings, store, inbox = tmp_path / "settings.json", tmp_path / "store", tmp_path / "calls"
+    settings.write_text(json.dumps(SETTINGS))
+    arguments = ["run", *job_arguments, "--state", tmp_path / "state", "--settings", settings]
+    with pytest.raises(SystemExit):
+        command(*arguments, "--mirror", "ratebreaker.sinks.folders:misspelt")
+
+    arguments += ["--mirror", folders.CONNECT, store, "--subscriber", folders.CONNECT]
+    with pytest.raises(StreamingQueryException):
+        command(*arguments, settings / "not-a-folder")
+    command(*arguments, inbox)
+    held = folders.received(Location(spark, store), "id STRING, expired_at STRING").distinct()
+    expiry = {"db": START + 311, "device#a": START + 311, "device#b": START + 300}
+    assert rows_of(held) == [(key, str(second)) for key, second in expiry.items()]
+    sent = folders.received(Location(spark, inbox), "id STRING, message STRING")
+    counts = [(key, json.loads(message)["count"]) for key, message in rows_of(sent)]
+    assert counts == [("device#a", 2), ("device#b", 1)]
+
+
+def test_the_state_that_earlier_runs_left_is_listed(
+    tmp_path, command, job_arguments, inbox, capsys
+):
+    for seconds in (20, 30):
+        inbox.deliver([record("a", seconds)])
+        command("stream", "overload-causes", *job_arguments)
+    command("leftovers", "overload-causes", tmp_path / "nightly")
+    older, _newer = sorted(map(str, tmp_path.glob("nightly/batches/*/table=open_counts")))
+    assert capsys.readouterr().out.split() == [older]
+
+
 def test_another_streaming_job_with_its_own_limits(spark, tmp_path, command, job_arguments):
     command("stream", "trip-alerts", *job_arguments, "--device-threshold", 1)
     alerts = TripAlerts(spark, tmp_path / "nightly").result()

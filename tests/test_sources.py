@@ -4,13 +4,16 @@ import json
 import time
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from ratebreaker import InvalidSettings
+from ratebreaker.functions.time import DAY, WEEK
 from ratebreaker.sources.replay import Replay
 from ratebreaker.sources.streams import FileSource, KafkaSource
+from ratebreaker.storage.files import Location
 from ratebreaker.streaming.breaker import BreakerJob
 from ratebreaker.streaming.job import RunOptions
 from ratebreaker.streaming.start_position import EARLIEST, StartPosition
@@ -23,8 +26,7 @@ def instant(seconds):
 
 
 def arrived(spark, replay):
-    source = replay.source
-    records = spark.read.options(**source.options).parquet(source.path)
+    records = spark.read.parquet(replay.path, recursiveFileLookup=True)
     return rows_of(records, "unix_micros(fetched_at)", "record_id", "payload")
 
 
@@ -33,14 +35,16 @@ def test_a_replay_releases_every_record_once_and_oldest_first(spark, batches):
     records = awkward_records(count=300)
     in_order = rows_of(frame(spark, records), "unix_micros(fetched_at)", "record_id", "payload")
     sizes = [0]
-    with Replay(frame(spark, records), min_batches=batches) as replay:
+    max_rows = len(records) // batches
+    with Replay(frame(spark, records), stretch_seconds=1000 * WEEK, max_rows=max_rows) as replay:
         while replay.release():
             so_far = arrived(spark, replay)
             assert so_far == in_order[: len(so_far)]
             assert len(so_far) - sizes[-1] < 2 * len(records) / batches
             sizes.append(len(so_far))
-        folder = Path(replay.source.path)
-    assert (len(sizes) - 1, sizes[-1]) == (batches, len(records))
+        folder = Path(replay.path)
+    assert (len(sizes) - 1, sizes[-1]) == (replay.batches, len(records))
+    assert batches <= replay.batches < 2 * batches
     assert not folder.exists()
 
 
@@ -48,11 +52,25 @@ def test_a_replay_pauses_right_before_an_instant(spark):
     records = frame(spark, [record("a", seconds) for seconds in (9.999999, 10, 11)])
     with Replay(records, pauses=[instant(0), instant(10)]) as replay:
         for until, expected in [(instant(0), 0), (instant(10), 1), (None, 3)]:
-            assert replay.release(until)
-            assert not replay.release(until)
+            assert replay.until(until).release()
+            assert not replay.release()
             assert len(arrived(spark, replay)) == expected
 
 
+@pytest.mark.parametrize(("is_atomic", "queries"), [(True, 1), (False, 3)])
+def test_a_replay_gives_one_batch_per_stretch_to_one_query_where_it_can(
+    spark, tmp_path, monkeypatch, is_atomic, queries
+):
+    monkeypatch.setattr(Location, "moves_atomically", lambda self: is_atomic)
+    job = BreakerJob(spark, tmp_path / "job")
+    job.start = Mock(wraps=job.start)
+    records = frame(spark, [record("a", seconds) for seconds in (0, DAY - 1, DAY, 9 * DAY)])
+    with Replay(records.repartition(3), stretch_seconds=DAY) as replay:
+        job.run(replay, DRAIN)
+    assert rows_of(job.changelog.read().where("id = 'db'"), "batch_id") == [(0,), (0,), (1,), (2,)]
+    assert job.start.call_count == queries
+
+
 def test_text_files_are_stamped_as_they_are_read(spark, tmp_path):
     (tmp_path / "lines").mkdir()
     (tmp_path / "lines" / "one.txt").write_text('{"device_token":"a"}\nno json\n')

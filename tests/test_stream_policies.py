@@ -12,6 +12,7 @@ import pytest
 from ratebreaker import InvalidSettings, Limits
 from ratebreaker.functions.time import DAY, HOUR, MICROS
 from ratebreaker.plans import breaker_jobs, stream_policies
+from ratebreaker.streaming.backlog import BacklogRelease
 from ratebreaker.streaming.deduplicated import DeduplicatedBreaker
 from ratebreaker.streaming.enforcement import Enforcer
 from ratebreaker.streaming.event_time import EventTimeBreaker
@@ -141,7 +142,8 @@ def test_records_out_of_order_are_reported_and_do_not_turn_the_clock_back(
     job = OverloadCauses(spark, tmp_path / "job")
     inbox.feed(job, [record("a", HOUR)], [record("a", HOUR)], [record("a", 0)])
     warnings = [entry.getMessage() for entry in caplog.records if entry.levelname == "WARNING"]
-    assert warnings == ["batch 2 goes back in time, so its results may be wrong"]
+    assert warnings == ["step 2: 1 rows out of order are set aside"]
+    assert rows_of(job.out_of_order(), "unix_seconds(fetched_at)") == [(START,)]
     assert carried(job, "open_counts", "window_begin") == [(START + HOUR,)]
 
 
@@ -180,6 +182,52 @@ def test_a_silence_is_reported_while_it_lasts_and_completed_later(spark, tmp_pat
     assert rows_of(job.result(), *alerts) == [("a", DAY + 9)]
 
 
+def test_silence_alerts_write_only_the_devices_of_the_batch(spark, tmp_path, inbox):
+    job = SilenceAlerts(spark, tmp_path / "job", snapshot_batches=3)
+    inbox.feed(job, [record(token, 0) for token in "abc"], [record("a", 9)], [record("b", DAY + 5)])
+    assert carried(job, "devices", "device_token") == [("b",)]
+    inbox.feed(job, [record("d", DAY + 10)], [record("c", DAY + 20)])
+    assert len(list(tmp_path.glob("job/batches/*/table=devices"))) == 2
+    times = (f"last_seen - {START}", f"resumed_at - {START}")
+    assert rows_of(job.log.read("alerts"), "device_token", *times) == [
+        ("a", 9, None),
+        ("b", 0, DAY + 5),
+        ("c", 0, None),
+        ("c", 0, DAY + 20),
+    ]
+
+
+def test_a_silent_devices_backlog_is_released_with_its_payloads(spark, tmp_path, inbox):
+    job, burst = BacklogRelease(spark, tmp_path / "job", LIMITS), [record("a", 5) for _ in range(5)]
+    inbox.feed(job, burst[2:], burst[:2], [record(None, 599)])
+    assert rows_of(job.waiting(), "record_id") == [(row["record_id"],) for row in burst[2:]]
+    inbox.feed(BacklogRelease(spark, job.folder, LIMITS), [record(None, 600)], [record(None, 1800)])
+    assert rows_of(job.released(), "record_id", "payload", f"release_begin - {START}") == [
+        (row["record_id"], row["payload"], begin) for row, begin in zip(
+            burst, [0, 0, 600, 600, 1200]
+        )
+    ]
+    assert job.waiting().isEmpty() and carried(job, "queues") == []
+
+
+def test_backlogs_follow_the_queue_across_batches(spark, tmp_path, inbox, awkward_dir):
+    records, taken, expected = load_records(awkward_dir), Counter(), []
+    last_window = max(map(window_of, records))
+    for row in sorted(records, key=lambda row: (row["fetched_at"], row["record_id"])):
+        token, begin = token_of(row), window_of(row)
+        while taken[token, begin] == LIMITS.device_threshold:
+            begin += 600
+        taken[token, begin] += 1
+        expected.append(
+            (row["record_id"], token, window_of(row), begin if begin <= last_window else None)
+        )
+
+    job = BacklogRelease(spark, tmp_path / "job", LIMITS)
+    feed_in_pieces(inbox, lambda: job, records)
+    job.finish()
+    assert Counter(rows_of(job.result())) == Counter(row for row in expected if row[1] is not None)
+
+
 def test_a_trip_holds_the_first_arrival_of_the_next_window(spark, tmp_path, inbox):
     job = Enforcer(spark, tmp_path / "job", LIMITS)
     first_window = [record("a", seconds) for seconds in (1, 2, 3, 3, 303, 590)]
@@ -251,3 +299,16 @@ def test_a_busy_history_raises_only_that_devices_limit(spark, tmp_path, inbox):
 def test_unusable_parameters_are_refused_before_the_start(spark, tmp_path, job_type, parameters):
     with pytest.raises(InvalidSettings):
         job_type(spark, tmp_path, **parameters)
+
+
+@pytest.mark.parametrize(
+    ("job_type", "change"),
+    [
+        (EventTimeBreaker, {"limits": Limits(grace_seconds=900)}),
+        (RunningUpdates, {"tick_seconds": 60}),
+    ],
+)
+def test_a_restart_with_another_grace_or_tick_is_refused(spark, tmp_path, inbox, job_type, change):
+    inbox.feed(job_type(spark, tmp_path / "job"))
+    with pytest.raises(InvalidSettings, match="new folder"):
+        inbox.feed(job_type(spark, tmp_path / "job", **change))
