@@ -89,16 +89,21 @@ def _deviation(signal: str, fleet_mean: float | None, fleet_square: float | None
     return (value - mean) / F.sqrt(F.greatest(square - mean**2, F.lit(0.0)) + _MIN_VARIANCE)
 
 
-def rate_change_points(messages: DataFrame, factor: float = 1.5, days: int = 3) -> DataFrame:
+def rate_change_points(
+    messages: DataFrame, factor: float = 1.5, days: int = 3, min_evidence: float = 14.0
+) -> DataFrame:
     """The hours at which a device's sending rate shifts for good.
 
-    Up to `days` days before and after each hour are compared; whole days cancel the daily rhythm.
-    A shift counts if every day on one side is `factor` times as busy as every day on the other,
-    and each side needs a day and a half of recording. A day's level is its geometric mean per
-    hour, which a passing burst barely moves. Of neighbouring shifts the sharpest is kept.
+    Two to `days` whole days before and after each hour are compared, which cancels the daily
+    rhythm. An hour counts for no more than twice the peak of the device's second busiest day, so a
+    passing burst weighs little. A shift must be by `factor`, and every day on one side must be
+    busier than every day on the other. Its `evidence` is twice the log likelihood ratio of two
+    Poisson rates against one, divided by how much more than Poisson counts the device's own vary.
+    Of neighbouring shifts the sharpest is kept.
 
     Returns `device_token`, `change_at` in epoch seconds, `direction`, `rate_before` and
-    `rate_after` in messages per hour, and `strength`, the least factor between any two days.
+    `rate_after` in messages per hour, their ratio `strength` (infinite to or from silence), and
+    the `evidence`.
     """
     counts = materialize(device_counts(messages, HOUR), "hourly-counts")
     first, end = counts.agg(F.min("window_begin"), F.max("window_begin") + HOUR).first()
@@ -110,38 +115,94 @@ def rate_change_points(messages: DataFrame, factor: float = 1.5, days: int = 3)
     hours = hours.groupBy("device_token", F.col("window_begin").alias("change_at")).agg(
         F.sum("accumulate").alias("sent")
     )
+    hours = _without_bursts(hours)
     in_time = Window.partitionBy("device_token").orderBy("change_at")
+    at, sent = F.col("change_at"), F.col("sent")
 
-    def hourly_mean(value: Column, first_day: int, end_day: int) -> Column:
-        """Over the recorded part of a span of days; null if that is less than half a day."""
-        begin, until = first_day * DAY, end_day * DAY
-        at = F.col("change_at")
-        recorded = F.least(at + until, F.lit(end)) - F.greatest(at + begin, F.lit(first))
-        total = F.coalesce(F.sum(value).over(in_time.rangeBetween(begin, until - 1)), F.lit(0))
-        return F.when(recorded >= DAY / 2, total * HOUR / recorded)
+    def total(value: Column, begin: int, until: int) -> Column:
+        return F.zeroifnull(F.sum(value).over(in_time.rangeBetween(begin, until - 1)))
 
-    level = F.log1p("sent")
-    compared = hours.withColumns(
-        {
-            "before": F.array(*[hourly_mean(level, -day - 1, -day) for day in range(days)]),
-            "after": F.array(*[hourly_mean(level, day, day + 1) for day in range(days)]),
-            "sharpness": F.abs(hourly_mean(level, 0, days) - hourly_mean(level, -days, 0)),
-            "rate_before": hourly_mean(F.col("sent"), -days, 0),
-            "rate_after": hourly_mean(F.col("sent"), 0, days),
-        }
+    def whole_days(first_day: int, value: Column) -> Column:
+        begins = range(first_day * DAY, (first_day + days) * DAY, DAY)
+        is_recorded = [(at + begin).between(F.lit(first), F.lit(end) - DAY) for begin in begins]
+        totals = [total(value, begin, begin + DAY).cast("double") for begin in begins]
+        return F.array_compact(F.array(*map(F.when, is_recorded, totals)))
+
+    span = days * DAY
+    sharpness = _poisson_evidence(
+        [total(sent, -span, 0), total(sent, 0, span)],
+        [F.least(at - F.lit(first), F.lit(span)), F.least(F.lit(end) - at, F.lit(span))],
     )
-    rise = F.array_min("after") - F.array_max("before")
-    fall = F.array_min("before") - F.array_max("after")
-    has_lasted = F.get("before", 1).isNotNull() & F.get("after", 1).isNotNull()
-    shifts = compared.where(has_lasted & (F.greatest(rise, fall) >= math.log(factor))).withColumns(
+    compared = hours.withColumns(
         {
-            "direction": F.when(rise > 0, "up").otherwise("down"),
-            "strength": F.exp(F.greatest(rise, fall)),
+            "before": whole_days(-days, sent),
+            "after": whole_days(0, sent),
+            "before_squares": whole_days(-days, sent**2),
+            "after_squares": whole_days(0, sent**2),
+            "sharpness": sharpness,
         }
     )
+    sides = ("before", "after")
+    is_rise = F.array_min("after") > F.array_max("before")
+    is_fall = F.array_min("before") > F.array_max("after")
+    lasting = compared.where((F.least(*map(F.size, sides)) >= 2) & (is_rise | is_fall))
+
+    rates = [F.try_divide(_sum(side), 24 * F.size(side)) for side in sides]
+    evidence = _poisson_evidence(list(map(_sum, sides)), list(map(F.size, sides)))
+    strength = F.coalesce(F.try_divide(F.greatest(*rates), F.least(*rates)), F.lit(math.inf))
     nearby = in_time.rangeBetween(-(days - 1) * DAY, (days - 1) * DAY)
     rank = F.struct("sharpness", "change_at")
-    sharpest = shifts.withColumn("is_sharpest", rank == F.max(rank).over(nearby))
-    return sharpest.where("is_sharpest").select(
-        "device_token", "change_at", "direction", "rate_before", "rate_after", "strength"
+    shifts = lasting.select(
+        "device_token",
+        "change_at",
+        F.when(is_rise, "up").otherwise("down").alias("direction"),
+        *(rate.alias(f"rate_{side}") for side, rate in zip(sides, rates)),
+        strength.alias("strength"),
+        (evidence / _dispersion(sides)).alias("evidence"),
+        (rank == F.max(rank).over(nearby)).alias("is_sharpest"),
     )
+    is_clear = (F.col("strength") >= factor) & (F.col("evidence") >= min_evidence)
+    return shifts.where(F.col("is_sharpest") & is_clear).drop("is_sharpest")
+
+
+def _without_bursts(hours: DataFrame) -> DataFrame:
+    """Clip `sent` to twice the peak of each device's second busiest day, or to 2."""
+    device, day = Window.partitionBy("device_token"), F.floor(F.col("change_at") / DAY)
+    marked = hours.withColumn("busiest", F.max(F.struct("sent", day.alias("day"))).over(device))
+    usual_peak = F.max(F.when(day != F.col("busiest.day"), F.col("sent"))).over(device)
+    clipped = F.least("sent", 2 * F.greatest(usual_peak, F.lit(1)))
+    return marked.withColumn("sent", clipped).drop("busiest")
+
+
+def _poisson_evidence(counts: list[Column], lengths: list[Column]) -> Column:
+    """Twice the log likelihood ratio of a rate for each of two spans, against one for both."""
+    common_rate = F.try_divide(sum(counts), sum(lengths))
+    terms = [n * F.log(F.try_divide(n, common_rate * length)) for n, length in zip(counts, lengths)]
+    return 2 * sum(map(F.zeroifnull, terms))
+
+
+def _dispersion(sides: tuple[str, str]) -> Column:
+    """The variance of the counts within the sides, as a multiple of that of Poisson counts.
+
+    Hours show it best, being many. But they also show a daily rhythm, which is no noise, so it is
+    not taken to be over fifty times that of the days. A device with a clock may go down to a half.
+    """
+
+    def within(squares: list[Column], periods_per_day: int) -> Column:
+        periods = [periods_per_day * F.size(side) for side in sides]
+        deviations = [
+            F.zeroifnull(F.try_divide(square * count, _sum(side)) - _sum(side))
+            for side, square, count in zip(sides, squares, periods)
+        ]
+        active = [
+            F.when(_sum(side) > 0, count - 1).otherwise(0) for side, count in zip(sides, periods)
+        ]
+        return F.try_divide(sum(deviations), sum(active))
+
+    hourly = within([_sum(f"{side}_squares") for side in sides], 24)
+    daily = within([_sum(F.transform(side, lambda count: count**2)) for side in sides], 1)
+    return F.greatest(F.least(hourly, 50 * daily), daily, F.lit(0.5))
+
+
+def _sum(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

@@ -264,3 +264,35 @@ def test_lasting_shifts_are_found_but_not_bursts_or_daily_rhythms(spark):
         ("down", 101, "down"),
         ("up", 80, "up"),
     ]
+
+
+def test_shifts_of_devices_that_send_a_few_messages_a_day_are_found_with_their_ratio(spark):
+    shifts = {"a": (2, 12), "b": (4, 16), "c": (8, 16), "d": (12, 0), "e": (24, 72), "f": (6, 6)}
+    records = [
+        record(token, DAY * (day + n / rates[day >= 3]))
+        for token, rates in shifts.items()
+        for day in range(7)
+        for n in range(rates[day >= 3])
+    ]
+    found = anomalies.rate_change_points(device_messages(frame(spark, records)))
+    is_near = f"abs(change_at - {START + 3 * DAY}) <= {3 * HOUR}"
+    assert rows_of(found, "device_token", is_near, "direction", "strength") == [
+        ("a", True, "up", pytest.approx(6)),
+        ("b", True, "up", pytest.approx(4)),
+        ("c", True, "up", pytest.approx(2)),
+        ("d", True, "down", math.inf),
+        ("e", True, "up", pytest.approx(3)),
+    ]
+
+
+@pytest.mark.parametrize("burst", [1, 12], ids=["steady", "bursty"])
+def test_chance_alone_makes_few_shifts(spark, burst):
+    rng, devices = random.Random(8), 400
+    records = [
+        record(f"d{device}", second)
+        for device in range(devices)
+        for second in rng.sample(range(7 * DAY), rng.choice([5, 20, 80]))
+        for _ in range(rng.randint(1, burst))
+    ]
+    found = anomalies.rate_change_points(device_messages(frame(spark, records)))
+    assert found.count() <= 0.01 * devices
