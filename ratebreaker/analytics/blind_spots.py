@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebreaker.config import DEFAULT_LIMITS, Limits
+from ratebreaker.functions.keys import device_id
 from ratebreaker.functions.time import MICROS, floor_to, period_begin
 from ratebreaker.operators.counts import device_counts
-from ratebreaker.operators.messages import with_item_count
+from ratebreaker.operators.messages import with_item_count, with_token
+from ratebreaker.operators.ordered import greatest_before
 from ratebreaker.session import shuffle_width
+from ratebreaker.storage.scratch import materialize
 
 
 def boundary_bursts(messages: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -104,3 +107,37 @@ def early_expiry_gaps(messages: DataFrame, limits: Limits = DEFAULT_LIMITS) -> D
     )
     is_tripped = F.col("accumulate") > limits.device_threshold
     return gaps.where(is_tripped & (F.col("gap_begin") < F.col("gap_end")))
+
+
+def tokenless_attribution(records: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Trace the messages without a token to the device that their sender last named.
+
+    Per such owner and window: its `tokenless` messages, those that carry its token (`accumulate`),
+    and whether only the two together are over the threshold. Messages whose sender has named no
+    device yet are one group, with `no_owner`.
+    """
+    token, window_begin = F.col("device_token"), period_begin("fetched_at", limits.window_seconds)
+    instants = with_token(records).groupBy("sender_key", "fetched_at", "device_token").agg(
+        F.count("*").alias("messages"), F.max("record_id").alias("record_id")
+    )
+    # Each window of a sender is a block, so a busy sender is spread over many tasks.
+    instants = materialize(instants, "instants").withColumn("block", window_begin)
+    naming = F.when(token.isNotNull(), F.struct("fetched_at", "record_id", "device_token"))
+    traced = greatest_before(
+        instants, ["sender_key"], ["fetched_at", token.isNull()], naming, "named"
+    )
+
+    owner, limit = F.coalesce(token, "named.device_token").alias("owner"), limits.device_threshold
+    counts = traced.groupBy(owner, F.col("block").alias("window_begin")).agg(
+        F.sum(F.when(token.isNull(), F.col("messages"))).alias("tokenless"),
+        F.sum(F.when(token.isNull(), 0).otherwise(F.col("messages"))).alias("accumulate"),
+    )
+    no_owner, own = F.col("owner").isNull(), F.col("accumulate")
+    return counts.where("tokenless > 0").select(
+        device_id("owner").alias("id"),
+        no_owner.alias("no_owner"),
+        "window_begin",
+        "tokenless",
+        "accumulate",
+        (~no_owner & (own <= limit) & (own + F.col("tokenless") > limit)).alias("hidden_trip"),
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratebreaker.config import DEFAULT_LIMITS, Limits
 from ratebreaker.functions.keys import MISSING_TOKEN
 from ratebreaker.functions.time import period_begin
-from ratebreaker.operators.components import least_connected
+from ratebreaker.operators.components import least_connected, local_stars
 from ratebreaker.operators.counts import device_counts
 from ratebreaker.operators.lookup import lookup, over_groups
 from ratebreaker.operators.similarity import similar_pairs
@@ -75,23 +75,24 @@ def co_tripping_groups(
 
     Two devices are linked if they trip together in at least `min_common` windows, and these are
     at least `min_share` of the windows in which either trips. Devices with the very same trips
-    are handled as one *pattern*, so a whole fleet that trips together makes no pairs at all.
+    are handled as one *pattern*, so a whole fleet that trips together makes no pairs at all. The
+    pairs of patterns are found twice, to count and to connect them, and never leave their task.
     """
     devices = materialize(_trip_lists(messages, limits), "trip-lists")
     patterns = devices.groupBy("elements").agg(
         F.min("device_token").alias("set_id"), F.count("*").alias("members")
     )
     patterns = materialize(patterns, "trip-patterns")
-    pairs = materialize(similar_pairs(patterns, min_common, min_share), "similar-patterns")
-
-    both_ways = pairs.select("smaller", "larger").union(pairs.select("larger", "smaller"))
-    outside_links = (
-        both_ways.toDF("other", "set_id")
-        .join(patterns, "set_id")
-        .groupBy(F.col("other").alias("set_id"))
-        .agg(F.sum("members").alias("outside_links"))
-    )
-    grouped = _with_group(patterns, least_connected(pairs, "smaller", "larger"), "set_id")
+    pairs = similar_pairs(patterns, min_common, min_share)
+
+    ends = [
+        F.struct(F.col(one).alias("set_id"), F.col(f"{other}_set.members"))
+        for one, other in [("smaller", "larger"), ("larger", "smaller")]
+    ]
+    by_pattern = pairs.select(F.inline(F.array(*ends))).groupBy("set_id")
+    outside_links = by_pattern.agg(F.sum("members").alias("outside_links"))
+    spanning = local_stars(pairs.select("smaller", "larger"))
+    grouped = _with_group(patterns, least_connected(spanning, "smaller", "larger"), "set_id")
     sized = over_groups(grouped, ["group_token"], F.sum, {"group_size": "members"}, spread="set_id")
     described = materialize(sized.join(outside_links, "set_id", "left"), "pattern-groups")
 

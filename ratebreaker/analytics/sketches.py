@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from ratebreaker.analytics.traffic import enclosing_periods
 from ratebreaker.config import DEFAULT_LIMITS, Limits
 from ratebreaker.functions.time import DAY, HOUR, MICROS, fetch_date, lag_micros, period_begin
-from ratebreaker.operators.lookup import lookup
-from ratebreaker.storage.scratch import materialize
+from ratebreaker.operators.screening import screened
 
 LAG_QUANTILES = {"lag_p50": 0.5, "lag_p90": 0.9, "lag_p99": 0.99}
 
+_DEVICE_WINDOW = ("device_token", "window_begin")
+_FILL = 0.4
+
 
 def hourly_device_sketches(messages: DataFrame, precision_bits: int = 14) -> DataFrame:
     """One HyperLogLog sketch of the devices per hour. 14 bits take 8 kB and err by about 0.8%."""
@@ -57,25 +59,26 @@ def heavy_devices(messages: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def shared_counter_trips(
-    messages: DataFrame, limits: Limits = DEFAULT_LIMITS, fill: float = 0.4
+    messages: DataFrame, limits: Limits = DEFAULT_LIMITS, counters: int | None = None
 ) -> DataFrame:
-    """Device trips found with counters that many devices share.
+    """Device trips found with a table of `counters` that all devices and windows share.
+
+    A counter is never below the count of any device window in it, so only those of counters over
+    the threshold can have tripped. A second pass lets just their messages into a count by name,
+    which clears the innocent. No message is stored or shuffled.
 
-    Each window gets just enough counters for the average one to reach `fill` of the threshold.
-    A counter is never below any of its devices' counts, so only the devices of counters over the
-    threshold can have tripped. A second pass counts these few by name, which clears the innocent.
+    Unless the size is given, a first pass estimates the number of device windows. There are then
+    so few counters that devices with one message each would fill them to 40% of the threshold.
     """
     limit = limits.device_threshold
     window_begin = period_begin("fetched_at", limits.window_seconds).alias("window_begin")
-    windowed = materialize(messages.select("device_token", window_begin), "tokens")
-    loads = materialize(windowed.groupBy("window_begin").agg(F.count("*").alias("load")), "loads")
-    width = F.ceil(F.col("load") / (fill * limit))
-    hashed = lookup(windowed, loads, ["window_begin"], size="load").withColumn(
-        "counter", F.pmod(F.xxhash64("device_token", "window_begin"), width)
-    )
-    counter = ["window_begin", "counter"]
-    full = materialize(hashed.groupBy(*counter).count().where(F.col("count") > limit), "counters")
-    suspects = lookup(hashed, full, counter, size="count").groupBy("device_token", "window_begin")
+    windowed, lot = messages.select("device_token", window_begin), F.xxhash64(*_DEVICE_WINDOW)
+    if counters is None:
+        distinct = windowed.agg(F.approx_count_distinct(lot)).first()[0]
+        counters = 1 + int(distinct / max(1, _FILL * limit))
+    hashed = windowed.withColumn("counter", F.pmod(lot, counters))
+    full = hashed.groupBy("counter").count().where(F.col("count") > limit)
+    suspects = screened(hashed, full, ["counter"]).groupBy(*_DEVICE_WINDOW)
     return suspects.agg(F.count("*").alias("approx_count")).where(F.col("approx_count") > limit)
 
 

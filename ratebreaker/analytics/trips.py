@@ -15,6 +15,7 @@ from ratebreaker.operators.counts import device_counts
 from ratebreaker.operators.lookup import lookup
 from ratebreaker.operators.ordered import even_bounds, first_rows, runs, with_blocks
 from ratebreaker.operators.quantiles import ranked_values
+from ratebreaker.operators.screening import screened
 from ratebreaker.operators.state import newest
 from ratebreaker.storage.scratch import materialize
 
@@ -148,25 +149,25 @@ def trip_evidence(
 ) -> DataFrame:
     """A uniform sample of each device trip's raw records.
 
-    Records are drawn by a hash of their id, so a rerun draws the same whatever the row order.
+    Records are drawn by a hash of their id, so a rerun draws the same whatever the row order. The
+    draw is made on keys alone, and only the payloads of its winners are shuffled.
     """
     group = ["device_token", "window_begin"]
     window_begin, lot = period_begin("fetched_at", limits.window_seconds), F.col("lot")
-    lots = messages.withColumns(
-        {"window_begin": window_begin, "lot": F.xxhash64(F.lit(seed), window_begin, "record_id")}
-    )
+    messages = messages.withColumn("window_begin", window_begin)
+    keys = materialize(messages.select(*group, "record_id"), "keys")
+    lots = keys.withColumn("lot", F.xxhash64(F.lit(seed), "window_begin", "record_id"))
     # The least lots of `per_trip` separate classes are that many records, so no lot above them all
-    # can be drawn. That rules out all but a handful before any payloads are compared.
+    # can be drawn. That rules out all but a handful before any are sorted.
     in_class = [F.pmod(lot, per_trip) == number for number in range(per_trip)]
     least_lots = [F.min(F.when(is_in, lot).otherwise(_GREATEST_LOT)) for is_in in in_class]
     cutoff = F.array_max(F.array(*least_lots)).alias("cutoff")
-    counts = device_counts(lots, limits.window_seconds, cutoff)
+    counts = lots.groupBy(*group).agg(F.count("*").alias("accumulate"), cutoff)
     trips = materialize(counts.where(F.col("accumulate") > limits.device_threshold), "trips")
-    records = (
-        lookup(lots, trips, group, size="accumulate")
-        .where(lot <= F.col("cutoff"))
-        .groupBy(*group, "record_id", "lot", "accumulate")
-        .agg(F.min_by("payload", "fetched_at").alias("payload"))
-    )
-    drawn = first_rows(records, group, ["lot", "record_id"], per_trip)
-    return drawn.select(*group, "record_id", "payload", "accumulate")
+    entrants = lookup(screened(lots, trips, group), trips, group, size="accumulate")
+    drawn = first_rows(entrants.where(lot <= F.col("cutoff")).distinct(), group, ["lot"], per_trip)
+    drawn = materialize(drawn, "drawn")
+
+    copies = screened(messages, drawn, keys.columns).groupBy(*keys.columns)
+    payloads = copies.agg(F.min_by("payload", "fetched_at").alias("payload"))
+    return drawn.join(payloads, keys.columns).select(*keys.columns, "payload", "accumulate")

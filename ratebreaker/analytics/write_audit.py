@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from ratebreaker.config import DEFAULT_LIMITS, Limits
 from ratebreaker.functions.keys import DEVICE_PREFIX, GLOBAL_ID, MISSING_TOKEN, device_id
-from ratebreaker.functions.time import DAY, MINUTE, floor_to, period_begin, utc_date
-from ratebreaker.operators.ordered import as_of, even_bounds, greatest_before, runs, with_blocks
+from ratebreaker.functions.time import DAY, HOUR, MINUTE, floor_to, period_begin, utc_date
+from ratebreaker.operators.lookup import lookup
+from ratebreaker.operators.ordered import even_bounds, greatest_before, runs, with_blocks
 from ratebreaker.operators.state import earliest_write, newest, typed_state, typed_writes
+from ratebreaker.session import shuffle_width
+from ratebreaker.storage.scratch import materialize
 
 
 def effective_writes(writes: DataFrame) -> DataFrame:
@@ -57,20 +60,26 @@ def breaker_transitions(writes: DataFrame) -> DataFrame:
     )
 
 
-def breaker_open_time(writes: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """How long each breaker blocked traffic per UTC day, given overwrites and expiry."""
-    stamp, day, opens, closes = F.col("stamp"), F.col("day"), F.col("opens"), F.col("closes")
-    expiry = stamp + limits.ttl_seconds
+def _open_spans(records: DataFrame, ttl_seconds: int) -> DataFrame:
+    """When each tripped record `opens` and `closes` its breaker, by `id` and `day`."""
+    stamp, day = F.col("stamp"), F.col("day")
+    expiry = stamp + ttl_seconds
     # A write is repeated in each day that it may last into, so every day stands on its own.
     days = F.sequence(floor_to(stamp, DAY), expiry - 1, F.lit(DAY))
     in_day = Window.partitionBy("id", "day").orderBy("stamp")
-    spans = (
-        effective_writes(writes)
-        .withColumn("day", F.explode(days))
+    return (
+        records.withColumn("day", F.explode(days))
         .withColumn("opens", F.greatest(stamp, day))
         .withColumn("closes", F.least(F.lead(stamp).over(in_day), expiry, day + DAY))
-        .where(F.col("is_over_threshold") & (opens < closes))
+        .where("is_over_threshold AND opens < closes")
     )
+
+
+def breaker_open_time(writes: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """How long each breaker blocked traffic per UTC day, given overwrites and expiry."""
+    day, opens, closes = F.col("day"), F.col("opens"), F.col("closes")
+    spans = _open_spans(effective_writes(writes), limits.ttl_seconds)
+    in_day = Window.partitionBy("id", "day").orderBy("stamp")
     # Spans that touch have the same amount of closed time before them.
     closed_before = closes - F.sum(closes - opens).over(in_day)
     stretches = (
@@ -89,33 +98,103 @@ def breaker_open_time(writes: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Dat
 def gate_decisions(
     checks: DataFrame, writes: DataFrame, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """Answer each downstream check with the global and the device record in force at the time."""
+    """Answer each downstream check with the global and the device record in force at the time.
+
+    Checks and writes are first reduced together, to one row per id and second. Each such question
+    is answered once, and the answer is spread back over its checks, however many they are.
+    """
+    stamp, moment = F.col("stamp"), ["id", "stamp"]
     asked = checks.select(
         "check_id", device_id("device_token").alias("id"), F.unix_seconds("asked_at").alias("stamp")
     )
-    record = F.struct("stamp", "write_id", "is_over_threshold")
-    day = floor_to(F.col("stamp"), DAY)
-    is_global = F.col("id") == GLOBAL_ID
-    device_records = effective_writes(writes.where(~is_global)).withColumn("device", record)
-    global_records = effective_writes(writes.where(is_global)).withColumn("overall", record)
+    written = writes.withColumn("stamp", F.unix_seconds("create_timestamp"))
+    timeline = asked.unionByName(written, allowMissingColumns=True).groupBy(*moment).agg(
+        F.count("check_id").alias("checks"),
+        F.min("write_id").alias("write_id"),
+        F.min_by("is_over_threshold", "write_id").alias("is_over_threshold"),
+    )
+    timeline = materialize(timeline, "timeline").withColumn("block", floor_to(stamp, DAY))
 
-    def is_open(breaker: str) -> Column:
-        is_live = F.col("stamp") < F.col(breaker)["stamp"] + limits.ttl_seconds
-        return (F.col(breaker)["is_over_threshold"] & is_live).eqNullSafe(True)
+    record = F.when(F.col("write_id").isNotNull(), F.struct(stamp, "write_id", "is_over_threshold"))
+    device = F.greatest(record, "earlier")
+    device_open = device["is_over_threshold"] & (stamp < device["stamp"] + limits.ttl_seconds)
+    answers = greatest_before(timeline, ["id"], ["stamp"], record, "earlier").where("checks > 0")
 
-    # Both sides of either join are freshly shuffled, so Spark splits a hot second by itself.
+    # Every device may be asked about in the same second, so that join is spread over all tasks.
+    lanes = shuffle_width(checks.sparkSession)
+    open_seconds = _open_seconds(timeline.where(F.col("id") == GLOBAL_ID), limits.ttl_seconds)
+    answers = answers.withColumns(
+        {"hour": floor_to(stamp, HOUR), "lane": F.pmod(F.hash("id"), lanes)}
+    )
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+    answers = answers.join(open_seconds.withColumn("lane", every_lane), ["hour", "lane"], "left")
+    minute_bits = F.col("minutes")[floor_to(stamp, MINUTE)]
+    answers = answers.select(
+        *moment,
+        "checks",
+        F.getbit(minute_bits, F.pmod(stamp, MINUTE).cast("int")).eqNullSafe(1).alias("global_open"),
+        device_open.eqNullSafe(True).alias("device_open"),
+        device["write_id"].alias("device_write_id"),
+    )
+    answered = lookup(asked.distinct(), materialize(answers, "answers"), moment, size="checks")
+    allowed = (~F.col("global_open") & ~F.col("device_open")).alias("allowed")
+    return answered.select("check_id", "global_open", "device_open", "device_write_id", allowed)
+
+
+def _open_seconds(records: DataFrame, ttl_seconds: int) -> DataFrame:
+    """Per `hour`, a map of `minutes` to the bits of the seconds in which one breaker was open."""
+    minute, one = F.col("minute"), F.lit(1).cast("bigint")
+
+    def bit_of(time: str) -> Column:
+        second = F.least(F.greatest(F.col(time) - minute, F.lit(0)), F.lit(MINUTE))
+        return F.call_function("shiftleft", one, second.cast("int"))
+
+    minutes = F.sequence(floor_to(F.col("opens"), MINUTE), F.col("closes") - 1, F.lit(MINUTE))
     return (
-        asked.distinct()
-        .join(as_of(asked, device_records, ["id"], "stamp", "device", day), ["id", "stamp"], "left")
-        .join(as_of(asked, global_records, [], "stamp", "overall", day), "stamp", "left")
-        .select(
-            "check_id",
-            is_open("overall").alias("global_open"),
-            is_open("device").alias("device_open"),
-            F.col("device.write_id").alias("device_write_id"),
-            (~is_open("overall") & ~is_open("device")).alias("allowed"),
-        )
+        _open_spans(records, ttl_seconds)
+        .withColumn("minute", F.explode(minutes))
+        .groupBy("id", "day", "minute")
+        .agg(F.sum(bit_of("closes") - bit_of("opens")).alias("bits"))
+        .groupBy("id", "day", floor_to(minute, HOUR).alias("hour"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("minute", "bits"))).alias("minutes"))
+        .select("hour", "minutes")
+    )
+
+
+def run_health(writes: DataFrame) -> DataFrame:
+    """The failures that a run survives silently, for its global and for its device breaker.
+
+    Batch numbers without a write are missing, and a batch with several stamps was replayed. A
+    batch's time is its first stamp; from these come the longest pause, and how long before the
+    other breaker this one stopped. A breaker that never wrote has its row too.
+    """
+    scope = F.when(F.col("id") == GLOBAL_ID, "db").otherwise("device").alias("scope")
+    first, last = F.min("create_timestamp"), F.max("create_timestamp")
+    batches = writes.groupBy("run_id", scope, "batch_no").agg(
+        F.count("*").alias("writes"),
+        (first < last).alias("replayed"),
+        F.unix_seconds(first).alias("at"),
+    )
+    pause = F.col("at") - F.lag("at").over(Window.partitionBy("run_id", "scope").orderBy("at"))
+    number = F.col("batch_no")
+    counts = {
+        "writes": F.sum("writes"),
+        "batches": F.count("*"),
+        "missing_batches": F.greatest(F.max(number) + 1, F.lit(0)) - F.count_if(number >= 0),
+        "replayed_batches": F.count_if("replayed"),
+    }
+    figures = {**counts, "longest_pause_sec": F.max("pause"), "last_batch_at": F.max("at")}
+    scopes = batches.withColumn("pause", pause).groupBy("run_id", "scope").agg(
+        F.struct(*(figure.alias(name) for name, figure in figures.items())).alias("health")
+    )
+    by_run = scopes.groupBy("run_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("scope", "health"))).alias("found"),
+        F.max("health.last_batch_at").alias("end"),
     )
+    rows = by_run.withColumn("scope", F.explode(F.lit(["db", "device"])))
+    rows = rows.withColumn("health", F.col("found")[F.col("scope")])
+    stopped_early = (F.col("end") - F.col("health.last_batch_at")).alias("stopped_early_sec")
+    return rows.select("run_id", "scope", "health.*", stopped_early).fillna(0, list(counts))
 
 
 def reconcile_counts(writes: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratebreaker.config import DEFAULT_LIMITS, Limits
 from ratebreaker.functions.time import period_begin
 from ratebreaker.operators.messages import validate, with_token
-from ratebreaker.operators.ordered import first_rows
+from ratebreaker.operators.prefix_sums import with_totals_before
 from ratebreaker.storage.scratch import materialize
 from ratebreaker.storage.tables import Snapshots
 
@@ -41,7 +41,8 @@ def admit(records: DataFrame, output: str, limits: Limits = DEFAULT_LIMITS) -> S
 
     In each window and in order of arrival, a device's first messages pass its limit, and the
     first of those that pass are admitted. Records that name no device take no part and go to
-    `NO_TOKEN`. The quotas are filled from the records' keys alone, and no group is sorted whole.
+    `NO_TOKEN`. The quotas are filled from the records' keys alone, which are ranked in blocks of
+    even size, so no task gets more than its share whatever the thresholds are.
 
     `records` must be read from Parquet files: a row's position there tells identical copies apart.
     """
@@ -51,9 +52,11 @@ def admit(records: DataFrame, output: str, limits: Limits = DEFAULT_LIMITS) -> S
     has_token = F.col("device_token").isNotNull()
 
     arrival = ["fetched_at", "record_id", *position]
-    passing = first_rows(messages.where(has_token), _GROUP, arrival, limits.device_threshold)
-    admitted = first_rows(passing, ["window_begin"], arrival, limits.db_threshold)
-    admitted = materialize(admitted.select(*position, "place"), "admitted")
+    keys = materialize(messages.where(has_token).select(*_GROUP, *arrival), "keys")
+    for group, quota in [(_GROUP, limits.device_threshold), (_GROUP[1:], limits.db_threshold)]:
+        ranked = with_totals_before(keys, arrival, {"place": F.lit(1)}, within=group)
+        keys = materialize(ranked.where(F.col("place") < quota), "keys")
+    admitted = keys.select(*position, "place")
 
     decided = messages.join(admitted, list(position), "left")
     destination = (

@@ -31,14 +31,13 @@ def least_connected(
 
     Join it to the nodes from the left; a node without a row names its own component.
     """
-    ship_library(edges.sparkSession)
     links = edges.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("lower")
     )
-    links = materialize(_local_stars(links.distinct(), chunk_links), "links")
+    links = materialize(local_stars(links.distinct(), chunk_links), "links")
     while not _is_forest_of_stars(links):
         links = materialize(_large_star(links), "links")
-        links = materialize(_local_stars(_small_star(links), chunk_links), "links")
+        links = materialize(local_stars(_small_star(links), chunk_links), "links")
     return links.withColumnRenamed("lower", "least")
 
 
@@ -55,24 +54,30 @@ def merge_labels(least: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.n
     return least
 
 
-def _local_stars(links: DataFrame, chunk_links: int) -> DataFrame:
-    """Replace each chunk of links by one from every node to the least that they lead it to."""
+def local_stars(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> DataFrame:
+    """Fewer links that connect the same nodes, made without a shuffle.
+
+    Each chunk of links is replaced by one from every node to the least that they lead it to. While
+    these are few, they go into the next chunk again.
+    """
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            held = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
-            while len(held) >= chunk_links:
-                yield _stars(held[:chunk_links])
-                held = held[chunk_links:]
+        held, step = [], max(1, chunk_links // 2)
+        for part in (batch[n : n + step] for batch in batches for n in range(0, len(batch), step)):
+            if sum(map(len, held)) + len(part) > chunk_links:
+                held = [_stars(pa.Table.from_batches(held))]
+                if len(held[0]) > chunk_links // 4:
+                    yield held.pop()
+            held.append(part)
         if held:
-            yield _stars(held)
+            yield _stars(pa.Table.from_batches(held))
 
+    ship_library(links.sparkSession)
     return links.mapInArrow(settle, links.schema)
 
 
 def _stars(links: pa.Table) -> pa.RecordBatch:
-    nodes = pa.chunked_array([*links["node"].chunks, *links["lower"].chunks]).unique().sort()
+    nodes = pa.chunked_array([*links[0].chunks, *links[1].chunks]).unique().sort()
     ends = [pc.index_in(column, nodes).to_numpy() for column in links.columns]
     least = merge_labels(np.arange(len(nodes)), *ends)
     moved = np.flatnonzero(least != np.arange(len(nodes)))

@@ -28,17 +28,11 @@ def first_rows(
 ) -> DataFrame:
     """The first `count` rows of each key, with their `place` from 1.
 
-    A hot key is trimmed per input partition before its rows meet. Spark does that by itself, but
-    only for small counts.
+    Spark trims a hot key per input partition before its rows meet, if the count is small. For a
+    count that may be large, such as a threshold, rank with `prefix_sums.with_totals_before`.
     """
-
-    def trimmed(candidates: DataFrame, *partition: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
-        return candidates.withColumn("place", place).where(F.col("place") <= count)
-
-    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = trimmed(rows.withColumn("_lane", F.spark_partition_id()), *keys, "_lane")
-    return trimmed(rows.drop("_lane"), *keys)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
 def even_bounds(

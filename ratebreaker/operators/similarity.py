@@ -9,27 +9,36 @@ agree on such a combination of `k` elements are compared. Rare elements should c
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratebreaker.functions.payload import evaluated_once
+from ratebreaker.session import shuffle_width
+from ratebreaker.storage.scratch import materialize
+
 # (least size, greatest size, signature length), by the larger set of a pair. Longer signatures
 # give far fewer candidates, but a large set would have too many of them.
 _TIERS = ((1, 24, 3), (25, 200, 2), (201, 2**31 - 1, 1))
 
-# How many tasks may share the candidates of one popular signature.
-_LANES = 8
+# The comparisons of a signature that more sets have than this are spread over the cluster.
+_POPULAR_SETS, _MIN_SETS_PER_LANE = 256, 16
 
 
 def similar_pairs(sets: DataFrame, min_common: int, min_jaccard: Fraction) -> DataFrame:
     """The pairs `smaller`, `larger` of set ids that are similar enough, each pair once.
 
     `sets` has a unique `set_id` and `elements`, an array without repeats in the global order.
-    Identical sets should be merged beforehand, as they would all be pairs.
+    Identical sets should be merged beforehand, as they would all be pairs. Further columns of
+    `sets` come along in the structs `smaller_set` and `larger_set`.
+
+    A pair is checked where it meets, and kept only at the signature of its first common elements.
+    So the pairs are never shuffled or stored, unless the caller does that.
     """
     sets = sets.where(F.size("elements") >= min_common)
     size = F.size("elements").cast("bigint")
-    as_smaller, as_larger = [], []
+    as_smaller, as_larger, first_signatures = [], [], []
     for least, greatest, length in _TIERS:
         length = min(length, min_common)
         least_partner = -(-least * min_jaccard.numerator // min_jaccard.denominator)
@@ -37,30 +46,39 @@ def similar_pairs(sets: DataFrame, min_common: int, min_jaccard: Fraction) -> Da
         is_partner, is_member = size.between(least_partner, greatest), size.between(least, greatest)
         as_smaller.append(_signatures(is_partner, share_of_smaller, min_common, length))
         as_larger.append(_signatures(is_member, min_jaccard, min_common, length))
+        first = reduce(F.xxhash64, [F.get("shared", n) for n in range(length)], F.lit(length))
+        first_signatures.append(F.when(F.col("larger_size").between(least, greatest), first))
 
     def side(role: str, signatures: list[Column]) -> DataFrame:
         signature = F.explode(F.concat(*signatures)).alias("signature")
-        return sets.select(F.col("set_id").alias(role), size.alias(f"{role}_size"), signature)
-
-    every_lane = F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1)))
-    smaller = side("smaller", as_smaller).withColumn("lane", every_lane)
-    larger = side("larger", as_larger).withColumn("lane", F.pmod(F.hash("larger"), F.lit(_LANES)))
-    candidates = (
+        columns = {role: F.col("set_id"), f"{role}_size": size, f"{role}_set": F.struct("*")}
+        return sets.select(*(value.alias(name) for name, value in columns.items()), signature)
+
+    smaller, larger = side("smaller", as_smaller), side("larger", as_larger)
+    width = shuffle_width(sets.sparkSession)
+    popular = larger.groupBy("signature").count().where(F.col("count") > _POPULAR_SETS)
+    popular = materialize(popular, "popular-signatures")
+    worthwhile = F.coalesce(F.floor(F.col("count") / _MIN_SETS_PER_LANE), F.lit(1))
+    lanes = F.least(worthwhile, F.lit(width))
+    smaller, larger = (rows.join(popular, "signature", "left") for rows in (smaller, larger))
+    smaller = smaller.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    larger = larger.withColumn("lane", F.pmod(F.xxhash64("larger"), lanes))
+
+    shared = F.array_intersect("smaller_set.elements", "larger_set.elements")
+    common = F.size("shared").cast("bigint")
+    either = F.col("smaller_size") + F.col("larger_size") - common
+    # The width is explicit, or Spark would merge these small but laborious partitions.
+    smaller, larger = (rows.repartition(width, "signature", "lane") for rows in (smaller, larger))
+    return (
         smaller.join(larger, ["signature", "lane"])
         .where(F.struct("smaller_size", "smaller") < F.struct("larger_size", "larger"))
         .where(F.col("smaller_size") >= _share_of(F.col("larger_size"), min_jaccard))
-        .select("smaller", "larger")
-        .distinct()
+        .withColumn("shared", evaluated_once(shared))
+        .where((common >= min_common) & (common >= _share_of(either, min_jaccard)))
+        .where(F.col("signature") == F.coalesce(*first_signatures))
+        .select("smaller", "larger", "smaller_set", "larger_set")
     )
 
-    for role in ("smaller", "larger"):
-        elements = sets.select(F.col("set_id").alias(role), F.col("elements").alias(f"in_{role}"))
-        candidates = candidates.join(elements, role)
-    common = F.size(F.array_intersect("in_smaller", "in_larger")).cast("bigint")
-    either = F.size("in_smaller") + F.size("in_larger") - common
-    is_similar = (common >= min_common) & (common >= _share_of(either, min_jaccard))
-    return candidates.where(is_similar).select("smaller", "larger")
-
 
 def _share_of(count: Column, share: Fraction) -> Column:
     """`share` of a count, rounded up."""

@@ -162,3 +162,30 @@ SELECT minute_begin, coalesce(writes, 0) AS writes, coalesce(written.ids, 0) AS
        coalesce(peak, 0) AS peak_second_writes, live.ids AS live_ids
 FROM live LEFT JOIN written USING (minute_begin)
 """
+
+
+def run_health_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's missing and replayed batches, its pauses, and whether one breaker died early."""
+    return write_audit.run_health(read_table(spark, data_dir, "state_writes"))
+
+
+RUN_HEALTH_AUDIT_SQL = """
+WITH batches AS (
+    SELECT run_id, if(id = 'db', 'db', 'device') AS scope, batch_no, count(*) AS written,
+           count(DISTINCT create_timestamp) AS stamps,
+           epoch_us(min(create_timestamp)) // 1000000 AS began
+    FROM state_writes GROUP BY ALL
+), paused AS (
+    SELECT *, began - lag(began) OVER (PARTITION BY run_id, scope ORDER BY began) AS pause
+    FROM batches
+)
+SELECT run_id, scope, coalesce(sum(written), 0)::BIGINT AS writes, count(batch_no) AS batches,
+       coalesce(max(batch_no) FILTER (batch_no >= 0) + 1 - count(*) FILTER (batch_no >= 0), 0)
+           AS missing_batches,
+       count(*) FILTER (stamps > 1) AS replayed_batches, max(pause) AS longest_pause_sec,
+       max(began) AS last_batch_at,
+       max(max(began)) OVER (PARTITION BY run_id) - max(began) AS stopped_early_sec
+FROM (SELECT DISTINCT run_id, unnest(['db', 'device']) AS scope FROM batches)
+LEFT JOIN paused USING (run_id, scope)
+GROUP BY run_id, scope
+"""

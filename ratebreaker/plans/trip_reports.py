@@ -228,3 +228,24 @@ SELECT device_token, tripped_windows,
        group_token, count(*) OVER (PARTITION BY group_token) AS group_size
 FROM nodes JOIN grouped USING (device_token)
 """
+
+
+def tokenless_traffic_attribution(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """The devices behind the messages without a token, and the trips that these messages hide."""
+    return blind_spots.tokenless_attribution(read_records(spark, data_dir), limits)
+
+
+TOKENLESS_TRAFFIC_ATTRIBUTION_SQL = f"""{WITH_MESSAGES}, named AS (
+    SELECT sender_key, micros, max_by(device_token, record_id) AS owner FROM messages GROUP BY ALL
+), traced AS (
+    SELECT owner AS device_token, window_begin, count(*) AS tokenless
+    FROM records ASOF LEFT JOIN named USING (sender_key, micros)
+    WHERE records.device_token IS NULL GROUP BY owner, window_begin
+)
+SELECT 'device#' || coalesce(device_token, 'None') AS id, device_token IS NULL AS no_owner,
+       window_begin, tokenless, coalesce(counts.accumulate, 0) AS accumulate,
+       NOT no_owner AND coalesce(counts.accumulate, 0) BETWEEN 11 - tokenless AND 10 AS hidden_trip
+FROM traced LEFT JOIN counts USING (device_token, window_begin)
+"""

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from ratebreaker.operators.components import least_connected
 from ratebreaker.operators.lookup import lookup, over_groups
 from ratebreaker.operators.ordered import as_of, even_bounds, first_rows, runs, with_blocks
+from ratebreaker.operators.prefix_sums import with_totals_before
 from ratebreaker.operators.quantiles import median, quantile, ranked_values
+from ratebreaker.operators.screening import screened
 from ratebreaker.operators.similarity import similar_pairs
 from ratebreaker.session import session_settings
 from tests.builders import rows_of
@@ -77,6 +79,20 @@ def test_first_rows_are_numbered_from_one(skewed, count):
     assert rows_of(first, "id", "place") == [row for row in numbered if row[1] <= count]
 
 
+def test_totals_run_through_a_group_that_spans_many_blocks(skewed):
+    rows = skewed.withColumn("key", F.nullif("key", F.lit(1)))
+    summed = with_totals_before(rows, ["id"], {"before": F.col("id") % 7 - 2}, within=["key"])
+    so_far = "sum(id % 7 - 2) OVER (PARTITION BY key ORDER BY id)"
+    assert rows_of(summed, "id", "before") == rows_of(rows, "id", f"{so_far} - (id % 7 - 2)")
+    assert largest_task_share(summed) < 0.35
+
+
+def test_screening_keeps_every_wanted_row_and_hardly_any_other(spark):
+    kept = screened(spark.range(200_000), spark.range(0, 200_000, 10), ["id"])
+    [(wanted, others)] = rows_of(kept, "count_if(id % 10 = 0)", "count_if(id % 10 > 0)")
+    assert wanted == 20_000 and others < 20
+
+
 def test_blocks_are_even_and_follow_the_order(skewed):
     blocks = rows_of(with_blocks(skewed, "id", even_bounds(skewed, "id", blocks=8)), "id", "block")
     assert blocks == sorted(blocks, key=lambda row: row[1])
@@ -133,13 +149,14 @@ def test_quantiles_are_exact(spark, rng):
     ]
 
 
-def test_components_follow_long_chains_cycles_and_stars(spark, rng):
+@pytest.mark.parametrize("chunk_links", [4, 100_000])
+def test_components_follow_long_chains_cycles_and_stars(spark, rng, chunk_links):
     chain = [f"c{n}" for n in rng.sample(range(1000), 150)]
     cycle = ["ｚ", "📟", "é", ""]
     star = [f"s{n}" for n in range(300)]
     edges = [*zip(chain, chain[1:]), *zip(cycle, cycle[1:] + cycle), *(("s7", s) for s in star)]
     edges += [("alone", "alone"), *edges[:5]]
-    found = least_connected(table(spark, edges, "one", "other"), "one", "other")
+    found = least_connected(table(spark, edges, "one", "other"), "one", "other", chunk_links)
     assert rows_of(found) == sorted(
         (node, min(nodes)) for nodes in (chain, cycle, star) for node in nodes if node != min(nodes)
     )
