@@ -37,9 +37,9 @@ _BOXES = frozenset({"article", "center", "div", "form"})
 _ARTICLE_PARTS = HEADINGS | frozenset("blockquote dl figure ol pre table ul".split())
 _PUNCTUATION = ".,;:!?。，、！？"
 
-# Factors on a score: for a path away from the article or its headline, and for a step of smoothing
-# out of an element or into a box that may hold anything.
-_ELSEWHERE, _OUTWARD, _INTO_BOX = 0.1, 0.3, 0.4
+# Factors on a score: for a path away from the article or its headline, for one that the article
+# does not begin with, and for a step of smoothing out of an element or into a box of any content.
+_ELSEWHERE, _NOT_FIRST, _OUTWARD, _INTO_BOX = 0.1, 0.4, 0.3, 0.4
 
 
 def with_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -85,10 +85,14 @@ class _Tree:
     def tag(self, block: Block) -> str:
         return self.elements[block.element].tag
 
-    def container(self, block: Block) -> int:
-        """The element in which a block stands beside its neighbours."""
-        is_container = self.tag(block) in {*_BOXES, *_ARTICLE_TAGS, "section", "td"}
-        return block.element if is_container else self.elements[block.element].parent
+    def containers(self, blocks: Sequence[Block]) -> list[int]:
+        """For each block, the nearest element that is no section and holds other text too."""
+        lengths, around = self.text_lengths(blocks), [0] * len(self.elements)
+        for parent, child in self.edges:
+            only_wraps = lengths[parent] == lengths[child] or self.elements[parent].tag == "section"
+            around[child] = around[parent] if only_wraps else parent
+        is_alone = [lengths[block.element] == len(block.text) - block.linked for block in blocks]
+        return [around[b.element] if alone else b.element for b, alone in zip(blocks, is_alone)]
 
     def inside(self, marks: list[bool]) -> list[bool]:
         """Whether each element, or one around it, is marked."""
@@ -150,19 +154,25 @@ def _path_scores(tree: _Tree, blocks: list[Block]) -> list[float]:
     priors = _priors(tree, blocks)
     paths = [(path_of[block.element], priors[block.element]) for block in blocks]
     length, punctuation, containers = Counter(), Counter(), defaultdict(set)
-    for path, block in zip(paths, blocks):
+    for path, block, container in zip(paths, blocks, tree.containers(blocks)):
         length[path] += len(block.text) - block.linked
         punctuation[path] += sum(map(block.text.count, _PUNCTUATION))
-        containers[path].add(tree.container(block))
+        containers[path].add(container)
 
     def fused(path: tuple[int, float]) -> float:
         totals = length[path] * (1 + punctuation[path])
         ratios = totals / len(containers[path]) ** 2
-        return (totals * ratios) ** 0.25 * path[1]
+        return totals**0.125 * ratios**0.375 * path[1]
 
-    scores = {path: fused(path) for path in length}
-    best = max(scores.values()) or 1
-    return [scores[path] / best for path in paths]
+    by_path = {path: fused(path) for path in length}
+    scores = [by_path[path] for path in paths]
+    # An article begins right after its headline, and comments come later.
+    headline = next((n for n, block in enumerate(blocks) if tree.tag(block) == "h1"), len(blocks))
+    weighty = max(scores) / 4
+    if lead := next((path for path in paths[headline + 1 :] if by_path[path] >= weighty), None):
+        scores = [by_path[path] * (1 if path == lead else _NOT_FIRST) for path in paths]
+    best = max(scores) or 1
+    return [score / best for score in scores]
 
 
 def _priors(tree: _Tree, blocks: list[Block]) -> list[float]:
@@ -183,9 +193,10 @@ def _smoothed(tree: _Tree, blocks: list[Block], scores: list[float]) -> list[flo
     in_article = tree.inside([element.tag == "article" for element in elements])
     is_box = [element.tag in _BOXES for element in elements]
     heat = [0.0] * len(elements)
-    for block, score in zip(blocks, scores):
-        container = block.element if tree.tag(block) in HEADINGS else tree.container(block)
-        heat[container] = max(heat[container], score)
+    for block, score, container in zip(blocks, scores, tree.containers(blocks)):
+        heat[block.element] = max(heat[block.element], score)
+        if tree.tag(block) not in HEADINGS:
+            heat[container] = max(heat[container], score)
     for parent, child in reversed(tree.edges):
         tag, is_only_child = elements[child].tag, lengths[child] == lengths[parent]
         is_box[parent] &= not (is_only_child and tag in _ARTICLE_PARTS)
