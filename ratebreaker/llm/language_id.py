@@ -30,7 +30,7 @@ UNDETERMINED = "und"
 _PENALTY = 7.0
 _LONGEST_NGRAM = 5
 _WHOLE_WORD = 0
-_MAX_MODEL_ROWS = 5_000_000
+_MAX_LANGUAGES, _MAX_MODEL_ROWS = 2000, 5_000_000
 _SCORES_AT_ONCE = 2_000_000
 
 
@@ -123,11 +123,16 @@ def _letter_words(text: Column) -> Column:
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
     """At most `size` texts per language. Only a few times as many leave their partitions."""
     known = labelled.select("lang", "text").where("lang IS NOT NULL")
-    languages = materialize(known.groupBy("lang").count(), "labels")
+    counts = dict(known.groupBy("lang").count().take(_MAX_LANGUAGES + 1))
+    if len(counts) > _MAX_LANGUAGES:
+        raise ValueError(f"the column lang has more than {_MAX_LANGUAGES} values")
+    rows = F.map_from_arrays(
+        F.lit(list(counts)).cast("array<string>"), F.lit(list(counts.values())).cast("array<long>")
+    )
     lot = F.pmod(F.xxhash64("text"), 2**52) / 2**52
-    drawn = known.join(languages, "lang").where(lot * F.col("count") < 2 * size)
+    drawn = known.where(lot * rows[F.col("lang")] < 2 * size)
     place = F.row_number().over(Window.partitionBy("lang").orderBy(lot, "text"))
-    distinct = drawn.select("lang", "text").where("text IS NOT NULL").distinct()
+    distinct = drawn.where("text IS NOT NULL").distinct()
     return distinct.withColumn("place", place).where(F.col("place") <= size)
 
 

@@ -6,12 +6,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from ratebreaker.llm.__main__ import main
 from ratebreaker.storage.scratch import materialize
 from tests.llm.corpora import (
     ODD_TEXTS,
     document_table,
     plain_ids,
     prose,
+    stored_rows,
     with_clashing_columns,
 )
 
@@ -53,3 +55,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], {})).isEmpty()
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path, tiny_dir):
+    main(["html_extraction", tiny_dir, str(tmp_path / "texts")])
+    assert pq.read_table(tmp_path / "texts").num_rows == len(stored_rows(tiny_dir, "pages"))
