@@ -44,9 +44,9 @@ def similar_pairs(sets: DataFrame, min_common: int, min_jaccard: Fraction) -> Da
         least_partner = -(-least * min_jaccard.numerator // min_jaccard.denominator)
         share_of_smaller = 2 * min_jaccard / (1 + min_jaccard)
         is_partner, is_member = size.between(least_partner, greatest), size.between(least, greatest)
-        as_smaller.append(_signatures(is_partner, share_of_smaller, min_common, length))
-        as_larger.append(_signatures(is_member, min_jaccard, min_common, length))
-        first = reduce(F.xxhash64, [F.get("shared", n) for n in range(length)], F.lit(length))
+        as_smaller.append(_signatures(is_partner, share_of_smaller, min_common, length, least))
+        as_larger.append(_signatures(is_member, min_jaccard, min_common, length, least))
+        first = reduce(F.xxhash64, [F.get("shared", n) for n in range(length)], F.lit(least))
         first_signatures.append(F.when(F.col("larger_size").between(least, greatest), first))
 
     def side(role: str, signatures: list[Column]) -> DataFrame:
@@ -85,12 +85,14 @@ def _share_of(count: Column, share: Fraction) -> Column:
     return F.ceil(count * share.numerator / share.denominator)
 
 
-def _signatures(applies: Column, share: Fraction, min_common: int, length: int) -> Column:
+def _signatures(
+    applies: Column, share: Fraction, min_common: int, length: int, tier: int
+) -> Column:
     """The signatures of a set that must have `share` of its elements in common with a partner."""
     size = F.size("elements")
     needed = F.greatest(F.lit(min_common), _share_of(size, share)).cast("int")
     prefix = F.slice("elements", 1, size - needed + length)
-    return F.when(applies, _combinations(prefix, length, F.lit(length))).otherwise(F.array())
+    return F.when(applies, _combinations(prefix, length, F.lit(tier))).otherwise(F.array())
 
 
 def _combinations(items: Column, length: int, seed: Column) -> Column:
