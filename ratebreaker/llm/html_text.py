@@ -165,12 +165,19 @@ def _path_scores(tree: _Tree, blocks: list[Block]) -> list[float]:
         return totals**0.125 * ratios**0.375 * path[1]
 
     by_path = {path: fused(path) for path in length}
-    scores = [by_path[path] for path in paths]
-    # An article begins right after its headline, and comments come later.
+    in_article = tree.inside([element.tag == "article" for element in tree.elements])
+    goes_on = [
+        in_article[b.element] and len(containers[path]) == 1 for b, path in zip(blocks, paths)
+    ]
+
+    # An article begins right after its headline. Later paths may well be those of its comments.
     headline = next((n for n, block in enumerate(blocks) if tree.tag(block) == "h1"), len(blocks))
-    weighty = max(scores) / 4
-    if lead := next((path for path in paths[headline + 1 :] if by_path[path] >= weighty), None):
-        scores = [by_path[path] * (1 if path == lead else _NOT_FIRST) for path in paths]
+    weighty = max(by_path.values()) / 4
+    lead = next((path for path in paths[headline + 1 :] if by_path[path] >= weighty), None)
+    scores = [
+        by_path[path] * (1 if lead in (None, path) or is_sequel else _NOT_FIRST)
+        for path, is_sequel in zip(paths, goes_on)
+    ]
     best = max(scores) or 1
     return [score / best for score in scores]
 

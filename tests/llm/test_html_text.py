@@ -46,6 +46,8 @@ LAYOUTS = {
         <div class="x">{STORY}</div></article>{f"<article>{NOTE}</article>" * 3}""",
     "wrapped blocks": f"""<div><div><h1>Headline</h1>{WRAPPED}</div><div>{REMARKS}</div></div>""",
     "comments inside": f"<article>{ARTICLE}<div><h3>Say it</h3>{REMARKS}</div></article>",
+    "two parts": f"""<article><h1>Headline</h1><div class="x">
+        {STORY.replace("<h2>", "</div><div>Buy now.</div><div class='y'><h2>")}</div></article>""",
     "one big form": f"<form><div>{LINKS}</div><div>{ARTICLE}</div></form>",
     "no containers": f"<nav>{LINKS}</nav>{ARTICLE}<div>{line(8, 0)}</div><footer>{NOTE}",
 }
