@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from contextlib import suppress
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,7 +102,8 @@ class Location:
     def create_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all, unless there is one.
 
-        Of two writers at the same time only one succeeds, except on an object store.
+        Of two writers at the same time only one succeeds, except on an object store or on a mount
+        without hard links.
         """
         parent = self.path.rpartition("/")[0]
         draft = Location(self.spark, f"{parent}/.{uuid.uuid4().hex}.draft")
@@ -115,14 +117,13 @@ class Location:
 
     def _take_place_of(self, draft: Location) -> bool:
         try:
-            if not self.is_local():
-                rename = self._file_system.rename
-                return not self.exists() and rename(draft._hadoop_path, self._hadoop_path)
-            # A local rename would replace a rival's file, where a link fails.
-            os.link(draft._hadoop_path.toUri().getPath(), self._hadoop_path.toUri().getPath())
-            return True
-        except FileExistsError:
-            return False
+            # A local rename would replace a rival's file, so a link is tried first.
+            if self.is_local():
+                with suppress(OSError):
+                    os.link(*(file._hadoop_path.toUri().getPath() for file in (draft, self)))
+                    return True
+            rename = self._file_system.rename
+            return not self.exists() and rename(draft._hadoop_path, self._hadoop_path)
         finally:
             self._file_system.delete(draft._hadoop_path, False)
 
