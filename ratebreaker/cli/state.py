@@ -28,5 +28,5 @@ def _status(args: Namespace) -> None:
 
 
 def _purge(args: Namespace) -> None:
-    """Take the expired rows out of the state table. The breaker may keep running."""
+    """Take the expired rows out of the state table. On an object store, stop the breaker first."""
     open_state(session(args), args.state).purge_expired(args.at)
