@@ -15,6 +15,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,7 +33,6 @@ _FURNITURE_WORDS = frozenset(
     reply share sharing side sidebar social sponsor sponsored subscribe widget""".split()
 )
 _HEADER_WORDS = frozenset({"header", "masthead"})
-_ARTICLE_TAGS = frozenset({"article", "main"})
 _BOXES = frozenset({"article", "center", "div", "form"})
 _ARTICLE_PARTS = HEADINGS | frozenset("blockquote dl figure ol pre table ul".split())
 _PUNCTUATION = ".,;:!?。，、！？"
@@ -70,6 +70,9 @@ def main_text(html: str, threshold: float = 0.5) -> str:
         return ""
     scores = _smoothed(tree, blocks, _path_scores(tree, blocks))
     chosen = [place for place, score in enumerate(scores) if score >= threshold]
+    # A last subheading belongs to what follows the article.
+    if chosen[1:] and tree.tag(blocks[chosen[-1]]) in HEADINGS and blocks[chosen[-1] + 1 :]:
+        chosen.pop()
     if chosen and not any(tree.tag(blocks[place]) == "h1" for place in chosen):
         chosen[:0] = [place for place in range(chosen[0]) if tree.tag(blocks[place]) == "h1"][-1:]
     return "\n\n".join(blocks[place].text for place in chosen)
@@ -86,14 +89,20 @@ class _Tree:
         return self.elements[block.element].tag
 
     def containers(self, blocks: Sequence[Block]) -> list[int]:
-        """For each block, the nearest element that is no section and holds other text too."""
+        """For each block, the nearest element that holds other text too and is no mere section."""
         lengths, around = self.text_lengths(blocks), [0] * len(self.elements)
+        headlines = self.totals([element.tag == "h1" for element in self.elements])
         for parent, child in self.edges:
-            only_wraps = lengths[parent] == lengths[child] or self.elements[parent].tag == "section"
+            is_section = self.elements[parent].tag == "section" and not headlines[parent]
+            only_wraps = is_section or lengths[parent] == lengths[child]
             around[child] = around[parent] if only_wraps else parent
         is_alone = [lengths[block.element] == len(block.text) - block.linked for block in blocks]
         return [around[b.element] if alone else b.element for b, alone in zip(blocks, is_alone)]
 
+    def within(self, *tags: str) -> list[bool]:
+        """Whether each element, or one around it, has one of the tags."""
+        return self.inside([element.tag in tags for element in self.elements])
+
     def inside(self, marks: list[bool]) -> list[bool]:
         """Whether each element, or one around it, is marked."""
         for parent, child in self.edges:
@@ -133,7 +142,7 @@ def _without_furniture(tree: _Tree, blocks: list[Block]) -> list[Block]:
         furniture.append(element.tag in _FURNITURE_TAGS or is_named and is_part)
         headers.append(element.tag == "header" or bool(words & _HEADER_WORDS) and is_part)
     furniture, headers = tree.inside(furniture), tree.inside(headers)
-    in_article = tree.inside([element.tag in _ARTICLE_TAGS for element in tree.elements])
+    in_article = tree.within("article", "main")
 
     def is_wanted(block: Block) -> bool:
         is_headline = in_article[block.element] and tree.tag(block) in HEADINGS
@@ -151,7 +160,8 @@ def _path_scores(tree: _Tree, blocks: list[Block]) -> list[float]:
         step = (path_of[parent], element.tag, _name_words(element.classes))
         path_of[child] = numbers.setdefault(step, len(numbers) + 1)
 
-    priors = _priors(tree, blocks)
+    headline = _headline(tree, blocks)
+    priors = _priors(tree, blocks, headline)
     paths = [(path_of[block.element], priors[block.element]) for block in blocks]
     length, punctuation, containers = Counter(), Counter(), defaultdict(set)
     for path, block, container in zip(paths, blocks, tree.containers(blocks)):
@@ -165,13 +175,12 @@ def _path_scores(tree: _Tree, blocks: list[Block]) -> list[float]:
         return totals**0.125 * ratios**0.375 * path[1]
 
     by_path = {path: fused(path) for path in length}
-    in_article = tree.inside([element.tag == "article" for element in tree.elements])
+    in_article = tree.within("article")
     goes_on = [
         in_article[b.element] and len(containers[path]) == 1 for b, path in zip(blocks, paths)
     ]
 
     # An article begins right after its headline. Later paths may well be those of its comments.
-    headline = next((n for n, block in enumerate(blocks) if tree.tag(block) == "h1"), len(blocks))
     weighty = max(by_path.values()) / 4
     lead = next((path for path in paths[headline + 1 :] if by_path[path] >= weighty), None)
     scores = [
@@ -182,12 +191,26 @@ def _path_scores(tree: _Tree, blocks: list[Block]) -> list[float]:
     return [score / best for score in scores]
 
 
-def _priors(tree: _Tree, blocks: list[Block]) -> list[float]:
+def _headline(tree: _Tree, blocks: list[Block]) -> int:
+    """The place of the h1 that the most text follows, if possible in an article.
+
+    A page's only h2 may stand in for it. Without either, this is the end of the blocks.
+    """
+    in_article = tree.within("article", "main")
+    major, minor = ([n for n, b in enumerate(blocks) if tree.tag(b) == h] for h in ("h1", "h2"))
+    places = minor if not major and len(minor) == 1 else major
+    merits = {
+        place: (in_article[blocks[place].element], sum(len(b.text) for b in blocks[place:end]))
+        for place, end in pairwise([*places, len(blocks)])
+    }
+    return max(merits, key=merits.get, default=len(blocks))
+
+
+def _priors(tree: _Tree, blocks: list[Block], headline: int) -> list[float]:
     """A factor for each element: less outside the article, and less away from the headline."""
-    in_article = tree.inside([element.tag in _ARTICLE_TAGS for element in tree.elements])
-    headlines = [block.element for block in blocks if tree.tag(block) == "h1"]
+    in_article = tree.within("article", "main")
     lengths = tree.text_lengths([block for block in blocks if tree.tag(block) not in HEADINGS])
-    region = max(headlines, key=in_article.__getitem__, default=0)
+    region = blocks[headline].element if headline < len(blocks) else 0
     while region and tree.elements[region].tag != "article" and 8 * lengths[region] <= lengths[0]:
         region = tree.elements[region].parent
     near_headline = tree.inside([place == region for place in range(len(tree.elements))])
@@ -197,7 +220,7 @@ def _priors(tree: _Tree, blocks: list[Block]) -> list[float]:
 def _smoothed(tree: _Tree, blocks: list[Block], scores: list[float]) -> list[float]:
     """For each block, the best score of any block, weakened by the steps between the two."""
     elements, lengths = tree.elements, tree.text_lengths(blocks)
-    in_article = tree.inside([element.tag == "article" for element in elements])
+    in_article = tree.within("article")
     is_box = [element.tag in _BOXES for element in elements]
     heat = [0.0] * len(elements)
     for block, score, container in zip(blocks, scores, tree.containers(blocks)):

@@ -48,6 +48,10 @@ LAYOUTS = {
     "comments inside": f"<article>{ARTICLE}<div><h3>Say it</h3>{REMARKS}</div></article>",
     "two parts": f"""<article><h1>Headline</h1><div class="x">
         {STORY.replace("<h2>", "</div><div>Buy now.</div><div class='y'><h2>")}</div></article>""",
+    "site name first": f"<div><h1>Site</h1>{NOTE}</div><div>{ARTICLE}</div><div>{NOTE}</div>",
+    "page sections": f"<section>{NOTE}</section><section>{ARTICLE}</section><section>{NOTE * 3}",
+    "comment section": f"<main>{ARTICLE}<section><h2>Say it</h2>{REMARKS}</section></main>",
+    "no h1": f"<div>{NOTE}</div><div><h3>Headline</h3>{STORY}</div><div>{NOTE}</div>",
     "one big form": f"<form><div>{LINKS}</div><div>{ARTICLE}</div></form>",
     "no containers": f"<nav>{LINKS}</nav>{ARTICLE}<div>{line(8, 0)}</div><footer>{NOTE}",
 }
