@@ -70,9 +70,15 @@ def judge_quality(
 def keep_good_documents(
     docs: DataFrame, labels: DataFrame, stratum: str = "lang", limit: RiskLimit = RiskLimit()
 ) -> DataFrame:
-    """The rows of `docs` that `judge_quality` keeps, with all their columns."""
-    judged = judge_quality(docs, labels, F.struct("*"), stratum, limit)
-    return judged.where("kept").select("carry.*")
+    """The rows of `docs` that `judge_quality` keeps, with all their columns.
+
+    Only hashes of the rejected rows are stored, not the texts.
+    """
+    doc_id, lot = F.zeroifnull("doc_id"), F.xxhash64(F.isnull(stratum), stratum, "text")
+    judged = judge_quality(docs, labels, F.array(doc_id, lot), stratum, limit)
+    rejected = judged.where("NOT kept").selectExpr("carry[0] AS id", "carry[1] AS lot")
+    keyed = docs.select(doc_id.alias("id"), lot.alias("lot"), F.struct("*").alias("row"))
+    return keyed.join(materialize(rejected, "rejected"), ["id", "lot"], "left_anti").select("row.*")
 
 
 def text_signals(text: Column) -> Column:
