@@ -82,13 +82,11 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     Rows that agree in id, text and source count as repeats of one row.
     """
     drawn = mixing_plan(docs, recipe).where("copies > 0")
-    drawn = drawn.groupBy(F.struct("doc_id", "row_key").alias("key")).agg(
-        F.sum("copies").alias("copies")
-    )
-    keyed = docs.select(
-        F.struct("doc_id", _row_key().alias("row_key")).alias("key"), F.struct("*").alias("row")
-    )
-    chosen = keyed.repartition("key").dropDuplicates(["key"]).join(drawn, "key")
+    key, doc_id = ["id", "row_key"], F.zeroifnull("doc_id").alias("id")
+    drawn = drawn.groupBy(doc_id, "row_key").agg(F.sum("copies").alias("copies"))
+    keyed = docs.select(doc_id, _row_key().alias("row_key"), F.struct("*").alias("row"))
+    # Deduplication and join share one shuffle of the texts.
+    chosen = keyed.repartition(*key).dropDuplicates(key).join(drawn, key)
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
