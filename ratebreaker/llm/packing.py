@@ -15,6 +15,7 @@ leaves the executors.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,21 +29,24 @@ from ratebreaker.operators.prefix_sums import with_totals_before
 from ratebreaker.storage.scratch import materialize
 
 
-def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
+def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int, id_bytes: int = 4) -> DataFrame:
     """Tokenize documents (`doc_id`, `text`), and cut those that are longer than `capacity`.
 
-    Returns per piece `doc_id`, `piece` (from 0), `start`, `length` and the `ids`. All pieces of a
-    document but its first are full. A null or empty text is one piece, the end id. Each repeated
-    row has pieces of its own, and a null id stays null. Other columns are ignored.
+    Returns per piece `doc_id`, `piece` (from 0), `start`, `length`, the `ids` in `id_bytes` each,
+    and `ids_crc32`, the checksum of their 32-bit form. An id that needs more bytes is an error.
+
+    All pieces of a document but its first are full. A null or empty text is one piece, the end id.
+    Each repeated row has pieces of its own, and a null id stays null. Other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     return map_batches(
         docs.select(F.col("doc_id").cast("bigint"), "text"),
         _cut,
-        "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY",
+        "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY, ids_crc32 BIGINT",
         encoder=encoder,
         capacity=capacity,
+        id_bytes=id_bytes,
     )
 
 
@@ -85,7 +89,7 @@ def join_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _cut(batches: Batches, encoder: Encoder, capacity: int) -> Batches:
+def _cut(batches: Batches, encoder: Encoder, capacity: int, id_bytes: int) -> Batches:
     for batch in by_bytes(batches, "text", TEXT_BYTES_AT_ONCE):
         encoded = encoder.encode(batch["text"])
         tokens = np.array([len(ids) // ID_TYPE.itemsize for ids in encoded])
@@ -94,17 +98,26 @@ def _cut(batches: Batches, encoder: Encoder, capacity: int) -> Batches:
         stop = tokens[owner] - (counts[owner] - 1 - piece) * capacity
         start = np.maximum(0, stop - capacity)
         spans = zip(owner, start * ID_TYPE.itemsize, stop * ID_TYPE.itemsize)
+        pieces = [encoded[doc][low:high] for doc, low, high in spans]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(owner),
                 "piece": piece.astype(np.int32),
                 "start": start,
                 "length": stop - start,
-                "ids": pa.array([encoded[doc][low:high] for doc, low, high in spans], pa.binary()),
+                "ids": pa.array([_narrowed(ids, id_bytes) for ids in pieces], pa.binary()),
+                "ids_crc32": list(map(zlib.crc32, pieces)),
             }
         )
 
 
+def _narrowed(ids: bytes, id_bytes: int) -> bytes:
+    values = np.frombuffer(ids, ID_TYPE)
+    if int(values.max()) >= 256**id_bytes:
+        raise ValueError(f"the id {values.max()} does not fit {id_bytes} bytes")
+    return values.astype(f"<u{id_bytes}").tobytes()
+
+
 def _places(ranked: DataFrame, capacity: int, slack: float) -> DataFrame:
     """The `sequence_id` and `offset` of each `key`.
 
