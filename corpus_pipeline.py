@@ -7,7 +7,6 @@ Each stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage bef
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratebreaker.llm.corpus import (
     PACKED_END_ID,
@@ -46,9 +45,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each row of `docs`, with its token ids and its place in a sequence."""
-    pieces = cut_pieces(docs, corpus_encoder(spark, PACKED_END_ID), SEQUENCE_TOKENS)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
+    """One row per piece of each row of `docs`, with its 16-bit ids and its place in a sequence."""
+    encoder = corpus_encoder(spark, PACKED_END_ID)
+    return pack(cut_pieces(docs, encoder, SEQUENCE_TOKENS, id_bytes=2), SEQUENCE_TOKENS)
 
 
 STAGES = [
