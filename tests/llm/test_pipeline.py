@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -49,7 +51,9 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 
     tokens = Counter()
     for piece in corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect():
-        tokens[piece.doc_id] += len(piece.ids)
+        ids = np.frombuffer(piece.ids, "<u2").astype("<u4").tobytes()
+        assert zlib.crc32(ids) == piece.ids_crc32
+        tokens[piece.doc_id] += len(ids)
     assert tokens == Counter({row[0]: kept[3][row[0]] * len(plain_ids(row[1], 2)) for row in clean})
 
 
