@@ -2,10 +2,11 @@
 
 A byte is coded as eight binary decisions. Several *predictors* each hash some context of the byte
 to a slot, whose counts over the training texts give the odds of the next bit. A *mixer* adds up
-their log-odds with a set of weights that a gate selects, and moves those weights along the
-gradient after every bit. An adaptive map then *refines* the result, by how far log-odds of that
-size have proved too bold or too timid. Mixer and map start afresh for each text, so a score depends
-only on the counts and the text itself.
+their log-odds with weights that a gate selects, by the bit's place in its byte and by how
+surprising the text has lately been. An adaptive curve then *refines* the result, by how far
+log-odds of that size have proved too bold or too timid. Both follow the gradient of the cost after
+every eight bytes. They start afresh for each text, so a score depends only on the counts and the
+text itself.
 
 Log-odds are kept in favour of the bit that really comes. Every step is symmetric in their sign, so
 that gives nothing away, and the probabilities of all 256 next bytes add up to one.
@@ -23,8 +24,10 @@ from ratebreaker.llm.batches import ranges
 _ORDER_MASKS = np.array([[2**16 - 1], [2**32 - 1], [2**40 - 1]], np.uint64)
 _START_WEIGHTS = np.array([0.15, 0.35, 0.5], np.float32)
 _PREDICTORS = len(_ORDER_MASKS)
-_GATES = 4
-_MIXER_RATE, _REFINER_RATE = np.float32(0.006), np.float32(0.003)
+# The gate compares the cost of the last eight bytes, in nats, with these bounds.
+_GATE_BOUNDS = np.array([8, 16, 32], np.float32)
+_GATES = len(_GATE_BOUNDS) + 1
+_MIXER_RATE, _REFINER_RATE = np.float32(0.004), np.float32(0.001)
 
 # A slot counts the 16 values of half a byte. The second half has its own slot for each first half.
 _SLOT_BITS = 19
@@ -37,18 +40,20 @@ _ODDS_UNIT = np.float32(0.1)
 
 # The mixer of a longer text restarts this often, so its stretches can be coded side by side.
 _STRETCH_BYTES = 4096
-_STEPS_AT_ONCE = 8
+_STEPS = np.arange(8)[:, None]
 _LEAD_IN = b"\n" * 7 + b" "
 _EACH_BYTE = 0x0101010101010101
 
 
 def count_contexts(texts: Sequence[bytes], counts: np.ndarray) -> None:
     """Add every byte of `texts`, in each of its contexts, to the `CELLS` counts."""
-    data, histories, starts, lengths = _lay_out(texts)
-    positions = ranges(starts, lengths)
-    for first in range(0, len(positions), 8192):
-        at = positions[first : first + 8192]
-        np.add.at(counts, _cells(histories[at].astype(np.uint64), data[at]).ravel(), 1)
+    histories, starts, _ = _lay_out(texts)
+    # No context is longer than five bytes, so equal runs of six are hashed only once.
+    is_text = np.ones(len(histories) - 9, bool)
+    is_text[(starts[1:] - 1 - _STEPS).ravel()] = False
+    runs, repeats = np.unique((histories[1:-8] & 2**48 - 1)[is_text], return_counts=True)
+    for cells in _cells(runs >> 8, runs & 255):
+        np.add.at(counts, cells, repeats.repeat(2))
 
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
@@ -62,7 +67,7 @@ def log_odds(counts: np.ndarray) -> np.ndarray:
 
 def code_lengths(texts: Sequence[bytes], odds: np.ndarray) -> np.ndarray:
     """The bits that each text costs, given the `log_odds` of all cells."""
-    data, histories, starts, lengths = _lay_out(texts)
+    histories, starts, lengths = _lay_out(texts)
     stretches = -(-lengths // _STRETCH_BYTES)
     owner = np.repeat(np.arange(len(texts)), stretches)
     skipped = ranges(0, stretches) * _STRETCH_BYTES
@@ -71,65 +76,67 @@ def code_lengths(texts: Sequence[bytes], odds: np.ndarray) -> np.ndarray:
     owner, firsts, sizes = (each[longest_first] for each in (owner, starts[owner] + skipped, sizes))
 
     table, mixer, nats = odds.view(np.uint32).ravel(), _Mixer(len(sizes)), np.zeros(len(sizes))
-    for done in range(0, sizes.max(initial=0), _STEPS_AT_ONCE):
+    shifts = 8 * _STEPS.astype(np.uint64)
+    for done in range(0, sizes.max(initial=0), 8):
         lanes = np.count_nonzero(sizes > done)
-        steps = done + np.arange(_STEPS_AT_ONCE)[:, None]
-        at = firsts[:lanes] + steps
-        history = histories[at].astype(np.uint64)
-        inputs = table.take(_cells(history, data[at])).view(np.int8)
-        inputs = inputs.reshape(_STEPS_AT_ONCE, _PREDICTORS, lanes, 8)
-        knows_word, starts_word = inputs[:, -1, :, 0] != 0, history & 255 == ord(" ")
-        losses = mixer.refine(mixer.mix(inputs, gates=2 * knows_word + starts_word))
-        losses[steps >= sizes[:lanes]] = 0
-        nats[:lanes] += losses.sum(axis=0).sum(axis=1)
+        past, coming = (histories[firsts[:lanes] + done + n].astype(np.uint64) for n in (0, 8))
+        # Each of the coming eight bytes, at the low end of the seven before it.
+        runs = (past << shifts << 8) | (coming >> (56 - shifts))
+        inputs = table.take(_cells(runs >> 8, runs & 255)).view(np.int8).astype(np.float32)
+        is_text = done + _STEPS < sizes[:lanes]
+        nats[:lanes] += mixer.code(inputs.reshape(8, _PREDICTORS, lanes * 8), is_text)
     return np.bincount(owner, nats, len(texts)) / np.log(2)
 
 
 class _Mixer:
-    """The adaptive state of many stretches, or *lanes*. Arrays run by step, lane and bit."""
-
-    _LEVELS = 8
+    """The adaptive state of many stretches, or *lanes*, each with eight places for its bits."""
 
     def __init__(self, lanes: int) -> None:
-        # Each of a byte's eight bits has its own weights, so all eight can be learned at once.
+        # The weights of a predictor for the eight bits are one item, to be fetched together.
         weights = np.tile(_START_WEIGHTS.repeat(8), lanes * _GATES)
         self._weights = (weights * _ODDS_UNIT).view("V32")
-        self._boldness = np.ones(lanes * self._LEVELS, np.float32)
+        self._gates = np.ones(lanes, np.intp)
+        self._slope, self._bend = np.ones(8 * lanes, np.float32), np.zeros(8 * lanes, np.float32)
+
+    def code(self, odds: np.ndarray, is_text: np.ndarray) -> np.ndarray:
+        """What the next eight bytes of the first lanes cost in nats. Then learn from them.
 
-    def mix(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        """The mixed log-odds of each bit, each from the weights that the bits before it left."""
-        steps, _, lanes, _ = inputs.shape
-        sets = (np.arange(lanes) * _GATES + gates)[:, None] * _PREDICTORS
+        `odds` runs by byte, predictor and place, and `is_text` by byte and lane.
+        """
+        lanes = is_text.shape[1]
+        sets = (np.arange(lanes) * _GATES + self._gates[:lanes]) * _PREDICTORS
         sets = sets + np.arange(_PREDICTORS)[:, None]
-        mixed = np.empty((steps, lanes, 8), np.float32)
-        for step in range(steps):
-            odds = inputs[step].astype(np.float32)
-            chosen = self._weights.take(sets[step])
-            weights = chosen.view(np.float32).reshape(odds.shape)
-            np.einsum("plb,plb->lb", weights, odds).clip(-20, 20, out=mixed[step])
-            odds *= _MIXER_RATE * _ODDS_UNIT**2 / (1 + np.exp(mixed[step]))
-            weights += odds
-            self._weights.put(sets[step], chosen)
-        return mixed
-
-    def refine(self, mixed: np.ndarray) -> np.ndarray:
-        """The cost of each bit in nats, from the map as it was before these steps."""
-        levels = np.abs(mixed).clip(0, self._LEVELS - 1).astype(np.intp)
-        levels += np.arange(mixed.shape[1]).repeat(8).reshape(-1, 8) * self._LEVELS
-        against = np.exp(-mixed * self._boldness.take(levels))
+        chosen = self._weights.take(sets)
+        weights = chosen.view(np.float32)
+        mixed = np.einsum("pl,spl->sl", weights, odds).clip(-16, 16)
+        errors = _MIXER_RATE * _ODDS_UNIT**2 / (1 + np.exp(mixed))
+        weights += np.einsum("sl,spl->pl", errors, odds)
+        self._weights.put(sets, chosen)
+
+        costs = self._refined_costs(mixed).reshape(8, lanes, 8)
+        costs[~is_text] = 0
+        nats = costs.sum(axis=0).sum(axis=1)
+        self._gates[:lanes] = np.searchsorted(_GATE_BOUNDS, nats)
+        return nats
+
+    def _refined_costs(self, mixed: np.ndarray) -> np.ndarray:
+        slope, bend = self._slope[: mixed.shape[1]], self._bend[: mixed.shape[1]]
+        core = mixed.clip(-1, 1)
+        against = np.exp(-(slope * mixed + bend * core))
         total = 1 + against
-        np.add.at(self._boldness, levels.ravel(), (_REFINER_RATE * mixed * against / total).ravel())
-        self._boldness.clip(0.25, 2, out=self._boldness)
+        against /= total
+        slope += _REFINER_RATE * np.einsum("sl,sl->l", against, mixed)
+        bend += 10 * _REFINER_RATE * np.einsum("sl,sl->l", against, core)
+        slope.clip(0.25, 2, out=slope)
         return np.log(total)
 
 
 def _lay_out(texts: Sequence[bytes]) -> tuple[np.ndarray, ...]:
-    """All texts in one array, the eight bytes before each position, and where the texts lie."""
-    joined = _LEAD_IN.join([b"", *texts, bytes(_STEPS_AT_ONCE)])
-    data = np.frombuffer(joined, np.uint8, offset=8)
-    histories = np.ndarray(len(data), ">u8", joined, strides=1)
+    """With all texts in a row: the eight bytes before each position, and where the texts lie."""
+    joined = _LEAD_IN.join([b"", *texts, b""])
+    histories = np.ndarray(len(joined) - 7, ">u8", joined, strides=1)
     lengths = np.fromiter(map(len, texts), np.int64)
-    return data, histories, np.cumsum(lengths + 8) - (lengths + 8), lengths
+    return histories, np.cumsum(lengths + 8) - (lengths + 8), lengths
 
 
 def _cells(history: np.ndarray, byte: np.ndarray) -> np.ndarray:
@@ -142,5 +149,5 @@ def _cells(history: np.ndarray, byte: np.ndarray) -> np.ndarray:
     contexts *= _MULTIPLIERS
     contexts >>= 64 - _SLOT_BITS
     contexts *= 16 + (16 << 32)
-    contexts ^= _CELL_PAIRS.take(byte)[..., None, :]
+    contexts ^= _CELL_PAIRS.take(byte.view(np.int64))[..., None, :]
     return contexts.view(np.uint32)

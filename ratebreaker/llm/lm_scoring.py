@@ -133,7 +133,7 @@ def _coded(tokens: list[bytes]) -> bytes:
 
 def _count(batches: Batches) -> Batches:
     counts = np.zeros(CELLS, np.int64)
-    for batch in by_bytes(batches, "text", _TEXT_BYTES_AT_ONCE // 4):
+    for batch in by_bytes(batches, "text", _TEXT_BYTES_AT_ONCE // 2):
         count_contexts([_coded(lower_words(text)) for text in utf8_values(batch["text"])], counts)
     for block, values in enumerate(counts.reshape(-1, _CELLS_PER_BLOCK)):
         if len(cells := np.flatnonzero(values).astype(np.uint16)):
@@ -175,8 +175,9 @@ def _score(
 
 def _gains(vocabulary: pa.Table) -> dict[bytes, float]:
     """By how many powers of ten each word is likelier than an unseen one."""
-    logs = np.log10(2 * vocabulary["count"].to_numpy() + 1)
-    return dict(zip(vocabulary["word"].to_numpy(), logs.tolist()))
+    # Words of the same count share one number, which keeps the lookups in the processor's cache.
+    counts, which = np.unique(vocabulary["count"].to_numpy(), return_inverse=True)
+    return dict(zip(vocabulary["word"].to_numpy(), np.log10(2 * counts + 1).astype(object)[which]))
 
 
 def _look_up(text: bytes, gains: dict[bytes, float]) -> tuple[bytes, int, float, list[bytes]]:
