@@ -84,23 +84,29 @@ def keep_good_documents(
 def text_signals(text: Column) -> Column:
     """A struct of counts over a whole text, from which the rules take their scores."""
 
-    def characters(pattern: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
+    def counts(tokens: Column, others: Column) -> Column:
+        def among_others(pattern: str) -> Column:
+            return F.length(others) - F.length(F.regexp_replace(others, pattern, ""))
 
-    def counts(tokens: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+        word_chars = F.length(F.concat_ws("", tokens))
         signals = {
             "n_words": F.size(tokens),
-            "word_chars": F.length(F.concat_ws("", tokens)),
-            "n_symbols": characters(r"[#*$%&|<>]+"),
+            "word_chars": word_chars,
+            "n_symbols": among_others(r"[#*$%&|<>]+"),
             "n_dup_lines": _let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))),
             "n_repeat_words": F.when(F.size(tokens) > 3, _repeat_words(tokens)).otherwise(0),
-            "n_letters": F.length(text) - characters(r"[^\p{L}\p{M}]+"),
-            "n_capitals": characters(r"\p{Lu}+"),
+            "n_letters": word_chars - among_others(r"[^\p{L}\p{M}]+"),
+            "n_capitals": among_others(r"\p{Lu}+"),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in signals.items()))
 
-    return _let(words(text), counts)
+    def of_words(tokens: Column) -> Column:
+        # One pass takes out the small letters, and leaves little for the other patterns to read.
+        others = F.regexp_replace(F.concat_ws("", tokens), r"\p{Ll}+", "")
+        return _let(others, lambda rest: counts(tokens, rest))
+
+    return _let(words(text), of_words)
 
 
 def _rule_scores(signals: Column) -> dict[str, Column]:
@@ -119,26 +125,23 @@ def _rule_scores(signals: Column) -> dict[str, Column]:
 def _repeat_words(tokens: Column) -> Column:
     """How many words lie in a window of three that occurs twice or more.
 
-    Sorting the windows puts equal ones side by side, so a long text costs no more than that sort.
+    Each window is written out with its position as a fourth word. Sorting these puts equal ones
+    side by side, so a long text costs no more than that sort.
     """
     count = F.size(tokens) - 2
     windows = F.transform(
         F.sequence(F.lit(0), count - 1),
-        lambda at: F.struct(
-            F.concat_ws(" ", tokens[at], tokens[at + 1], tokens[at + 2]).alias("words"),
-            at.alias("at"),
-        ),
+        lambda at: F.concat_ws(" ", tokens[at], tokens[at + 1], tokens[at + 2], at),
     )
 
     def covered(ordered: Column) -> Column:
-        twins = F.filter(
-            F.sequence(F.lit(1), count - 1),
-            lambda i: ordered[i]["words"] == ordered[i - 1]["words"],
-        )
-        spans = F.transform(
-            twins,
-            lambda i: F.array(*(ordered[i - back]["at"] + n for back in (0, 1) for n in range(3))),
-        )
+        def window(i: Column) -> Column:
+            return F.substring_index(ordered[i], " ", 3)
+
+        twins = F.filter(F.sequence(F.lit(1), count - 1), lambda i: window(i) == window(i - 1))
+        repeated = F.array_distinct(F.flatten(F.transform(twins, lambda i: F.array(i - 1, i))))
+        starts = F.transform(repeated, lambda i: F.substring_index(ordered[i], " ", -1).cast("int"))
+        spans = F.transform(starts, lambda at: F.array(at, at + 1, at + 2))
         return F.size(F.array_distinct(F.flatten(spans)))
 
     return _let(F.sort_array(windows), covered)
