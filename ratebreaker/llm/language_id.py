@@ -121,9 +121,13 @@ def _letter_words(text: Column) -> Column:
 
 
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
-    """At most `size` texts per language. Only a few times as many leave their partitions."""
-    known = labelled.select("lang", "text").where("lang IS NOT NULL")
-    counts = dict(known.groupBy("lang").count().take(_MAX_LANGUAGES + 1))
+    """At most `size` texts per language. Only a few times as many leave their partitions.
+
+    Copies share their lot, so the rate of the draw follows the number of distinct texts.
+    """
+    known = labelled.select("lang", "text").dropna()
+    distinct_texts = known.groupBy("lang").agg(F.approx_count_distinct("text"))
+    counts = dict(distinct_texts.take(_MAX_LANGUAGES + 1))
     if len(counts) > _MAX_LANGUAGES:
         raise ValueError(f"the column lang has more than {_MAX_LANGUAGES} values")
     rows = F.map_from_arrays(
@@ -132,8 +136,7 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     lot = F.pmod(F.xxhash64("text"), 2**52) / 2**52
     drawn = known.where(lot * rows[F.col("lang")] < 2 * size)
     place = F.row_number().over(Window.partitionBy("lang").orderBy(lot, "text"))
-    distinct = drawn.where("text IS NOT NULL").distinct()
-    return distinct.withColumn("place", place).where(F.col("place") <= size)
+    return drawn.distinct().withColumn("place", place).where(F.col("place") <= size)
 
 
 class _Features:

@@ -88,6 +88,13 @@ def test_the_sample_and_the_model_are_bounded(spark):
     assert sizes["aa", 0] == sizes["bb", 0] == 5 and max(sizes.values()) == 7
 
 
+def test_copies_and_null_texts_do_not_crowd_a_language_out_of_the_sample(spark):
+    texts = ["one", "two", "three", *["four"] * 3000, *[None] * 3000]
+    docs = documents(spark, [(0, text, "aa") for text in texts])
+    gains = train_identifier(docs, texts_per_language=4).gains.value.to_pylist()
+    assert {gain["feature"] for gain in gains if gain["kind"] == 0} == set(texts) - {None}
+
+
 def test_without_training_nothing_is_identified_and_nothing_with_letters_rejected(spark):
     identifier = train_identifier(documents(spark, []))
     docs = documents(spark, [(1, "text"), (2, "!")])
