@@ -1,27 +1,46 @@
-"""From links between distinct items to groups of rows, for both kinds of near-deduplication."""
+"""From links between distinct items to groups of rows, for both kinds of near-deduplication.
+
+An *item* is a distinct fingerprint or vector. Its `id` is its own and not that of a row, so rows
+that share an id but not their content do not tie their groups together.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebreaker.operators.components import least_connected
+from ratebreaker.operators.lookup import over_groups
 from ratebreaker.storage.scratch import materialize
 
 
 def with_components(items: DataFrame, links: DataFrame) -> DataFrame:
-    """Add `component_id` to items with an `id`: the least id that `links` (id, other) lead to."""
+    """Add `component_id`: the least `first_row` of the items that `links` (id, other) lead to."""
     least = least_connected(links, "id", "other").withColumnRenamed("node", "id")
-    named = items.join(least, "id", "left").withColumn("component_id", F.coalesce("least", "id"))
+    rooted = items.join(least, "id", "left").withColumn("least", F.coalesce("least", "id"))
+    rooted = materialize(rooted, "roots")
+    named = over_groups(rooted, ["least"], F.min, {"component_id": "first_row"}, spread="id")
     return named.drop("least")
 
 
+def document_key() -> Column:
+    """The column `row_key`, which tells documents with the same id apart by their texts."""
+    return F.xxhash64(F.col("doc_id").cast("bigint"), "text").alias("row_key")
+
+
 def one_per_component(docs: DataFrame, components: DataFrame) -> DataFrame:
     """The rows of `docs` that name their own component, and one of each repeated row.
 
     All columns stay as they are. A document without an id belongs to no component, and stays.
+    Different texts that tie for a component's least id all stay. Only the rows that are repeated
+    are grouped; the others merely pass a join with the keys of the copies.
     """
-    later_copies = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    kept = docs.join(materialize(later_copies, "copies"), "doc_id", "left_anti")
-    once = kept.repartition("doc_id").dropDuplicates(["doc_id", "text"])
-    return once.to(docs.schema)
+    key, doc_id = ["id", "row_key"], F.zeroifnull("doc_id").alias("id")
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("is_first")
+    counted = components.groupBy(doc_id, "row_key", is_first).count()
+    copies = materialize(counted.where("NOT is_first OR count > 1"), "copies")
+    repeats = materialize(copies.where("is_first"), "repeats")
+
+    keyed = docs.select(doc_id, document_key(), F.struct("*").alias("row"))
+    once = keyed.join(repeats, key, "left_semi").dropDuplicates(key)
+    return keyed.join(copies, key, "left_anti").unionByName(once).select("row.*")

@@ -80,7 +80,8 @@ def embedding_components(
 
     A vector that is null, empty, zero or has a null or non-finite component links with nothing.
     Nor does a row without an id, whose component is null. Vectors of different lengths never
-    link. Repeated rows link with each other and are all returned. Other columns are ignored.
+    link. Repeated rows link with each other and are all returned, but a shared id alone is no link.
+    Other columns are ignored.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("the threshold must be in (0, 1] and the recall in (0, 1)")
@@ -93,14 +94,14 @@ def embedding_components(
     content = F.unhex(F.sha2(F.col("embedding").cast("string"), 256))
     rows = materialize(vectors.withColumn("content", F.when(is_usable, content)), "vectors")
     distinct = rows.where("content IS NOT NULL").groupBy("content").agg(
-        F.min("vec_id").alias("id"),
+        F.min("vec_id").alias("first_row"),
         F.count("*").alias("copies"),
         F.first("embedding").alias("embedding"),
     )
-    distinct = materialize(distinct, "distinct")
+    distinct = materialize(distinct.withColumn("id", F.monotonically_increasing_id()), "distinct")
 
     hashing = SignHashing.sized_for(distinct.count(), threshold, recall, bucket_rows, seed)
-    links = _links(distinct.drop("content"), hashing, threshold, block_rows=4 * bucket_rows)
+    links = _links(distinct, hashing, threshold, block_rows=4 * bucket_rows)
     degrees = links.groupBy("id").agg(F.sum("partners").alias("partners"))
     groups = with_components(distinct.drop("embedding").join(degrees, "id", "left"), links)
     members = lookup(
@@ -120,11 +121,12 @@ def _links(
 ) -> DataFrame:
     """Rows of `id`, a number of its `partners`, and one `other` id in the same component."""
     radius = math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
-    sample = distinct.orderBy(F.xxhash64("id")).limit(_CENTRE_SAMPLE).toArrow()["embedding"]
+    sample = distinct.orderBy("content").limit(_CENTRE_SAMPLE).toArrow()["embedding"]
     samples = _matrices(sample.combine_chunks())
     centres = {matrix.shape[1]: _centres(matrix, radius) for _, matrix in samples}
-    schema = f"{distinct.schema.toDDL()}, clique INT, buckets ARRAY<BIGINT>"
-    hashed = map_batches(distinct, _hash, schema, hashing=hashing, centres=centres, radius=radius)
+    items = distinct.select("id", "copies", "embedding")
+    schema = f"{items.schema.toDDL()}, clique INT, buckets ARRAY<BIGINT>"
+    hashed = map_batches(items, _hash, schema, hashing=hashing, centres=centres, radius=radius)
     hashed = materialize(hashed, "hashed")
 
     entries = hashed.select(

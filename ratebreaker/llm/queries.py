@@ -83,7 +83,8 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and its group by links of at most four differing bits."""
     docs = read_corpus_table(spark, data_dir, "documents")
     groups = simhash_components(docs, shingle_words=4, max_distance=4)
-    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ratebreaker.llm.batches import Batches, by_bytes, map_batches, utf8_values
 from ratebreaker.llm.bit_slices import bits_of, close_pairs, words_of
-from ratebreaker.llm.duplicates import with_components
+from ratebreaker.llm.duplicates import document_key, with_components
 from ratebreaker.llm.text import lower_words
 from ratebreaker.llm.tiles import into_tiles, read_tiles
 from ratebreaker.operators.components import merge_labels
@@ -34,18 +34,18 @@ def simhash_components(
 ) -> DataFrame:
     """Group the documents (`doc_id`, `text`) whose fingerprints differ in `max_distance` or fewer.
 
-    Returns per row `doc_id`, `fingerprint` (64 bits as a signed number) and `component_id`, the
-    least id that links lead to. No link is missed.
+    Returns per row `doc_id`, `row_key` (a hash of id and text), `fingerprint` (64 bits as a signed
+    number) and `component_id`, the least id that links lead to. No link is missed.
 
     A text with fewer words than a shingle is one shingle. A null or blank text has fingerprint
     zero and links like any other, and a bit on which the shingles tie is zero. Repeated rows are
-    all returned. A row without an id links with nothing, and its component is null. Other columns
-    are ignored.
+    all returned, and a shared id is no link. A row without an id links with nothing, and its
+    component is null. Other columns are ignored.
     """
     fingerprints = map_batches(
-        docs.select(F.col("doc_id").cast("bigint"), "text"),
+        docs.select(F.col("doc_id").cast("bigint"), document_key(), "text"),
         _fingerprint_texts,
-        "doc_id BIGINT, fingerprint BIGINT",
+        "doc_id BIGINT, row_key BIGINT, fingerprint BIGINT",
         shingle_words=shingle_words,
     )
     return hamming_components(materialize(fingerprints, "fingerprints"), max_distance, block_rows)
@@ -59,21 +59,21 @@ def hamming_components(fingerprints: DataFrame, max_distance: int, block_rows: i
     """
     if not 0 <= max_distance < 32:
         raise ValueError("the distance must be from 0 to 31 bits")
-    rows = fingerprints.withColumn("key", F.when(F.col("doc_id").isNotNull(), F.col("fingerprint")))
-    distinct = rows.where("key IS NOT NULL").groupBy("key").agg(
-        F.min("doc_id").alias("id"), F.count("*").alias("copies")
+    rows = fingerprints.withColumn("id", F.when(F.col("doc_id").isNotNull(), F.col("fingerprint")))
+    distinct = rows.where("id IS NOT NULL").groupBy("id").agg(
+        F.min("doc_id").alias("first_row"), F.count("*").alias("copies")
     )
     distinct = materialize(distinct, "distinct")
 
     masks = table_masks(distinct.count(), max_distance, block_rows // 2)
-    buckets = F.transform(F.lit(masks), lambda mask: mask.bitwiseAND(F.col("key")))
-    entries = distinct.select("id", "key", F.posexplode(buckets).alias("table", "bucket"))
+    buckets = F.transform(F.lit(masks), lambda mask: mask.bitwiseAND(F.col("id")))
+    entries = distinct.select("id", F.posexplode(buckets).alias("table", "bucket"))
     links = map_batches(
         into_tiles(entries, block_rows), _compare, "id BIGINT, other BIGINT", radius=max_distance
     )
     groups = materialize(with_components(distinct, links), "groups")
-    members = lookup(rows, groups, ["key"], "copies", "left")
-    return members.select("doc_id", "fingerprint", "component_id")
+    members = lookup(rows, groups, ["id"], "copies", "left")
+    return members.select(*fingerprints.columns, "component_id")
 
 
 def table_masks(fingerprints: int, max_distance: int, bucket_rows: int) -> list[int]:
@@ -97,7 +97,7 @@ def _fingerprint_texts(batches: Batches, shingle_words: int) -> Batches:
     for batch in by_bytes(batches, "text", _TEXT_BYTES_AT_ONCE):
         votes = [_majority_bits(text, shingle_words) for text in utf8_values(batch["text"])]
         fingerprints = words_of(np.stack(votes)).view(np.int64)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": fingerprints})
+        yield batch.drop_columns("text").append_column("fingerprint", pa.array(fingerprints))
 
 
 def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:
@@ -111,9 +111,8 @@ def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:
 def _compare(batches: Batches, radius: int) -> Batches:
     for tiles in read_tiles(batches):
         ids = tiles.rows["id"].to_numpy()
-        fingerprints = tiles.rows["key"].to_numpy().view(np.uint64)
         least = np.arange(len(ids))
-        for left, right in close_pairs(fingerprints, tiles.begin, tiles.end, radius):
+        for left, right in close_pairs(ids.view(np.uint64), tiles.begin, tiles.end, radius):
             least = merge_labels(least, left, right)
         linked = np.flatnonzero(least != np.arange(len(ids)))
         yield pa.record_batch({"id": ids[linked], "other": ids[least[linked]]})

@@ -66,6 +66,12 @@ def test_odd_vectors_link_with_nothing_and_the_threshold_itself_links(spark):
     ]
 
 
+def test_different_vectors_under_one_id_keep_their_own_links(spark):
+    rows = [(1, [1.0, 0.0]), (5, [1.0, 0.1]), (5, [0.1, 1.0]), (9, [0.0, 1.0])]
+    expected = [(1, 1, 1, True), (5, 1, 1, False), (5, 1, 5, True), (9, 1, 5, False)]
+    assert components(spark, rows, recall=1 - 1e-7) == expected
+
+
 def test_no_vectors_give_no_rows(spark):
     assert components(spark, []) == []
 

@@ -74,7 +74,8 @@ def test_odd_documents_get_their_fingerprints_and_one_of_each_group_stays(spark)
     values = list(map(fingerprint, texts))
     least = least_reachable(range(len(texts)), values)
     expected = [*zip(range(len(texts)), values, least), (3, values[3], 3)]
-    found = [(doc, value % 2**64, group) for doc, value, group in rows_of(groups)]
+    rows = rows_of(groups, "doc_id", "fingerprint", "component_id")
+    found = [(doc, value % 2**64, group) for doc, value, group in rows]
     assert found == [(None, values[3], None), *sorted(expected)]
     assert (least[:3], least[-3:]) == ([0] * 3, [len(texts) - 3] * 3)
 
@@ -83,6 +84,17 @@ def test_odd_documents_get_their_fingerprints_and_one_of_each_group_stays(spark)
     assert [doc for (doc,) in rows_of(kept, "doc_id")] == [None, *sorted(set(least))]
 
 
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    long, other = prose(20_000, "long"), prose(80, "other")
+    changes = (f"{long} {prose(30, n)}" for n in range(20))
+    original = fingerprint(long)
+    near = next(text for text in changes if 0 < (fingerprint(text) ^ original).bit_count() <= 4)
+    docs = documents(spark, [(1, long), (5, near), (5, other), (9, other)])
+    groups = simhash_components(docs)
+    assert rows_of(groups, "doc_id", "component_id") == [(1, 1), (5, 1), (5, 5), (9, 5)]
+    assert rows_of(one_per_component(docs, groups), "doc_id", "text") == [(1, long), (5, other)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert simhash_components(documents(spark, [])).isEmpty()
 
