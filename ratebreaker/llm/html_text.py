@@ -6,7 +6,8 @@ Smoothing lets that score spread along the tree, so that the headings, lists and
 paragraphs of an article rise with them. The blocks above a threshold are the content.
 
 Ratios cannot tell an article from other prose, such as comments or notices. What the markup says
-about an element's role, and where the headline stands, therefore weigh on the paths below it.
+about an element's role, and where the headline stands, therefore weigh on the paths below it. And
+paths that repeat as signed posts after the article are left out, however long they are.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ _FURNITURE_WORDS = frozenset(
     reply share sharing side sidebar social sponsor sponsored subscribe widget""".split()
 )
 _HEADER_WORDS = frozenset({"header", "masthead"})
+_STORY_WORDS = frozenset({"article", "entry", "post", "story"})
+_POSTS = frozenset({"article", "div", "li"})
+_LONGEST_BYLINE = 60
 _BOXES = frozenset({"article", "center", "div", "form"})
 _ARTICLE_PARTS = HEADINGS | frozenset("blockquote dl figure ol pre table ul".split())
 _PUNCTUATION = ".,;:!?。，、！？"
@@ -68,6 +72,7 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     blocks = [b for b in blocks if b.linked < 0.8 * len(b.text) or tree.tag(b) in HEADINGS]
     if not blocks:
         return ""
+    blocks = _without_threads(tree, blocks)
     scores = _smoothed(tree, blocks, _path_scores(tree, blocks))
     chosen = [place for place, score in enumerate(scores) if score >= threshold]
     # A last subheading belongs to what follows the article.
@@ -84,10 +89,28 @@ class _Tree:
     def __init__(self, elements: list[Element]) -> None:
         self.elements = elements
         self.edges = [(element.parent, child) for child, element in enumerate(elements)][1:]
+        self.path_of, numbers = [0] * len(elements), {}
+        for parent, child in self.edges:
+            step = (self.path_of[parent], elements[child].tag, _name_words(elements[child].classes))
+            self.path_of[child] = numbers.setdefault(step, len(numbers) + 1)
 
     def tag(self, block: Block) -> str:
         return self.elements[block.element].tag
 
+    def path(self, block: Block) -> int:
+        return self.path_of[block.element]
+
+    def spans(self, blocks: Sequence[Block]) -> list[range]:
+        """For each element, the places of the blocks in it."""
+        starts, stops = [len(blocks)] * len(self.elements), [0] * len(self.elements)
+        for place, block in enumerate(blocks):
+            starts[block.element] = min(starts[block.element], place)
+            stops[block.element] = place + 1
+        for parent, child in reversed(self.edges):
+            starts[parent] = min(starts[parent], starts[child])
+            stops[parent] = max(stops[parent], stops[child])
+        return list(map(range, starts, stops))
+
     def containers(self, blocks: Sequence[Block]) -> list[int]:
         """For each block, the nearest element that holds other text too and is no mere section."""
         lengths, around = self.text_lengths(blocks), [0] * len(self.elements)
@@ -132,37 +155,62 @@ def _without_furniture(tree: _Tree, blocks: list[Block]) -> list[Block]:
     lengths = tree.text_lengths(blocks)
     landmarks = tree.totals([element.tag in ("h1", "main") for element in tree.elements])
     articles = tree.totals([element.tag == "article" for element in tree.elements])
-    furniture, headers = [], []
+    in_article = tree.within("article", "main")
+    headlines = tree.totals([e.tag == "h1" and held for e, held in zip(tree.elements, in_article)])
+    furniture, headers, stories = [], [], []
     for place, element in enumerate(tree.elements):
         words = _name_words(element.names)
         # A form or a class such as "with-sidebar" may be wrapped around the whole page.
         holds_article = landmarks[place] or not landmarks[0] and 0 < articles[place] == articles[0]
         is_part = not (holds_article and 4 * lengths[place] > lengths[0])
         is_named = element.tag == "form" or bool(words & _FURNITURE_WORDS)
-        furniture.append(element.tag in _FURNITURE_TAGS or is_named and is_part)
+        is_aside = is_named and is_part and not headlines[place]
+        furniture.append(element.tag in _FURNITURE_TAGS or is_aside)
         headers.append(element.tag == "header" or bool(words & _HEADER_WORDS) and is_part)
-    furniture, headers = tree.inside(furniture), tree.inside(headers)
-    in_article = tree.within("article", "main")
+        stories.append(in_article[place] or bool(words & _STORY_WORDS))
+    furniture, headers, stories = map(tree.inside, (furniture, headers, stories))
 
     def is_wanted(block: Block) -> bool:
-        is_headline = in_article[block.element] and tree.tag(block) in HEADINGS
+        is_headline = stories[block.element] and tree.tag(block) in HEADINGS
         return not furniture[block.element] and (is_headline or not headers[block.element])
 
     return list(filter(is_wanted, blocks))
 
 
-def _path_scores(tree: _Tree, blocks: list[Block]) -> list[float]:
-    """The fused score of each block's tag path, as a share of the best."""
-    numbers: dict[tuple, int] = {}
-    path_of = [0] * len(tree.elements)
+def _without_threads(tree: _Tree, blocks: list[Block]) -> list[Block]:
+    """The blocks outside *threads*: two or more signed posts in a row, once the article is over."""
+    after_headline = blocks[_headline(tree, blocks) + 1 :]
+    lead = next((b for b in after_headline if tree.tag(b) not in HEADINGS), None)
+    if lead is None:
+        return blocks
+    spans = tree.spans(blocks)
+    beside_lead = spans[tree.elements[lead.element].parent]
+    end = max(place for place in beside_lead if tree.path(blocks[place]) == tree.path(lead))
+
+    def is_signed(byline: Block, text: Block) -> bool:
+        is_name = len(byline.text) <= _LONGEST_BYLINE and byline.text[-1] not in ".!?。！？"
+        is_outline = tree.tag(byline) in ("h1", "h2", "h3", "figcaption") or tree.tag(text) == "li"
+        return is_name and not is_outline and tree.path(byline) != tree.path(text)
+
+    posts = defaultdict(list)
     for parent, child in tree.edges:
-        element = tree.elements[child]
-        step = (path_of[parent], element.tag, _name_words(element.classes))
-        path_of[child] = numbers.setdefault(step, len(numbers) + 1)
+        if (span := spans[child]) and span[0] > end and tree.elements[child].tag in _POSTS:
+            if is_signed(blocks[span[0]], blocks[span[-1]]):
+                posts[parent].append(span)
+    dropped = set()
+    for parent, run in posts.items():
+        thread = range(run[0].start, spans[parent].stop)
+        if len(run) > 1 and sum(map(len, run)) == len(thread):
+            has_title = tree.tag(blocks[thread.start - 1]) in HEADINGS
+            dropped.update(range(thread.start - has_title, thread.stop))
+    return [block for place, block in enumerate(blocks) if place not in dropped]
 
+
+def _path_scores(tree: _Tree, blocks: list[Block]) -> list[float]:
+    """The fused score of each block's tag path, as a share of the best."""
     headline = _headline(tree, blocks)
     priors = _priors(tree, blocks, headline)
-    paths = [(path_of[block.element], priors[block.element]) for block in blocks]
+    paths = [(tree.path(block), priors[block.element]) for block in blocks]
     length, punctuation, containers = Counter(), Counter(), defaultdict(set)
     for path, block, container in zip(paths, blocks, tree.containers(blocks)):
         length[path] += len(block.text) - block.linked

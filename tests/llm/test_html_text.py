@@ -52,6 +52,12 @@ LAYOUTS = {
     "page sections": f"<section>{NOTE}</section><section>{ARTICLE}</section><section>{NOTE * 3}",
     "comment section": f"<main>{ARTICLE}<section><h2>Say it</h2>{REMARKS}</section></main>",
     "no h1": f"<div>{NOTE}</div><div><h3>Headline</h3>{STORY}</div><div>{NOTE}</div>",
+    "busy classes": f"""<article class="post has-comments tag-social">{ARTICLE}</article>
+        <div id="comments">{REMARKS * 3}</div>""",
+    "post header": f"""<div><div class="post-header"><h1>Headline</h1></div><div>{STORY}</div></div>
+        <div class="comments">{REMARKS}</div>""",
+    "listed comments": f"<div><div>{ARTICLE}</div><ol>{REMARKS.replace('div>', 'li>')}</ol></div>",
+    "article comments": f"<div>{ARTICLE}</div><div>{REMARKS.replace('div>', 'article>')}</div>",
     "one big form": f"<form><div>{LINKS}</div><div>{ARTICLE}</div></form>",
     "no containers": f"<nav>{LINKS}</nav>{ARTICLE}<div>{line(8, 0)}</div><footer>{NOTE}",
 }
@@ -64,6 +70,31 @@ def test_the_article_is_taken_whole_and_nothing_else(layout):
     assert main_text(page).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    "layout", [name for name, page in LAYOUTS.items() if STORY in page and "Reader" in page]
+)
+@pytest.mark.parametrize("sizes", [[6], [25], [20, 30]])
+def test_a_short_article_is_not_outweighed_by_its_comments(request, layout, sizes):
+    if layout in ("nameless", "bare") and sizes == [6]:
+        reason = "unnamed notices that are longer than the article are taken along with it"
+        request.applymarker(pytest.mark.xfail(reason=reason, strict=True))
+    paragraphs = [line(size, "short") for size in sizes]
+    page = LAYOUTS[layout].replace(STORY, "".join(f"<p>{text}</p>" for text in paragraphs))
+    assert main_text(page).split("\n\n") == ["Headline", *paragraphs]
+
+
+@pytest.mark.parametrize(
+    "ending",
+    [
+        f"<ul>{'<li>Topic<ul><li>A point.</li></ul></li>' * 3}</ul>",
+        f"<ol>{'<li>Topic<p>A point.</p></li>' * 3}</ol><p>The end.</p>",
+        "<section><h2>Topic</h2><p>A point.</p></section>" * 3,
+    ],
+)
+def test_repeated_parts_of_the_article_are_no_thread(ending):
+    assert main_text(f"<article>{ARTICLE}{ending}</article>").count("Topic\n\nA point.") == 3
+
+
 def test_ratios_alone_find_the_content_of_a_page_without_any_hint():
     page = f'<div>{LINKS}</div><div class="a">{STORY}</div><div class="b">{NOTE}</div>'
     assert main_text(page).split("\n\n") == BLOCKS[1:]
