@@ -24,10 +24,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 from ratebreaker.llm.batches import utf8_values
 
 ID_TYPE = np.dtype("<u4")
-TEXT_BYTES_AT_ONCE = 2 << 20
+TEXT_BYTES_AT_ONCE = 1 << 20
 
-# About 130 MB in each Python worker.
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 1_000_000, 32
+# About 40 MB in each Python worker. A forgotten word is tokenized again, to the same ids.
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 300_000, 32
 _WORDS_PER_CALL = 100
 
 
