@@ -32,7 +32,9 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
     "tbody": {"td", "th", "tr", "thead"},
 }
+_NAMING = ("class", "id", "role", "aria-label")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ADVERT_CLASS = re.compile(r"\b(ads?|adsbygoogle|advert\w*|promo|sponsored)\b", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -95,7 +97,7 @@ class _Reader(HTMLParser):
             self._after_break = True
         elif tag in _BLOCKS:
             self._begin_element(tag, attributes)
-        elif tag in _UNSEEN or _is_hidden(attributes) and tag not in _NEVER_HIDING:
+        elif _is_left_out(tag, attributes):
             self._unseen_tag, self._unseen = tag, Counter([tag])
         elif tag == "a":
             self._in_link = "href" in attributes
@@ -132,7 +134,7 @@ class _Reader(HTMLParser):
             self._end_element()
         if last in HEADINGS and (tag == "p" or tag in HEADINGS):
             self._end_element()
-        names = [attributes[name] for name in ("class", "id", "role") if name in attributes]
+        names = [attributes[name] for name in _NAMING if name in attributes]
         names += ["hidden"] * _is_hidden(attributes)
         elements.append(Element(tag, self._current, attributes.get("class", ""), " ".join(names)))
         self._current = len(elements) - 1
@@ -145,5 +147,12 @@ class _Reader(HTMLParser):
         return element.tag
 
 
+def _is_left_out(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether an element inside a block adds nothing to its text: it is unseen, or an advert."""
+    if tag in ("a", "ins", "small", "span") and _ADVERT_CLASS.search(attributes.get("class", "")):
+        return True
+    return tag in _UNSEEN or _is_hidden(attributes) and tag not in _NEVER_HIDING
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))

@@ -7,7 +7,7 @@ paragraphs of an article rise with them. The blocks above a threshold are the co
 
 Ratios cannot tell an article from other prose, such as comments or notices. What the markup says
 about an element's role, and where the headline stands, therefore weigh on the paths below it. And
-paths that repeat as signed posts after the article are left out, however long they are.
+threads of readers' posts after the article are left out, however long they are.
 """
 
 from __future__ import annotations
@@ -28,15 +28,18 @@ from ratebreaker.storage.shipping import ship_library
 # Elements, and words in class names, ids and roles, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog discussion foot footer hidden
-    menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
-    reply share sharing side sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
+    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies
+    copyright dialog discussion foot footer hidden menu modal nav navbar navigation newsletter
+    notice pager pagination popup promo related replies reply respond share sharing side sidebar
+    social sponsor sponsored subscribe widget""".split()
 )
 _HEADER_WORDS = frozenset({"header", "masthead"})
 _STORY_WORDS = frozenset({"article", "entry", "post", "story"})
 _POSTS = frozenset({"article", "div", "li"})
 _LONGEST_BYLINE = 60
+_THREAD_TITLE = re.compile(r"(\d+ |readers?'? )?(comments?|responses|replies)( \(\d+\))?:?", re.I)
+_SPEAKER = re.compile(r"[^.,!?:]{1,40}(?=: )")
 _BOXES = frozenset({"article", "center", "div", "form"})
 _ARTICLE_PARTS = HEADINGS | frozenset("blockquote dl figure ol pre table ul".split())
 _PUNCTUATION = ".,;:!?。，、！？"
@@ -72,8 +75,13 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     blocks = [b for b in blocks if b.linked < 0.8 * len(b.text) or tree.tag(b) in HEADINGS]
     if not blocks:
         return ""
-    blocks = _without_threads(tree, blocks)
-    scores = _smoothed(tree, blocks, _path_scores(tree, blocks))
+    threads = _threads(tree, blocks)
+    blocks = [block for place, block in enumerate(blocks) if place not in threads]
+    headline = _headline(tree, blocks)
+    priors = _priors(tree, blocks[headline : min(threads, default=None)])
+    scores = _smoothed(tree, blocks, _path_scores(tree, blocks, headline, priors))
+    if _has_standfirst(tree, blocks[headline:]):
+        scores[headline + 1] = 1
     chosen = [place for place, score in enumerate(scores) if score >= threshold]
     # A last subheading belongs to what follows the article.
     if chosen[1:] and tree.tag(blocks[chosen[-1]]) in HEADINGS and blocks[chosen[-1] + 1 :]:
@@ -100,6 +108,9 @@ class _Tree:
     def path(self, block: Block) -> int:
         return self.path_of[block.element]
 
+    def parent(self, block: Block) -> int:
+        return self.elements[block.element].parent
+
     def spans(self, blocks: Sequence[Block]) -> list[range]:
         """For each element, the places of the blocks in it."""
         starts, stops = [len(blocks)] * len(self.elements), [0] * len(self.elements)
@@ -177,39 +188,74 @@ def _without_furniture(tree: _Tree, blocks: list[Block]) -> list[Block]:
     return list(filter(is_wanted, blocks))
 
 
-def _without_threads(tree: _Tree, blocks: list[Block]) -> list[Block]:
-    """The blocks outside *threads*: two or more signed posts in a row, once the article is over."""
+def _threads(tree: _Tree, blocks: list[Block]) -> set[int]:
+    """The places of the readers' posts that follow the article.
+
+    A *thread* fills the rest of an element. It has a title that says so, or it is two or more posts
+    in a row that are signed: on a line of their own, or by opening with changing names.
+    """
     after_headline = blocks[_headline(tree, blocks) + 1 :]
     lead = next((b for b in after_headline if tree.tag(b) not in HEADINGS), None)
     if lead is None:
-        return blocks
-    spans = tree.spans(blocks)
-    beside_lead = spans[tree.elements[lead.element].parent]
-    end = max(place for place in beside_lead if tree.path(blocks[place]) == tree.path(lead))
+        return set()
+    spans, home = tree.spans(blocks), tree.parent(lead)
+    end = max(place for place in spans[home] if tree.path(blocks[place]) == tree.path(lead))
 
-    def is_signed(byline: Block, text: Block) -> bool:
-        is_name = len(byline.text) <= _LONGEST_BYLINE and byline.text[-1] not in ".!?。！？"
-        is_outline = tree.tag(byline) in ("h1", "h2", "h3", "figcaption") or tree.tag(text) == "li"
-        return is_name and not is_outline and tree.path(byline) != tree.path(text)
+    def is_signed(byline: Block, text: Block, parent: int) -> bool:
+        outline = HEADINGS if parent == home else {"h1", "h2", "h3"}
+        is_outline = tree.tag(byline) in outline | {"figcaption"} or tree.tag(text) == "li"
+        return _is_byline(byline) and not is_outline and tree.path(byline) != tree.path(text)
 
-    posts = defaultdict(list)
+    posts, names, starts = defaultdict(list), defaultdict(set), {}
     for parent, child in tree.edges:
-        if (span := spans[child]) and span[0] > end and tree.elements[child].tag in _POSTS:
-            if is_signed(blocks[span[0]], blocks[span[-1]]):
-                posts[parent].append(span)
-    dropped = set()
+        if not (span := spans[child]) or span[0] <= end:
+            continue
+        tag, first, last = tree.elements[child].tag, blocks[span[0]], blocks[span[-1]]
+        signed_below = tree.tag(first) == "p" and parent != home and is_signed(last, first, parent)
+        if tag in HEADINGS and _THREAD_TITLE.fullmatch(first.text):
+            starts.setdefault(parent, span.start)
+        elif tag in _POSTS and (is_signed(first, last, parent) or signed_below):
+            posts[parent].append(span)
+            names[parent].add(child)
+        elif tag == "p" and parent != home and (speaker := _SPEAKER.match(first.text)):
+            posts[parent].append(span)
+            names[parent].add(speaker[0])
     for parent, run in posts.items():
-        thread = range(run[0].start, spans[parent].stop)
-        if len(run) > 1 and sum(map(len, run)) == len(thread):
-            has_title = tree.tag(blocks[thread.start - 1]) in HEADINGS
-            dropped.update(range(thread.start - has_title, thread.stop))
-    return [block for place, block in enumerate(blocks) if place not in dropped]
+        start = run[0].start
+        is_whole = sum(map(len, run)) == spans[parent].stop - start
+        if is_whole and 1 < len(run) < 2 * len(names[parent]):
+            starts.setdefault(parent, start - (tree.tag(blocks[start - 1]) in HEADINGS))
+
+    threads, covered = set(), 0
+    for start, stop in sorted((start, spans[parent].stop) for parent, start in starts.items()):
+        threads.update(range(max(start, covered), stop))
+        covered = max(covered, stop)
+    return threads
+
+
+def _is_byline(block: Block) -> bool:
+    return len(block.text) <= _LONGEST_BYLINE and block.text[-1] not in ".!?。！？"
+
 
+def _has_standfirst(tree: _Tree, story: list[Block]) -> bool:
+    """Whether the headline, with which `story` begins, has a paragraph right beside it."""
+    if len(story) < 2 or tree.tag(story[1]) != "p":
+        return False
+    return tree.parent(story[0]) == tree.parent(story[1]) and not _is_byline(story[1])
 
-def _path_scores(tree: _Tree, blocks: list[Block]) -> list[float]:
+
+def _has_body_apart(tree: _Tree, story: list[Block]) -> bool:
+    """Whether a standfirst is followed at once by a run of paragraphs in another element."""
+    text = [block for block in story if tree.tag(block) not in HEADINGS]
+    if len(text) < 3 or not _has_standfirst(tree, story) or tree.tag(story[2]) != "p":
+        return False
+    return tree.parent(text[0]) != tree.parent(text[1]) == tree.parent(text[2])
+
+
+def _path_scores(
+    tree: _Tree, blocks: list[Block], headline: int, priors: list[float]
+) -> list[float]:
     """The fused score of each block's tag path, as a share of the best."""
-    headline = _headline(tree, blocks)
-    priors = _priors(tree, blocks, headline)
     paths = [(tree.path(block), priors[block.element]) for block in blocks]
     length, punctuation, containers = Counter(), Counter(), defaultdict(set)
     for path, block, container in zip(paths, blocks, tree.containers(blocks)):
@@ -230,7 +276,8 @@ def _path_scores(tree: _Tree, blocks: list[Block]) -> list[float]:
 
     # An article begins right after its headline. Later paths may well be those of its comments.
     weighty = max(by_path.values()) / 4
-    lead = next((path for path in paths[headline + 1 :] if by_path[path] >= weighty), None)
+    body = paths[headline + 1 + _has_body_apart(tree, blocks[headline:]) :]
+    lead = next((path for path in body if by_path[path] >= weighty), None)
     scores = [
         by_path[path] * (1 if lead in (None, path) or is_sequel else _NOT_FIRST)
         for path, is_sequel in zip(paths, goes_on)
@@ -254,22 +301,40 @@ def _headline(tree: _Tree, blocks: list[Block]) -> int:
     return max(merits, key=merits.get, default=len(blocks))
 
 
-def _priors(tree: _Tree, blocks: list[Block], headline: int) -> list[float]:
-    """A factor for each element: less outside the article, and less away from the headline."""
+def _priors(tree: _Tree, story: list[Block]) -> list[float]:
+    """A factor for each element: less outside the article, and less away from the headline.
+
+    `story` is the blocks from the headline to the first thread. The headline's region is the least
+    element around it that holds a fair share of their text.
+    """
     in_article = tree.within("article", "main")
-    lengths = tree.text_lengths([block for block in blocks if tree.tag(block) not in HEADINGS])
-    region = blocks[headline].element if headline < len(blocks) else 0
+    text = [block for block in story if tree.tag(block) not in HEADINGS]
+    lengths = tree.text_lengths(text[_has_body_apart(tree, story) :])
+    region = story[0].element if story else 0
     while region and tree.elements[region].tag != "article" and 8 * lengths[region] <= lengths[0]:
         region = tree.elements[region].parent
     near_headline = tree.inside([place == region for place in range(len(tree.elements))])
     return [_ELSEWHERE ** (2 - one - other) for one, other in zip(in_article, near_headline)]
 
 
+def _boxes(tree: _Tree, blocks: list[Block], in_article: list[bool]) -> list[bool]:
+    """Whether each element may hold anything. Titled parts that repeat in an article do not."""
+    is_box, titled = [element.tag in _BOXES for element in tree.elements], defaultdict(list)
+    for place, (element, span) in enumerate(zip(tree.elements, tree.spans(blocks))):
+        if element.tag == "div" and in_article[place] and len(span) > 1:
+            if tree.tag(blocks[span[0]]) in HEADINGS and not blocks[span[0]].linked:
+                titled[tree.path_of[place]].append(place)
+    for places in titled.values():
+        for place in places:
+            is_box[place] = len(places) == 1
+    return is_box
+
+
 def _smoothed(tree: _Tree, blocks: list[Block], scores: list[float]) -> list[float]:
     """For each block, the best score of any block, weakened by the steps between the two."""
     elements, lengths = tree.elements, tree.text_lengths(blocks)
     in_article = tree.within("article")
-    is_box = [element.tag in _BOXES for element in elements]
+    is_box = _boxes(tree, blocks, in_article)
     heat = [0.0] * len(elements)
     for block, score, container in zip(blocks, scores, tree.containers(blocks)):
         heat[block.element] = max(heat[block.element], score)

@@ -75,8 +75,8 @@ def test_the_article_is_taken_whole_and_nothing_else(layout):
 )
 @pytest.mark.parametrize("sizes", [[6], [25], [20, 30]])
 def test_a_short_article_is_not_outweighed_by_its_comments(request, layout, sizes):
-    if layout in ("nameless", "bare") and sizes == [6]:
-        reason = "unnamed notices that are longer than the article are taken along with it"
+    if layout == "nameless" and sizes == [6]:
+        reason = "an unnamed advert inside an article of about its own length is taken along"
         request.applymarker(pytest.mark.xfail(reason=reason, strict=True))
     paragraphs = [line(size, "short") for size in sizes]
     page = LAYOUTS[layout].replace(STORY, "".join(f"<p>{text}</p>" for text in paragraphs))
@@ -89,12 +89,56 @@ def test_a_short_article_is_not_outweighed_by_its_comments(request, layout, size
         f"<ul>{'<li>Topic<ul><li>A point.</li></ul></li>' * 3}</ul>",
         f"<ol>{'<li>Topic<p>A point.</p></li>' * 3}</ol><p>The end.</p>",
         "<section><h2>Topic</h2><p>A point.</p></section>" * 3,
+        f"<div><h4>Topic</h4><p>A point. {line(90, 3)}</p></div>" * 3,
     ],
 )
 def test_repeated_parts_of_the_article_are_no_thread(ending):
     assert main_text(f"<article>{ARTICLE}{ending}</article>").count("Topic\n\nA point.") == 3
 
 
+POSTS = [line(90, -n) for n in range(8)]
+THREADS = {
+    "one post": f"<h3>1 Comment</h3><div><b>Reader</b><p>{line(300, 0)}</p></div>",
+    "unsigned": "<h3>Replies (8)</h3>" + "".join(f"<p>{post}</p>" for post in POSTS),
+    "signed below": "".join(f"<div><p>{post}</p><small>Reader</small></div>" for post in POSTS),
+    "signed inline": "".join(f"<p><b>Reader {n}</b>: {post}</p>" for n, post in enumerate(POSTS)),
+}
+
+
+@pytest.mark.parametrize("thread", THREADS)
+def test_a_thread_without_a_telling_class_does_not_replace_a_short_article(thread):
+    page = f"<div><h1>Headline</h1><p>{line(40, 1)}</p></div><div class=e>{THREADS[thread]}</div>"
+    assert main_text(page).split("\n\n") == ["Headline", line(40, 1)]
+
+
+@pytest.mark.parametrize("words", [15, 30, 60])
+@pytest.mark.parametrize("title_end", ["</div>", ""])
+def test_a_standfirst_and_the_body_after_it_are_both_taken(words, title_end):
+    title = f"<div class=t><h1>Headline</h1><p>{line(words, 4)}</p>{title_end}"
+    page = f"<div>{NOTE}</div>{title}<div class=x>{STORY}</div><div class=y>{REMARKS}</div>"
+    assert main_text(page).split("\n\n") == ["Headline", line(words, 4), *BLOCKS[1:]]
+
+
+def test_an_interview_is_no_thread():
+    turns = [f"{'QA'[n % 2]}: {post}" for n, post in enumerate(POSTS)]
+    page = f"<article><h1>Headline</h1><p>We asked.</p><div><p>{'<p>'.join(turns)}</div></article>"
+    assert main_text(page).split("\n\n") == ["Headline", "We asked.", *turns]
+
+
+@pytest.mark.parametrize(
+    "extra",
+    [
+        '<ins class="ad">Buy now.</ins>',
+        '<span class="sponsored">Buy <span>now</span>.</span>',
+        f'<section aria-label="Comments">{NOTE}</section>',
+        f'<ol class="commentlist"><li>{POSTS[0]}</ol>',
+    ],
+    ids=lambda extra: extra[:20],
+)
+def test_named_adverts_and_comments_inside_the_article_are_left_out(extra):
+    assert main_text(f"<article>{ARTICLE}{extra}</article>").split("\n\n") == BLOCKS
+
+
 def test_ratios_alone_find_the_content_of_a_page_without_any_hint():
     page = f'<div>{LINKS}</div><div class="a">{STORY}</div><div class="b">{NOTE}</div>'
     assert main_text(page).split("\n\n") == BLOCKS[1:]
