@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebreaker.operators.components import least_connected
-from ratebreaker.operators.lookup import over_groups
+from ratebreaker.operators.lookup import lookup, over_groups
 from ratebreaker.storage.scratch import materialize
 
 
@@ -33,7 +33,7 @@ def one_per_component(docs: DataFrame, components: DataFrame) -> DataFrame:
 
     All columns stay as they are. A document without an id belongs to no component, and stays.
     Different texts that tie for a component's least id all stay. Only the rows that are repeated
-    are grouped; the others merely pass a join with the keys of the copies.
+    are grouped, in salted lanes; the others merely pass a join with the keys of the copies.
     """
     key, doc_id = ["id", "row_key"], F.zeroifnull("doc_id").alias("id")
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("is_first")
@@ -42,5 +42,5 @@ def one_per_component(docs: DataFrame, components: DataFrame) -> DataFrame:
     repeats = materialize(copies.where("is_first"), "repeats")
 
     keyed = docs.select(doc_id, document_key(), F.struct("*").alias("row"))
-    once = keyed.join(repeats, key, "left_semi").dropDuplicates(key)
+    once = lookup(keyed, repeats, key, "count", "left_semi").dropDuplicates(key)
     return keyed.join(copies, key, "left_anti").unionByName(once).select("row.*")

@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from ratebreaker.llm.text import whole_text, words
 from ratebreaker.operators.lookup import lookup
 from ratebreaker.operators.prefix_sums import with_totals_before
+from ratebreaker.session import shuffle_width
 from ratebreaker.storage.scratch import materialize
 
 # Sums of this type are exact, so they are the same however the rows are split among tasks.
 _EXACT = "DECIMAL(22, 12)"
+_COPIES_PER_LOT = 100
 
 
 @dataclass(frozen=True)
@@ -79,14 +81,25 @@ def mixing_plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows of `docs`, with all their columns, each as often as `mixing_plan` says.
 
-    Rows that agree in id, text and source count as repeats of one row.
+    Rows that agree in id, text and source count as repeats of one row. However many they are, they
+    are reduced to one in salted lanes, and its copies are dealt out to the tasks in lots.
     """
-    drawn = mixing_plan(docs, recipe).where("copies > 0")
     key, doc_id = ["id", "row_key"], F.zeroifnull("doc_id").alias("id")
-    drawn = drawn.groupBy(doc_id, "row_key").agg(F.sum("copies").alias("copies"))
+    drawn = mixing_plan(docs, recipe).groupBy(doc_id, "row_key").agg(
+        F.count("*").alias("repeats"), F.sum("copies").alias("copies")
+    )
+    drawn = materialize(drawn, "drawn")
+    repeated = materialize(drawn.where("repeats > 1"), "repeated")
     keyed = docs.select(doc_id, _row_key().alias("row_key"), F.struct("*").alias("row"))
-    # Deduplication and join share one shuffle of the texts.
-    chosen = keyed.repartition(*key).dropDuplicates(key).join(drawn, key)
+
+    single = lookup(keyed, drawn, key, "repeats").where("repeats = 1 AND copies > 0")
+    once = lookup(keyed, repeated, key, "repeats").where("copies > 0").dropDuplicates(key)
+    lots = (
+        once.withColumn("left", F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_PER_LOT))))
+        .repartition(shuffle_width(docs.sparkSession), *key, "left")
+        .select("row", F.least("left", F.lit(_COPIES_PER_LOT)).alias("copies"))
+    )
+    chosen = single.select("row", "copies").unionByName(lots)
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

@@ -5,12 +5,14 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratebreaker.llm.corpus import RECIPE
 from ratebreaker.llm.mixing import Recipe, mix, mixing_plan
 from ratebreaker.llm.queries import SOURCE_SIZES_SQL, source_mixing
 from tests.builders import rows_of
 from tests.llm.corpora import ODD_TEXTS, assert_columns_match_sql, documents, words_of
+from tests.shuffles import shuffles_of
 
 
 def reshared(sizes, weights, volume, epochs):
@@ -71,6 +73,19 @@ def test_the_mix_follows_the_plan_whatever_the_partitions(spark, rows, plan):
     assert Counter(row.doc_id for row in mixed.collect()) == planned
 
 
+def test_a_much_repeated_row_is_neither_read_nor_copied_by_one_task(spark):
+    docs = spark.range(0, 9000, 1, 12).selectExpr(
+        "if(id % 10 = 0, id, 1) AS doc_id", "'two words' AS text", "'web' AS source"
+    )
+    mixed = mix(docs, RECIPE).select("doc_id", F.spark_partition_id().alias("task"))
+    shuffled = [sizes for rows, sizes in shuffles_of(mixed) if rows == 9000]
+    assert shuffled and all(max(sizes) < 0.7 * sum(sizes) for sizes in shuffled)
+    result = mixed.collect()
+    tasks = Counter(row.task for row in result if row.doc_id == 1)
+    assert (len(result), tasks.total()) == (13_500, 12_150)
+    assert max(tasks.values()) < tasks.total() / 2
+
+
 def test_named_weights_leave_other_sources_out_and_stop_at_the_cap(spark):
     docs = documents(spark, [(n, "w w", None, source) for n, source in enumerate(["a", "b", None])])
     plan = mixing_plan(docs, Recipe({"a": 1, None: 3}, volume=10, max_epochs=3))
