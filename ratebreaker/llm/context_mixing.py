@@ -1,7 +1,7 @@
 """Online logistic context mixing (Mahoney, 2005), for many texts in lockstep.
 
-A byte is coded as eight binary decisions. Several *predictors* each hash some context of the byte
-to a slot, whose counts over the training texts give the odds of the next bit. A *mixer* adds up
+A byte is coded as eight binary decisions. Several *predictors* each give a context of the byte its
+own slot, whose counts over the training texts give the odds of the next bit. A *mixer* adds up
 their log-odds with weights that a gate selects, by the bit's place in its byte and by how
 surprising the text has lately been. An adaptive curve then *refines* the result, by how far
 log-odds of that size have proved too bold or too timid. Both follow the gradient of the cost after
@@ -14,11 +14,12 @@ that gives nothing away, and the probabilities of all 256 next bytes add up to o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 
-from ratebreaker.llm.batches import ranges
+from ratebreaker.llm.batches import ranges, slices_of
 
 # The contexts: the last two bytes, the last four, and the last five of the current word.
 _ORDER_MASKS = np.array([[2**16 - 1], [2**32 - 1], [2**40 - 1]], np.uint64)
@@ -30,11 +31,14 @@ _GATES = len(_GATE_BOUNDS) + 1
 _MIXER_RATE, _REFINER_RATE = np.float32(0.004), np.float32(0.001)
 
 # A slot counts the 16 values of half a byte. The second half has its own slot for each first half.
-_SLOT_BITS = 19
-CELLS = 16 << _SLOT_BITS
-_MULTIPLIERS = np.random.default_rng(1).integers(2**64, size=(_PREDICTORS, 1), dtype=np.uint64) | 1
+# Its key is the whole context, the predictor, and 0 or one more than the first half, so no two
+# contexts share a slot. The key of a *cell* is that of its slot followed by one of the 16 values.
+_PREDICTOR_TAGS = np.arange(_PREDICTORS, dtype=np.uint64)[:, None] << 9
 _BYTES = np.arange(256, dtype=np.uint64)
-_CELL_PAIRS = _BYTES >> 4 | (((_BYTES >> 4) + 1) * 40503 % 2**_SLOT_BITS << 4 | _BYTES & 15) << 32
+_CELL_PAIRS = np.stack([_BYTES >> 4, _BYTES + 16], axis=1)
+# No context is longer than five bytes, so equal runs of six have equal cells.
+_RUN_MASK = 2**48 - 1
+_RUNS_AT_ONCE = 2**20
 _PRIOR_COUNT = 0.4
 _ODDS_UNIT = np.float32(0.1)
 
@@ -45,15 +49,45 @@ _LEAD_IN = b"\n" * 7 + b" "
 _EACH_BYTE = 0x0101010101010101
 
 
-def count_contexts(texts: Sequence[bytes], counts: np.ndarray) -> None:
-    """Add every byte of `texts`, in each of its contexts, to the `CELLS` counts."""
-    histories, starts, _ = _lay_out(texts)
-    # No context is longer than five bytes, so equal runs of six are hashed only once.
-    is_text = np.ones(len(histories) - 9, bool)
-    is_text[(starts[1:] - 1 - _STEPS).ravel()] = False
-    runs, repeats = np.unique((histories[1:-8] & 2**48 - 1)[is_text], return_counts=True)
-    for cells in _cells(runs >> 8, runs & 255):
-        np.add.at(counts, cells, repeats.repeat(2))
+class ContextOdds:
+    """The `log_odds` of distinct slots, by their keys."""
+
+    def __init__(self, slots: np.ndarray, odds: np.ndarray) -> None:
+        self._slots = pd.Index(slots)
+        self._odds = np.append(odds.view(np.uint32), np.zeros(16, np.uint32))
+
+    def lacks(self, slots: np.ndarray) -> np.ndarray:
+        """Whether each slot is missing here."""
+        return self._rows(slots) < 0
+
+    def of_cells(self, cells: np.ndarray) -> np.ndarray:
+        """The four log-odds of each cell as one number. Those of a missing slot are zero."""
+        return self._odds.take(self._rows(cells >> 4) * 16 + (cells & 15))
+
+    def _rows(self, slots: np.ndarray) -> np.ndarray:
+        return self._slots.get_indexer(slots.ravel()).reshape(slots.shape)
+
+
+def count_contexts(texts: Sequence[bytes], earlier: pd.Series | None = None) -> pd.Series:
+    """How often the bytes of `texts` fall into each cell, added to any `earlier` counts."""
+    runs, repeats = np.unique(_runs(texts), return_counts=True)
+    cells, counts = _cells(runs).ravel(), np.tile(repeats.repeat(2), _PREDICTORS)
+    if earlier is not None:
+        cells, counts = np.append(cells, earlier.index), np.append(counts, earlier)
+    which, cells = _distinct(cells)
+    return pd.Series(np.bincount(which, counts).astype(np.int64), cells)
+
+
+def missing_slots(texts: Sequence[bytes], odds: ContextOdds) -> list[np.ndarray]:
+    """For each text, the distinct slots that it is coded by and that `odds` lacks."""
+    which, runs = _distinct(_runs(texts))
+    slots = _cells(runs) >> 4
+    is_missing = odds.lacks(slots)
+    has_missing, found = is_missing.any(axis=(0, 2)), []
+    for own in np.split(which, np.cumsum(list(map(len, texts))))[:-1]:
+        own = own[has_missing[own]]
+        found.append(np.unique(slots[:, own][is_missing[:, own]]))
+    return found
 
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
@@ -65,8 +99,8 @@ def log_odds(counts: np.ndarray) -> np.ndarray:
     return np.rint(np.stack(columns, axis=1) / _ODDS_UNIT).clip(-127, 127).astype(np.int8)
 
 
-def code_lengths(texts: Sequence[bytes], odds: np.ndarray) -> np.ndarray:
-    """The bits that each text costs, given the `log_odds` of all cells."""
+def code_lengths(texts: Sequence[bytes], *odds: ContextOdds) -> np.ndarray:
+    """The bits that each text costs, given tables of odds that have no slot in common."""
     histories, starts, lengths = _lay_out(texts)
     stretches = -(-lengths // _STRETCH_BYTES)
     owner = np.repeat(np.arange(len(texts)), stretches)
@@ -75,19 +109,32 @@ def code_lengths(texts: Sequence[bytes], odds: np.ndarray) -> np.ndarray:
     longest_first = np.argsort(-sizes, kind="stable")
     owner, firsts, sizes = (each[longest_first] for each in (owner, starts[owner] + skipped, sizes))
 
-    table, mixer, nats = odds.view(np.uint32).ravel(), _Mixer(len(sizes)), np.zeros(len(sizes))
-    shifts = 8 * _STEPS.astype(np.uint64)
-    for done in range(0, sizes.max(initial=0), 8):
-        lanes = np.count_nonzero(sizes > done)
-        past, coming = (histories[firsts[:lanes] + done + n].astype(np.uint64) for n in (0, 8))
-        # Each of the coming eight bytes, at the low end of the seven before it.
-        runs = (past << shifts << 8) | (coming >> (56 - shifts))
-        inputs = table.take(_cells(runs >> 8, runs & 255)).view(np.int8).astype(np.float32)
-        is_text = done + _STEPS < sizes[:lanes]
-        nats[:lanes] += mixer.code(inputs.reshape(8, _PREDICTORS, lanes * 8), is_text)
+    mixer, nats = _Mixer(len(sizes)), np.zeros(len(sizes))
+    for step, inputs in enumerate(_inputs(histories, firsts, sizes, odds)):
+        lanes = inputs.shape[2] // 8
+        nats[:lanes] += mixer.code(inputs, 8 * step + _STEPS < sizes[:lanes])
     return np.bincount(owner, nats, len(texts)) / np.log(2)
 
 
+def _inputs(
+    histories: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, odds: Sequence[ContextOdds]
+) -> Iterator[np.ndarray]:
+    """The log-odds of each next eight bytes, in the lanes that still go on. `sizes` descend."""
+    all_done = np.arange(0, sizes.max(initial=0), 8)
+    all_lanes, shifts = np.searchsorted(-sizes, -all_done), 8 * _STEPS.astype(np.uint64)
+    for part in slices_of(8 * all_lanes, _RUNS_AT_ONCE):
+        lanes = all_lanes[part]
+        places = firsts[ranges(0, lanes)] + all_done[part].repeat(lanes)
+        past, coming = (histories[places + n].astype(np.uint64) for n in (0, 8))
+        # Each of the coming eight bytes, at the low end of the seven before it.
+        which, runs = _distinct(((past << shifts << 8) | (coming >> (56 - shifts))) & _RUN_MASK)
+        cells = _cells(runs)
+        found = sum(table.of_cells(cells) for table in odds).view(np.uint64)[..., 0]
+        for of_step in np.split(which, np.cumsum(lanes)[:-1], axis=1):
+            inputs = found.take(of_step, axis=1).view(np.int8)
+            yield inputs.swapaxes(0, 1).astype(np.float32, order="C")
+
+
 class _Mixer:
     """The adaptive state of many stretches, or *lanes*, each with eight places for its bits."""
 
@@ -139,15 +186,28 @@ def _lay_out(texts: Sequence[bytes]) -> tuple[np.ndarray, ...]:
     return histories, np.cumsum(lengths + 8) - (lengths + 8), lengths
 
 
-def _cells(history: np.ndarray, byte: np.ndarray) -> np.ndarray:
-    """The two cells of each byte, for each predictor along a new axis before the last."""
+def _runs(texts: Sequence[bytes]) -> np.ndarray:
+    """Each byte of `texts`, at the low end of the five before it."""
+    histories, starts, _ = _lay_out(texts)
+    is_text = np.ones(len(histories) - 9, bool)
+    is_text[(starts[1:] - 1 - _STEPS).ravel()] = False
+    return (histories[1:-8] & _RUN_MASK)[is_text]
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the distinct keys each one is, and the distinct keys."""
+    which, distinct = pd.factorize(keys.ravel(), size_hint=2**16)
+    return which.reshape(keys.shape), distinct
+
+
+def _cells(runs: np.ndarray) -> np.ndarray:
+    """The cells of each run's last byte, by predictor, run and half of the byte."""
+    history = runs >> 8
     # The lowest bit of `spaces` marks the latest space, and the word lies below it.
     others = history ^ _EACH_BYTE * ord(" ")
     spaces = (others - _EACH_BYTE) & ~others & _EACH_BYTE * 0x80
-    contexts = history[..., None, :] & _ORDER_MASKS
-    contexts[..., -1, :] &= spaces ^ (spaces - 1)
-    contexts *= _MULTIPLIERS
-    contexts >>= 64 - _SLOT_BITS
-    contexts *= 16 + (16 << 32)
-    contexts ^= _CELL_PAIRS.take(byte.view(np.int64))[..., None, :]
-    return contexts.view(np.uint32)
+    contexts = history & _ORDER_MASKS
+    contexts[-1] &= spaces ^ (spaces - 1)
+    cells = (contexts << 11 | _PREDICTOR_TAGS).repeat(2).reshape(_PREDICTORS, len(runs), 2)
+    cells |= _CELL_PAIRS.take((runs & 255).view(np.int64), axis=0)
+    return cells.view(np.int64)

@@ -1,41 +1,49 @@
 """Scoring documents with language models that are learned from the corpus itself.
 
-The model proper mixes hashed byte contexts (`context_mixing`). A smoothed word unigram model gives
-a baseline beside it. Both count every training text, and texts are scored where they lie, without
-being shuffled. The context counts have a fixed size and are broadcast. The vocabulary grows with
-the corpus, so only its most frequent words are; the rest are looked up by a join, which the
-frequent words would have skewed.
+The model proper mixes byte contexts (`context_mixing`). A smoothed word unigram model gives a
+baseline beside it. Both count every training text, and both the contexts and the vocabulary grow
+with the corpus. So only the most frequent of each are broadcast; the rest are looked up by a join,
+which the frequent ones would have skewed. As long as all contexts are broadcast, texts are scored
+where they lie. After that, they are shuffled once to meet the odds of their rare contexts.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import compress, groupby, repeat
-from operator import itemgetter, not_
+from itertools import compress, repeat
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebreaker.llm.batches import Batches, by_bytes, map_batches, utf8_values
-from ratebreaker.llm.context_mixing import CELLS, code_lengths, count_contexts, log_odds
+from ratebreaker.llm.context_mixing import (
+    ContextOdds,
+    code_lengths,
+    count_contexts,
+    log_odds,
+    missing_slots,
+)
 from ratebreaker.llm.text import lower_ascii, lower_words, whole_text, words
 from ratebreaker.storage.scratch import materialize
 
 # The token that ends every text. No word contains it.
 _END = "\n"
-_CELLS_PER_BLOCK = 2**15
+# A task hands on its counts whenever it holds this many.
+_CELLS_AT_ONCE = 2**20
 _TEXT_BYTES_AT_ONCE = 4 << 20
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What `train_language_model` has counted."""
+    """What `train_language_model` has counted. `rare_contexts` is None if all are broadcast."""
 
-    context_odds: Broadcast[np.ndarray]
+    frequent_contexts: Broadcast[ContextOdds]
+    rare_contexts: DataFrame | None
     frequent_words: Broadcast[pa.Table]
     rare_words: DataFrame
     tokens: int
@@ -45,9 +53,9 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, broadcast_bytes: int = 16 << 20) -> LanguageModel:
     """Count the contexts and tokens of every `text`: its words, A-Z lowered, and then an end.
 
-    The most frequent words are broadcast as far as they fit `broadcast_bytes`, which affects no
-    score. A null text is an empty one, repeated rows count again, and no rows give a model that
-    finds every byte equally likely.
+    The most frequent words are broadcast as far as they fit `broadcast_bytes`, and the contexts as
+    far as they fit twice that, which affects no score. A null text is an empty one, repeated rows
+    count again, and no rows give a model that finds every byte equally likely.
     """
     context, texts = docs.sparkSession.sparkContext, docs.select(whole_text().alias("text"))
     spellings = texts.select(F.explode(F.array_append(words(F.col("text")), _END)).alias("word"))
@@ -58,23 +66,17 @@ def train_language_model(docs: DataFrame, broadcast_bytes: int = 16 << 20) -> La
         .agg(F.sum("count").alias("count"))
     )
     vocabulary = materialize(vocabulary, "vocabulary")
+    is_frequent_word, _, tokens, distinct_tokens = _frequent(vocabulary, "word", broadcast_bytes)
 
-    magnitude = F.length(F.bin("count"))
-    classes = vocabulary.groupBy(magnitude.alias("magnitude")).agg(
-        F.sum("count").alias("tokens"),
-        F.count("*").alias("words"),
-        F.sum(F.length("word") + 12).alias("size"),
-    )
-    classes = sorted(classes.collect(), reverse=True)
-    sizes = np.cumsum([each.size for each in classes])
-    too_many = [each.magnitude for each, size in zip(classes, sizes) if size > broadcast_bytes]
-    is_frequent = magnitude > max(too_many, default=0)
+    slots = materialize(_context_odds(texts), "contexts")
+    is_frequent_slot, all_fit, _, _ = _frequent(slots, "odds", 2 * broadcast_bytes)
     return LanguageModel(
-        context.broadcast(_context_odds(texts)),
-        context.broadcast(vocabulary.where(is_frequent).toArrow()),
-        vocabulary.where(~is_frequent),
-        tokens=sum(each.tokens for each in classes),
-        distinct_tokens=sum(each.words for each in classes),
+        context.broadcast(_odds_of(slots.where(is_frequent_slot).drop("count").toArrow())),
+        None if all_fit else slots.where(~is_frequent_slot).drop("count"),
+        context.broadcast(vocabulary.where(is_frequent_word).toArrow()),
+        vocabulary.where(~is_frequent_word),
+        tokens,
+        distinct_tokens,
     )
 
 
@@ -89,11 +91,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     other, and equal texts get equal scores. Other columns are ignored.
     """
     partly = map_batches(
-        docs.select(F.col("doc_id").cast("bigint"), "text"),
+        _with_rare_contexts(docs.select(F.col("doc_id").cast("bigint"), "text"), model),
         _score,
         """doc_id LONG, n_tokens LONG, n_frequent LONG, n_bytes LONG, bits DOUBLE,
         frequent_logs DOUBLE, other_words ARRAY<BINARY>""",
-        context_odds=model.context_odds,
+        frequent_contexts=model.frequent_contexts,
         frequent_words=model.frequent_words,
     )
     partly = materialize(partly.withColumn("row", F.monotonically_increasing_id()), "scores")
@@ -117,46 +119,103 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _context_odds(texts: DataFrame) -> np.ndarray:
-    """Each task counts its texts, and the counts of each block of cells meet in one task."""
-    counted = map_batches(texts, _count, "block LONG, cells BINARY, counts BINARY")
-    by_block = counted.repartition("block").sortWithinPartitions("block")
-    odds = np.zeros((CELLS // _CELLS_PER_BLOCK, _CELLS_PER_BLOCK * 4), np.int8)
-    for block, values in map_batches(by_block, _add_up, "block LONG, odds BINARY").collect():
-        odds[block] = np.frombuffer(values, np.int8)
-    return odds.reshape(CELLS, 4)
+def _frequent(counted: DataFrame, value: str, max_bytes: int) -> tuple[Column, bool, int, int]:
+    """Which rows of the highest `count` fit `max_bytes`, if all do, the total count and rows."""
+    magnitude = F.length(F.bin("count"))
+    classes = counted.groupBy(magnitude.alias("magnitude")).agg(
+        F.sum("count").alias("total"),
+        F.count("*").alias("rows"),
+        F.sum(F.length(value) + 12).alias("size"),
+    )
+    classes = sorted(classes.collect(), reverse=True)
+    sizes = np.cumsum([each.size for each in classes])
+    too_many = [each.magnitude for each, size in zip(classes, sizes) if size > max_bytes]
+    total, rows = sum(each.total for each in classes), sum(each.rows for each in classes)
+    return magnitude > max(too_many, default=0), not too_many, total, rows
+
+
+def _context_odds(texts: DataFrame) -> DataFrame:
+    """The `count` and the `odds` of each `slot` that the texts use."""
+    cells = map_batches(texts, _count, "slot LONG, value LONG, count LONG")
+    counts = [F.sum(F.when(F.col("value") == n, F.col("count")).otherwise(0)) for n in range(16)]
+    slots = cells.groupBy("slot").agg(F.array(*counts).alias("counts"))
+    return map_batches(slots, _to_odds, "slot LONG, count LONG, odds BINARY")
+
+
+def _with_rare_contexts(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add to each text the `rare` slots that it needs beyond the broadcast, with their odds."""
+    if model.rare_contexts is None:
+        return texts
+    asking = map_batches(
+        texts,
+        _ask,
+        "doc_id LONG, text BINARY, slots ARRAY<LONG>",
+        frequent_contexts=model.frequent_contexts,
+    )
+    asking = materialize(asking.withColumn("row", F.monotonically_increasing_id()), "asking")
+    rare = (
+        asking.select("row", F.explode("slots").alias("slot"))
+        .join(model.rare_contexts, "slot")
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("slot", "odds")).alias("rare"))
+    )
+    return asking.join(rare, "row", "left").select("doc_id", "text", "rare")
 
 
 def _coded(tokens: list[bytes]) -> bytes:
     return b" ".join(tokens) + _END.encode()
 
 
+def _coded_texts(batch: pa.RecordBatch) -> list[bytes]:
+    return [_coded(lower_words(text)) for text in utf8_values(batch["text"])]
+
+
 def _count(batches: Batches) -> Batches:
-    counts = np.zeros(CELLS, np.int64)
+    def rows() -> pa.RecordBatch:
+        cells = counts.index.to_numpy()
+        return pa.record_batch({"slot": cells >> 4, "value": cells & 15, "count": counts.values})
+
+    counts = None
     for batch in by_bytes(batches, "text", _TEXT_BYTES_AT_ONCE // 2):
-        count_contexts([_coded(lower_words(text)) for text in utf8_values(batch["text"])], counts)
-    for block, values in enumerate(counts.reshape(-1, _CELLS_PER_BLOCK)):
-        if len(cells := np.flatnonzero(values).astype(np.uint16)):
-            sparse = {"cells": [cells.tobytes()], "counts": [values[cells].tobytes()]}
-            yield pa.record_batch({"block": [block], **sparse})
+        counts = count_contexts(_coded_texts(batch), counts)
+        if len(counts) >= _CELLS_AT_ONCE:
+            yield rows()
+            counts = None
+    if counts is not None:
+        yield rows()
+
+
+def _to_odds(batches: Batches) -> Batches:
+    for batch in filter(len, batches):
+        counts = batch["counts"].flatten().to_numpy().reshape(-1, 16)
+        odds = [each.tobytes() for each in log_odds(counts).reshape(len(counts), -1)]
+        yield pa.record_batch({"slot": batch["slot"], "count": counts.sum(axis=1), "odds": odds})
+
+
+def _odds_of(rows: pa.Table) -> ContextOdds:
+    """The table of rows of `slot` and `odds`, which may repeat."""
+    slots, firsts = np.unique(rows["slot"].to_numpy(), return_index=True)
+    odds = rows["odds"].take(firsts).cast(pa.binary(64)).combine_chunks()
+    return ContextOdds(slots, np.frombuffer(odds.buffers()[1] or b"", np.int8, 64 * len(slots)))
 
 
-def _add_up(batches: Batches) -> Batches:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for block, parts in groupby(rows, itemgetter("block")):
-        counts = np.zeros(_CELLS_PER_BLOCK, np.int64)
-        for part in parts:
-            cells = np.frombuffer(part["cells"], np.uint16)
-            counts[cells] += np.frombuffer(part["counts"], np.int64)
-        yield pa.record_batch({"block": [block], "odds": [log_odds(counts).tobytes()]})
+def _ask(batches: Batches, frequent_contexts: Broadcast[ContextOdds]) -> Batches:
+    for batch in by_bytes(batches, "text", _TEXT_BYTES_AT_ONCE // 4):
+        missing = missing_slots(_coded_texts(batch), frequent_contexts.value)
+        slots = pa.array(missing, pa.list_(pa.int64()))
+        text = batch["text"].cast(pa.binary())
+        yield pa.record_batch({"doc_id": batch["doc_id"], "text": text, "slots": slots})
 
 
 def _score(
-    batches: Batches, context_odds: Broadcast[np.ndarray], frequent_words: Broadcast[pa.Table]
+    batches: Batches, frequent_contexts: Broadcast[ContextOdds], frequent_words: Broadcast[pa.Table]
 ) -> Batches:
     gains = None
     for batch in by_bytes(batches, "text", _TEXT_BYTES_AT_ONCE):
         gains = _gains(frequent_words.value) if gains is None else gains
+        odds = [frequent_contexts.value]
+        if "rare" in batch.schema.names:
+            odds.append(_odds_of(pa.Table.from_struct_array(batch["rare"].flatten())))
         coded, n_tokens, logs, others = zip(
             *(_look_up(text, gains) for text in utf8_values(batch["text"]))
         )
@@ -166,7 +225,7 @@ def _score(
                 "n_tokens": n_tokens,
                 "n_frequent": [count - len(other) for count, other in zip(n_tokens, others)],
                 "n_bytes": list(map(len, coded)),
-                "bits": code_lengths(coded, context_odds.value),
+                "bits": code_lengths(coded, *odds),
                 "frequent_logs": logs,
                 "other_words": pa.array(others, pa.list_(pa.binary())),
             }

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ratebreaker.llm.context_mixing import CELLS, code_lengths, count_contexts, log_odds
+from ratebreaker.llm.context_mixing import ContextOdds, code_lengths, count_contexts, log_odds
 from ratebreaker.llm.lm_scoring import score_documents, train_language_model
 from ratebreaker.llm.queries import lm_scoring
 from tests.builders import rows_of
@@ -30,11 +30,18 @@ def unigram_scores(training, texts):
         yield len(seen), sum(map(bool, seen)), pytest.approx(score, rel=1e-10)
 
 
+def odds_from(texts):
+    counts = count_contexts(texts)
+    cells = counts.index.to_numpy()
+    slots, rows = np.unique(cells >> 4, return_inverse=True)
+    table = np.zeros((len(slots), 16), np.int64)
+    table[rows, cells & 15] = counts
+    return ContextOdds(slots, log_odds(table))
+
+
 @pytest.fixture(scope="module")
 def odds():
-    counts = np.zeros(CELLS, np.int64)
-    count_contexts(list(map(coded, TRAINING)), counts)
-    return log_odds(counts)
+    return odds_from(list(map(coded, TRAINING)))
 
 
 @pytest.mark.parametrize("start", [b"", b"ka ti", prose(100, "start").encode()])
@@ -68,6 +75,16 @@ def test_distributed_scores_equal_those_of_one_process(spark, odds, broadcast_by
     assert [row[4] for row in found] == pytest.approx(-bits * math.log10(2), rel=1e-5)
 
 
+def test_counts_of_unrelated_contexts_do_not_change_a_score(spark):
+    # The noise is made up for the test. It has over a million contexts, and none of the text's.
+    noise = "".join(random.Random(0).choices("bcdefghjlmopqrsvwxyz0123456789", k=600_000))
+    docs, scores = documents(spark, [(0, prose(300, "unseen"))]), []
+    for other in (noise[:1], noise):
+        model = train_language_model(documents(spark, enumerate([*TRAINING[:40], other])))
+        scores.append(score_documents(docs, model).first().score)
+    assert scores[1] == pytest.approx(scores[0], rel=1e-6)
+
+
 def test_without_training_every_byte_costs_eight_bits(spark):
     model = train_language_model(documents(spark, []))
     scores = score_documents(documents(spark, [(1, "Any text")]), model)
