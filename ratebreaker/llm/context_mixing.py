@@ -5,8 +5,8 @@ own slot, whose counts over the training texts give the odds of the next bit. A
 their log-odds with weights that a gate selects, by the bit's place in its byte and by how
 surprising the text has lately been. An adaptive curve then *refines* the result, by how far
 log-odds of that size have proved too bold or too timid. Both follow the gradient of the cost after
-every eight bytes. They start afresh for each text, so a score depends only on the counts and the
-text itself.
+every eight bytes. They start afresh for each text and learn through the whole of it, so a score
+depends only on the counts and the text itself.
 
 Log-odds are kept in favour of the bit that really comes. Every step is symmetric in their sign, so
 that gives nothing away, and the probabilities of all 256 next bytes add up to one.
@@ -42,8 +42,6 @@ _RUNS_AT_ONCE = 2**20
 _PRIOR_COUNT = 0.4
 _ODDS_UNIT = np.float32(0.1)
 
-# The mixer of a longer text restarts this often, so its stretches can be coded side by side.
-_STRETCH_BYTES = 4096
 _STEPS = np.arange(8)[:, None]
 _LEAD_IN = b"\n" * 7 + b" "
 _EACH_BYTE = 0x0101010101010101
@@ -102,18 +100,14 @@ def log_odds(counts: np.ndarray) -> np.ndarray:
 def code_lengths(texts: Sequence[bytes], *odds: ContextOdds) -> np.ndarray:
     """The bits that each text costs, given tables of odds that have no slot in common."""
     histories, starts, lengths = _lay_out(texts)
-    stretches = -(-lengths // _STRETCH_BYTES)
-    owner = np.repeat(np.arange(len(texts)), stretches)
-    skipped = ranges(0, stretches) * _STRETCH_BYTES
-    sizes = np.minimum(lengths[owner] - skipped, _STRETCH_BYTES)
-    longest_first = np.argsort(-sizes, kind="stable")
-    owner, firsts, sizes = (each[longest_first] for each in (owner, starts[owner] + skipped, sizes))
+    longest_first = np.argsort(-lengths, kind="stable")
+    firsts, sizes = starts[longest_first], lengths[longest_first]
 
     mixer, nats = _Mixer(len(sizes)), np.zeros(len(sizes))
     for step, inputs in enumerate(_inputs(histories, firsts, sizes, odds)):
         lanes = inputs.shape[2] // 8
         nats[:lanes] += mixer.code(inputs, 8 * step + _STEPS < sizes[:lanes])
-    return np.bincount(owner, nats, len(texts)) / np.log(2)
+    return np.bincount(longest_first, nats, len(texts)) / np.log(2)
 
 
 def _inputs(
@@ -136,7 +130,7 @@ def _inputs(
 
 
 class _Mixer:
-    """The adaptive state of many stretches, or *lanes*, each with eight places for its bits."""
+    """The adaptive state of many texts, or *lanes*, each with eight places for its bits."""
 
     def __init__(self, lanes: int) -> None:
         # The weights of a predictor for the eight bits are one item, to be fetched together.

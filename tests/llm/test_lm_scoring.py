@@ -63,6 +63,12 @@ def test_the_mixer_learns_to_distrust_predictors_that_mislead_it(odds):
     assert more - many < 0.9 * (two - first)
 
 
+def test_the_mixer_keeps_what_it_has_learned_through_a_long_text(odds):
+    phrase = b"kaak tuut niiin "
+    costs = np.diff(code_lengths([phrase * n for n in range(200, 600)], odds))
+    assert costs.max() < 1.02 * costs[0]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 2000])
 def test_distributed_scores_equal_those_of_one_process(spark, odds, broadcast_bytes):
     texts = [*ODD_TEXTS, TRAINING[0], prose(20_000, "long"), prose(50, "other", "cc")]
