@@ -61,13 +61,14 @@ class LanguageIdentifier:
 
 
 def train_identifier(
-    labelled: DataFrame, texts_per_language: int = 2000, features_per_kind: int = 10_000
+    labelled: DataFrame, texts_per_language: int = 2000, features_per_kind: int | None = None
 ) -> LanguageIdentifier:
     """Learn from `text` and `lang`, and from no other column.
 
     Of each language, at most `texts_per_language` distinct texts are used, chosen by their hash.
-    The model keeps its `features_per_kind` most frequent words, and as many n-grams of each
-    length. Rows with a null text or language are ignored, and repeated texts count once.
+    The model keeps all their words and n-grams, unless `features_per_kind` asks for only so many
+    of the most frequent words, and of the n-grams of each length. Rows with a null text or
+    language are ignored, and repeated texts count once.
     """
     spark = labelled.sparkSession
     ship_library(spark)
@@ -88,15 +89,14 @@ def train_identifier(
         .where(F.col("feature") != " ")
     )
     model = Window.partitionBy("lang", "kind")
-    gains = (
-        counts.withColumn("place", F.row_number().over(model.orderBy(F.desc("count"), "feature")))
-        .where(F.col("place") <= features_per_kind)
-        .withColumn("gain", _PENALTY + F.log10(F.col("count") / F.sum("count").over(model)))
-        .where("gain > 0")
-    )
+    if features_per_kind is not None:
+        place = F.row_number().over(model.orderBy(F.desc("count"), "feature"))
+        counts = counts.withColumn("place", place).where(F.col("place") <= features_per_kind)
+    gain = _PENALTY + F.log10(F.col("count") / F.sum("count").over(model))
+    gains = counts.withColumn("gain", gain).where("gain > 0")
     gains = materialize(gains.select("kind", "feature", "lang", "gain"), "languages")
     if gains.count() > _MAX_MODEL_ROWS:
-        raise ValueError("the model is too large to broadcast; lower features_per_kind")
+        raise ValueError("the model is too large to broadcast; set a lower features_per_kind")
     table = gains.toArrow().sort_by([(name, "ascending") for name in ("kind", "feature", "lang")])
     languages = tuple(sorted(table["lang"].unique().to_pylist()))
     return LanguageIdentifier(languages, spark.sparkContext.broadcast(table))

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from itertools import product
 from statistics import fmean
 
 import pytest
@@ -88,6 +89,13 @@ def test_the_sample_and_the_model_are_bounded(spark):
     assert sizes["aa", 0] == sizes["bb", 0] == 5 and max(sizes.values()) == 7
 
 
+def test_the_rarest_word_of_a_large_vocabulary_speaks_for_its_language(spark):
+    common = " ".join(map("".join, product("abcdefghijk", repeat=4)))
+    docs = documents(spark, [(0, f"{common} {common} zyzzy", "aa"), (1, "zyzzyx", "bb")])
+    predicted = documents(spark, [(0, "zyzzy")]).select(train_identifier(docs).predict()["lang"])
+    assert rows_of(predicted) == [("aa",)]
+
+
 def test_copies_and_null_texts_do_not_crowd_a_language_out_of_the_sample(spark):
     texts = ["one", "two", "three", *["four"] * 3000, *[None] * 3000]
     docs = documents(spark, [(0, text, "aa") for text in texts])
