@@ -4,6 +4,11 @@ The method is that of Jauhiainen, Lindén and Jauhiainen (2016). A word that any
 knows is scored by its log frequency in each, with a fixed penalty where it is missing. Any other
 word is scored in the same way by its known n-grams of the greatest length that has some. A text
 gets the language with the best mean over its words.
+
+That only ranks the languages. Whether a text is in any of them is told by how many of its n-grams
+are *familiar*: found in at least two texts of a language, so that no text vouches for itself. Short
+n-grams are familiar in any text of the same script, so each language is judged by the longest ones
+of which its own texts, each held out in turn, find nine tenths in the others.
 """
 
 from __future__ import annotations
@@ -30,16 +35,22 @@ UNDETERMINED = "und"
 _PENALTY = 7.0
 _LONGEST_NGRAM = 5
 _WHOLE_WORD = 0
+_HELD_OUT_COVERAGE = 0.9
 _MAX_LANGUAGES, _MAX_MODEL_ROWS = 2000, 5_000_000
 _SCORES_AT_ONCE = 2_000_000
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The learned `languages`, and a table of how much each feature speaks for each."""
+    """The learned `languages`, and a table of how much each feature speaks for each.
+
+    `telling_lengths` has for each language the length of the n-grams by which a text is judged
+    familiar, or 0 if the language has too little text for any.
+    """
 
     languages: tuple[str, ...]
     gains: Broadcast[pa.Table]
+    telling_lengths: tuple[int, ...]
 
     def predict(self, text_column: str = "text") -> Column:
         """A struct of the `lang` of a whole text and a `score` from 0 to 1.
@@ -59,6 +70,21 @@ class LanguageIdentifier:
 
         return identify(_letter_words(whole_text(text_column)))
 
+    def recognises(self, min_score: float, min_familiar: float) -> Column:
+        """Whether `text` reaches `min_score`, and its share of familiar n-grams `min_familiar`."""
+        languages, gains = self.languages, self.gains
+        lengths = np.array(self.telling_lengths or [0])
+
+        @F.arrow_udf("boolean")
+        def recognise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            scorer = None
+            for texts in batches:
+                scorer = scorer or _Scorer(languages, gains.value)
+                score, familiar = scorer.weigh(texts, lengths)
+                yield pa.array((score >= min_score) & (familiar >= min_familiar))
+
+        return recognise(_letter_words(whole_text()))
+
 
 def train_identifier(
     labelled: DataFrame, texts_per_language: int = 2000, features_per_kind: int | None = None
@@ -73,8 +99,13 @@ def train_identifier(
     spark = labelled.sparkSession
     ship_library(spark)
     sample = _sample(labelled, texts_per_language).repartition(task_slots(spark), "text")
-    vocabulary = sample.select("lang", F.explode(_letter_words(F.col("text"))).alias("word"))
-    vocabulary = vocabulary.groupBy("lang", "word").count().repartition(task_slots(spark), "word")
+    word, source = F.explode(_letter_words(F.col("text"))).alias("word"), F.col("place")
+    vocabulary = (
+        sample.select("lang", source, word)
+        .groupBy("lang", "word")
+        .agg(F.count("*").alias("count"), F.min(source).alias("first"), F.max(source).alias("last"))
+        .repartition(task_slots(spark), "word")
+    )
 
     kind, padded = F.col("kind"), F.concat(F.lit(" "), "word", F.lit(" "))
     last_start = F.when(kind == _WHOLE_WORD, 1).otherwise(F.length(padded) - kind + 1)
@@ -85,7 +116,7 @@ def train_identifier(
         .where(last_start >= 1)
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
         .groupBy("lang", "kind", feature.alias("feature"))
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("count").alias("count"), (F.min("first") < F.max("last")).alias("familiar"))
         .where(F.col("feature") != " ")
     )
     model = Window.partitionBy("lang", "kind")
@@ -94,25 +125,42 @@ def train_identifier(
         counts = counts.withColumn("place", place).where(F.col("place") <= features_per_kind)
     gain = _PENALTY + F.log10(F.col("count") / F.sum("count").over(model))
     gains = counts.withColumn("gain", gain).where("gain > 0")
-    gains = materialize(gains.select("kind", "feature", "lang", "gain"), "languages")
+    gains = materialize(gains.drop("place"), "languages")
     if gains.count() > _MAX_MODEL_ROWS:
         raise ValueError("the model is too large to broadcast; set a lower features_per_kind")
-    table = gains.toArrow().sort_by([(name, "ascending") for name in ("kind", "feature", "lang")])
-    languages = tuple(sorted(table["lang"].unique().to_pylist()))
-    return LanguageIdentifier(languages, spark.sparkContext.broadcast(table))
+    table = gains.drop("count").toArrow()
+    table = table.sort_by([(name, "ascending") for name in ("kind", "feature", "lang")])
+    languages, lengths = tuple(sorted(table["lang"].unique().to_pylist())), _telling_lengths(gains)
+    return LanguageIdentifier(
+        languages,
+        spark.sparkContext.broadcast(table),
+        tuple(lengths.get(language, 0) for language in languages),
+    )
 
 
 def keep_identified(
-    docs: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.3
+    docs: DataFrame,
+    identifier: LanguageIdentifier,
+    min_score: float = 0.3,
+    min_familiar: float = 0.5,
 ) -> DataFrame:
-    """The rows of `docs` that are in a learned language by `min_score`, with all their columns.
+    """The rows of `docs` that are in a learned language, with all their columns.
 
+    A text needs `min_score`, and at least the share `min_familiar` of its n-grams familiar.
     If no language was learned, no text can be judged, and only those without a letter go.
     """
     has_letter = whole_text().rlike(r"\p{L}")
     if not identifier.languages:
         return docs.where(has_letter)
-    return docs.where(has_letter & (identifier.predict()["score"] >= min_score))
+    return docs.where(has_letter & identifier.recognises(min_score, min_familiar))
+
+
+def _telling_lengths(gains: DataFrame) -> dict[str, int]:
+    """For each language, the longest n-grams of which its texts find nearly all in each other."""
+    coverage = F.sum(F.col("count") * F.col("familiar").cast("int")) / F.sum("count")
+    kinds = gains.groupBy("lang", "kind").agg(coverage.alias("coverage"))
+    covered = kinds.where(F.col("coverage") >= _HELD_OUT_COVERAGE)
+    return dict(covered.groupBy("lang").max("kind").collect())
 
 
 def _letter_words(text: Column) -> Column:
@@ -149,6 +197,11 @@ class _Features:
         self._starts = np.cumsum(self._sizes) - self._sizes
         self._language = pc.index_in(rows["lang"], pa.array(languages, pa.string())).to_numpy()
         self._gain = rows["gain"].to_numpy()
+        self._familiar = rows["feature"].filter(rows["familiar"]).combine_chunks()
+
+    def are_strange(self, features: pa.Array) -> np.ndarray:
+        """Whether each feature is familiar in no language."""
+        return ~pc.is_in(features, self._familiar).to_numpy(zero_copy_only=False)
 
     def means(self, features: pa.Array, owners: np.ndarray, count: int) -> np.ndarray:
         """For each of `count` owners and each language, the mean gain of its known features."""
@@ -173,13 +226,41 @@ class _Scorer:
         """The language and score of each list of words."""
         sizes = pc.list_value_length(texts).to_numpy()
         best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-        for part in slices_of(sizes, _SCORES_AT_ONCE // max(4, len(self._languages))):
-            best[part], score[part] = self._judge(texts[part].flatten(), sizes[part])
+        for part, words in self._parts(texts, sizes):
+            best[part], score[part] = self._judge(words, sizes[part])
         lang = pc.if_else(sizes > 0, pa.array(self._languages).take(best), UNDETERMINED)
         return pa.StructArray.from_arrays([lang, pa.array(score)], ["lang", "score"])
 
-    def _judge(self, words: pa.Array, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        encoded = words.dictionary_encode()
+    def weigh(self, texts: pa.Array, telling_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The score of each list of words, and its share of familiar n-grams."""
+        sizes = pc.list_value_length(texts).to_numpy()
+        score, familiar = np.zeros((2, len(texts)))
+        for part, words in self._parts(texts, sizes):
+            best, score[part] = self._judge(words, sizes[part])
+            familiar[part] = self._familiar_shares(words, sizes[part], telling_lengths[best])
+        return score, familiar
+
+    def _parts(self, texts: pa.Array, sizes: np.ndarray) -> Iterator[tuple[slice, pa.Array]]:
+        for part in slices_of(sizes, _SCORES_AT_ONCE // max(4, len(self._languages))):
+            yield part, texts[part].flatten().dictionary_encode()
+
+    def _familiar_shares(
+        self, encoded: pa.Array, sizes: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        words, which = encoded.dictionary, encoded.indices.to_numpy()
+        owners, shares = np.arange(len(sizes)).repeat(sizes), np.ones(len(sizes))
+        # All n-grams of a familiar word are familiar.
+        doubtful = np.flatnonzero(self._kinds[_WHOLE_WORD].are_strange(words))
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            ngrams, sources = _ngrams(words.take(doubtful), length)
+            is_strange = self._kinds[length].are_strange(ngrams)
+            strange = np.bincount(doubtful[sources], is_strange, len(words))
+            total = np.maximum(pc.utf8_length(words).to_numpy() + 3 - length, 0)
+            strange, total = (np.bincount(owners, n[which], len(sizes)) for n in (strange, total))
+            shares = np.where(lengths == length, 1 - strange / np.maximum(total, 1), shares)
+        return shares
+
+    def _judge(self, encoded: pa.Array, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         gains, which = self._word_gains(encoded.dictionary), encoded.indices.to_numpy()
         owners = np.arange(len(sizes)).repeat(sizes)
         columns = [*gains.T, gains.any(axis=1)]

@@ -81,6 +81,16 @@ def test_only_texts_in_no_known_language_are_rejected(spark, identifier):
     assert keep_identified(documents(spark, []), identifier).isEmpty()
 
 
+def test_an_unlearned_language_in_learned_letters_is_rejected(spark):
+    # The foreign text, which is learned under a wrong label, and the gibberish are made up.
+    foreign = prose(60, "far").translate(str.maketrans("katinu", "ermolb"))
+    known = [(0, prose(60, n, lang), lang) for lang in SYLLABLES for n in range(30)]
+    identifier = train_identifier(documents(spark, [*known, (0, foreign, "bb")]))
+    texts = [*(prose(60, "new", lang) for lang in SYLLABLES), foreign, "tnkk uuaik ndrfz hlmvs"]
+    kept = keep_identified(documents(spark, enumerate(texts)), identifier)
+    assert rows_of(kept, "doc_id") == [(0,), (1,), (2,)]
+
+
 def test_the_sample_and_the_model_are_bounded(spark):
     names = [f"{one}{other}" for one in "abcdefgh" for other in "abcdefgh"]
     docs = documents(spark, [(0, name, lang) for name in names for lang in ("aa", "bb")])
