@@ -50,11 +50,11 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int, id_bytes: int =
     )
 
 
-def pack(pieces: DataFrame, capacity: int, slack: float = 0.001) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add to pieces (`doc_id`, `piece`, `length`) a `sequence_id` and their `offset` in it.
 
-    A sequence is filled without holes from offset 0. The last step may open up to the share
-    `slack` more sequences than are proven necessary, to place all that still waits.
+    A sequence is filled without holes from offset 0. A new one is opened only when the waiting
+    pieces provably do not fit the gaps that are left.
 
     Pieces of equal length are ranked by document and piece, so the result does not depend on the
     cluster. Repeated rows each get a place, and no pieces give no rows. Other columns are carried
@@ -73,7 +73,7 @@ def pack(pieces: DataFrame, capacity: int, slack: float = 0.001) -> DataFrame:
         [F.desc("size"), "doc_id", "piece", "key"],
         {"rank": F.lit(1)},
     )
-    places = _places(materialize(ranked.select("key", "size", "rank"), "ranks"), capacity, slack)
+    places = _places(materialize(ranked.select("key", "size", "rank"), "ranks"), capacity)
     row = F.col("row").withField("sequence_id", F.col("sequence_id"))
     row = row.withField("offset", F.col("offset"))
     return stored.join(places, "key").select(row.alias("row")).select("row.*")
@@ -118,7 +118,7 @@ def _narrowed(ids: bytes, id_bytes: int) -> bytes:
     return values.astype(f"<u{id_bytes}").tobytes()
 
 
-def _places(ranked: DataFrame, capacity: int, slack: float) -> DataFrame:
+def _places(ranked: DataFrame, capacity: int) -> DataFrame:
     """The `sequence_id` and `offset` of each `key`.
 
     Between steps, the *stock* holds the `size` and `rank` of each waiting piece with its `key`,
@@ -132,7 +132,7 @@ def _places(ranked: DataFrame, capacity: int, slack: float) -> DataFrame:
     stock = ranked.where(~is_opener).unionByName(gaps, allowMissingColumns=True)
     sequences = openers.count()
 
-    while step := _next_step(stock, capacity, spare=int(slack * sequences)):
+    while step := _next_step(stock, capacity):
         opened = stock.sparkSession.range(sequences, sequences + step.new_sequences)
         opened = opened.select(F.lit(capacity).alias("size"), F.col("id").alias("rank"))
         sequences += step.new_sequences
@@ -152,7 +152,7 @@ class _Step:
     max_per_gap: int
 
 
-def _next_step(stock: DataFrame, capacity: int, spare: int) -> _Step | None:
+def _next_step(stock: DataFrame, capacity: int) -> _Step | None:
     """What the histograms of the stock say about the next step, or None if nothing waits."""
     pieces, gaps = histograms = np.zeros((2, capacity + 1), np.int64)
     for is_gap, size, count in stock.groupBy(F.isnull("key"), "size").count().collect():
@@ -167,9 +167,7 @@ def _next_step(stock: DataFrame, capacity: int, spare: int) -> _Step | None:
     def to_hold(length: int) -> int:
         return -((gaps - pieces)[length:] @ sizes[length:] // capacity)
 
-    needed = max(0, *(max(to_seat(pieces[n:].sum(), n), to_hold(n)) for n in lengths))
-    to_finish = max(needed, to_seat(pieces.sum(), lengths[-1]))
-    new_sequences = to_finish if to_finish <= needed + spare else needed
+    new_sequences = max(0, *(max(to_seat(pieces[n:].sum(), n), to_hold(n)) for n in lengths))
 
     gaps[capacity] += new_sequences
     seats = sizes // lengths[-1]

@@ -66,6 +66,11 @@ def test_packing_is_about_as_tight_as_sequential_best_fit(spark, shortest, longe
     assert len(sequences_of(placed, 128)) <= 1.03 * sequential_best_fit(lengths, 128)
 
 
+def test_no_sequence_is_opened_for_a_piece_that_fits_a_shrunken_gap(spark):
+    placed = packed(spark, [*[100] * 1000, 60, 30, 10], capacity=100)
+    assert sequences_of(placed, 100) == [[60, 30, 10], *[[100]] * 1000]
+
+
 def test_odd_documents_come_back_whole_from_their_sequences(spark):
     exactly_full = " a" * 15
     texts = [*ODD_TEXTS, exactly_full, exactly_full + " a", prose(5000, "long")]
