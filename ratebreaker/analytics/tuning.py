@@ -19,6 +19,7 @@ from ratebreaker.operators.ordered import as_of
 from ratebreaker.operators.quantiles import quantile, ranked_values
 from ratebreaker.operators.settings import valid_settings
 from ratebreaker.operators.verdicts import latest_verdicts
+from ratebreaker.session import tasks_for
 from ratebreaker.storage.scratch import materialize
 
 PERCENTILES = {
@@ -28,6 +29,9 @@ PERCENTILES = {
     "p999": Fraction(999, 1000),
 }
 
+# A task holds all the counts that it rolls up in memory.
+_COUNTS_PER_TASK = 500_000
+
 
 def threshold_calibration(
     messages: DataFrame, window_minutes: Sequence[int] = (1, 5, 10, 60)
@@ -280,9 +284,12 @@ def _counts_by_window_size(messages: DataFrame, sizes: Column) -> tuple[DataFram
     """The window totals and the device counts for each `window_minutes` in an array.
 
     Both are rolled up from one count per device and minute, and only repeated for the sizes
-    after the last shuffle of these.
+    after the last shuffle of these. Spark would size its tasks by the shuffled bytes and overlook
+    the repeats, so the number of tasks follows from the repeated rows.
     """
-    minutes = device_counts(messages, MINUTE)
+    minutes = materialize(device_counts(messages, MINUTE), "minute-counts")
+    (repeated,) = minutes.groupBy().count().select(F.col("count") * F.size(sizes)).first()
+    tasks = max(tasks_for(minutes.sparkSession, repeated), math.ceil(repeated / _COUNTS_PER_TASK))
     length = F.col("window_minutes").cast("bigint") * MINUTE
     window_begin = floor_to(F.col("window_begin"), length).alias("window_begin")
     total = F.sum("accumulate").alias("accumulate")
@@ -293,7 +300,7 @@ def _counts_by_window_size(messages: DataFrame, sizes: Column) -> tuple[DataFram
 
     return (
         rolled_up(minutes.groupBy("window_begin").agg(total)),
-        rolled_up(minutes.repartition("device_token"), "device_token"),
+        rolled_up(minutes.repartition(tasks, "device_token"), "device_token"),
     )
 
 

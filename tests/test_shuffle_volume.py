@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratebreaker import Limits
-from ratebreaker.analytics import device_groups, sketches, trips, write_audit
+from ratebreaker.analytics import device_groups, sketches, trips, tuning, write_audit
 from ratebreaker.batch import intake
 from ratebreaker.operators import components
 from ratebreaker.operators.breaker import trip_moments, tripped_devices
@@ -121,3 +121,23 @@ def test_devices_with_a_common_storm_cost_rows_in_proportion(spark, stored):
         return shuffled_rows(*tables) + sum(table.count() for table in tables)
 
     assert cost(1000) < 2.2 * cost(500)
+
+
+@pytest.mark.parametrize(("devices", "sizes"), [(4000, [1, 2]), (1000, [1, 2, 4, 5, 6, 7, 8, 9])])
+def test_more_devices_or_window_sizes_give_a_backtest_more_tasks(
+    spark, monkeypatch, devices, sizes
+):
+    monkeypatch.setattr(tuning, "_COUNTS_PER_TASK", 1000)
+    messages = spark.range(4 * devices).selectExpr(
+        "string(id div 4) AS device_token", "timestamp_seconds(id % 4 * 60) AS fetched_at"
+    )
+    versions = spark.range(1).select(F.explode(F.lit(sizes)).alias("settings_version"))
+    settings = """to_json(map('trigger_interval_sec', 1, 'window_size_minute', settings_version,
+                              'db_threshold', 1, 'device_threshold', 1)) AS settings_json"""
+    versions = versions.selectExpr("*", "timestamp_seconds(0) AS saved_at", settings)
+    result = tuning.settings_backtest(messages, versions)
+
+    assert most_rows_in_a_task(result) * len(sizes) < 2000
+    short = {1: (4, 4, 0, 0, 0), 2: (2, 2, 2 * devices, devices, 2 * devices)}
+    whole = (1, 1, devices, devices, 3 * devices)
+    assert sorted(result.collect()) == [(size, *short.get(size, whole)) for size in sizes]
