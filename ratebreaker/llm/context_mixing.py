@@ -14,7 +14,9 @@ that gives nothing away, and the probabilities of all 256 next bytes add up to o
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -29,6 +31,7 @@ _PREDICTORS = len(_ORDER_MASKS)
 _GATE_BOUNDS = np.array([8, 16, 32], np.float32)
 _GATES = len(_GATE_BOUNDS) + 1
 _MIXER_RATE, _REFINER_RATE = np.float32(0.004), np.float32(0.001)
+_MIXED_RANGE, _CORE_RANGE, _SLOPE_RANGE = map(tuple, np.float32([[-16, 16], [-1, 1], [0.25, 2]]))
 
 # A slot counts the 16 values of half a byte. The second half has its own slot for each first half.
 # Its key is the whole context, the predictor, and 0 or one more than the first half, so no two
@@ -38,9 +41,15 @@ _BYTES = np.arange(256, dtype=np.uint64)
 _CELL_PAIRS = np.stack([_BYTES >> 4, _BYTES + 16], axis=1)
 # No context is longer than five bytes, so equal runs of six have equal cells.
 _RUN_MASK = 2**48 - 1
-_RUNS_AT_ONCE = 2**20
 _PRIOR_COUNT = 0.4
 _ODDS_UNIT = np.float32(0.1)
+_WEIGHT_RATE, _BEND_RATE = _MIXER_RATE * _ODDS_UNIT**2, 10 * _REFINER_RATE
+
+# These sizes keep the working arrays in the processor's cache. They affect no result.
+_RUNS_AT_ONCE = 2**16
+_LANES_AT_ONCE = 512
+_MEMO_BITS = 20
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 _STEPS = np.arange(8)[:, None]
 _LEAD_IN = b"\n" * 7 + b" "
@@ -66,26 +75,55 @@ class ContextOdds:
         return self._slots.get_indexer(slots.ravel()).reshape(slots.shape)
 
 
-def count_contexts(texts: Sequence[bytes], earlier: pd.Series | None = None) -> pd.Series:
-    """How often the bytes of `texts` fall into each cell, added to any `earlier` counts."""
-    runs, repeats = np.unique(_runs(texts), return_counts=True)
-    cells, counts = _cells(runs).ravel(), np.tile(repeats.repeat(2), _PREDICTORS)
-    if earlier is not None:
-        cells, counts = np.append(cells, earlier.index), np.append(counts, earlier)
-    which, cells = _distinct(cells)
-    return pd.Series(np.bincount(which, counts).astype(np.int64), cells)
+class ContextCounter:
+    """Counts texts by their distinct runs, which are far fewer than their bytes."""
+
+    def __init__(self) -> None:
+        self._runs, self._repeats = np.empty(0, np.uint64), np.empty(0, np.int64)
+
+    def __len__(self) -> int:
+        return len(self._runs)
+
+    def add(self, texts: Sequence[bytes]) -> None:
+        """Count every byte of `texts`."""
+        runs, repeats = np.unique(_runs(texts), return_counts=True)
+        runs, repeats = np.append(self._runs, runs), np.append(self._repeats, repeats)
+        # Both parts are in order, so a stable sort only has to merge them.
+        order = runs.argsort(kind="stable")
+        runs = runs[order]
+        firsts = np.flatnonzero(np.diff(runs.view(np.int64), prepend=-1))
+        self._runs, self._repeats = runs[firsts], np.add.reduceat(repeats[order], firsts)
+
+    def by_cell(self) -> Iterator[pd.Series]:
+        """How often the bytes fall into each cell, in parts that have no cell in common."""
+        for of_predictor in _cells(self._runs):
+            for of_half in of_predictor.T:
+                which, cells = _distinct(of_half)
+                yield pd.Series(np.bincount(which, self._repeats).astype(np.int64), cells)
+
 
+class MissingSlots:
+    """Finds the slots that texts are coded by and that a table of odds lacks."""
 
-def missing_slots(texts: Sequence[bytes], odds: ContextOdds) -> list[np.ndarray]:
-    """For each text, the distinct slots that it is coded by and that `odds` lacks."""
-    which, runs = _distinct(_runs(texts))
-    slots = _cells(runs) >> 4
-    is_missing = odds.lacks(slots)
-    has_missing, found = is_missing.any(axis=(0, 2)), []
-    for own in np.split(which, np.cumsum(list(map(len, texts))))[:-1]:
-        own = own[has_missing[own]]
-        found.append(np.unique(slots[:, own][is_missing[:, own]]))
-    return found
+    def __init__(self, odds: ContextOdds) -> None:
+        self._gaps = _RunMemo(partial(_gaps_of_runs, odds), 1)
+
+    def of_texts(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """The distinct missing slots of each text."""
+        runs = _runs(texts)
+        parts = np.split(runs, range(_RUNS_AT_ONCE, len(runs), _RUNS_AT_ONCE))
+        gaps = np.concatenate([self._gaps.of_runs(part) for part in parts])
+        places = np.flatnonzero(gaps != 0)
+        slots, is_missing = _slots(runs[places]), gaps[places].view(bool)[:, : 2 * _PREDICTORS]
+        bounds = places.searchsorted(np.cumsum([0, *map(len, texts)]))
+        return [np.unique(slots[a:b][is_missing[a:b]]) for a, b in pairwise(bounds)]
+
+
+def count_contexts(texts: Sequence[bytes]) -> pd.Series:
+    """How often the bytes of `texts` fall into each cell."""
+    counter = ContextCounter()
+    counter.add(texts)
+    return pd.concat(counter.by_cell())
 
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
@@ -98,22 +136,26 @@ def log_odds(counts: np.ndarray) -> np.ndarray:
 
 
 def code_lengths(texts: Sequence[bytes], *odds: ContextOdds) -> np.ndarray:
-    """The bits that each text costs, given tables of odds that have no slot in common."""
+    """The bits that each text costs, given tables of odds that have no slot in common.
+
+    Texts in lockstep take as many steps as the longest of them, and a step has a fixed cost. So
+    those of similar length go together, and many texts in one call are cheaper than in several.
+    """
     histories, starts, lengths = _lay_out(texts)
     longest_first = np.argsort(-lengths, kind="stable")
-    firsts, sizes = starts[longest_first], lengths[longest_first]
-
-    mixer, nats = _Mixer(len(sizes)), np.zeros(len(sizes))
-    for step, inputs in enumerate(_inputs(histories, firsts, sizes, odds)):
-        lanes = inputs.shape[2] // 8
-        nats[:lanes] += mixer.code(inputs, 8 * step + _STEPS < sizes[:lanes])
-    return np.bincount(longest_first, nats, len(texts)) / np.log(2)
+    memo, nats = _RunMemo(partial(_odds_of_runs, odds), _PREDICTORS), np.zeros(len(texts))
+    for group in np.split(longest_first, range(_LANES_AT_ONCE, len(texts), _LANES_AT_ONCE)):
+        mixer = _Mixer(lengths[group])
+        for inputs in _inputs(histories, starts[group], lengths[group], memo):
+            mixer.code(inputs)
+        nats[group] = mixer.nats
+    return nats / np.log(2)
 
 
 def _inputs(
-    histories: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, odds: Sequence[ContextOdds]
+    histories: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, memo: _RunMemo
 ) -> Iterator[np.ndarray]:
-    """The log-odds of each next eight bytes, in the lanes that still go on. `sizes` descend."""
+    """The log-odds of the next steps, as long as the same lanes go on. `sizes` descend."""
     all_done = np.arange(0, sizes.max(initial=0), 8)
     all_lanes, shifts = np.searchsorted(-sizes, -all_done), 8 * _STEPS.astype(np.uint64)
     for part in slices_of(8 * all_lanes, _RUNS_AT_ONCE):
@@ -121,55 +163,111 @@ def _inputs(
         places = firsts[ranges(0, lanes)] + all_done[part].repeat(lanes)
         past, coming = (histories[places + n].astype(np.uint64) for n in (0, 8))
         # Each of the coming eight bytes, at the low end of the seven before it.
-        which, runs = _distinct(((past << shifts << 8) | (coming >> (56 - shifts))) & _RUN_MASK)
-        cells = _cells(runs)
-        found = sum(table.of_cells(cells) for table in odds).view(np.uint64)[..., 0]
-        for of_step in np.split(which, np.cumsum(lanes)[:-1], axis=1):
-            inputs = found.take(of_step, axis=1).view(np.int8)
-            yield inputs.swapaxes(0, 1).astype(np.float32, order="C")
+        runs = ((past << shifts << 8) | (coming >> (56 - shifts))) & _RUN_MASK
+        found = memo.of_runs(runs.ravel()).reshape(8, -1, _PREDICTORS)
+        found = found.swapaxes(1, 2).copy().view(np.int8)
+        for width, steps in zip(*map(reversed, np.unique(8 * lanes, return_counts=True))):
+            stretch, found = found[..., : steps * width], found[..., steps * width :]
+            yield stretch.reshape(8, _PREDICTORS, steps, width).transpose(2, 0, 1, 3)
+
+
+class _RunMemo:
+    """Remembers the `width` numbers that `look_up` gives for a run, in a table of fixed size.
+
+    An entry holds its whole run, so one that another has displaced is just looked up again.
+    """
+
+    def __init__(self, look_up: Callable[[np.ndarray], np.ndarray], width: int) -> None:
+        self._look_up = look_up
+        self._entries = np.full((2**_MEMO_BITS, 1 + width), _RUN_MASK + 1, np.uint64)
+
+    def of_runs(self, runs: np.ndarray) -> np.ndarray:
+        entries = self._entries.take(self._places(runs), axis=0)
+        unknown = np.flatnonzero(entries[:, 0] != runs)
+        which, new = _distinct(runs[unknown])
+        found = np.empty((len(new), entries.shape[1]), np.uint64)
+        found[:, 0], found[:, 1:] = new, self._look_up(new)
+        whole = f"V{self._entries[0].nbytes}"
+        self._entries.view(whole).put(self._places(new), found.view(whole))
+        entries.view(whole).put(unknown, found.view(whole).take(which))
+        return entries[:, 1:]
+
+    @staticmethod
+    def _places(runs: np.ndarray) -> np.ndarray:
+        return (runs * _HASH_FACTOR >> (64 - _MEMO_BITS)).view(np.int64)
 
 
 class _Mixer:
-    """The adaptive state of many texts, or *lanes*, each with eight places for its bits."""
+    """The adaptive state of many texts, or *lanes*, each with eight places for its bits.
+
+    Their `sizes` descend, and `nats` is what each has cost so far.
+    """
 
-    def __init__(self, lanes: int) -> None:
+    def __init__(self, sizes: np.ndarray) -> None:
+        lanes = len(sizes)
+        self._left, self.nats = sizes.copy(), np.zeros(lanes)
         # The weights of a predictor for the eight bits are one item, to be fetched together.
-        weights = np.tile(_START_WEIGHTS.repeat(8), lanes * _GATES)
+        weights = np.tile(_START_WEIGHTS.repeat(8 * _GATES), lanes)
         self._weights = (weights * _ODDS_UNIT).view("V32")
+        self._sets = np.arange(0, len(self._weights), _GATES).reshape(lanes, _PREDICTORS).T.copy()
         self._gates = np.ones(lanes, np.intp)
         self._slope, self._bend = np.ones(8 * lanes, np.float32), np.zeros(8 * lanes, np.float32)
 
-    def code(self, odds: np.ndarray, is_text: np.ndarray) -> np.ndarray:
-        """What the next eight bytes of the first lanes cost in nats. Then learn from them.
+    def code(self, steps: np.ndarray) -> None:
+        """Add the costs of the first lanes' next steps of eight bytes, and learn after each.
 
-        `odds` runs by byte, predictor and place, and `is_text` by byte and lane.
+        The log-odds run by step, byte, predictor and place. Only the last step may end a text.
         """
-        lanes = is_text.shape[1]
-        sets = (np.arange(lanes) * _GATES + self._gates[:lanes]) * _PREDICTORS
-        sets = sets + np.arange(_PREDICTORS)[:, None]
+        lanes = steps.shape[3] // 8
+        first_sets, gates = self._sets[:, :lanes], self._gates[:lanes]
+        slope, bend, so_far = self._slope[: 8 * lanes], self._bend[: 8 * lanes], self.nats[:lanes]
+        self._left -= 8 * len(steps)
+        for step, odds in enumerate(steps, 1):
+            mixed = self._mixed(odds.astype(np.float32, order="C"), first_sets + gates)
+            costs = _refined_costs(mixed, slope, bend).reshape(8, lanes, 8)
+            if step == len(steps):
+                costs[_STEPS - 8 >= self._left[:lanes]] = 0
+            nats = np.add.reduce(np.add.reduce(costs, 0), 1)
+            gates = _GATE_BOUNDS.searchsorted(nats)
+            so_far += nats
+        self._gates = gates
+
+    def _mixed(self, odds: np.ndarray, sets: np.ndarray) -> np.ndarray:
         chosen = self._weights.take(sets)
         weights = chosen.view(np.float32)
-        mixed = np.einsum("pl,spl->sl", weights, odds).clip(-16, 16)
-        errors = _MIXER_RATE * _ODDS_UNIT**2 / (1 + np.exp(mixed))
-        weights += np.einsum("sl,spl->pl", errors, odds)
+        mixed = np.einsum("pl,spl->sl", weights, odds).clip(*_MIXED_RANGE)
+        weights += np.einsum("sl,spl->pl", _WEIGHT_RATE / (1 + np.exp(mixed)), odds)
         self._weights.put(sets, chosen)
+        return mixed
 
-        costs = self._refined_costs(mixed).reshape(8, lanes, 8)
-        costs[~is_text] = 0
-        nats = costs.sum(axis=0).sum(axis=1)
-        self._gates[:lanes] = np.searchsorted(_GATE_BOUNDS, nats)
-        return nats
 
-    def _refined_costs(self, mixed: np.ndarray) -> np.ndarray:
-        slope, bend = self._slope[: mixed.shape[1]], self._bend[: mixed.shape[1]]
-        core = mixed.clip(-1, 1)
-        against = np.exp(-(slope * mixed + bend * core))
-        total = 1 + against
-        against /= total
-        slope += _REFINER_RATE * np.einsum("sl,sl->l", against, mixed)
-        bend += 10 * _REFINER_RATE * np.einsum("sl,sl->l", against, core)
-        slope.clip(0.25, 2, out=slope)
-        return np.log(total)
+def _refined_costs(mixed: np.ndarray, slope: np.ndarray, bend: np.ndarray) -> np.ndarray:
+    """What each bit costs in nats. `slope` and `bend` learn from that in place."""
+    core = mixed.clip(*_CORE_RANGE)
+    against = np.exp(-(slope * mixed + bend * core))
+    total = 1 + against
+    against /= total
+    slope += _REFINER_RATE * np.einsum("sl,sl->l", against, mixed)
+    bend += _BEND_RATE * np.einsum("sl,sl->l", against, core)
+    slope.clip(*_SLOPE_RANGE, out=slope)
+    return np.log(total)
+
+
+def _odds_of_runs(odds: Sequence[ContextOdds], runs: np.ndarray) -> np.ndarray:
+    """The eight log-odds of each run's last byte as one number, by run and predictor."""
+    cells = _cells(runs).ravel()
+    found = np.zeros(len(cells), np.uint32)
+    for table in odds:
+        unknown = np.flatnonzero(found == 0)
+        found[unknown] = table.of_cells(cells[unknown])
+    return found.view(np.uint64).reshape(_PREDICTORS, -1).T
+
+
+def _gaps_of_runs(odds: ContextOdds, runs: np.ndarray) -> np.ndarray:
+    """Whether `odds` lacks each slot of a run, as the bytes of one number."""
+    gaps = np.zeros((len(runs), 8), bool)
+    gaps[:, : 2 * _PREDICTORS] = odds.lacks(_slots(runs))
+    return gaps.view(np.uint64)
 
 
 def _lay_out(texts: Sequence[bytes]) -> tuple[np.ndarray, ...]:
@@ -190,8 +288,12 @@ def _runs(texts: Sequence[bytes]) -> np.ndarray:
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the distinct keys each one is, and the distinct keys."""
-    which, distinct = pd.factorize(keys.ravel(), size_hint=2**16)
-    return which.reshape(keys.shape), distinct
+    return pd.factorize(keys, size_hint=min(len(keys), 2**16))
+
+
+def _slots(runs: np.ndarray) -> np.ndarray:
+    """The slots of each run's last byte, in one row per run."""
+    return (_cells(runs) >> 4).swapaxes(0, 1).reshape(len(runs), 2 * _PREDICTORS)
 
 
 def _cells(runs: np.ndarray) -> np.ndarray:

@@ -11,22 +11,21 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import compress, repeat
-from operator import not_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebreaker.llm.batches import Batches, by_bytes, map_batches, utf8_values
+from ratebreaker.llm.batches import Batches, by_bytes, map_batches, slices_of, utf8_values
 from ratebreaker.llm.context_mixing import (
+    ContextCounter,
     ContextOdds,
+    MissingSlots,
     code_lengths,
-    count_contexts,
     log_odds,
-    missing_slots,
 )
 from ratebreaker.llm.text import lower_ascii, lower_words, whole_text, words
 from ratebreaker.storage.scratch import materialize
@@ -34,8 +33,11 @@ from ratebreaker.storage.scratch import materialize
 # The token that ends every text. No word contains it.
 _END = "\n"
 # A task hands on its counts whenever it holds this many.
-_CELLS_AT_ONCE = 2**20
+_COUNTS_AT_ONCE = 2**20
 _TEXT_BYTES_AT_ONCE = 4 << 20
+# Texts are mixed together as far as they and the odds of their rare contexts fit this.
+_MIXED_BYTES_AT_ONCE = 40 << 20
+_BYTES_OF_A_RARE_SLOT = 200
 
 
 @dataclass(frozen=True)
@@ -93,7 +95,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     partly = map_batches(
         _with_rare_contexts(docs.select(F.col("doc_id").cast("bigint"), "text"), model),
         _score,
-        """doc_id LONG, n_tokens LONG, n_frequent LONG, n_bytes LONG, bits DOUBLE,
+        """doc_id LONG, n_bytes LONG, bits DOUBLE, n_tokens LONG, n_frequent LONG,
         frequent_logs DOUBLE, other_words ARRAY<BINARY>""",
         frequent_contexts=model.frequent_contexts,
         frequent_words=model.frequent_words,
@@ -162,27 +164,23 @@ def _with_rare_contexts(texts: DataFrame, model: LanguageModel) -> DataFrame:
     return asking.join(rare, "row", "left").select("doc_id", "text", "rare")
 
 
-def _coded(tokens: list[bytes]) -> bytes:
-    return b" ".join(tokens) + _END.encode()
-
-
 def _coded_texts(batch: pa.RecordBatch) -> list[bytes]:
-    return [_coded(lower_words(text)) for text in utf8_values(batch["text"])]
+    return [b" ".join(lower_words(text)) + _END.encode() for text in utf8_values(batch["text"])]
 
 
 def _count(batches: Batches) -> Batches:
-    def rows() -> pa.RecordBatch:
-        cells = counts.index.to_numpy()
-        return pa.record_batch({"slot": cells >> 4, "value": cells & 15, "count": counts.values})
+    def rows() -> Batches:
+        for part in filter(len, counter.by_cell()):
+            cells = part.index.to_numpy()
+            yield pa.record_batch({"slot": cells >> 4, "value": cells & 15, "count": part.values})
 
-    counts = None
+    counter = ContextCounter()
     for batch in by_bytes(batches, "text", _TEXT_BYTES_AT_ONCE // 2):
-        counts = count_contexts(_coded_texts(batch), counts)
-        if len(counts) >= _CELLS_AT_ONCE:
-            yield rows()
-            counts = None
-    if counts is not None:
-        yield rows()
+        counter.add(_coded_texts(batch))
+        if len(counter) >= _COUNTS_AT_ONCE:
+            yield from rows()
+            counter = ContextCounter()
+    yield from rows()
 
 
 def _to_odds(batches: Batches) -> Batches:
@@ -200,9 +198,9 @@ def _odds_of(rows: pa.Table) -> ContextOdds:
 
 
 def _ask(batches: Batches, frequent_contexts: Broadcast[ContextOdds]) -> Batches:
+    missing = MissingSlots(frequent_contexts.value)
     for batch in by_bytes(batches, "text", _TEXT_BYTES_AT_ONCE // 4):
-        missing = missing_slots(_coded_texts(batch), frequent_contexts.value)
-        slots = pa.array(missing, pa.list_(pa.int64()))
+        slots = pa.array(missing.of_texts(_coded_texts(batch)), pa.list_(pa.int64()))
         text = batch["text"].cast(pa.binary())
         yield pa.record_batch({"doc_id": batch["doc_id"], "text": text, "slots": slots})
 
@@ -210,39 +208,50 @@ def _ask(batches: Batches, frequent_contexts: Broadcast[ContextOdds]) -> Batches
 def _score(
     batches: Batches, frequent_contexts: Broadcast[ContextOdds], frequent_words: Broadcast[pa.Table]
 ) -> Batches:
-    gains = None
-    for batch in by_bytes(batches, "text", _TEXT_BYTES_AT_ONCE):
-        gains = _gains(frequent_words.value) if gains is None else gains
+    for batch in _mixed_together(batches):
         odds = [frequent_contexts.value]
         if "rare" in batch.schema.names:
             odds.append(_odds_of(pa.Table.from_struct_array(batch["rare"].flatten())))
-        coded, n_tokens, logs, others = zip(
-            *(_look_up(text, gains) for text in utf8_values(batch["text"]))
-        )
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_tokens": n_tokens,
-                "n_frequent": [count - len(other) for count, other in zip(n_tokens, others)],
-                "n_bytes": list(map(len, coded)),
-                "bits": code_lengths(coded, *odds),
-                "frequent_logs": logs,
-                "other_words": pa.array(others, pa.list_(pa.binary())),
-            }
-        )
-
-
-def _gains(vocabulary: pa.Table) -> dict[bytes, float]:
-    """By how many powers of ten each word is likelier than an unseen one."""
-    # Words of the same count share one number, which keeps the lookups in the processor's cache.
-    counts, which = np.unique(vocabulary["count"].to_numpy(), return_inverse=True)
-    return dict(zip(vocabulary["word"].to_numpy(), np.log10(2 * counts + 1).astype(object)[which]))
-
-
-def _look_up(text: bytes, gains: dict[bytes, float]) -> tuple[bytes, int, float, list[bytes]]:
-    """A text as it is coded, its token count, the gains of its frequent tokens, and the others."""
-    tokens = lower_words(text)
-    coded = _coded(tokens)
-    tokens.append(_END.encode())
-    found = list(map(gains.get, tokens, repeat(0.0)))
-    return coded, len(tokens), sum(found), list(compress(tokens, map(not_, found)))
+        parts = list(by_bytes([batch], "text", _TEXT_BYTES_AT_ONCE))
+        coded = list(map(_coded_texts, parts))
+        bits = code_lengths([text for texts in coded for text in texts], *odds)
+        for part, texts, cost in zip(parts, coded, np.split(bits, np.cumsum([*map(len, parts)]))):
+            sums = {"n_bytes": list(map(len, texts)), "bits": cost}
+            tokens = _look_up(texts, frequent_words.value)
+            yield pa.record_batch({"doc_id": part["doc_id"], **sums, **tokens})
+
+
+def _mixed_together(batches: Batches) -> Batches:
+    """The same rows, in batches that fit `_MIXED_BYTES_AT_ONCE` without their last row."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
+        if "rare" in batch.schema.names:
+            slots = pc.list_value_length(batch["rare"]).fill_null(0).to_numpy().astype(np.int64)
+            sizes += _BYTES_OF_A_RARE_SLOT * slots
+        for part in slices_of(sizes, _MIXED_BYTES_AT_ONCE):
+            yield batch[part]
+
+
+def _look_up(coded: list[bytes], vocabulary: pa.Table) -> dict[str, np.ndarray | pa.Array]:
+    """Of each text: its tokens' count, the count and gains of the frequent ones, and the others."""
+    spaced = [(text[:-1] + b" " + text[-1:]).lstrip(b" ") for text in coded]
+    by_text = pc.split_pattern(pa.array(spaced, pa.binary()), " ")
+    bounds, tokens = by_text.offsets.to_numpy().astype(np.int64), by_text.flatten()
+    gains = _gains(tokens, vocabulary)
+    others = np.flatnonzero(gains == 0)
+    other_bounds = others.searchsorted(bounds)
+    return {
+        "n_tokens": np.diff(bounds),
+        "n_frequent": np.diff(bounds - other_bounds),
+        "frequent_logs": np.add.reduceat(gains, bounds[:-1]),
+        "other_words": pa.ListArray.from_arrays(other_bounds, tokens.take(others)),
+    }
+
+
+def _gains(tokens: pa.Array, vocabulary: pa.Table) -> np.ndarray:
+    """By how many powers of ten each token is likelier than one that `vocabulary` lacks."""
+    distinct = tokens.dictionary_encode()
+    places = pc.index_in(vocabulary["word"], value_set=distinct.dictionary)
+    counts = np.zeros(len(distinct.dictionary), np.int64)
+    counts[places.drop_null().to_numpy()] = vocabulary["count"].filter(places.is_valid()).to_numpy()
+    return np.log10(2 * counts + 1).take(distinct.indices.to_numpy())

@@ -4,10 +4,14 @@ import math
 import random
 import zlib
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from ratebreaker.llm import context_mixing
+from ratebreaker.llm import lm_scoring as scoring
 from ratebreaker.llm.context_mixing import ContextOdds, code_lengths, count_contexts, log_odds
 from ratebreaker.llm.lm_scoring import score_documents, train_language_model
 from ratebreaker.llm.queries import lm_scoring
@@ -69,6 +73,43 @@ def test_the_mixer_keeps_what_it_has_learned_through_a_long_text(odds):
     assert costs.max() < 1.02 * costs[0]
 
 
+def test_contexts_that_come_again_are_not_looked_up_again(odds):
+    def cells_looked_up(repeats):
+        spy = Mock(wraps=odds)
+        code_lengths([coded(prose(100, "unseen")) * repeats] * 300, spy)
+        return sum(call.args[0].size for call in spy.of_cells.call_args_list)
+
+    assert cells_looked_up(20) < 1.2 * cells_looked_up(1)
+
+
+def test_a_score_depends_neither_on_other_texts_nor_on_what_is_remembered(odds, monkeypatch):
+    texts = [b"", *(coded(prose(7 * n, f"unseen {n}")) for n in range(1, 20))]
+    alone = [code_lengths([text], odds)[0] for text in texts]
+    for name, size in {"_MEMO_BITS": 3, "_LANES_AT_ONCE": 6, "_RUNS_AT_ONCE": 100}.items():
+        monkeypatch.setattr(context_mixing, name, size)
+    assert code_lengths(texts, odds).tolist() == alone
+
+
+def test_long_texts_far_apart_in_a_batch_share_their_steps(odds, monkeypatch):
+    mix = Mock(side_effect=lambda texts, _: np.array([len(text) for text in texts], float))
+    monkeypatch.setattr(scoring, "code_lengths", mix)
+    sizes = [5 << 20, 10, 6 << 20]
+    batch = pa.record_batch({"doc_id": [0, 1, 2], "text": ["a" * size for size in sizes]})
+    vocabulary = pa.table({"word": [b"\n"], "count": [1]})
+    scores = scoring._score([batch], Mock(value=odds), Mock(value=vocabulary))
+    assert pa.Table.from_batches(scores)["bits"].to_pylist() == [size + 1 for size in sizes]
+    assert mix.call_count == 1
+
+
+def test_counts_that_are_handed_on_in_parts_add_up_to_the_whole(monkeypatch):
+    monkeypatch.setattr(scoring, "_COUNTS_AT_ONCE", 1000)
+    found = Counter()
+    for rows in scoring._count(pa.table({"text": TRAINING}).to_batches(1)):
+        for row in rows.to_pylist():
+            found[16 * row["slot"] + row["value"]] += row["count"]
+    assert found == count_contexts(list(map(coded, TRAINING))).to_dict()
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 2000])
 def test_distributed_scores_equal_those_of_one_process(spark, odds, broadcast_bytes):
     texts = [*ODD_TEXTS, TRAINING[0], prose(20_000, "long"), prose(50, "other", "cc")]
