two_level_admission: shed records behind a full window as they are read

Symptom: Admission ranked every message and shuffled every payload, although a busy window admits only its first few.
Evidence: On 2.4 million records it read 23,886,350 rows. Each of the two rankings scanned its keys four times, and the last join shuffled 225 MB of records.
Fix: Counts per device tell by when a window is surely full. Later records go straight from the scan to the shed table, and only earlier ones are ranked and joined. So that this write does not sort a whole input split, Transaction.split keeps one file open per table.
Effect: at 1 GB of input CPU 1265 -> 749 s, shuffle 2.48 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 1.48 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 575 -> 118 MB; at 6 GB of input CPU 4620 -> 3062 s, shuffle 15.12 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 22.82 -> 8.73 GB, longest task 25 -> 37 s, peak JVM execution memory of a task 742 -> 370 MB; with hot keys, at 1 GB of input CPU 1469 -> 740 s, shuffle 2.48 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 1.48 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 575 -> 118 MB.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebreaker.config import DEFAULT_LIMITS, Limits
@@ -18,7 +20,13 @@ ADMITTED = "admitted"
 SHED = "shed"
 NO_TOKEN = "no_token"
 
+_CANDIDATES = "candidates"
 _GROUP = ["device_token", "window_begin"]
+_POSITION = ["_file", "_row"]
+_ARRIVAL = ["fetched_at", "record_id", *_POSITION]
+
+# How finely the time is found at which a window is full. It affects the cost, never a result.
+_STEPS_PER_WINDOW = 100
 
 
 def quarantine_payloads(records: DataFrame, output: str) -> Snapshots:
@@ -41,8 +49,8 @@ def admit(records: DataFrame, output: str, limits: Limits = DEFAULT_LIMITS) -> S
 
     In each window and in order of arrival, a device's first messages pass its limit, and the
     first of those that pass are admitted. Records that name no device take no part and go to
-    `NO_TOKEN`. The quotas are filled from the records' keys alone, which are ranked in blocks of
-    even size, so no task gets more than its share whatever the thresholds are.
+    `NO_TOKEN`. Counts tell by when a window is surely full, and later records are shed as they are
+    read. Only the others, the *candidates*, are ranked and shuffled.
 
     `records` must be read from Parquet files: a row's position there tells identical copies apart.
     """
@@ -51,24 +59,67 @@ def admit(records: DataFrame, output: str, limits: Limits = DEFAULT_LIMITS) -> S
     messages = with_token(records.withColumns({**position, "window_begin": window_begin}))
     has_token = F.col("device_token").isNotNull()
 
-    arrival = ["fetched_at", "record_id", *position]
-    keys = materialize(messages.where(has_token).select(*_GROUP, *arrival), "keys")
-    for group, quota in [(_GROUP, limits.device_threshold), (_GROUP[1:], limits.db_threshold)]:
-        ranked = with_totals_before(keys, arrival, {"place": F.lit(1)}, within=group)
-        keys = materialize(ranked.where(F.col("place") < quota), "keys")
-    admitted = keys.select(*position, "place")
-
-    decided = messages.join(admitted, list(position), "left")
-    destination = (
-        F.when(F.col("place").isNotNull(), ADMITTED).when(has_token, SHED).otherwise(NO_TOKEN)
-    )
-    columns = dict.fromkeys([ADMITTED, SHED, NO_TOKEN], [*records.columns, *_GROUP])
+    full = materialize(_full_windows(messages.where(has_token), limits), "full-windows")
+    is_late = F.unix_seconds("fetched_at") >= F.col("_full_by")
+    destination = F.when(~has_token, NO_TOKEN).when(is_late, SHED).otherwise(_CANDIDATES)
+    # The tables of a split share their columns, and only a candidate's row is worth its space.
+    row = F.when(destination == _CANDIDATES, F.col("_row"))
+    columns = [*records.columns, *_GROUP]
     tables = Snapshots(records.sparkSession, output)
     with tables.transaction() as run:
-        run.split(decided, destination, columns)
+        run.split(
+            messages.join(full, "window_begin", "left").withColumn("_row", row),
+            destination,
+            {NO_TOKEN: columns, SHED: columns, _CANDIDATES: [*columns, *_POSITION, "_full_by"]},
+        )
+        candidates = run.read(_CANDIDATES)
+        run.split(
+            candidates.join(_admitted(candidates, limits), _POSITION, "left"),
+            F.when(F.col("place").isNotNull(), ADMITTED).otherwise(SHED),
+            {ADMITTED: columns, SHED: columns},
+        )
+        run.drop(_CANDIDATES)
     return tables
 
 
+def _full_windows(messages: DataFrame, limits: Limits) -> DataFrame:
+    """The windows over the global quota, with an epoch second `_full_by` that finds it used up.
+
+    A device's first message always passes its limit, and by its last one all have come that pass.
+    """
+    step = math.ceil(limits.window_seconds / _STEPS_PER_WINDOW)
+    step_end = period_begin("fetched_at", step) + step
+    devices = messages.groupBy(*_GROUP).agg(
+        F.min(step_end).alias("first"),
+        F.max(step_end).alias("last"),
+        F.least(F.count("*"), F.lit(limits.device_threshold)).alias("passed"),
+    )
+    sure = devices.selectExpr("window_begin", "stack(2, first, 1L, last, passed - 1) AS (time, n)")
+    so_far = F.sum(F.sum("n")).over(Window.partitionBy("window_begin").orderBy("time"))
+    steps = sure.groupBy("window_begin", "time").agg(so_far.alias("so_far"))
+    over = steps.where(F.col("so_far") > limits.db_threshold)
+    return over.groupBy("window_begin").agg(F.min("time").alias("_full_by"))
+
+
+def _admitted(candidates: DataFrame, limits: Limits) -> DataFrame:
+    """The positions of the candidates that get a `place` under both quotas.
+
+    Only keys are ranked, in blocks of even size, so no task gets more than its share whatever the
+    thresholds are.
+    """
+
+    def within_quota(keys: DataFrame, group: list[str], quota: int) -> DataFrame:
+        ranked = with_totals_before(keys, _ARRIVAL, {"place": F.lit(1)}, within=group)
+        return materialize(ranked.where(F.col("place") < quota), "keys")
+
+    keys = candidates.select(*_GROUP, *_ARRIVAL, "_full_by")
+    passed = within_quota(keys, _GROUP, limits.device_threshold)
+    # Records without a time share one window, which has no `_full_by` however full it gets.
+    may_overflow = F.col("_full_by").isNotNull() | F.col("window_begin").isNull()
+    fitted = within_quota(passed.where(may_overflow), ["window_begin"], limits.db_threshold)
+    return fitted.unionByName(passed.where(~may_overflow)).select(*_POSITION, "place")
+
+
 def admission_summary(tables: Snapshots, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Per device and window: how many records `admit` let in, and how many each limit shed."""
     admitted = tables.read(ADMITTED).withColumn("is_admitted", F.lit(True))

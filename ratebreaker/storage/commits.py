@@ -23,8 +23,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ratebreaker.session import session_settings
 from ratebreaker.storage.files import Location, OwnFolder
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 class NothingCommitted(LookupError):
     """A table was read before its first write had finished."""
@@ -68,11 +71,18 @@ class Transaction(Commit):
         `destination` names each row's table, and `tables` gives the columns of each.
         """
         needed = dict.fromkeys(name for columns in tables.values() for name in columns)
-        self.folder.write_parquet(rows.select(*needed, destination.alias("table")), "table")
+        # A task sorts all its rows by table unless it may open more files than there are tables.
+        with session_settings(rows.sparkSession, {_OPEN_FILES: str(len(tables) + 1)}):
+            self.folder.write_parquet(rows.select(*needed, destination.alias("table")), "table")
         for table, columns in tables.items():
             self.location(table).make_folder()
             self.schemas[table] = StructType([rows.schema[name] for name in columns])
 
+    def drop(self, table: str) -> None:
+        """Take back a table that this transaction wrote only to build others from."""
+        del self.schemas[table]
+        self.folder.remove(_table_folder(table))
+
 
 class CommitFolder:
     """A sequence of numbered commits. Subclasses say how the commits add up to a table."""
