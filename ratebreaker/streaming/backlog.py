backlog_release_stream: place records from their window's first place

Symptom: Every batch was copied to disk, ranked across the cluster and joined back to its payloads. Its output was then read again to find each device's next free place.
Evidence: On 2.4 million records the job read 27,858,014 rows, with seven full scans of its own intermediate tables and output. Each record's key was shuffled four times besides its payload.
Fix: The counts per device and window now give the window's first place and the device's next free one. Only the largest windows, eight per task, are still stored and ranked in blocks. The others are numbered in the shuffle that carries their payloads.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1974 -> 1264 s, shuffle 3.68 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 13.95 -> 17.05 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 6130 -> 4025 s, shuffle 21.97 -> 10.90 GB, spill 1.68 -> 0.00 GB, read 84.04 -> 101.66 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1839 -> 968 s, shuffle 3.68 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 13.95 -> 17.05 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -9,12 +9,17 @@ from ratebreaker.functions.time import MICROS, period_begin
 from ratebreaker.operators.lookup import lookup
 from ratebreaker.operators.messages import with_token
 from ratebreaker.operators.prefix_sums import with_totals_before
+from ratebreaker.session import shuffle_width
 from ratebreaker.storage.commits import Transaction
 from ratebreaker.storage.scratch import materialize, scratch_scope
 from ratebreaker.streaming.carried import Batch, CarriedStateJob
 
 _RECORD = ["record_id", "device_token", "fetched_at", "payload"]
 _GROUP = ["device_token", "window_begin"]
+_ORDER = ["fetched_at", "record_id", "row"]
+
+# Once so many of the largest device windows are set apart, no other has an eighth of a task's rows.
+_LARGE_WINDOWS_PER_TASK = 8
 
 
 class BacklogRelease(CarriedStateJob):
@@ -67,38 +72,58 @@ class BacklogRelease(CarriedStateJob):
         arrivals = batch.messages.unionByName(batch.carried["newest"])
         output.write("newest", arrivals.where(may_be_overtaken))
 
+        records = arrivals.where(~may_be_overtaken).select("*", self._window_begin())
         with scratch_scope(self.spark):
-            placed = self._with_places(arrivals.where(~may_be_overtaken), batch.carried["queues"])
+            windows = materialize(self._windows(records, batch.carried["queues"]), "windows")
+            placed = self._with_places(records, windows)
             placed = placed.withColumn("release_begin", F.floor(F.col("place") / places) * seconds)
             table = F.when(F.col("release_begin") <= now, "released").otherwise("backlog")
             columns = [*_RECORD, "place", "release_begin"]
             output.split(placed, table, dict.fromkeys(["released", "backlog"], columns))
-        taken = output.read("released").union(output.read("backlog"))
-        queues = taken.select("device_token", F.col("place") + 1).toDF("device_token", "free_place")
-        queues = queues.union(batch.carried["queues"])
-        busy = queues.where(F.col("free_place") > now // seconds * places).groupBy("device_token")
-        output.write("queues", busy.agg(F.max("free_place").alias("free_place")))
+
+            queues = windows.selectExpr("device_token", "first_place + count AS free_place")
+            queues = queues.union(batch.carried["queues"])
+            busy = queues.where(F.col("free_place") > now // seconds * places)
+            free_place = F.max("free_place").alias("free_place")
+            output.write("queues", busy.groupBy("device_token").agg(free_place))
 
         if batch.earlier and (before := batch.earlier_clock_micros // MICROS) < now:
             due = self.log.read("backlog").where(F.col("release_begin").between(before + 1, now))
             output.write("released", due)
 
-    def _with_places(self, records: DataFrame, queues: DataFrame) -> DataFrame:
-        """Add each record's `place`. Only keys are ranked, and no device is sorted in one task."""
-        stored = materialize(records.withColumn("row", F.monotonically_increasing_id()), "arrivals")
-        keys = stored.select("row", "record_id", "fetched_at", "device_token", self._window_begin())
-        order = ["fetched_at", "record_id", "row"]
-        ranked = with_totals_before(keys, order, {"rank": F.lit(1)}, within=["device_token"])
+    def _windows(self, records: DataFrame, queues: DataFrame) -> DataFrame:
+        """Each device window's `count` of records, which take the places from `first_place` on."""
+        windows = records.groupBy(*_GROUP).count().join(queues, "device_token", "left")
+        so_far = Window.partitionBy("device_token").orderBy("window_begin")
+        windows = windows.withColumn("first_rank", F.sum("count").over(so_far) - F.col("count"))
 
         # A record is as far ahead of its rank as any earlier window has forced it to be.
         number = F.floor(F.col("window_begin") / self.limits.window_seconds)
-        windows = keys.groupBy(*_GROUP).count().join(queues, "device_token", "left")
-        so_far = Window.partitionBy("device_token").orderBy("window_begin")
-        first_rank = F.sum("count").over(so_far) - F.col("count")
-        windows = windows.withColumn("lead", number * self.limits.device_threshold - first_rank)
-        windows = windows.withColumn("lead", F.greatest(F.max("lead").over(so_far), "free_place"))
-        leads = lookup(ranked, materialize(windows, "windows"), _GROUP, size="count")
-        return stored.join(leads.selectExpr("row", "rank + lead AS place"), "row")
+        forced = number * self.limits.device_threshold - F.col("first_rank")
+        lead = F.greatest(F.max(forced).over(so_far), "free_place")
+        return windows.select(*_GROUP, "count", (F.col("first_rank") + lead).alias("first_place"))
+
+    def _with_places(self, records: DataFrame, windows: DataFrame) -> DataFrame:
+        """Add each record's `place`. Every payload is shuffled once.
+
+        The largest device windows are spread over the tasks, and only their keys are ranked. Any
+        other is a small part of a task's share, and is numbered in the task that writes it.
+        """
+        most = _LARGE_WINDOWS_PER_TASK * shuffle_width(records.sparkSession)
+        largest = materialize(windows.orderBy(F.desc("count")).limit(most), "largest-windows")
+        listed = F.broadcast(largest.select(*_GROUP))
+        records = records.withColumn("row", F.monotonically_increasing_id())
+
+        stored = materialize(records.join(listed, _GROUP, "left_semi"), "arrivals")
+        keys = stored.select(*_GROUP, *_ORDER)
+        ranked = with_totals_before(keys, _ORDER, {"rank": F.lit(1)}, within=_GROUP)
+        ranked = lookup(ranked, largest, _GROUP, size="count")
+        large = stored.join(ranked.select("row", "rank", "first_place"), "row")
+
+        rank = F.row_number().over(Window.partitionBy(*_GROUP).orderBy(*_ORDER)) - 1
+        small = records.join(listed, _GROUP, "left_anti").withColumn("rank", rank)
+        small = small.join(windows.drop("count"), _GROUP)
+        return large.unionByName(small).withColumn("place", F.col("first_place") + F.col("rank"))
 
     def _window_begin(self) -> Column:
         return period_begin("fetched_at", self.limits.window_seconds).alias("window_begin")
