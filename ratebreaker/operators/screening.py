@@ -19,6 +19,15 @@ def screened(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     are. It lets less than 1% of the other rows through up to five million keys, and gradually more
     beyond that.
     """
+    return _join_filter(rows, wanted, keys, "left_semi")
+
+
+def screened_out(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the `rows` that `screened` leaves out. None of their keys occurs in `wanted`."""
+    return _join_filter(rows, wanted, keys, "left_anti")
+
+
+def _join_filter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     lot = F.xxhash64(*keys)
     word = F.shiftrightunsigned(lot, 64 - _WORD_BITS)
     places = [F.shiftright(lot, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
@@ -26,4 +35,4 @@ def screened(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, place) for place in places])
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    return rows.join(F.broadcast(words), is_set, how)

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratebreaker.functions.time import MICROS, period_begin
 from ratebreaker.operators.breaker import trip_moments
 from ratebreaker.operators.lookup import lookup
 from ratebreaker.operators.messages import with_token
+from ratebreaker.operators.screening import screened, screened_out
 from ratebreaker.storage.commits import Transaction
 from ratebreaker.storage.scratch import cached
 from ratebreaker.streaming.carried import Batch, CarriedStateJob
 
 _GROUP = ["device_token", "window_begin"]
 _SLOT = [*_GROUP, "slot"]
+_COUNTED = [*_SLOT, "accumulate", "first", "last"]
 
 
 class Enforcer(CarriedStateJob):
@@ -26,6 +28,9 @@ class Enforcer(CarriedStateJob):
     messages to find it, the job cuts windows into *slots* no longer than the expiry time. Only a
     slot's first instant can meet an expired state, or that of the window before. Its other
     messages are held if they come after the moment at which their window tripped.
+
+    The slots' counts tell which windows can hold anything back. Only these are searched for that
+    moment, and the records of the others are written without a shuffle.
     """
 
     carried_schemas = {
@@ -70,25 +75,35 @@ class Enforcer(CarriedStateJob):
         )
 
     def _advance(self, batch: Batch, output: Transaction) -> None:
-        with cached(self._with_first_verdict(self._slots(batch))) as slots:
-            may_hold = F.col("first_is_held") | F.col("tripped_at").isNotNull()
-            output.write("rulings", slots.where(may_hold))
-            ruled = lookup(batch.rows, output.read("rulings"), _SLOT, size="accumulate", how="left")
-            time = F.col("fetched_at")
-            is_held = F.when(time == F.col("first"), F.col("first_is_held")).otherwise(
-                time > F.col("tripped_at")
-            )
-            destination = F.when(F.col("device_token").isNull(), "no_token").when(is_held, "held")
-            columns = [name for name in batch.rows.columns if name != "slot"]
-            tables = dict.fromkeys(["passed", "held", "no_token"], columns)
-            output.split(ruled, destination.otherwise("passed"), tables)
-
-            lifetime = self.limits.window_seconds + self.limits.ttl_seconds
-            recent = slots.where(F.col("window_begin") > batch.clock - lifetime)
-            output.write("recent_slots", recent.drop("first_is_held"))
-
-    def _slots(self, batch: Batch) -> DataFrame:
-        """Each slot's count, its first and last instant, and when its window tripped."""
+        lifetime = self.limits.window_seconds + self.limits.ttl_seconds
+        is_recent = F.col("window_begin") > batch.clock - lifetime
+        may_hold = (F.col("first_is_held") | F.col("window_trips")).eqNullSafe(True)
+        arrivals = self._arrivals(batch)
+        slots = self._with_first_verdict(self._slots(arrivals))
+        with cached(slots.where(may_hold | is_recent)) as slots:
+            never = F.lit(None).cast("timestamp").alias("tripped_at")
+            output.write("recent_slots", slots.where(~may_hold).select(*_COUNTED, never))
+            tripping = screened(arrivals, slots.where("window_trips"), _GROUP)
+            output.write("rulings", self._rulings(slots.where(may_hold), tripping))
+        with cached(output.read("rulings")) as rulings:
+            output.write("recent_slots", rulings.where(is_recent).drop("first_is_held"))
+            self._write_records(batch.rows, rulings, output)
+
+    def _write_records(self, rows: DataFrame, rulings: DataFrame, output: Transaction) -> None:
+        suspects = screened(rows, rulings, _GROUP)
+        ruled = lookup(suspects, rulings, _SLOT, size="accumulate", how="left")
+        ruled = ruled.unionByName(screened_out(rows, rulings, _GROUP), allowMissingColumns=True)
+        time = F.col("fetched_at")
+        is_held = F.when(time == F.col("first"), F.col("first_is_held")).otherwise(
+            time > F.col("tripped_at")
+        )
+        destination = F.when(F.col("device_token").isNull(), "no_token").when(is_held, "held")
+        columns = [name for name in rows.columns if name != "slot"]
+        tables = dict.fromkeys(["passed", "held", "no_token"], columns)
+        output.split(ruled, destination.otherwise("passed"), tables)
+
+    def _arrivals(self, batch: Batch) -> DataFrame:
+        """The batch's messages and the carried slots, each with its count and its time."""
         fresh = batch.messages.select(
             *_SLOT,
             F.lit(1).alias("accumulate"),
@@ -97,23 +112,35 @@ class Enforcer(CarriedStateJob):
         )
         # A carried slot arrives all at once, at the moment its window tripped if it has.
         arrivals = fresh.unionByName(batch.carried["recent_slots"], allowMissingColumns=True)
-        arrivals = arrivals.withColumn("fetched_at", F.coalesce("tripped_at", "last"))
-        limit = self.limits.device_threshold
-        trips = trip_moments(arrivals, _GROUP, limit)
+        return arrivals.withColumn("fetched_at", F.coalesce("tripped_at", "last"))
+
+    def _slots(self, arrivals: DataFrame) -> DataFrame:
+        """Each slot's count, its first and last instant, and whether its window trips."""
         slots = arrivals.groupBy(*_SLOT).agg(
             F.sum("accumulate").alias("accumulate"),
             F.min("first").alias("first"),
             F.max("last").alias("last"),
         )
-        trips = trips.select(*_GROUP, F.col("fetched_at").alias("tripped_at"))
-        return slots.join(trips, _GROUP, "left")
+        # One shuffle by device serves the sums per window and the look at the slot before.
+        slots = slots.where(F.col("slot").isNotNull()).repartition("device_token")
+        whole = _slots_of_window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        total = F.sum("accumulate").over(whole)
+        return slots.withColumn("window_trips", total > self.limits.device_threshold)
 
     def _with_first_verdict(self, slots: DataFrame) -> DataFrame:
         """Add `first_is_held`: whether the slot before left a tripped state that is still alive."""
-        in_order = Window.partitionBy("device_token").orderBy("slot")
-        left_tripped = F.when(F.col("tripped_at") <= F.col("last"), F.unix_micros("last"))
-        pause = F.unix_micros("first") - F.lag(left_tripped).over(in_order)
-        return slots.withColumn("first_is_held", pause < self.limits.ttl_seconds * MICROS)
+        in_order = Window.partitionBy("device_token").orderBy("window_begin", "slot")
+        has_tripped = F.sum("accumulate").over(_slots_of_window()) > self.limits.device_threshold
+        slots = slots.withColumn("left_tripped", F.when(has_tripped, F.unix_micros("last")))
+        pause = F.unix_micros("first") - F.lag("left_tripped").over(in_order)
+        is_alive = pause < self.limits.ttl_seconds * MICROS
+        return slots.withColumn("first_is_held", is_alive).drop("left_tripped")
+
+    def _rulings(self, slots: DataFrame, arrivals: DataFrame) -> DataFrame:
+        """The slots with the moment their window tripped, given all arrivals of such windows."""
+        trips = trip_moments(arrivals, _GROUP, self.limits.device_threshold)
+        ruled = slots.join(trips.withColumnRenamed("fetched_at", "tripped_at"), _GROUP, "left")
+        return ruled.select(*_COUNTED, "tripped_at", "first_is_held")
 
     def _state_shape(self) -> dict[str, object]:
         return {
@@ -121,3 +148,7 @@ class Enforcer(CarriedStateJob):
             "ttl_seconds": self.limits.ttl_seconds,
             "device_threshold": self.limits.device_threshold,
         }
+
+
+def _slots_of_window() -> WindowSpec:
+    return Window.partitionBy(*_GROUP).orderBy("slot")
